@@ -103,3 +103,7 @@ def instant(moment: datetime | None) -> Column:
 def from_micros(micros: int) -> datetime:
     """The Python value of a fetched ``unix_micros`` result."""
     return _EPOCH + timedelta(microseconds=micros)
+
+
+def _epoch_day(moment: Column) -> Column:
+    return F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY)

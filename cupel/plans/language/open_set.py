@@ -43,7 +43,7 @@ def name_languages(rows: DataFrame, text: str = "message") -> DataFrame:
             (F.size(votes) - F.size(F.array_remove(votes, index))).alias("n"), (-index).alias("priority")
         ),
     )
-    by_votes = F.lit(list(LANGUAGES))[-F.col("_best.priority")]
+    by_votes = F.get(F.lit(list(LANGUAGES)), -F.col("_best.priority"))
     return (
         rows.withColumn("_lower", F.lower(text))
         .withColumn("_foreign", F.regexp_replace(lower, r"[\p{ASCII}\P{L}\p{IsLatin}]+", ""))

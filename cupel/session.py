@@ -15,6 +15,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Merges and micro-batches run the same plans again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -27,3 +31,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(
+    cores: int, shared_folder: str, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session in one process on the loopback interface, for development and tests."""
+    local = {
+        "spark.checkpoint.dir": shared_folder,
+        "spark.driver.bindAddress": "127.0.0.1",
+        "spark.driver.host": "127.0.0.1",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Listing a local folder is faster than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})

@@ -48,7 +48,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for name in INPUTS:
             if (path := Path(folder) / f"{name}.parquet").exists():
                 connection.read_parquet(str(path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(sql: str, folder: str) -> list[tuple]:
