@@ -9,12 +9,20 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# By default Spark cuts no piece smaller than this from a file.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+# This much compressed text takes longer to parse than a task takes to start.
+_WORTH_A_TASK_BYTES = 256 << 10
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks are threads of this application's own JVM."""
@@ -61,6 +69,22 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out over the cores, ahead of costly work on each row.
+
+    A few megabytes of compressed text are one task to Spark, yet many seconds of parsing. Input
+    that is large enough to occupy the cores by itself is returned as it is, without a shuffle.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    n_bytes = sum(filesystem.size(spark, unquote(file)) for file in files)
+    planned = max(len(files), n_bytes // _SMALLEST_SPLIT_BYTES)
+    useful = min(cores, n_bytes // _WORTH_A_TASK_BYTES)
+    return rows.repartition(useful) if useful > 2 * planned else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together, so that one's last tasks leave no executor idle.
 

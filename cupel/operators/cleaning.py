@@ -41,6 +41,14 @@ class CleaningRules:
         value = self.parse[name](F.col(name)) if name in self.parse else F.col(name)
         return F.coalesce(value, F.lit(self.fill[name])) if name in self.fill else value
 
+    def n_unreadable(self) -> Column:
+        """How many texts of a raw row are lost because they cannot be parsed."""
+        lost = (
+            (F.col(name).isNotNull() & parser(F.col(name)).isNull()).cast("int")
+            for name, parser in self.parse.items()
+        )
+        return sum(lost, F.lit(0))
+
 
 @dataclass(frozen=True)
 class RuleBook:
@@ -62,25 +70,26 @@ class RuleBook:
         """The clean value of a column under the rules that apply to the row."""
         return self._choose(lambda rules: rules.value(name))
 
-    def unreadable_values(self) -> Column:
-        """How many texts of a surviving raw row are lost because they cannot be parsed."""
+    def clean(self, raw: DataFrame) -> DataFrame:
+        """Apply the rules."""
+        return raw.where(self.accepts()).select(*self._values(raw))
 
-        def lost(rules: CleaningRules) -> Column:
-            failures = (
-                (F.col(name).isNotNull() & parser(F.col(name)).isNull()).cast("int")
-                for name, parser in rules.parse.items()
-            )
-            return F.when(rules.accepts(), sum(failures, F.lit(0))).otherwise(0)
+    def judge(self, raw: DataFrame) -> DataFrame:
+        """Every raw row with its clean values, for a report on what cleaning does.
 
-        return self._choose(lost)
+        Adds ``accepted``, and ``n_unreadable``: how many of the row's texts could not be parsed.
+        """
+        return raw.select(
+            *self._values(raw),
+            self.accepts().alias("accepted"),
+            self._choose(CleaningRules.n_unreadable).alias("n_unreadable"),
+        )
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """Apply the rules."""
+    def _values(self, raw: DataFrame) -> list[Column]:
         kept = {name for rules in (self.default, *self.exceptions.values()) for name in rules.keep}
         if missing := kept.difference(raw.columns):
             raise ValueError(f"The rules keep columns that the table lacks: {sorted(missing)}")
-        values = [self.value(name).alias(name) for name in raw.columns if name in kept]
-        return raw.where(self.accepts()).select(*values)
+        return [self.value(name).alias(name) for name in raw.columns if name in kept]
 
     def _choose(self, expression: Callable[[CleaningRules], Column]) -> Column:
         chosen = expression(self.default)

@@ -20,17 +20,28 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _extreme_per_key(rows, keys, order, F.min)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest by ``order``; see ``first_per_key``."""
-    return _extreme_per_key(rows, keys, order, F.max)
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], least: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, the whole row that is greatest by ``order``; see ``first_per_key``.
+
+    The columns ``least`` are not that row's, but the minimum over all rows of the key.
+    """
+    return _extreme_per_key(rows, keys, order, F.max, least)
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    least: Sequence[str] = (),
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in (*keys, *order, *least)]
+    picked = rows.groupBy(*keys).agg(
+        pick(F.struct(*order, *others)).alias("_row"), *(F.min(name).alias(name) for name in least)
+    )
+    return picked.select(*keys, *least, "_row.*").select(*rows.columns)
 
 
 def top_per_group(

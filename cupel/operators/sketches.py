@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# A frequent-items sketch with k counters errs by at most 3.5 / k of all rows.
+_COUNTERS_PER_FREQUENT_VALUE = 14
+_MERGE_LANES = 256
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -17,22 +22,29 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)
 
 
-def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The values on at least ``min_share`` of the rows that have one.
+def frequent_values(rows: DataFrame, by: str, value: str, min_share: float) -> DataFrame:
+    """Per group, the values on at least about ``min_share`` of the rows that have one.
 
-    Returns ``value``, its exact count ``n`` and ``n_total``. A Misra-Gries pass names at most
-    ``2 / min_share`` candidates and cannot miss a frequent value. A second pass counts just
-    these, so the long tail of rare values is never shuffled.
+    Returns ``by``, ``value``, an estimate ``n`` of its rows and the exact ``n_total``. One pass
+    feeds frequent-items sketches, so the long tail of rare values is never shuffled. An estimate
+    is too high by at most a quarter of ``min_share * n_total``, and never too low.
     """
-    values = rows.select(value.alias("value")).where(F.col("value").isNotNull())
-    summary = values.stat.freqItems(["value"], min_share / 2)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    matched = values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
-    counts = matched.groupBy(F.col("candidate").alias("value")).agg(F.count("*").alias("n"))
-    # At most one row per candidate is left, and one with a null value for all the rest.
-    totalled = counts.agg(
-        F.collect_list(F.struct("value", "n")).alias("counts"), F.sum("n").alias("n_total")
+    capacity = F.lit(math.ceil(_COUNTERS_PER_FREQUENT_VALUE / min_share))
+    # Sketches are merged in two steps, since one task should not get one from every input task.
+    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
+    lanes = (
+        rows.where(F.col(value).isNotNull())
+        .withColumn("lane", lane)
+        .groupBy(by, "lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(value), capacity).alias("sketch"),
+            F.count("*").alias("n_total"),
+        )
     )
-    return totalled.select(F.inline("counts"), "n_total").where(
-        F.col("value").isNotNull() & (F.col("n") >= F.col("n_total") * min_share)
+    groups = lanes.groupBy(by).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), capacity).alias("sketch"),
+        F.sum("n_total").alias("n_total"),
     )
+    tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), capacity)
+    estimates = groups.select(by, F.inline(tracked).alias(value, "n"), "n_total")
+    return estimates.where(F.col("n") >= F.col("n_total") * min_share)

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import all_present
-from cupel.operators.shaping import conform
 from cupel.plans.air.facts import MEANS, TRUE_CALENDAR, with_means
-from cupel.plans.air.readings import HOUR, READINGS, location_id, time_id
-from cupel.sinks.merge import read_settled, upsert
-from cupel.sinks.table import Layout, Table
-from cupel.sources.schemas import DOUBLE, INT, TEXT, TIMESTAMP, record
-
-_KEY = ("station_bucket", "location", "location_id", *HOUR)
-_STORED = record(
-    station_bucket=INT,
+from cupel.plans.air.readings import HOUR, POSITION, READINGS, location_id, time_id
+from cupel.sinks.merge import merge_partitions
+from cupel.sinks.table import Table
+from cupel.sources.schemas import DOUBLE, INT, TEXT, record
+
+_PARTITION = ("utc_year", "station_bucket")
+_KEY = ("station_bucket", "location", *POSITION, *HOUR)
+_FACT = record(
     location=TEXT,
     location_id=TEXT,
-    **dict.fromkeys(HOUR, INT),
-    file_modified_at=TIMESTAMP,
+    time_id=TEXT,
+    utc_year=INT,
     **dict.fromkeys((*READINGS, *MEANS), DOUBLE),
 )
 
@@ -27,31 +26,40 @@ _STORED = record(
 class CorrectedFacts:
     """One fact per station, position and hour, with means by the true calendar.
 
-    A single new reading changes the yearly mean on every row of its station. So the table is
-    divided by year and by a hash of the station's name, and a merge rewrites only the buckets of
-    the stations that it concerns. The number of ``buckets`` must stay the same for a table.
+    Corrections are merged into a narrow table of current readings, from which the wide facts are
+    derived. A single new reading changes the yearly mean on every row of its station, so both
+    tables are divided by year and by a hash of the station's name, and a merge rewrites only the
+    buckets of the stations that it concerns. A gold folder must keep its number of ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.table = Table(spark, path, ("utc_year", "station_bucket"), Layout.BALANCED)
+    def __init__(self, spark: SparkSession, gold_folder: str, buckets: int = 8):
+        self.readings = Table(spark, f"{gold_folder}/current_readings", _PARTITION)
+        self.facts = Table(spark, f"{gold_folder}/corrected_fact", _PARTITION)
         self.buckets = buckets
 
     def merge(self, readings: DataFrame) -> None:
-        """Merge readings that ``for_gold`` selects, in any order and any number of times."""
-        bucket = F.pmod(F.hash("location"), F.lit(self.buckets)).alias("station_bucket")
-        keyed = readings.where(all_present("location", *HOUR)).select("*", location_id(), bucket)
-        upsert(self.table, conform(keyed, _STORED), _KEY, _latest_with_means)
+        """Merge readings that ``for_gold`` selects, in any order. After a stop, merge them again."""
+        bucket = F.pmod(F.xxhash64("location"), F.lit(self.buckets)).cast("int")
+        new = (
+            readings.where(all_present("location", *HOUR))
+            .withColumn("station_bucket", bucket)
+            .select(*_KEY, "file_modified_at", *READINGS)
+        )
+        touched = self.readings.partitions_of(new)
+        merge_partitions(self.readings, new, _latest, touched)
+        current = self.readings.read(new.schema).where(touched)
+        facts = with_means(current, current, TRUE_CALENDAR).select("*", location_id(), time_id())
+        self.facts.replace_partitions(facts.select(*_FACT.names, "station_bucket"))
 
     def read(self) -> DataFrame:
         """The stored facts."""
-        stored = read_settled(self.table, _STORED)
-        return stored.select("location", "location_id", time_id(), "utc_year", *READINGS, *MEANS)
+        return self.facts.read(_FACT)
 
 
-def _latest_with_means(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame) -> DataFrame:
     """Only a key's latest file counts; within it, each pollutant's greatest reading."""
-    latest = rows.groupBy(*_KEY).agg(
-        F.max("file_modified_at").alias("file_modified_at"),
-        *(F.max(F.struct("file_modified_at", name))[name].alias(name) for name in READINGS),
+    arrived = "file_modified_at"
+    per_file = rows.groupBy(*_KEY, arrived).agg(*(F.max(name).alias(name) for name in READINGS))
+    return per_file.groupBy(*_KEY).agg(
+        F.max(arrived).alias(arrived), *(F.max_by(name, arrived).alias(name) for name in READINGS)
     )
-    return with_means(latest, latest, TRUE_CALENDAR)

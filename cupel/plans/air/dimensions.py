@@ -32,7 +32,7 @@ def extend_hours(readings: DataFrame, gold_folder: str) -> DataFrame:
     hours = readings.select(*reversed(HOUR)).distinct()
     rows = hours.select(time_id(), "*", F.col("utc_year").alias("year"))
     table = Table(readings.sparkSession, f"{gold_folder}/time", ("year",), Layout.BALANCED)
-    append_missing(table, rows)
+    append_missing(table, rows, prune=False)
     return table.read(rows.schema).drop("year")
 
 

@@ -1,6 +1,6 @@
 """The scheduled runs that take new silver files into the air-quality and weather gold tables.
 
-``append_increment`` and ``run_lake`` lay out their facts differently; use one per gold folder.
+``run_increment`` and ``run_lake`` lay out their facts differently; use one per gold folder.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cupel.plans.air.dimensions import extend_hours, extend_locations
 from cupel.plans.air.facts import fact_table, facts
 from cupel.plans.air.readings import REPORTING_PERIOD, Period, for_gold
 from cupel.plans.weather import gold as weather_gold
-from cupel.sinks.load_log import LoadLog
+from cupel.sinks.load_log import BEFORE_ALL_FILES, LoadLog
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import TEXT, record
@@ -35,8 +35,8 @@ def append_increment(
 ) -> DataFrame:
     """Append the facts, stations and hours of the new silver files; return the appended facts.
 
-    Only new files are read, so the means cover this run's readings alone. Each run's facts get a
-    folder ``fact/load=<n>`` of their own, which a restart overwrites instead of doubling.
+    Only new files are read, so the means cover this run's readings alone. Within each year, a
+    run's facts get a folder ``load=<n>``, which a restart replaces instead of doubling.
     """
     spark = silver.sparkSession
     log = LoadLog(spark, gold_folder, "air")
@@ -45,14 +45,16 @@ def append_increment(
         return empty_frame(spark, facts(silver).schema)
 
     new = for_gold(load.rows, period)
-    appended, _, _ = concurrently(
+    table = Table(spark, f"{gold_folder}/fact", ("utc_year", "load"))
+    appended = facts(new).withColumn("load", F.lit(load.number))
+    concurrently(
         spark,
-        lambda: fact_table(spark, f"{gold_folder}/fact/load={load.number}").store(facts(new)),
+        lambda: table.replace_partitions(appended),
         lambda: extend_locations(new, gold_folder),
         lambda: extend_hours(new, gold_folder),
     )
     log.commit(load)
-    return appended
+    return table.read(appended.schema).where(F.col("load") == load.number).drop("load")
 
 
 def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_PERIOD) -> None:
@@ -63,7 +65,7 @@ def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_
     """
     spark = silver.sparkSession
     log = LoadLog(spark, gold_folder, "air")
-    load = log.next_load(silver)
+    load = log.next_load(silver, BEFORE_ALL_FILES)
     if load is None:
         return
 
@@ -94,17 +96,35 @@ def run_lake(
     Each source has its own watermark, which moves only after its tables are written. A source
     without new files writes nothing and does not hold up the other.
     """
-    air, weather = (read_input(spark, silver_folder, name) for name in SOURCES.values())
-    if until is not None:
-        arrived = F.col("file_modified_at") <= instant(until)
-        air, weather = air.where(arrived), weather.where(arrived)
+    air, weather = _arrived(spark, silver_folder, until)
     concurrently(
         spark,
         lambda: refresh_air(air, gold_folder, period),
+        lambda: weather_gold.append_new_files(weather, gold_folder, BEFORE_ALL_FILES),
+    )
+
+
+def run_increment(
+    spark: SparkSession,
+    silver_folder: str,
+    gold_folder: str,
+    until: datetime | None = None,
+    period: Period = REPORTING_PERIOD,
+) -> None:
+    """Like ``run_lake``, for frequent runs: it only appends, and leaves older means as they are."""
+    air, weather = _arrived(spark, silver_folder, until)
+    concurrently(
+        spark,
+        lambda: append_increment(air, gold_folder, period=period),
         lambda: weather_gold.append_new_files(weather, gold_folder),
     )
 
 
+def _arrived(spark: SparkSession, silver_folder: str, until: datetime | None) -> list[DataFrame]:
+    in_time = F.lit(True) if until is None else F.col("file_modified_at") <= instant(until)
+    return [read_input(spark, silver_folder, name).where(in_time) for name in SOURCES.values()]
+
+
 def loaded_files(spark: SparkSession, gold_folder: str) -> DataFrame:
     """Every silver file that gold has taken in, with its ``source`` and the load that took it."""
     logs = {source: LoadLog(spark, gold_folder, source).entries() for source in SOURCES}
@@ -117,6 +137,7 @@ def gold_status(spark: SparkSession, gold_folder: str) -> DataFrame:
     status = {}
     for name, source in GOLD_TABLES.items():
         watermark = LoadLog(spark, gold_folder, source).entries().agg(F.max("through")).scalar()
-        n_rows = Table(spark, f"{gold_folder}/{name}").read(any_column).agg(F.count("*").alias("n_rows"))
-        status[name] = n_rows.select("n_rows", watermark.alias("watermark"))
+        stored = Table(spark, f"{gold_folder}/{name}").read(any_column)
+        counted = stored.agg(F.count("*").alias("n_rows"))
+        status[name] = counted.withColumn("watermark", watermark)
     return union_labelled(status, "gold_table")

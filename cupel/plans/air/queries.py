@@ -29,13 +29,22 @@ def air_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.write_silver(objects, new_folder(spark, "silver"))
 
 
-def new_silver_files(spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK) -> DataFrame:
+def air_feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines of the feed do not reach silver: how many lines and files fail for each reason."""
+    return silver.rejection_summary(read_input(spark, data_dir, "feed_objects"))
+
+
+def new_silver_files(
+    spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK
+) -> DataFrame:
     """The air and weather files after the watermark, and where each source's next run starts."""
     sources = {source: read_input(spark, data_dir, name) for source, name in lake.SOURCES.items()}
     return files_after(sources, watermark)
 
 
-def air_gold_increment(spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK) -> DataFrame:
+def air_gold_increment(
+    spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK
+) -> DataFrame:
     """One scheduled run: the facts that the files after the watermark append to gold."""
     return lake.append_increment(_air(spark, data_dir), new_folder(spark, "gold"), watermark)
 
@@ -46,9 +55,14 @@ def air_fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.store(facts.facts(for_gold(_air(spark, data_dir))))
 
 
+def air_fact_true_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with means by real dates, in which a reading delivered twice weighs once."""
+    return facts.facts(for_gold(_air(spark, data_dir)), facts.TRUE_CALENDAR, count_repeats=False)
+
+
 def air_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after later files have corrected earlier ones, with every mean brought up to date."""
-    table = CorrectedFacts(spark, f"{new_folder(spark, 'gold')}/corrected_fact")
+    table = CorrectedFacts(spark, new_folder(spark, "gold"))
     for readings in _two_runs(spark, data_dir):
         table.merge(readings)
     return table.read()

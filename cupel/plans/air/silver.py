@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted
+from cupel.execution import spread
 from cupel.functions.times import hour_parts, hour_start, parse_instant
 from cupel.operators.json_documents import parse_objects
 from cupel.plans.air.readings import HOUR, POSITION, READINGS
-from cupel.sinks.table import Layout, Table
+from cupel.sinks.quarantine import SortedOut
+from cupel.sinks.table import Table
 from cupel.sources.schemas import AIR_MEASUREMENT, POLLUTANTS
 
 _STATION = ("location", "city", "country", *POSITION)
@@ -21,7 +22,7 @@ def measurements(objects: DataFrame) -> DataFrame:
     ``rejected`` is null for a line that counts. Otherwise it holds the line, its file and the
     first ``reason`` that applies.
     """
-    lines = objects.select(
+    lines = spread(objects).select(
         "bucket_name", "object_key", F.explode(F.split("body", "\n")).alias("line")
     ).where(F.col("line") != "")
     parsed = parse_objects(lines, "line", AIR_MEASUREMENT, "m").withColumn(
@@ -47,14 +48,17 @@ def measurements(objects: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The ``measurements`` that do not count."""
-    return lines.where(F.col("rejected").isNotNull()).select("rejected.*")
+def rejection_summary(objects: DataFrame) -> DataFrame:
+    """Per bucket and reason, how many ``measurements`` do not count, and in how many files."""
+    rejected = measurements(objects).where(F.col("rejected").isNotNull()).select("rejected.*")
+    return rejected.groupBy("bucket_name", "reason").agg(
+        F.count("*").alias("n_lines"), F.count_distinct("object_key").alias("n_files")
+    )
 
 
-def hourly_readings(lines: DataFrame) -> DataFrame:
-    """Per station and hour, each pollutant's mean over its distinct ``measurements``."""
-    distinct = lines.where(F.col("rejected").isNull()).drop("rejected").distinct()
+def hourly_readings(counting: DataFrame) -> DataFrame:
+    """Per station and hour, each pollutant's mean over the distinct ``measurements`` that count."""
+    distinct = counting.drop("rejected").distinct()
     means = (
         F.avg(F.when(F.col("parameter") == pollutant, F.col("value"))).alias(name)
         for pollutant, name in zip(POLLUTANTS, READINGS)
@@ -70,13 +74,8 @@ def write_silver(objects: DataFrame, silver_folder: str, delivery: str = "all")
     The files go where the gold jobs look for their input. Writing a delivery of the same name
     again replaces it.
     """
-    spark = objects.sparkSession
+    spark, lines = objects.sparkSession, measurements(objects)
+    parsed = SortedOut(spark, f"{silver_folder}/air_measurements/{delivery}")
+    parsed.overwrite(lines, usable=F.col("rejected").isNull())
     silver = Table(spark, f"{silver_folder}/air_readings/{delivery}")
-    quarantine = Table(spark, f"{silver_folder}/air_quarantine/{delivery}", layout=Layout.BALANCED)
-    with persisted(measurements(objects)) as lines:
-        stored, _ = concurrently(
-            spark,
-            lambda: silver.store(hourly_readings(lines)),
-            lambda: quarantine.overwrite(rejected_lines(lines)),
-        )
-    return stored
+    return silver.store(hourly_readings(parsed.read(lines.schema).kept))

@@ -49,6 +49,12 @@ QUALIFY row_number() OVER (PARTITION BY location_id, {_IDENTITY}) = 1
 ALL_FACTS = _facts(FOR_GOLD)
 NEW_FACTS = _facts(f"{FOR_GOLD} AND file_modified_at > {_WATERMARK}")
 
+FACTS_BY_TRUE_CALENDAR = f"""
+SELECT {_TIME_ID} AS time_id, utc_year, location_id, {READINGS},
+       {_means(daily='utc_month, utc_day', monthly='utc_month', yearly='utc_year')}
+FROM (SELECT DISTINCT {LOCATION_ID} AS location_id, {_IDENTITY} FROM air_readings WHERE {FOR_GOLD})
+"""
+
 CORRECTED_FACTS = f"""
 WITH latest AS (
     SELECT *, {LOCATION_ID} AS location_id, {_TIME_ID} AS time_id FROM air_readings
@@ -67,10 +73,13 @@ FROM merged
 """
 
 _FEED_LINES = f"""
-WITH lines AS (SELECT unnest(string_split(body, chr(10))) AS line FROM feed_objects),
-documents AS (SELECT {json_object('line')} AS j FROM lines WHERE line <> ''),
+WITH lines AS (
+    SELECT bucket_name, object_key, unnest(string_split(body, chr(10))) AS line FROM feed_objects
+),
+documents AS (SELECT *, {json_object('line')} AS j FROM lines WHERE line <> ''),
 fields AS (
-    SELECT j IS NOT NULL AS is_object, {json_text('j', 'location')} AS location,
+    SELECT bucket_name, object_key, j IS NOT NULL AS is_object,
+           {json_text('j', 'location')} AS location,
            {json_text('j', 'city')} AS city, {json_text('j', 'country')} AS country,
            {json_number('j', 'coordinates.latitude')} AS latitude,
            {json_number('j', 'coordinates.longitude')} AS longitude,
@@ -85,11 +94,21 @@ _MEAN_PER_POLLUTANT = each("avg(v) FILTER (pollutant = '{0}') AS {0}_ppm")
 
 SILVER_READINGS = f"""{_FEED_LINES}
 SELECT location, city, country, latitude, longitude, {_UTC_PARTS}, {_MEAN_PER_POLLUTANT}
-FROM (SELECT DISTINCT * FROM fields)
+FROM (SELECT DISTINCT * EXCLUDE (bucket_name, object_key) FROM fields)
 WHERE t IS NOT NULL AND v IS NOT NULL AND unit = 'ppm' AND pollutant IN ({_POLLUTANT_NAMES})
 GROUP BY ALL
 """
 
+REJECTED_LINES = f"""{_FEED_LINES}
+SELECT bucket_name,
+       CASE WHEN NOT is_object THEN 'not_an_object' WHEN t IS NULL THEN 'unreadable_time'
+            WHEN v IS NULL THEN 'no_number' WHEN unit IS DISTINCT FROM 'ppm' THEN 'other_unit'
+            WHEN (pollutant IN ({_POLLUTANT_NAMES})) IS NOT TRUE THEN 'other_parameter'
+       END AS reason,
+       count(*) AS n_lines, count(DISTINCT object_key) AS n_files
+FROM fields WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 NEW_FILES = f"""
 WITH files AS (
     SELECT 'air' AS source, source_file, max(file_modified_at) AS modified_at, count(*) AS n_rows
@@ -229,8 +248,9 @@ WITH air AS (
     GROUP BY ALL
 ),
 weather AS (
-    SELECT {weather.LOCATION_ID} AS location_id, {time_id_at(weather.OBSERVED_AT)} AS time_id, count(*) AS n,
-           avg(temp) AS temperature, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed
+    SELECT {weather.LOCATION_ID} AS location_id, {time_id_at(weather.OBSERVED_AT)} AS time_id,
+           count(*) AS n, avg(temp) AS temperature, avg(humidity) AS humidity,
+           avg(wind_speed) AS wind_speed
     FROM (SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_readings)
     GROUP BY ALL
 )

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import spread
 from cupel.functions.json_walk import json_shape
 from cupel.operators.json_documents import parse_objects
-from cupel.sources.schemas import EVENT
+from cupel.sinks.quarantine import Outcomes, SortedOut
+from cupel.sources.schemas import EVENT, LONG, TEXT, TIMESTAMP, record
+
+_PARSED_LINE = record(line_id=LONG, file_hour=TIMESTAMP, raw_line=TEXT, event=EVENT)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -18,19 +22,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parse_objects(lines, "raw_line", EVENT, "event")
 
 
-def without_readable_text(parsed: DataFrame) -> DataFrame:
-    """Keep the text of broken lines only, which halves what a cache of ``parsed`` must hold."""
-    return parsed.withColumn("raw_line", F.when(F.col("event").isNull(), F.col("raw_line")))
-
-
-def readable_events(parsed: DataFrame) -> DataFrame:
-    """The events, each with its line's number and file hour."""
-    return parsed.where(F.col("event").isNotNull()).select("line_id", "event.*", "file_hour")
+def ingest(lines: DataFrame, table: SortedOut) -> None:
+    """Store every line with its number and file hour: as a typed event, or else as it came."""
+    is_event = F.col("event").isNotNull()
+    parsed = parse_lines(spread(lines))
+    table.overwrite(parsed.withColumn("raw_line", F.when(~is_event, F.col("raw_line"))), is_event)
 
 
-def broken_lines(parsed: DataFrame) -> DataFrame:
-    """All other lines, as they came."""
-    return parsed.where(F.col("event").isNull()).drop("event")
+def read_ingested(table: SortedOut) -> Outcomes:
+    """The events and the broken lines that ``ingest`` has stored."""
+    events, broken = table.read(_PARSED_LINE)
+    return Outcomes(events.select("line_id", "event.*", "file_hour"), broken.drop("event"))
 
 
 def discover_schema(lines: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     Unlike schema inference, this reads every line and shows where kinds conflict. Lines come in
     few shapes, so they are counted per shape and only the shapes are taken apart.
     """
-    shapes = lines.groupBy(json_shape(F.col("raw_line")).alias("shape")).count()
+    shapes = spread(lines).groupBy(json_shape(F.col("raw_line")).alias("shape")).count()
     field = F.explode(F.from_json("shape", "array<array<string>>")).alias("field")
     return (
         shapes.select(field, "count")

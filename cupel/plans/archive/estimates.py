@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import day_start, hour_start
-from cupel.operators.shaping import union_labelled
+from cupel.operators.shaping import as_rows, union_labelled
 from cupel.operators.sketches import distinct_sketch, frequent_values
 
 
@@ -41,10 +41,9 @@ def active_per_period(summaries: DataFrame) -> DataFrame:
 
 def dominant_keys(flat: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The users and repositories that have at least ``min_share`` of the events."""
-    frequent = {
-        dimension: frequent_values(flat, F.col(key), min_share).select(
-            F.col("value").cast("string").alias("member_key"), F.col("n").alias("n_events"), "n_total"
-        )
+    keys = as_rows(
+        {"dimension": F.lit(dimension), "member_key": F.col(key).cast("string")}
         for dimension, key in {"actor": "actor_login", "repo": "repo_id"}.items()
-    }
-    return union_labelled(frequent, "dimension")
+    )
+    frequent = frequent_values(flat.select(keys), "dimension", "member_key", min_share)
+    return frequent.withColumnRenamed("n", "n_events")

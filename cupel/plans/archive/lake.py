@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted
+from cupel.execution import concurrently
 from cupel.operators.shaping import union_labelled
 from cupel.plans.archive import bronze, gold, silver, star
 from cupel.sinks.journal import Journal
-from cupel.sinks.table import Layout, Table
+from cupel.sinks.quarantine import SortedOut
+from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
 
@@ -29,7 +30,8 @@ def run_lake(
     tables that were finished. Returns the stored tables by name.
     """
     journal = Journal(spark, journal_folder)
-    stored = _write_silver(read_input(spark, bronze_folder, "archive_lines"), silver_folder, journal)
+    lines = read_input(spark, bronze_folder, "archive_lines")
+    stored = _write_silver(lines, silver_folder, journal)
     return stored | _write_gold(stored["silver_full"], gold_folder, journal)
 
 
@@ -39,26 +41,21 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "dataset")
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    """Where broken lines go. They are few, and would otherwise leave one tiny file per task."""
-    return Table(spark, f"{folder}/quarantine", layout=Layout.BALANCED)
-
-
 def _write_silver(lines: DataFrame, folder: str, journal: Journal) -> dict[str, DataFrame]:
     spark = lines.sparkSession
-    quarantine = quarantine_table(spark, folder)
+    parsed = SortedOut(spark, f"{folder}/parsed_lines")
+    journal.once("parsed_lines", partial(bronze.ingest, lines, parsed))
+    events, broken = bronze.read_ingested(parsed)
+
     full, payload = silver.events_table(spark, folder), silver.payloads_table(spark, folder)
-    with persisted(bronze.without_readable_text(bronze.parse_lines(lines))) as parsed:
-        events, broken = bronze.readable_events(parsed), bronze.broken_lines(parsed)
-        payloads = silver.silver_payloads(events)
-        steps = {
-            "quarantine": partial(quarantine.overwrite, broken),
-            "silver_full": partial(silver.write_silver_events, events, full),
-            "silver_payload": partial(payload.store_verified, payloads),
-        }
-        concurrently(spark, *(partial(journal.once, name, step) for name, step in steps.items()))
+    payloads = silver.silver_payloads(events)
+    concurrently(
+        spark,
+        lambda: journal.once("silver_full", partial(silver.write_silver_events, events, full)),
+        lambda: journal.once("silver_payload", partial(payload.store_verified, payloads)),
+    )
     return {
-        "quarantine": quarantine.read(broken.schema),
+        "quarantine": broken,
         "silver_full": full.read(silver.silver_events(events).schema),
         "silver_payload": payload.read(payloads.schema),
     }

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint, concurrently
 from cupel.functions.times import DAY_PARTS, HOUR_PARTS, utc_date
 from cupel.operators.cleaning import fill_placeholders
 from cupel.operators.shaping import union_labelled
-from cupel.plans.archive.gold import with_hour
+from cupel.plans.archive.gold import event_type_per_hour
 from cupel.plans.archive.silver import flatten
-from cupel.sinks.merge import read_settled, set_aside, upsert
+from cupel.sinks.merge import upsert
+from cupel.sinks.quarantine import set_aside
 from cupel.sinks.table import Layout, Table, among
 from cupel.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 
@@ -50,25 +51,18 @@ class UniqueEvents:
             "last_file_hour": file_hour,
             "home_day": utc_date(file_hour),
         }
-        incoming = rows.where(F.col("unique_id").isNotNull()).withColumns(delivery)
+        with_id = rows.where(F.col("unique_id").isNotNull())
+        incoming = with_id.withColumns(delivery).select(*_MERGED.names)
+        order = ["last_file_hour", *_CONTENT]
         concurrently(
             events.sparkSession,
-            lambda: upsert(self.table, incoming.select(*_MERGED.names), ["unique_id"], _latest),
+            lambda: upsert(self.table, incoming, ["unique_id"], order, least=["first_file_hour"]),
             lambda: set_aside(self.without_id, events.where(F.col("id").isNull())),
         )
 
     def read(self) -> DataFrame:
         """Each id as its latest file delivered it, with the first and last file that held it."""
-        return read_settled(self.table, _MERGED).drop("home_day")
-
-
-def _latest(deliveries: DataFrame) -> DataFrame:
-    per_id = deliveries.groupBy("unique_id").agg(
-        F.max(F.struct("last_file_hour", *_CONTENT)).alias("latest"),
-        F.min("first_file_hour").alias("first_file_hour"),
-        F.min("home_day").alias("home_day"),
-    )
-    return per_id.select("*", "latest.*").select(*_MERGED.names)
+        return self.table.read(_MERGED).drop("home_day")
 
 
 def refresh_hours(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -77,15 +71,17 @@ def refresh_hours(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     Returns the rewritten rows with their counts before and after. Counts are recomputed, not added
     to, so repeating a refresh changes nothing; of ``old``, only the touched days are read.
     """
-    new = with_hour(new.where(F.col("created_at").isNotNull()))
-    added = checkpoint(new.groupBy(*HOUR_PARTS, "event_type").count())
-    touched = with_hour(old.where(among(added, DAY_PARTS))).where(table.partitions_of(added))
-    counts = {"old": touched.groupBy(*HOUR_PARTS, "event_type").count(), "new": added}
-    before = F.when(F.col("age") == "old", F.col("count")).otherwise(0)
+    added = checkpoint(event_type_per_hour(new).where(F.col("hour").isNotNull()))
+    counts = {"old": event_type_per_hour(old.where(among(added, DAY_PARTS))), "new": added}
+    before = F.when(F.col("age") == "old", F.col("n_events")).otherwise(0)
+    touched = F.bool_or(F.col("n_after") > F.col("n_before")).over(Window.partitionBy(*HOUR_PARTS))
     recounted = checkpoint(
         union_labelled(counts, "age")
         .groupBy(*HOUR_PARTS, "event_type")
-        .agg(F.sum(before).alias("n_before"), F.sum("count").alias("n_after"))
+        .agg(F.sum(before).alias("n_before"), F.sum("n_events").alias("n_after"))
+        .withColumn("touched", touched)
+        .where("touched")
+        .drop("touched")
     )
     table.replace_partitions(recounted.drop("n_before").withColumnRenamed("n_after", "n_events"))
     return recounted

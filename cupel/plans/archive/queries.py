@@ -17,6 +17,7 @@ from cupel.functions.times import HOUR_PARTS, instant
 from cupel.operators.shaping import union_labelled
 from cupel.plans.air import dimensions as air_dimensions
 from cupel.plans.archive import bronze, estimates, gold, lake, merges, reports, silver, star
+from cupel.sinks.quarantine import SortedOut
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
@@ -26,9 +27,9 @@ SECOND_RUN_FROM = datetime(2020, 1, 2, tzinfo=timezone.utc)
 
 def archive_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of every raw line that is a JSON object; other lines go to a quarantine."""
-    parsed = bronze.parse_lines(read_input(spark, data_dir, "archive_lines"))
-    lake.quarantine_table(spark, new_folder(spark, "ingest")).overwrite(bronze.broken_lines(parsed))
-    return silver.flatten(bronze.readable_events(parsed)).select(
+    parsed = SortedOut(spark, new_folder(spark, "parsed-lines"))
+    bronze.ingest(read_input(spark, data_dir, "archive_lines"), parsed)
+    return silver.flatten(bronze.read_ingested(parsed).kept).select(
         "line_id",
         "unique_id",
         "event_type",

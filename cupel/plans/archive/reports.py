@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import epoch_hour, utc_date
 from cupel.operators.cleaning import MISSING_TEXT, all_present
+from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import top_per_group
 from cupel.operators.sequences import value_history
 from cupel.plans.archive.gold import PUSH
+from cupel.sinks.table import materialize
 
 
 def user_totals(flat: DataFrame) -> DataFrame:
@@ -51,20 +53,29 @@ def push_sizes(flat: DataFrame) -> DataFrame:
 
 
 def busiest_repositories(flat: DataFrame, count: int = 10) -> DataFrame:
-    """Per day and event type, the ``count`` repositories with the most distinct events."""
-    keys = ["event_date", "event_type"]
-    activity = (
+    """Per day and event type, the ``count`` repositories with the most distinct events.
+
+    Names and users are gathered in a second pass for the winners alone, so that those of all other
+    repositories are never shuffled.
+    """
+    groups = ["event_date", "event_type"]
+    keys = [*groups, "repo_id"]
+    events = (
         flat.where(all_present("unique_id", "repo_id", "created_at"))
         .fillna(MISSING_TEXT, ["event_type"])
-        .groupBy(_event_date(), "event_type", "repo_id")
+        .select("*", _event_date())
+    )
+    activity = events.groupBy(*keys).agg(F.count_distinct("unique_id").alias("n_events"))
+    top = top_per_group(activity, groups, [F.desc("n_events"), "repo_id"], count, "repo_rank")
+    return (
+        lookup_join(events, materialize(top), keys, "inner")
+        .groupBy(*top.columns)
         .agg(
             F.max("repo_name").alias("repo_name"),
-            F.count_distinct("unique_id").alias("n_events"),
             F.count_distinct("actor_login").alias("n_actors"),
         )
+        .select(*groups, "repo_rank", "repo_id", "repo_name", "n_events", "n_actors")
     )
-    top = top_per_group(activity, keys, [F.desc("n_events"), "repo_id"], count, "repo_rank")
-    return top.select(*keys, "repo_rank", "repo_id", "repo_name", "n_events", "n_actors")
 
 
 def repository_names(flat: DataFrame) -> DataFrame:

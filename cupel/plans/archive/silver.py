@@ -88,12 +88,13 @@ def write_silver_events(events: DataFrame, table: Table) -> tuple[DataFrame, int
 
     Returns the stored rows and the number of time texts that could not be read.
     """
-    text = F.col("created_at")
-    unreadable = F.count_if(text.isNotNull() & parse_instant(text).isNull())
-    passed = Observation()
-    stored = table.store_verified(silver_events(events.observe(passed, unreadable.alias("n"))))
-    log.info("Wrote %s; %d time texts could not be read", table.path, passed.get["n"])
-    return stored, passed.get["n"]
+    texts, times = Observation(), Observation()
+    n_present = F.count("created_at").alias("n")
+    rows = silver_events(events.observe(texts, n_present)).observe(times, n_present)
+    stored = table.store_verified(rows)
+    n_unreadable = texts.get["n"] - times.get["n"]
+    log.info("Wrote %s; %d time texts could not be read", table.path, n_unreadable)
+    return stored, n_unreadable
 
 
 def attach_payloads(events: DataFrame, payloads: DataFrame) -> DataFrame:

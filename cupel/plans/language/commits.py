@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import spread
 from cupel.functions.times import HOUR_PARTS
 from cupel.plans.archive.gold import with_hour
 from cupel.plans.language.model import LanguageModel
@@ -14,7 +15,7 @@ def commit_messages(silver: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per listed commit; with ``keep_empty``, also one per event that lists none."""
     explode = F.explode_outer if keep_empty else F.explode
     message = explode("commits_message").alias("message")
-    return with_hour(silver).select(*HOUR_PARTS, "unique_id", "event_type", message)
+    return spread(with_hour(silver).select(*HOUR_PARTS, "unique_id", "event_type", message))
 
 
 def events_by_language(silver: DataFrame, model: LanguageModel) -> DataFrame:
@@ -29,7 +30,7 @@ def events_by_language(silver: DataFrame, model: LanguageModel) -> DataFrame:
     messages = events.select(*HOUR_PARTS, "row", F.explode("commits_message").alias("message"))
     n_events = F.count_if(F.col("row").isNull()) + F.count_distinct("row")
     return (
-        model.classify(messages)
+        model.classify(spread(messages))
         .groupBy(*HOUR_PARTS, "language")
         .agg(n_events.alias("n_events"), F.count("*").alias("n_commits"))
     )

@@ -1,8 +1,8 @@
-"""Name the language of a text among some sixty, from its script, its words and its letters.
+"""Name the language of messages among some sixty, without any labelled sample.
 
-The script decides where only one language uses it. Otherwise every distinct word and letter of the
-text votes for the languages under which the lexicon lists it. It is all one projection: nothing is
-learned, joined or shuffled, and it works on a stream as well.
+General knowledge settles the clear cases: a script that one language uses, or words and letters
+that vote for one language by a margin. Those messages then serve as samples for a model, which
+thereby picks up the archive's own vocabulary and names the short and ambiguous rest.
 """
 
 from __future__ import annotations
@@ -15,47 +15,59 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import checkpoint
 from cupel.plans.language.lexicon import LETTERS, SCRIPTS, WORDS
-from cupel.plans.language.model import UNKNOWN
+from cupel.plans.language.model import UNKNOWN, LanguageModel
 
 LANGUAGES = tuple(dict.fromkeys([*WORDS, *SCRIPTS.values()]))
 
 # File names and identifiers are Latin in every language, so this share of the letters is enough
 # for another script to decide.
 _MIN_SCRIPT_SHARE = 0.1
+# A language must be this many votes ahead. One word alone is too often a name or an abbreviation.
+_CLEAR_LEAD = 2
 _BUCKETS = 512
 
 
-def name_languages(rows: DataFrame, text: str = "message") -> DataFrame:
-    """Add ``language``, and ``n_votes``: how many of the text's words and letters speak for it.
+def name_languages(rows: DataFrame) -> DataFrame:
+    """Add the ``language`` of ``message``, and whether 'lexicon' or 'model' is the ``evidence``.
 
-    A Latin text without any known word or letter, and a text without letters, is 'unknown'.
+    A message without letters is 'unknown' and has no evidence.
     """
+    judged = checkpoint(clear_cases(rows))
+    is_clear = F.col("lang").isNotNull()
+    clear = judged.where(is_clear).withColumnRenamed("lang", "language")
+    rest = LanguageModel.learn(judged).classify(judged.where(~is_clear).drop("lang"))
+    return clear.withColumn("evidence", F.lit("lexicon")).unionByName(
+        rest.withColumn("evidence", F.when(F.col("language") != UNKNOWN, "model"))
+    )
+
+
+def clear_cases(rows: DataFrame) -> DataFrame:
+    """Add ``lang`` where the lexicon leaves no doubt about ``message``, and null elsewhere."""
     lower, foreign, votes = F.col("_lower"), F.col("_foreign"), F.col("_votes")
     n_letters = F.length(F.regexp_replace(lower, r"\P{L}+", ""))
     is_foreign = (foreign != "") & (F.length(foreign) >= n_letters * _MIN_SCRIPT_SHARE)
-    telling = F.when(F.col("_by_script").isNull(), lower).otherwise(
-        F.regexp_replace(lower, r"\p{IsLatin}+", " ")
-    )
-    tally = F.transform(
-        F.array_distinct(votes),
-        lambda index: F.struct(
-            (F.size(votes) - F.size(F.array_remove(votes, index))).alias("n"), (-index).alias("priority")
-        ),
-    )
-    by_votes = F.get(F.lit(list(LANGUAGES)), -F.col("_best.priority"))
+    is_latin = F.col("_by_script").isNull()
+    telling = F.when(is_latin, lower).otherwise(F.regexp_replace(lower, r"\p{IsLatin}+", " "))
+
+    def standing(index: Column) -> Column:
+        n_votes = F.size(votes) - F.size(F.array_remove(votes, index))
+        return F.struct(n_votes.alias("n"), (-index).alias("priority"))
+
+    first, second = F.get("_ranking", 0), F.get("_ranking", 1)
+    leader = F.get(F.lit(list(LANGUAGES)), -first["priority"])
+    lead = first["n"] - F.coalesce(second["n"], F.lit(0))
+    # Within another script any lead will do, and its commonest language is the fallback.
+    verdict = F.when(lead >= F.when(is_latin, _CLEAR_LEAD).otherwise(1), leader)
     return (
-        rows.withColumn("_lower", F.lower(text))
+        rows.withColumn("_lower", F.lower("message"))
         .withColumn("_foreign", F.regexp_replace(lower, r"[\p{ASCII}\P{L}\p{IsLatin}]+", ""))
         .withColumn("_by_script", F.when(is_foreign, _script_language(foreign)))
         .withColumn("_telling", telling)
         .withColumn("_votes", _votes(F.col("_telling")))
-        .withColumn("_best", F.array_max(tally))
-        .select(
-            *rows.columns,
-            F.coalesce(by_votes, "_by_script", F.lit(UNKNOWN)).alias("language"),
-            F.coalesce("_best.n", F.lit(0)).alias("n_votes"),
-        )
+        .withColumn("_ranking", F.sort_array(F.transform(F.array_distinct(votes), standing), False))
+        .select(*rows.columns, F.coalesce(verdict, "_by_script").alias("lang"))
     )
 
 

@@ -12,11 +12,12 @@ from pyspark.sql.types import VariantType
 from cupel.functions.json_walk import indent_json
 from cupel.functions.text import decode_key
 from cupel.operators.cleaning import MISSING_TEXT, all_present
-from cupel.operators.joins import lookup_join
 from cupel.operators.json_documents import parse_objects, string_at
 from cupel.sources.schemas import record
 
 OBJECT = ("bucket_name", "object_key")
+# Of the notices that land a file under the same name, the last in this order wins.
+NOTICE_ORDER = ("published_at", "message_id")
 
 # Where the store and the message topic put their fields within a record.
 _OBJECT_PATHS = {"bucket_name": "s3.bucket.name", "object_key": "s3.object.key"}
@@ -34,7 +35,8 @@ def store_events(notices: DataFrame) -> DataFrame:
 def feed_events(notices: DataFrame) -> DataFrame:
     """The feed's notices, with the object that each names. They are relayed, keys unencoded."""
     feed = notices.where(F.col("channel") == "feed")
-    return _with_object(_first_record(feed, "envelope", relayed=_MESSAGE_PATH), "relayed").drop("relayed")
+    unwrapped = _first_record(feed, "envelope", relayed=_MESSAGE_PATH)
+    return _with_object(unwrapped, "relayed").drop("relayed")
 
 
 def alerts(notices: DataFrame) -> DataFrame:
@@ -54,15 +56,6 @@ def alerts(notices: DataFrame) -> DataFrame:
     )
 
 
-def look_up_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per message, whether its object is 'found', 'missing' or 'unreadable', and its content type."""
-    catalogue = objects.select(*OBJECT, "content_type", F.lit("found").alias("status"))
-    matched = lookup_join(events.select("message_id", *OBJECT).distinct(), catalogue, OBJECT)
-    otherwise = F.when(all_present(*OBJECT), "missing").otherwise("unreadable")
-    status = F.coalesce("status", otherwise).alias("status")
-    return matched.select("message_id", *OBJECT, status, "content_type")
-
-
 def _with_object(rows: DataFrame, text: str) -> DataFrame:
     """Bucket and key are both set or both null."""
     both = {name: F.when(all_present(*OBJECT), F.col(name)) for name in OBJECT}

@@ -1,14 +1,20 @@
-"""The batch job on notices, as a function of a session and a data folder."""
+"""The batch jobs on notices, as functions of a session and a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.notices import envelopes
+from cupel.plans.notices import envelopes, reports
 from cupel.sources.inputs import read_input
 
 
 def object_event_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object-created event with its decoded key and its object's content type, if found."""
     events = envelopes.store_events(read_input(spark, data_dir, "notifications"))
-    return envelopes.look_up_objects(events, read_input(spark, data_dir, "feed_objects"))
+    return reports.look_up_objects(events, read_input(spark, data_dir, "feed_objects"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or announced feed file, and whether it reaches bronze or how it gets lost."""
+    events = envelopes.feed_events(read_input(spark, data_dir, "notifications"))
+    return reports.reconcile_feed(events, read_input(spark, data_dir, "feed_objects"))

@@ -1,15 +1,15 @@
-"""What the object lookup returns, in DuckDB SQL over views named like the inputs."""
+"""What the jobs on notices return, in DuckDB SQL over views named like the inputs."""
 
 from __future__ import annotations
 
 from cupel.plans.sql_fragments import json_object, json_string
 
-BUCKET = json_string("j", "Records[0].s3.bucket.name")
-KEY = json_string("j", "Records[0].s3.object.key")
+_BUCKET = json_string("j", "Records[0].s3.bucket.name")
+_KEY = json_string("j", "Records[0].s3.object.key")
 
 OBJECT_LOOKUPS = f"""
 WITH events AS (
-    SELECT message_id, {BUCKET} AS bucket, {KEY} AS encoded
+    SELECT message_id, {_BUCKET} AS bucket, {_KEY} AS encoded
     FROM (SELECT DISTINCT message_id, {json_object('envelope')} AS j
           FROM notifications WHERE channel = 'store')
 ),
@@ -25,3 +25,31 @@ SELECT message_id, bucket_name, object_key,
        content_type
 FROM decoded LEFT JOIN feed_objects USING (bucket_name, object_key)
 """
+
+FEED_NOTICES = f"""
+WITH relayed AS (
+    SELECT DISTINCT message_id, published_at,
+           {json_string(json_object('envelope'), 'Records[0].Sns.Message')} AS message
+    FROM notifications WHERE channel = 'feed'
+)
+SELECT message_id, published_at, {_BUCKET} AS bucket_name, {_KEY} AS object_key
+FROM (SELECT *, {json_object('message')} AS j FROM relayed)
+WHERE bucket_name IS NOT NULL AND object_key IS NOT NULL
+"""
+
+FEED_FILE_FATES = f"""
+WITH notices AS ({FEED_NOTICES}),
+counts AS (SELECT bucket_name, object_key, count(*) AS n FROM notices GROUP BY ALL),
+winners AS (
+    SELECT bucket_name, object_key, true AS won
+    FROM notices JOIN feed_objects USING (bucket_name, object_key)
+    QUALIFY row_number() OVER (PARTITION BY string_split(object_key, '/')[-1]
+                               ORDER BY published_at DESC, message_id DESC) = 1
+)
+SELECT bucket_name, object_key,
+       CASE WHEN body IS NULL THEN 'missing' WHEN n IS NULL THEN 'unannounced'
+            WHEN won THEN 'landed' ELSE 'overwritten' END AS status,
+       coalesce(n, 0) AS n_notices
+FROM feed_objects FULL JOIN counts USING (bucket_name, object_key)
+LEFT JOIN winners USING (bucket_name, object_key)
+"""

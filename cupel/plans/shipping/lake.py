@@ -32,12 +32,12 @@ HEADER_TABLE = WarehouseTable(
 SHIPMENT_TABLE = WarehouseTable("shipment", gold.SCHEMA, gold.FILE_YEAR, "estimated_arrival_date")
 
 
-def publish(rows: DataFrame, path: str, warehouse: Warehouse, table: WarehouseTable) -> DataFrame:
-    """Write ``rows`` as yearly CSV, load those files, and return what the warehouse then holds."""
+def publish(rows: DataFrame, path: str, warehouse: Warehouse, table: WarehouseTable) -> set[int]:
+    """Write ``rows`` as yearly CSV and load those files into the warehouse; return their years."""
     files = yearly_csv(rows.sparkSession, path, table.year_column)
     years = replace_years(files, rows)
     warehouse.load(files.read(table.schema), table, years)
-    return warehouse.read(table, years)
+    return years
 
 
 def warehouse_headers(silver_header: DataFrame) -> DataFrame:
@@ -45,15 +45,17 @@ def warehouse_headers(silver_header: DataFrame) -> DataFrame:
     return recase(silver_header.drop("line_id"), str.title)
 
 
-def control_totals(shipments: DataFrame) -> DataFrame:
-    """Per year, figures by which a loaded copy of gold can be checked against its source."""
-    return shipments.groupBy(gold.FILE_YEAR).agg(
-        F.count("*").alias("n_shipments"),
-        F.count(YEAR).alias("n_with_header"),
-        F.count("container_number").alias("n_with_hazmat"),
-        F.count("days_deviation").alias("n_with_deviation"),
-        F.sum("days_deviation").alias("sum_days_deviation"),
-    )
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per year, figures by which the loaded shipments can be checked against their source."""
+    counts = {
+        "n_shipments": ("COUNT", "identifier"),
+        "n_with_header": ("COUNT", YEAR),
+        "n_with_hazmat": ("COUNT", "container_number"),
+        "n_with_deviation": ("COUNT", "days_deviation"),
+    }
+    sums = {"sum_days_deviation": ("SUM", "days_deviation")}
+    totals = warehouse.totals(SHIPMENT_TABLE, counts | sums)
+    return totals.withColumns({name: F.col(name).cast("long") for name in counts})
 
 
 def run_lake(
@@ -80,30 +82,33 @@ def run_lake(
     if years is None:
         years = [year for (year,) in raw_counts.select(gold.FILE_YEAR).distinct().collect()]
 
-    silver_files = [yearly_csv(spark, f"{silver_folder}/{name}", YEAR) for name in raw._fields]
-    cleaning = (
-        partial(journal.once, f"silver_{name}", partial(write_silver, rows, book, files, years))
-        for name, rows, book, files in zip(raw._fields, raw, rules, silver_files)
-    )
-    concurrently(spark, *cleaning)
-    silver = Manifests(
-        *(files.read(book.clean(rows).schema) for rows, book, files in zip(raw, rules, silver_files))
-    )
-    silver = Manifests(*(rows.where(F.col(YEAR).isin(*years)) for rows in silver))
+    def of_years(rows: DataFrame, year_column: str) -> DataFrame:
+        return rows.where(F.col(year_column).isin(*years))
+
+    def stored_silver(name: str, rows: DataFrame, book: RuleBook) -> DataFrame:
+        files = yearly_csv(spark, f"{silver_folder}/{name}", YEAR)
+        journal.once(f"silver_{name}", lambda: write_silver(rows, book, files, years))
+        return of_years(files.read(book.clean(rows).schema), YEAR)
+
+    cleaning = (partial(stored_silver, *table) for table in zip(raw._fields, raw, rules))
+    silver = Manifests(*concurrently(spark, *cleaning))
 
     gold_files = yearly_csv(spark, f"{gold_folder}/shipments", gold.FILE_YEAR)
     journal.once("gold", lambda: replace_years(gold_files, gold.shipments(silver), years))
-    shipments = gold_files.read(gold.SCHEMA).where(F.col(gold.FILE_YEAR).isin(*years))
-    journal.once("warehouse", lambda: warehouse.load(shipments, SHIPMENT_TABLE, years))
+    shipments = of_years(gold_files.read(gold.SCHEMA), gold.FILE_YEAR)
 
-    written = {
-        **_layer("silver", silver),
-        "gold": shipments,
-        "warehouse": warehouse.read(SHIPMENT_TABLE, years),
-    }
-    zeros = _zero_counts(spark, years, [*_layer("raw", raw), *written])
-    counts = union_widening([raw_counts, _count_by_year(written), zeros])
-    return counts.groupBy(gold.FILE_YEAR, "dataset").agg(F.sum("count").alias("n_rows"))
+    journal.once("warehouse", lambda: warehouse.load(shipments, SHIPMENT_TABLE, years))
+    loaded = warehouse.totals(SHIPMENT_TABLE, {"count": ("COUNT", gold.FILE_YEAR)})
+
+    written = {**_layer("silver", silver), "gold": shipments}
+    counts = [
+        raw_counts,
+        _count_by_year(written),
+        of_years(loaded, gold.FILE_YEAR).withColumn("dataset", F.lit("warehouse")),
+        _zero_counts(spark, years, [*_layer("raw", raw), *written, "warehouse"]),
+    ]
+    per_dataset = union_widening(counts).groupBy(gold.FILE_YEAR, "dataset")
+    return per_dataset.agg(F.sum("count").alias("n_rows"))
 
 
 def _layer(layer: str, tables: Manifests[DataFrame]) -> dict[str, DataFrame]:

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
 from cupel.operators.cleaning import RuleBook
-from cupel.operators.ranking import first_per_key, last_per_key
+from cupel.operators.ranking import first_per_key
 from cupel.plans.shipping import gold
 from cupel.plans.shipping.silver import ARRIVAL_DATES, RULES, SHIPMENT, YEAR
-from cupel.sinks.merge import read_settled, rewrite, upsert
+from cupel.sinks.merge import read_for_rewrite, rewrite, upsert
 from cupel.sinks.table import Table
 from cupel.sources.schemas import INT, LONG, TEXT, TIMESTAMP, record
 
@@ -45,14 +44,13 @@ def merge_filings(table: Table, raw_headers: DataFrame, year: int) -> None:
     again, from bringing the shipment back.
     """
     filings = _FILING_RULES.clean(raw_headers.where(F.col(YEAR) == year))
-    latest = partial(last_per_key, keys=["identifier"], order=[YEAR, "line_id"])
     incoming = filings.withColumn("home_year", F.col(YEAR)).select(*_FILING.names)
-    upsert(table, incoming, ["identifier"], latest)
+    upsert(table, incoming, keys=["identifier"], order=[YEAR, "line_id"])
 
 
 def current_shipments(table: Table) -> DataFrame:
     """The stored shipments whose last filing is not a deletion."""
-    filings = read_settled(table, _FILING)
+    filings = table.read(_FILING)
     return filings.where(~F.col(STATUS).eqNullSafe(DELETED)).drop("home_year")
 
 
@@ -64,7 +62,7 @@ def merge_late_hazmat(table: Table, hazmat: DataFrame) -> DataFrame:
     """
     keys = ["identifier", gold.FILE_YEAR]
     late = first_per_key(hazmat, SHIPMENT, ["line_id"]).withColumnRenamed(YEAR, gold.FILE_YEAR)
-    stored = read_settled(table, gold.SCHEMA)
+    stored = read_for_rewrite(table, gold.SCHEMA)
     of_late_years = table.partitions_of(hazmat.select(F.col(YEAR).alias(gold.FILE_YEAR)))
     known = stored.where(of_late_years).select(
         *keys, F.col("container_number").isNotNull().alias("has_hazmat")

@@ -97,9 +97,11 @@ def ship_container_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def ship_header_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned headers into the warehouse's ``header`` table, and return its rows."""
     folder = new_folder(spark, "header-load")
-    headers = lake.warehouse_headers(RULES.header.clean(read_input(spark, data_dir, "ship_headers")))
+    silver = RULES.header.clean(read_input(spark, data_dir, "ship_headers"))
+    headers = lake.warehouse_headers(silver)
     warehouse = configured_warehouse(spark, f"{folder}/warehouse")
-    return lake.publish(headers, f"{folder}/silver", warehouse, lake.HEADER_TABLE)
+    years = lake.publish(headers, f"{folder}/silver", warehouse, lake.HEADER_TABLE)
+    return warehouse.read(lake.HEADER_TABLE, years)
 
 
 def ship_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +109,8 @@ def ship_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "shipment-load")
     shipments = gold.shipments(_silver(spark, data_dir))
     warehouse = configured_warehouse(spark, f"{folder}/warehouse")
-    loaded = lake.publish(shipments, f"{folder}/gold", warehouse, lake.SHIPMENT_TABLE)
-    return lake.control_totals(loaded)
+    lake.publish(shipments, f"{folder}/gold", warehouse, lake.SHIPMENT_TABLE)
+    return lake.control_totals(warehouse)
 
 
 def ship_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +147,11 @@ def hazmat_class_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_by_class(*_header_and_hazmat(spark, data_dir))
 
 
+def ship_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many arrival dates of each year are missing, unreadable or off by years."""
+    return reports.date_audit(read_input(spark, data_dir, "ship_headers"))
+
+
 def ship_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shipments are in all three tables, and how many each table lacks."""
     return reports.join_coverage(_silver(spark, data_dir))

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.times import utc_date
+from cupel.functions.times import parse_date_or_time, utc_date
 from cupel.operators.joins import lookup_join
 from cupel.operators.quantiles import exact_quantiles, value_counts
-from cupel.operators.shaping import aliased, union_labelled
+from cupel.operators.shaping import aliased, as_rows, union_labelled
 from cupel.plans.shipping.gold import arrivals
-from cupel.plans.shipping.silver import RULES, SHIPMENT, YEAR, Manifests
+from cupel.plans.shipping.silver import ARRIVAL_DATES, RULES, SHIPMENT, YEAR, Manifests
 from cupel.sources.inputs import MANIFEST_TABLES
 
 
@@ -67,6 +67,29 @@ def _mean() -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col("n")), n_timed)
 
 
+def date_audit(raw_headers: DataFrame, max_years_off: int = 1) -> DataFrame:
+    """Per year and arrival date column, how many filings give no usable date, and why.
+
+    A date is implausible if its year is more than ``max_years_off`` from that of its file. Such a
+    typing error still parses, and then shifts every mean delay in which it takes part.
+    """
+    dates = as_rows({"column_name": F.lit(name), "text": name} for name in ARRIVAL_DATES)
+    text, parsed = F.col("text"), F.col("parsed")
+    years_off = F.abs(F.year(utc_date(parsed)) - F.col(YEAR).cast("long"))
+    return (
+        raw_headers.where(RULES.header.accepts())
+        .select(YEAR, dates)
+        .withColumn("parsed", parse_date_or_time(text))
+        .groupBy(YEAR, "column_name")
+        .agg(
+            F.count("*").alias("n_filings"),
+            F.count_if(text.isNull()).alias("n_missing"),
+            (F.count(text) - F.count(parsed)).alias("n_unreadable"),
+            F.count_if(years_off > max_years_off).alias("n_implausible"),
+        )
+    )
+
+
 def join_coverage(silver: Manifests[DataFrame]) -> DataFrame:
     """Per year, how many shipments and lines each combination of the three tables holds."""
     tables = {name: rows.select(*SHIPMENT) for name, rows in silver._asdict().items()}

@@ -86,15 +86,16 @@ def write_silver(
 
     The report is gathered while the rows pass, without a second scan.
     """
-    passed = Observation()
-    watched = raw.observe(
+    passed, accepted = Observation(), F.col("accepted")
+    n_unreadable = F.sum(F.when(accepted, F.col("n_unreadable")))
+    watched = rules.judge(raw).observe(
         passed,
         F.count("*").alias("n_raw"),
-        F.count_if(rules.accepts()).alias("n_kept"),
-        F.coalesce(F.sum(rules.unreadable_values()), F.lit(0)).alias("n_unreadable"),
+        F.count_if(accepted).alias("n_kept"),
+        F.coalesce(n_unreadable, F.lit(0)).alias("n_unreadable"),
         F.collect_set(rules.selector).alias("years"),
     )
-    cleaned = rules.clean(watched)
+    cleaned = watched.where(accepted).drop("accepted", "n_unreadable")
     written = replace_years(table, cleaned)
     totals = dict(passed.get)
     empty_years(table, cleaned.schema, {*years, *totals.pop("years")} - written)

@@ -182,6 +182,21 @@ FROM (SELECT DISTINCT identifier, identifier_year, hazmat_class FROM hazmat)
 LEFT JOIN first_header USING (identifier, identifier_year) GROUP BY ALL
 """
 
+DATE_AUDIT = f"""
+WITH dates AS (
+    SELECT identifier_year,
+           unnest(['estimated_arrival_date', 'actual_arrival_date']) AS column_name,
+           unnest([estimated_arrival_date, actual_arrival_date]) AS arrival
+    FROM ship_headers WHERE identifier IS NOT NULL
+)
+SELECT identifier_year, column_name, count(*) AS n_filings,
+       count(*) FILTER (filed IS NULL) AS n_missing,
+       count(filed) FILTER (arrival IS NULL) AS n_unreadable,
+       count(*) FILTER (abs(year(arrival) - identifier_year) > 1) AS n_implausible
+FROM (SELECT identifier_year, column_name, arrival AS filed, {_arrival('arrival')} FROM dates)
+GROUP BY ALL
+"""
+
 JOIN_COVERAGE = f"""{_SILVER},
 h AS (SELECT identifier, identifier_year, count(*) AS n FROM headers GROUP BY ALL),
 z AS (SELECT identifier, identifier_year, count(*) AS n FROM hazmat GROUP BY ALL),

@@ -7,36 +7,37 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted
+from cupel.execution import concurrently, persisted, spread
 from cupel.functions.json_walk import json_leaves_except
 from cupel.functions.times import HOUR_PARTS, hour_parts
 from cupel.operators.joins import lookup_join
 from cupel.operators.json_documents import parse_objects
-from cupel.operators.shaping import empty_frame, flatten_struct, leaf_paths, snake_case, union_widening
-from cupel.sinks.merge import set_aside
+from cupel.operators.shaping import conform, empty_frame, flatten_struct, leaf_paths, snake_case
+from cupel.sinks.quarantine import set_aside
 from cupel.sinks.table import Layout, Table
-from cupel.sources.csv_files import read_csv_by_header
+from cupel.sources.csv_files import read_csv_by_header, read_leading_columns
 from cupel.sources.schemas import INT, LONG, TEXT, WEATHER_REPLY, record
 
 # Further fields beyond this many columns stay together in the column ``other_fields``.
 MAX_FURTHER_COLUMNS = 200
 
-_FILING = record(site_id=LONG, list_index=INT, **dict.fromkeys(HOUR_PARTS, INT), reply=WEATHER_REPLY)
+_FOLDERS = (*HOUR_PARTS, "list_index")
+_FILED = record(site_id=LONG, list_index=INT, **dict.fromkeys(HOUR_PARTS, INT), reply=WEATHER_REPLY)
 _DECLARED_PATHS = [".".join(path) for path in leaf_paths(WEATHER_REPLY)]
 
 
 def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) -> None:
     """Flatten the replies into bronze, replacing only the hours and lists that they belong to.
 
-    A field beyond the declared ones gets a text column of its own. Replies that are no JSON
-    object are set aside.
+    Every file starts with the declared columns. A field beyond these gets a text column of its own
+    behind them. Replies that are no JSON object are set aside.
     """
     spark = responses.sparkSession
-    table = Table(spark, f"{bronze_folder}/weather", (*HOUR_PARTS, "list_index"), Layout.BALANCED, "csv")
+    table = Table(spark, f"{bronze_folder}/weather", _FOLDERS, Layout.BALANCED, "csv")
     quarantine = Table(spark, f"{bronze_folder}/weather_quarantine")
 
     unreadable = F.col("reply").isNull()
-    parsed = parse_objects(responses, "body", WEATHER_REPLY, "reply").withColumns(
+    parsed = parse_objects(spread(responses), "body", WEATHER_REPLY, "reply").withColumns(
         {
             "further": json_leaves_except(F.col("body"), _DECLARED_PATHS),
             "body": F.when(unreadable, F.col("body")),
@@ -44,8 +45,9 @@ def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) ->
     )
 
     def write_replies() -> None:
-        listed = lookup_join(parsed.where(~unreadable), sites.select("site_id", "list_index"), ["site_id"])
-        filed = listed.withColumns(hour_parts(F.col("run_at"))).select(*_FILING.names, "further")
+        lists = sites.select("site_id", "list_index")
+        listed = lookup_join(parsed.where(~unreadable), lists, ["site_id"])
+        filed = listed.withColumns(hour_parts(F.col("run_at"))).select(*_FILED.names, "further")
         wide = _widen(flatten_struct(filed, "reply"), _common_paths(parsed))
         table.replace_partitions(wide.withColumn("weather", F.to_json("weather")))
 
@@ -57,15 +59,22 @@ def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) ->
         )
 
 
-def read_bronze(spark: SparkSession, bronze_folder: str, further: bool = True) -> DataFrame:
-    """All hours as one table: the declared columns typed, and any ``further`` ones as text."""
-    declared = flatten_struct(empty_frame(spark, _FILING), "reply").schema
-    files = read_csv_by_header(spark, f"{bronze_folder}/weather", keep_empty_text=True)
-    texts = union_widening([empty_frame(spark, record(**dict.fromkeys(declared.names, TEXT))), files])
+def read_bronze(spark: SparkSession, bronze_folder: str, further: bool = False) -> DataFrame:
+    """All hours as one table with the declared columns, typed.
+
+    With ``further``, every other column that any hour has follows as text. Finding these takes a
+    look at the header line of each file.
+    """
+    path = f"{bronze_folder}/weather"
+    declared = flatten_struct(empty_frame(spark, _FILED), "reply").schema
+    if further:
+        files = read_csv_by_header(spark, path, keep_empty_text=True)
+        texts = conform(files, record(**dict.fromkeys([*declared.names, *files.columns], TEXT)))
+    else:
+        texts = read_leading_columns(spark, path, declared.names)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in declared}
     typed["weather"] = F.from_json("weather", declared["weather"].dataType)
-    rows = texts.withColumns(typed)
-    return rows if further else rows.select(*declared.names)
+    return texts.withColumns(typed)
 
 
 def _common_paths(parsed: DataFrame) -> list[str]:
@@ -76,10 +85,10 @@ def _common_paths(parsed: DataFrame) -> list[str]:
 
 def _widen(rows: DataFrame, paths: list[str]) -> DataFrame:
     """Turn the map ``further`` into a column per path; what gets no plain, free name stays JSON."""
-    path_by_name = {}
+    taken, path_by_name = {*rows.columns, "other_fields"}, {}
     for path in paths:
         name = snake_case(path)
-        if re.fullmatch(r"[a-z0-9][a-z0-9_]*", name) and name not in (*rows.columns, "other_fields"):
+        if re.fullmatch(r"[a-z0-9][a-z0-9_]*", name) and name not in taken:
             path_by_name.setdefault(name, path)
     columns = {name: F.col("further")[path] for name, path in path_by_name.items()}
     others = F.map_filter("further", lambda path, _: ~path.isin(*path_by_name.values()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ _PUBLISHED = record(**dict.fromkeys(GOLD_MEASURES, DOUBLE), time_id=TEXT, locati
 _DISTINGUISHING = ("lat", "lon", "grnd_level", "datetime")
 
 
-def append_new_files(silver: DataFrame, gold_folder: str) -> None:
-    """Append the observations of the files after the weather table's own watermark.
+def append_new_files(
+    silver: DataFrame, gold_folder: str, watermark: datetime | None = None
+) -> None:
+    """Append the observations of the files after the watermark, by default the table's own.
 
     An observation that gold already holds is skipped, whether a later file repeats it or a stopped
     run has already written it. Only the hours of the new observations are read to find out.
     """
     spark = silver.sparkSession
     log = LoadLog(spark, gold_folder, "weather")
-    load = log.next_load(silver)
+    load = log.next_load(silver, watermark)
     if load is None:
         return
 

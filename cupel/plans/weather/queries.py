@@ -22,7 +22,7 @@ def weather_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies flattened into bronze by run hour and list; returns the declared columns."""
     folder = new_folder(spark, "bronze")
     bronze.write_bronze(_responses(spark, data_dir), _sites(spark, data_dir), folder)
-    return bronze.read_bronze(spark, folder, further=False)
+    return bronze.read_bronze(spark, folder)
 
 
 def weather_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import checkpoint
+from cupel.execution import checkpoint, spread
 from cupel.functions.json_walk import json_leaf_paths
 from cupel.functions.keys import location_id
 from cupel.functions.times import hour_start, utc_date, utc_hour
@@ -42,7 +42,8 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
     Replies come in few shapes, so they are counted per shape and site before any is taken apart.
     """
-    shapes = responses.groupBy(json_leaf_paths(F.col("body")).alias("shape"), "site_id").agg(
+    shape = json_leaf_paths(F.col("body")).alias("shape")
+    shapes = spread(responses).groupBy(shape, "site_id").agg(
         F.count("*").alias("n"), F.min("run_at").alias("first"), F.max("run_at").alias("last")
     )
     # Every readable reply also counts under a null path, which thus holds the total.
@@ -68,7 +69,7 @@ def poll_coverage(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """Per run hour and coordinate list, how many of its sites were answered, failed or skipped."""
     run_hour = hour_start(F.col("run_at"))
     asked = (
-        parse_objects(responses, "body", record(cod=TEXT), "reply")
+        parse_objects(spread(responses), "body", record(cod=TEXT), "reply")
         .groupBy(run_hour.alias("run_hour"), "site_id")
         .agg(F.bool_or(is_good(F.col("reply"))).alias("answered"))
         .join(sites.select("site_id", "list_index"), "site_id")

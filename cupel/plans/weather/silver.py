@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted
+from cupel.execution import spread
 from cupel.operators.json_documents import parse_objects
-from cupel.sinks.table import Layout, Table
+from cupel.sinks.quarantine import SortedOut
+from cupel.sinks.table import Table
 from cupel.sources.schemas import DOUBLE, LONG, TEXT, record
 
 _OBSERVATION = record(
@@ -31,27 +32,19 @@ def write_silver(responses: DataFrame, silver_folder: str, delivery: str = "all"
     files go where the gold jobs look for their input. Writing a delivery of the same name again
     replaces it.
     """
-    spark = responses.sparkSession
-    silver = Table(spark, f"{silver_folder}/weather_readings/{delivery}")
-    quarantine = Table(spark, f"{silver_folder}/weather_quarantine/{delivery}", layout=Layout.BALANCED)
+    spark, good = responses.sparkSession, is_good(F.col("reply"))
+    replies = parse_objects(spread(responses), "body", _OBSERVATION, "reply")
+    parsed = SortedOut(spark, f"{silver_folder}/weather_replies/{delivery}")
+    parsed.overwrite(replies.withColumn("body", F.when(~good, F.col("body"))), usable=good)
 
-    good = is_good(F.col("reply"))
-    replies = parse_objects(responses, "body", _OBSERVATION, "reply").select(
+    observations = parsed.read(replies.schema).kept.select(
         "reply.coord.*",
         "reply.main.*",
         F.col("reply.wind.speed").alias("wind_speed"),
         F.col("reply.wind.gust").alias("wind_gust"),
         F.col("reply.dt").alias("datetime"),
-        good.alias("good"),
-        "site_id",
         "run_at",
-        F.when(~good, F.col("body")).alias("body"),
     )
-    observation = replies.drop("good", "site_id", "run_at", "body").columns
-    with persisted(replies):
-        distinct = replies.where("good").groupBy(*observation).agg(F.min("run_at").alias("first_run_at"))
-        rejected = replies.where(~F.col("good")).select("site_id", "run_at", "body")
-        stored, _ = concurrently(
-            spark, lambda: silver.store(distinct), lambda: quarantine.overwrite(rejected)
-        )
-    return stored
+    values = observations.drop("run_at").columns
+    distinct = observations.groupBy(*values).agg(F.min("run_at").alias("first_run_at"))
+    return Table(spark, f"{silver_folder}/weather_readings/{delivery}").store(distinct)

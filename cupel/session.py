@@ -5,6 +5,7 @@ The jobs give the same results in any session; none of them changes a session se
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,13 +16,34 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the INT96 default, these carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Merges and micro-batches run the same plans again and again; keep their compiled code.
+    # Merges and micro-batches run the same plans again and again. Keep their compiled code, and
+    # let streams share it instead of giving each a class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_ON_ONE_MACHINE = {
+    "spark.driver.bindAddress": "127.0.0.1",
+    "spark.driver.host": "127.0.0.1",
+    "spark.ui.showConsoleProgress": "false",
+    # Listing a local folder is faster than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Without its native library Hadoop starts a process for every local file that it creates or
+    # renames. These three settings leave out the checksum files and the costlier kind of rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+# Batch jobs care for throughput, not for short pauses, and load a great deal of generated code.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS_ON_LINUX = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def build_session(
     app_name: str = "cupel", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,16 +56,15 @@ def build_session(
 
 
 def local_session(
-    cores: int, shared_folder: str, settings: Mapping[str, str] | None = None
+    cores: int, shared_folder: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in one process on the loopback interface, for development and tests."""
+    """A session in one process on the loopback interface, for small data and for tests."""
+    on_linux = _JVM_OPTIONS_ON_LINUX if sys.platform == "linux" else ""
     local = {
-        "spark.checkpoint.dir": shared_folder,
-        "spark.driver.bindAddress": "127.0.0.1",
-        "spark.driver.host": "127.0.0.1",
+        **_ON_ONE_MACHINE,
+        "spark.driver.defaultJavaOptions": f"{_JVM_OPTIONS} {on_linux}",
         "spark.sql.shuffle.partitions": str(cores),
-        # Listing a local folder is faster than starting a job to do it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        "spark.ui.showConsoleProgress": "false",
     }
+    if shared_folder:
+        local["spark.checkpoint.dir"] = shared_folder
     return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})

@@ -17,6 +17,8 @@ from cupel.sources.schemas import INT, LONG, TEXT, TIMESTAMP, record
 
 # Where a gold table that has never been loaded starts.
 INITIAL_WATERMARK = datetime(2012, 8, 30, tzinfo=timezone.utc)
+# As a watermark, this selects every file that has not been loaded, however old it claims to be.
+BEFORE_ALL_FILES = datetime.min.replace(tzinfo=timezone.utc)
 
 _ENTRY = record(
     source_file=TEXT,

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.execution import persisted
 from cupel.operators.joins import lookup_join
+from cupel.operators.ranking import last_per_key
 from cupel.sinks.table import Table
 from cupel.sources import filesystem
 
@@ -20,76 +20,102 @@ _PUBLISHING = "publishing"
 _PUBLISHED = "published"
 
 
-def append_missing(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
+def append_missing(
+    table: Table, rows: DataFrame, keys: Sequence[str] | None = None, prune: bool = True
+) -> None:
     """Append one row for each key that the table does not hold yet. Nulls are equal.
 
     ``keys`` defaults to all columns. Rows with the same key must fall in the same partition.
+    Finding the partitions to compare with takes a pass over ``rows``; turn ``prune`` off where
+    the whole table is cheaper to read than that.
     """
     keys = list(keys or rows.columns)
     missing = rows.dropDuplicates(keys)
     if table.exists():
-        held = table.read(rows.schema).where(table.partitions_of(rows)).select(*keys)
-        missing = lookup_join(missing, held, keys, "left_anti")
+        held = table.read(rows.schema)
+        if prune:
+            held = held.where(table.partitions_of(rows))
+        missing = lookup_join(missing, held.select(*keys), keys, "left_anti")
     table.append(missing)
 
 
-def set_aside(table: Table, rows: DataFrame) -> None:
-    """Keep rejected rows for inspection, copies as one row with their number in ``n_copies``."""
-    append_missing(table, rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")))
-
-
 def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    least: Sequence[str] = (),
 ) -> None:
-    """Merge ``rows`` into the table, rewriting only the partitions that they touch.
+    """Keep each key's greatest row by ``order``, among the stored rows and the new ones.
 
-    ``resolve`` gets the stored rows of those partitions together with the new ones and returns
-    what the partitions should hold. If seeing a row twice does not change its answer, as with
-    minimums and maximums, then neither repeating a merge nor reordering merges changes the table.
+    The columns ``least`` keep the least value that the key ever had. Neither repeating a merge nor
+    reordering merges changes the rows.
 
     If the partition columns are not among ``keys``, a key stays in the partition in which it was
-    first stored; finding it takes a scan of the table's key columns.
+    first stored. Finding it takes a scan of the table's key columns, and no key may be null.
+    """
+    if set(table.partition_by) <= set(keys):
+        merge_partitions(table, rows, lambda both: last_per_key(both, keys, order, least))
+        return
+
+    def with_home(part: DataFrame, is_new: bool) -> DataFrame:
+        return part.withColumn("_home", F.struct(F.lit(is_new), *table.partition_by))
+
+    def resolve(both: DataFrame) -> DataFrame:
+        at_home = {name: F.col("_home")[name] for name in table.partition_by}
+        return last_per_key(both, keys, order, [*least, "_home"]).withColumns(at_home).drop("_home")
+
+    if not table.exists():
+        table.overwrite(resolve(with_home(rows, is_new=True)))
+        return
+    stored = read_for_rewrite(table, rows.schema)
+    known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    touched = stored.where(table.partitions_of(known.unionByName(rows)))
+    both = with_home(touched, is_new=False).unionByName(with_home(rows, is_new=True))
+    rewrite(table, resolve(both))
+
+
+def merge_partitions(
+    table: Table,
+    rows: DataFrame,
+    resolve: Callable[[DataFrame], DataFrame],
+    touched: Column | None = None,
+) -> None:
+    """Rewrite the partitions in which ``rows`` fall; ``touched`` selects them, if already known.
+
+    ``resolve`` gets their stored rows together with the new ones and returns what they should
+    hold. The merge is safe to repeat if seeing a row twice does not change that answer.
     """
     if not table.exists():
         table.overwrite(resolve(rows))
         return
-    stored = read_settled(table, rows.schema)
+    stored = read_for_rewrite(table, rows.schema)
+    old = stored.where(table.partitions_of(rows) if touched is None else touched)
+    rewrite(table, resolve(old.unionByName(rows)))
 
-    def merge(placed: DataFrame) -> None:
-        rewrite(table, resolve(stored.where(table.partitions_of(placed)).unionByName(placed)))
 
-    if set(table.partition_by) <= set(keys):
-        merge(rows)
-        return
-    homes = stored.select(*keys, F.struct(*table.partition_by).alias("_home"))
-    at_home = {name: F.coalesce(F.col("_home")[name], name) for name in table.partition_by}
-    with persisted(lookup_join(rows, homes, keys).withColumns(at_home).drop("_home")) as placed:
-        merge(placed)
+def read_for_rewrite(table: Table, schema: StructType) -> DataFrame:
+    """Read a table after completing a ``rewrite`` that was stopped half way, if there is one."""
+    spark, state = table.spark, _state_file(table)
+    if filesystem.exists(spark, state) and filesystem.first_line(spark, state) == _PUBLISHING:
+        _publish(table, schema)
+    return table.read(schema)
 
 
 def rewrite(table: Table, rows: DataFrame) -> None:
     """Replace partitions with ``rows`` that were computed from those same partitions.
 
     Spark swaps partitions one after another, and a stop in between would lose rows that exist
-    nowhere else. So they are first written beside the table, to ``<path>_redo``, from where
-    ``read_settled`` completes an interrupted swap.
+    nowhere else. So they are first written beside the table, to ``<path>_redo``, from where the
+    next merge completes an interrupted swap.
     """
-    redo = _redo_copy(table)
-    redo.overwrite(rows)
+    _redo_copy(table).overwrite(rows)
     filesystem.write_line(table.spark, _state_file(table), _PUBLISHING)
-    _publish(table, redo.read(rows.schema))
-
-
-def read_settled(table: Table, schema: StructType) -> DataFrame:
-    """Read a table after completing a ``rewrite`` that was stopped half way, if there is one."""
-    spark, state = table.spark, _state_file(table)
-    if filesystem.exists(spark, state) and filesystem.first_line(spark, state) == _PUBLISHING:
-        _publish(table, _redo_copy(table).read())
-    return table.read(schema)
+    _publish(table, rows.schema)
 
 
-def _publish(table: Table, rows: DataFrame) -> None:
-    table.replace_partitions(rows)
+def _publish(table: Table, schema: StructType) -> None:
+    table.replace_partitions(_redo_copy(table).read(schema))
     filesystem.write_line(table.spark, _state_file(table), _PUBLISHED)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.execution import new_folder
 from cupel.operators.shaping import column, empty_frame
 from cupel.sources import csv_files, filesystem
 
@@ -108,6 +109,14 @@ class Table:
         return rows
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store an intermediate result in the shared folder, so that its true size is known.
+
+    A join can then broadcast it, if it is small enough, without first shuffling the other side.
+    """
+    return Table(rows.sparkSession, new_folder(rows.sparkSession, "intermediate")).store(rows)
+
+
 def among(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
     """A literal filter for the combinations of these columns that occur in ``rows``.
 

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.cupel.warehouse."
 
+# Result names, each with a standard SQL aggregate and its column, like ("SUM", "days_deviation").
+Totals = Mapping[str, tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class WarehouseTable:
@@ -42,6 +45,9 @@ class Warehouse(Protocol):
     def read(self, table: WarehouseTable, years: Collection[int]) -> DataFrame:
         """What the table holds for these years."""
 
+    def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
+        """Per year that the table holds, ``totals`` as computed by the warehouse itself."""
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -80,6 +86,16 @@ class JdbcWarehouse:
         rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
         return conform(rows.where(F.col(table.year_column).isin(*years)), table.schema)
 
+    def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
+        with self._connection() as connection:
+            year = _quoted(connection, table.year_column)
+            aggregates = ", ".join(
+                f"{function}({_quoted(connection, column)}) AS {_quoted(connection, name)}"
+                for name, (function, column) in totals.items()
+            )
+        query = f"(SELECT {year}, {aggregates} FROM {table.name} GROUP BY {year}) totals"
+        return self.spark.read.jdbc(self.url, query, properties=dict(self.properties))
+
     def _load_year(self, rows: DataFrame, table: WarehouseTable, year: int, n_rows: int) -> None:
         for _ in range(self.attempts):
             with self._statement("DELETE", table, year) as statement:
@@ -102,16 +118,23 @@ class JdbcWarehouse:
     @contextmanager
     def _statement(self, verb: str, table: WarehouseTable, year: int) -> Iterator[JavaObject]:
         """A prepared statement over the rows of one year."""
+        with self._connection() as connection:
+            sql = f"{verb} FROM {table.name} WHERE {_quoted(connection, table.year_column)} = ?"
+            with closing(connection.prepareStatement(sql)) as statement:
+                statement.setInt(1, year)
+                yield statement
+
+    def _connection(self) -> closing[JavaObject]:
         properties = getattr(self.spark._jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         manager = getattr(self.spark._jvm, "java.sql.DriverManager")
-        with closing(manager.getConnection(self.url, properties)) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            sql = f"{verb} FROM {table.name} WHERE {quote}{table.year_column}{quote} = ?"
-            with closing(connection.prepareStatement(sql)) as statement:
-                statement.setInt(1, year)
-                yield statement
+        return closing(manager.getConnection(self.url, properties))
+
+
+def _quoted(connection: JavaObject, name: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{name}{quote}"
 
 
 @dataclass(frozen=True)
@@ -128,6 +151,13 @@ class FolderWarehouse:
     def read(self, table: WarehouseTable, years: Collection[int]) -> DataFrame:
         return self._files(table).read(table.schema).where(F.col(table.year_column).isin(*years))
 
+    def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
+        aggregates = (
+            F.call_function(function, F.col(column)).alias(name)
+            for name, (function, column) in totals.items()
+        )
+        return self._files(table).read(table.schema).groupBy(table.year_column).agg(*aggregates)
+
     def _files(self, table: WarehouseTable) -> Table:
         return Table(self.spark, f"{self.folder}/{table.name}", (table.year_column,))
 

@@ -12,6 +12,7 @@ import csv
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
@@ -85,6 +86,16 @@ def read_csv_by_header(
     return table if schema is None else conform(table, schema)
 
 
+def read_leading_columns(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """As text, the columns with which all of the lake's own files under ``folder`` begin.
+
+    The files may go on with any other columns. ``names`` includes those that name folders.
+    """
+    # Given one column more than is selected, the parser skips the rest of each line.
+    schema = record(**dict.fromkeys([*names, "_rest"], TEXT))
+    return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(folder).select(*names)
+
+
 def _header(spark: SparkSession, file_uri: str) -> tuple[str, ...]:
     line = (first_line(spark, unquote(file_uri)) or "").removeprefix(codecs.BOM_UTF8.decode())
     return tuple(snake_case(name) for name in next(csv.reader([line])))

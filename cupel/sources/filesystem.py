@@ -19,6 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getFileStatus(hadoop_path).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form, with its scheme."""
     filesystem, hadoop_path = _resolve(spark, path)

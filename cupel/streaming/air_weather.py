@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cupel.execution import persisted
 from cupel.functions.keys import time_id_at
-from cupel.functions.times import from_micros, utc_date
-from cupel.operators.joins import lookup_join
-from cupel.operators.shaping import aliased, union_labelled
+from cupel.functions.times import epoch_hour, utc_date
+from cupel.operators.shaping import aliased, empty_frame, union_labelled
 from cupel.plans.air.readings import (
     DAY,
+    POSITION,
     READINGS,
     REPORTING_PERIOD,
     Period,
@@ -21,11 +20,10 @@ from cupel.plans.air.readings import (
     positioned,
 )
 from cupel.plans.weather.observations import GOLD_MEASURES, located
-from cupel.sinks.merge import append_missing, read_settled
 from cupel.sinks.table import Layout, Table
-from cupel.streaming.job import StreamJob, each_batch, keep_greatest
+from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch, keep_greatest
 
-_PLACE_AND_HOUR = ("location_id", "hour_start", "month")
+_PLACE_AND_HOUR = (*POSITION, "hour_start")
 _SIDES = {
     "air": ("location", "pm25_ppm"),
     "weather": ("observed_at", "temperature", "humidity", "wind_speed"),
@@ -41,7 +39,7 @@ def daily_means(
     means = for_gold(readings, period).groupBy(*keys).agg(F.count("*").alias("n_rows"), *averages)
     table = Table(readings.sparkSession, f"{folder}/gold", DAY[:2], Layout.BALANCED)
     query = keep_greatest(means, folder, table, keys, ["n_rows"], every)
-    return StreamJob([query], lambda: read_settled(table, means.schema))
+    return StreamJob([query], lambda: table.read(means.schema))
 
 
 def latest_weather(readings: DataFrame, folder: str, every: str | None = None) -> StreamJob:
@@ -59,7 +57,7 @@ def latest_weather(readings: DataFrame, folder: str, every: str | None = None) -
     keys, order = ["day", "location_id", "time_id"], ["observed_at", "file_modified_at", *GOLD_MEASURES]
     query = keep_greatest(observations, folder, table, keys, order, every)
     schema = observations.drop("file_modified_at", "day").schema
-    return StreamJob([query], lambda: read_settled(table, schema))
+    return StreamJob([query], lambda: table.read(schema))
 
 
 def fine_dust_with_weather(
@@ -71,37 +69,49 @@ def fine_dust_with_weather(
     state. Both sides wait in a table instead, and a batch reads back only its own hours.
     """
     spark = air.sparkSession
-    arrived = Table(spark, f"{folder}/arrived", ("side", "month"), Layout.BALANCED)
-    matches = Table(spark, f"{folder}/matches", ("month",), Layout.BALANCED)
+    arrived = batch_table(spark, f"{folder}/arrived", "month")
+    matches = batch_table(spark, f"{folder}/matches")
 
     sides = {
         "air": at_real_hours(positioned(air.where(F.col("pm25_ppm").isNotNull()))),
         "weather": located(weather).withColumnRenamed("temp", "temperature"),
     }
-    month = F.trunc(utc_date(F.col("hour_start")), "month").alias("month")
-    keyed = {side: rows.select(location_id(), "hour_start", month, *_SIDES[side]) for side, rows in sides.items()}
-    both = union_labelled(keyed, "side")
-
-    def match(batch: DataFrame, _: int) -> None:
-        append_missing(arrived, batch)
-        known = _of_same_hours(arrived.read(batch.schema), batch)
-        new = batch.distinct()
-        with persisted(_pairs(new, known).union(_pairs(known, new))) as pairs:
-            append_missing(matches, pairs)
-
-    schema = both.drop("side", "month").schema
-    return StreamJob([each_batch(both, folder, match, every)], lambda: matches.read(schema))
-
-
-def _of_same_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """As literals, the months skip whole folders and the hours skip files by their statistics."""
-    months, hours = batch.agg(F.collect_set("month"), F.collect_set(F.unix_micros("hour_start"))).first()
-    return stored.where(F.col("month").isin(months) & F.col("hour_start").isin(list(map(from_micros, hours))))
-
-
-def _pairs(air_from: DataFrame, weather_from: DataFrame) -> DataFrame:
+    hour_start = F.col("hour_start")
+    both = union_labelled(
+        {side: rows.select(*_PLACE_AND_HOUR, *_SIDES[side]) for side, rows in sides.items()}, "side"
+    ).withColumns({"hour": epoch_hour(hour_start), "month": F.trunc(utc_date(hour_start), "month")})
+    stored_schema = both.withColumn("batch", F.lit(0)).schema
+
+    def match(batch: DataFrame, number: int) -> None:
+        seen = Observation()
+        times = (F.collect_set(name).alias(name) for name in ("month", "hour"))
+        append_batch(arrived, batch.observe(seen, *times), number)
+        if not seen.get.get("hour"):
+            return
+        # As literals, the months skip whole folders and the hours skip files by their statistics.
+        known = arrived.read(stored_schema).where(
+            F.col("month").isin(seen.get["month"]) & F.col("hour").isin(seen.get["hour"])
+        )
+        append_batch(matches, _pairs_completed_by(known, number), number)
+
+    schema = _pairs_completed_by(empty_frame(spark, stored_schema), 0).schema
+    query = each_batch(both, folder, match, every, cache=False)
+    return StreamJob([query], lambda: matches.read(schema))
+
+
+def _pairs_completed_by(known: DataFrame, batch: int) -> DataFrame:
+    """The pairs of distinct rows in which at least one side first arrived with ``batch``.
+
+    A new reading meets all observations and an old one only the new observations. That is part of
+    the join key, so pairs of earlier batches are not even compared again.
+    """
     air, weather = (
-        rows.where(F.col("side") == side).select(*_PLACE_AND_HOUR, *columns)
-        for rows, (side, columns) in zip((air_from, weather_from), _SIDES.items())
+        known.where(F.col("side") == side)
+        .groupBy(*_PLACE_AND_HOUR, *columns)
+        .agg((F.min("batch") == batch).alias("is_new"))
+        for side, columns in _SIDES.items()
     )
-    return lookup_join(air, weather, _PLACE_AND_HOUR, "inner")
+    partners = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    seeking = air.withColumn("is_new", F.explode(partners))
+    pairs = seeking.join(weather, [*_PLACE_AND_HOUR, "is_new"])
+    return pairs.select(location_id(), "hour_start", *_SIDES["air"], *_SIDES["weather"])

@@ -10,9 +10,16 @@ from cupel.functions.times import SECONDS_PER_HOUR, hour_start, parse_instant, u
 from cupel.operators.cleaning import MISSING_TEXT, all_present, fill_placeholders
 from cupel.plans.archive.bronze import parse_lines
 from cupel.plans.archive.silver import flatten
-from cupel.sinks.merge import append_missing, read_settled
+from cupel.sinks.merge import append_missing
 from cupel.sinks.table import Layout, Table
-from cupel.streaming.job import StreamJob, each_batch, keep_greatest, writer
+from cupel.streaming.job import (
+    StreamJob,
+    append_batch,
+    batch_table,
+    each_batch,
+    keep_greatest,
+    writer,
+)
 
 _HOUR_AND_TYPE = ("hour_start", "event_type")
 _SILVER_COLUMNS = (
@@ -67,6 +74,7 @@ def silver_once(lines: DataFrame, folder: str, every: str | None = None) -> Stre
     """
     spark = lines.sparkSession
     table = Table(spark, f"{folder}/silver", ("day",), Layout.BALANCED)
+    quarantine = batch_table(spark, f"{folder}/quarantine")
 
     kept = all_present("unique_id", "created_at")
     flat = flatten(parse_lines(lines).select("event.*", F.struct(*lines.columns).alias("line")))
@@ -77,11 +85,10 @@ def silver_once(lines: DataFrame, folder: str, every: str | None = None) -> Stre
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        quarantine = Table(spark, f"{folder}/quarantine/batch={number}", layout=Layout.BALANCED)
         concurrently(
             spark,
             lambda: append_missing(table, batch.where(kept).drop("line")),
-            lambda: quarantine.overwrite(batch.where(~kept).select("line.*")),
+            lambda: append_batch(quarantine, batch.where(~kept).select("line.*"), number),
         )
 
     schema = parsed.select(*_SILVER_COLUMNS).schema
@@ -103,4 +110,4 @@ def _publish(counts: DataFrame, folder: str, order: list[str], every: str | None
     table = Table(counts.sparkSession, f"{folder}/gold", ("day",), Layout.ONE_FILE)
     by_day = counts.withColumn("day", utc_date(F.col("hour_start")))
     query = keep_greatest(by_day, folder, table, ["day", *_HOUR_AND_TYPE], order, every)
-    return StreamJob([query], lambda: read_settled(table, counts.schema))
+    return StreamJob([query], lambda: table.read(counts.schema))

@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cupel.execution import persisted
-from cupel.operators.ranking import last_per_key
 from cupel.sinks.merge import upsert
-from cupel.sinks.table import Table
+from cupel.sinks.table import Layout, Table
 
 
 @dataclass(frozen=True)
@@ -47,15 +47,33 @@ def writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamW
 
 
 def each_batch(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Call ``handle`` with the new or changed rows of each batch, computed once, and its number."""
+    """Call ``handle`` with the new or changed rows of each batch, and its number.
 
-    def run(batch: DataFrame, number: int) -> None:
+    Turn ``cache`` off if it reads the rows only once.
+    """
+
+    def with_cache(batch: DataFrame, number: int) -> None:
         with persisted(batch):
             handle(batch, number)
 
-    return writer(stream, f"{folder}/checkpoint", every).outputMode("update").foreachBatch(run).start()
+    changes = writer(stream, f"{folder}/checkpoint", every).outputMode("update")
+    return changes.foreachBatch(with_cache if cache else handle).start()
+
+
+def batch_table(spark: SparkSession, path: str, *partition_by: str) -> Table:
+    """A table for ``append_batch``: within each partition, every batch has a folder of its own."""
+    return Table(spark, path, (*partition_by, "batch"), Layout.BALANCED)
+
+
+def append_batch(table: Table, rows: DataFrame, number: int) -> None:
+    """Append the rows of one batch. A batch that runs again replaces them."""
+    table.replace_partitions(rows.withColumn("batch", F.lit(number)))
 
 
 def keep_greatest(
@@ -71,8 +89,4 @@ def keep_greatest(
     That is the latest observation of a series, or, ordered by its count, the current state of a
     running aggregate.
     """
-
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert(table, batch, keys, lambda rows: last_per_key(rows, keys, order))
-
-    return each_batch(stream, folder, merge, every)
+    return each_batch(stream, folder, lambda batch, _: upsert(table, batch, keys, order), every)

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted
+from cupel.execution import concurrently
 from cupel.functions.text import base_name
 from cupel.functions.times import from_micros, utc_date
 from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import last_per_key
 from cupel.plans.air import lake
 from cupel.plans.notices import envelopes
-from cupel.plans.notices.envelopes import OBJECT
-from cupel.sinks.merge import append_missing, read_settled, upsert
+from cupel.plans.notices.envelopes import NOTICE_ORDER, OBJECT
+from cupel.sinks.merge import append_missing, upsert
 from cupel.sinks.table import Layout, Table
 from cupel.sources.inputs import read_input
-from cupel.sources.schemas import TEXT, record
-from cupel.streaming.job import StreamJob, each_batch
+from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
+from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch
+
+_FILE = record(base_name=TEXT, bucket_name=TEXT, object_key=TEXT, body=TEXT)
+_CHECKED_NOTICE = record(
+    base_name=TEXT,
+    bucket_name=TEXT,
+    object_key=TEXT,
+    published_at=TIMESTAMP,
+    message_id=TEXT,
+    outcome=TEXT,
+    batch=INT,
+)
 
 
 def land_feed(
@@ -30,49 +39,55 @@ def land_feed(
     Bronze is a table keyed by base name, so millions of small objects do not become millions of
     small files. The latest notice for a name wins. A name stays in the folder of the batch that
     first landed it, and a batch rewrites only the folders whose names it lands again. Notices that
-    name no existing object are set aside.
+    name no existing object go to ``notices/outcome=set_aside``.
     """
     spark = notices.sparkSession
-    bronze = Table(spark, f"{folder}/bronze", ("first_batch",), Layout.BALANCED)
-    landed, rejected = (_message_table(notices, f"{folder}/{name}") for name in ("landed", "set_aside"))
-    latest = partial(last_per_key, keys=["base_name"], order=["published_at", "message_id"])
+    bronze = batch_table(spark, f"{folder}/bronze")
+    checked = batch_table(spark, f"{folder}/notices", "outcome")
+
+    def landed() -> DataFrame:
+        return checked.read(_CHECKED_NOTICE).where(F.col("outcome") == "landed").drop("outcome")
 
     def land(batch: DataFrame, number: int) -> None:
-        objects = read_input(spark, store_folder, "feed_objects")
-        keys = objects.select(*OBJECT, base_name(F.col("object_key")).alias("base_name"))
-        with persisted(lookup_join(batch, keys, OBJECT)) as checked:
-            lands = F.col("base_name").isNotNull()
-            hits = checked.where(lands).select("base_name", *OBJECT, "published_at", "message_id", "day")
-            # Bodies are fetched for each name's winner only, however often it was announced.
-            files = latest(hits.drop("day")).join(objects.select(*OBJECT, "body"), list(OBJECT))
-            concurrently(
-                spark,
-                lambda: upsert(bronze, files.withColumn("first_batch", F.lit(number)), ["base_name"], latest),
-                lambda: append_missing(landed, hits),
-                lambda: append_missing(rejected, checked.where(~lands).drop("base_name")),
-            )
+        objects = read_input(spark, store_folder, "feed_objects").where(_key_range(batch))
+        names = objects.select(*OBJECT, base_name(F.col("object_key")).alias("base_name"))
+        outcome = F.when(F.col("base_name").isNull(), "set_aside").otherwise("landed")
+        looked_up = lookup_join(batch, names, OBJECT).withColumn("outcome", outcome)
+        append_batch(checked, looked_up, number)
+
+        # Bodies are fetched for each name's winner only, however often it was announced.
+        hits = landed().where(F.col("batch") == number)
+        winners = last_per_key(hits, ["base_name"], NOTICE_ORDER)
+        files = winners.join(objects.select(*OBJECT, "body"), list(OBJECT), "left")
+        upsert(bronze, files, ["base_name"], NOTICE_ORDER)
 
     def read() -> DataFrame:
-        files = read_settled(bronze, record(**dict.fromkeys(("base_name", *OBJECT, "body"), TEXT)))
-        counts = landed.read(record(base_name=TEXT)).groupBy("base_name")
-        return files.join(counts.agg(F.count("*").alias("n_notices")), "base_name")
+        n_notices = F.count_distinct("message_id").alias("n_notices")
+        return bronze.read(_FILE).join(landed().groupBy("base_name").agg(n_notices), "base_name")
 
-    events = _with_day(envelopes.feed_events(notices))
-    return StreamJob([each_batch(events, folder, land, every)], read)
+    return StreamJob([each_batch(envelopes.feed_events(notices), folder, land, every)], read)
 
 
 def forward_alerts(notices: DataFrame, folder: str, every: str | None = None) -> StreamJob:
-    """Append each readable alert to the table ``outgoing`` once, and set the others aside."""
-    outgoing, rejected = (_message_table(notices, f"{folder}/{name}") for name in ("outgoing", "set_aside"))
-    alerts = _with_day(envelopes.alerts(notices))
+    """Append each readable alert to the table ``outgoing`` once, and set the others aside.
+
+    A redelivery keeps its time of publication, so only that day has to be checked for it.
+    """
+    spark = notices.sparkSession
+    outgoing = Table(spark, f"{folder}/outgoing", ("day",), Layout.BALANCED)
+    rejected = batch_table(spark, f"{folder}/set_aside")
+    alerts = envelopes.alerts(notices)
     forwarded = ("message_id", "subject", "is_json", "message")
-    readable = F.col("message").isNotNull()
 
-    def forward(batch: DataFrame, _: int) -> None:
+    def forward(batch: DataFrame, number: int) -> None:
+        is_readable = F.col("message").isNotNull()
+        day = utc_date(F.col("published_at")).alias("day")
+        readable = batch.where(is_readable).select(*forwarded, day)
+        unreadable = batch.where(~is_readable).select(*notices.columns)
         concurrently(
-            batch.sparkSession,
-            lambda: append_missing(outgoing, batch.where(readable).select(*forwarded, "day"), ["message_id"]),
-            lambda: append_missing(rejected, batch.where(~readable).select(*notices.columns, "day")),
+            spark,
+            lambda: append_missing(outgoing, readable, ["message_id"]),
+            lambda: append_batch(rejected, unreadable, number),
         )
 
     schema = alerts.select(*forwarded).schema
@@ -82,7 +97,7 @@ def forward_alerts(notices: DataFrame, folder: str, every: str | None = None) ->
 def refresh_when_notified(
     notices: DataFrame, silver_folder: str, folder: str, every: str | None = None
 ) -> StreamJob:
-    """Run silver to gold whenever the store announces objects under ``air/`` or ``weather/``.
+    """Append to gold whenever the store announces objects under ``air/`` or ``weather/``.
 
     All notices of a batch share one run, which takes the files that had arrived when the latest of
     them was published. The run goes by watermark, so a lost notice delays a file without losing it
@@ -90,21 +105,21 @@ def refresh_when_notified(
     source that handled it (null if none has) and how often it was announced.
     """
     spark, gold_folder = notices.sparkSession, f"{folder}/gold"
-    announced = _message_table(notices, f"{folder}/announced")
+    announced = batch_table(spark, f"{folder}/announced")
     source = F.substring_index("object_key", "/", 1).alias("source")
     events = (
-        _with_day(envelopes.store_events(notices))
-        .select("message_id", "published_at", source, "object_key", "day")
+        envelopes.store_events(notices)
+        .select("message_id", "published_at", source, "object_key")
         .where(F.col("source").isin(*lake.SOURCES))
     )
 
-    def refresh(batch: DataFrame, _: int) -> None:
+    def refresh(batch: DataFrame, number: int) -> None:
         newest = batch.agg(F.unix_micros(F.max("published_at"))).first()[0]
         if newest is not None:
             concurrently(
                 spark,
-                lambda: lake.run_lake(spark, silver_folder, gold_folder, until=from_micros(newest)),
-                lambda: append_missing(announced, batch),
+                lambda: lake.run_increment(spark, silver_folder, gold_folder, from_micros(newest)),
+                lambda: append_batch(announced, batch, number),
             )
 
     def read() -> DataFrame:
@@ -113,20 +128,17 @@ def refresh_when_notified(
         handled = lake.loaded_files(spark, gold_folder).select(
             "source", key.alias("object_key"), F.col("load").alias("run"), "modified_at", "n_rows"
         )
-        announcements = (
-            announced.read(events.schema)
-            .groupBy("source", "object_key")
-            .agg(F.min("published_at").alias("announced_at"), F.count("*").alias("n_notices"))
+        keys = ["source", "object_key"]
+        announcements = announced.read(events.schema).groupBy(*keys).agg(
+            F.min("published_at").alias("announced_at"),
+            F.count_distinct("message_id").alias("n_notices"),
         )
-        return handled.join(announcements, ["source", "object_key"], "full").fillna(0, ["n_notices"])
+        return handled.join(announcements, keys, "full").fillna(0, ["n_notices"])
 
     return StreamJob([each_batch(events, folder, refresh, every)], read)
 
 
-def _with_day(notices: DataFrame) -> DataFrame:
-    return notices.withColumn("day", utc_date(F.col("published_at")))
-
-
-def _message_table(notices: DataFrame, path: str) -> Table:
-    """A redelivery keeps its time of publication, so only that day has to be checked for it."""
-    return Table(notices.sparkSession, path, ("day",), Layout.BALANCED)
+def _key_range(notices: DataFrame) -> Column:
+    """The feed's keys sort by time, so this filter skips most of the store's files."""
+    least, greatest = notices.agg(F.min("object_key"), F.max("object_key")).first()
+    return F.col("object_key").between(F.lit(least), F.lit(greatest))

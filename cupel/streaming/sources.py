@@ -6,12 +6,15 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cupel.sources import filesystem
-from cupel.sources.inputs import FILE_READERS, is_table, read_input
+from cupel.sources.inputs import FILE_READERS, is_table, read_input, table_path
+from cupel.sources.schemas import INPUTS
 
-REPLAY_BATCHES = 3
-FILES_PER_BATCH = 1_000
+# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 1_000
 
 
 def stream_input(
@@ -19,26 +22,33 @@ def stream_input(
 ) -> DataFrame:
     """An input as a stream with its declared schema.
 
-    A folder of delivered files is followed as files arrive. A Parquet table is replayed.
+    A folder, whether of delivered files or of Parquet, is read in place and followed as files
+    arrive. A table that is one single file is replayed.
     """
     if name in FILE_READERS and not is_table(spark, folder, name):
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         return FILE_READERS[name](reader, f"{folder}/{name}").select(*columns)
+    if filesystem.is_folder(spark, table_path(folder, name)):
+        return follow(spark, table_path(folder, name), INPUTS[name]).select(*columns)
     return replay(read_input(spark, folder, name).select(*columns), f"{job_folder}/replay/{name}")
 
 
-def replay(rows: DataFrame, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Feed stored rows to a streaming job in about ``batches`` batches, as for a backfill.
+def follow(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that a folder holds and those that it will get."""
+    backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
-    A batch takes whole files, and a table may be one huge file. So the rows are first copied to
-    ``path``, in parallel and in pieces no larger than a batch. A restart finds the finished copy
-    and goes on with the same files.
+
+def replay(rows: DataFrame, path: str) -> DataFrame:
+    """Feed the rows of an export to a streaming job, as for a backfill.
+
+    A batch takes whole files, so the rows are first copied to ``path``, in parallel and in pieces
+    no larger than a batch. A restart finds the finished copy and goes on with the same files.
     """
     spark, complete = rows.sparkSession, f"{path}/_complete"
     if not filesystem.exists(spark, complete):
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES))
         writer.parquet(path, mode="overwrite")
         filesystem.write_line(spark, complete, "done")
-    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1))
-    return reader.schema(rows.schema).parquet(path)
+    return follow(spark, path, rows.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from cupel.plans.air import sql as air
 from cupel.plans.archive.sql import PARSED_LINES, TIMED_EVENTS
-from cupel.plans.notices.sql import BUCKET, KEY
+from cupel.plans.notices.sql import FEED_NOTICES
 from cupel.plans.sql_fragments import each, json_object, json_string, time_id_at
 from cupel.plans.weather import sql as weather
 
@@ -64,17 +64,8 @@ FROM a JOIN w ON a.location_id = w.location_id AND observed_at >= hour_start
 """
 
 LANDED_FILES = f"""
-WITH relayed AS (
-    SELECT DISTINCT message_id, published_at,
-           {json_string(json_object('envelope'), 'Records[0].Sns.Message')} AS message
-    FROM notifications WHERE channel = 'feed'
-),
-named AS (
-    SELECT message_id, published_at, {BUCKET} AS bucket_name, {KEY} AS object_key
-    FROM (SELECT *, {json_object('message')} AS j FROM relayed)
-)
 SELECT string_split(object_key, '/')[-1] AS base_name, bucket_name, object_key, body,
        count(*) OVER (PARTITION BY base_name) AS n_notices
-FROM named JOIN feed_objects USING (bucket_name, object_key)
+FROM ({FEED_NOTICES}) JOIN feed_objects USING (bucket_name, object_key)
 QUALIFY row_number() OVER (PARTITION BY base_name ORDER BY published_at DESC, message_id DESC) = 1
 """
