@@ -63,7 +63,10 @@ def indent_json(text: Column, blanks: int = 4) -> Column:
 
 
 def _of_object(text: Column, describe: Callable[[dict], Any]) -> Column:
-    return _of_value(text, lambda value: json.dumps(describe(value)) if type(value) is dict else None)
+    def render(value: Any) -> str | None:
+        return json.dumps(describe(value)) if type(value) is dict else None
+
+    return _of_value(text, render)
 
 
 def _of_value(text: Column, render: Callable[[Any], str | None]) -> Column:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cupel.sources.schemas import BOOLEAN, TEXT, record
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
 }
+# Random, so that no text can contain it and pass for whole.
+_END_FLAG = f"end_{secrets.token_hex(8)}"
 
 
 def parse_objects(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
@@ -22,14 +28,12 @@ def parse_objects(rows: DataFrame, text: str, schema: StructType, name: str) ->
     just like a misfit. So the text is wrapped in a list with a flag behind it, which the parser
     only reaches if the text is whole. The few texts with a misfit get a second, strict look.
     """
-    wrapper = (
-        StructType().add("values", ArrayType(schema)).add("closed", "boolean").add("suspect", "string")
-    )
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit('],"closed":true}'))
+    wrapper = record(values=ArrayType(schema), suspect=TEXT, **{_END_FLAG: BOOLEAN})
+    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(f'],"{_END_FLAG}":true}}'))
     # The optimizer copies a projected expression into each filter on it, but not a generated one.
     parsed_once = F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
     complete = (
-        F.col("_parsed.closed")
+        F.col("_parsed")[_END_FLAG]
         & (F.size("_parsed.values") == 1)
         & (F.col("_parsed.suspect").isNull() | F.try_parse_json(text).isNotNull())
     )

@@ -78,7 +78,8 @@ def nearest_site(
 
 def _first_probes(points: DataFrame, reach: float, side: float) -> DataFrame:
     """One row per point and cell within reach; at most two cells along each axis."""
-    probes = points.withColumns({"at": cartesian_m(F.col("lat"), F.col("lon")), "reach": F.lit(reach)})
+    position = cartesian_m(F.col("lat"), F.col("lon"))
+    probes = points.withColumns({"at": position, "reach": F.lit(reach)})
     for axis in _AXES:
         low, high = (F.floor((F.col("at")[axis] + shift) / side) for shift in (-reach, reach))
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
@@ -93,7 +94,9 @@ def _descend(probes: DataFrame, sites: DataFrame, side: float) -> DataFrame:
         F.min("site").alias("member"),
     )
     at, low, high, member = map(F.col, ("at", "low", "high", "member"))
-    to_box = _length(F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0)) for axis in _AXES)
+    to_box = _length(
+        F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0)) for axis in _AXES
+    )
     to_member = _length(member[axis] - at[axis] for axis in _AXES)
     nearest_known = F.min(to_member).over(Window.partitionBy("point"))
     return (

@@ -56,8 +56,8 @@ def least_squares(
 
     for step in range(last):
         pivot = entry(step, step)
-        informative = F.col(f"varies_{step}") & (pivot > F.col(f"variance_{step}") * _UNEXPLAINED_FLOOR)
-        eliminated = {"unique": F.col("unique") & informative}
+        informative = pivot > F.col(f"variance_{step}") * _UNEXPLAINED_FLOOR
+        eliminated = {"unique": F.col("unique") & F.col(f"varies_{step}") & informative}
         for col in indexes[step + 1 :]:
             scaled = F.try_divide(entry(step, col), pivot)
             for row in indexes:

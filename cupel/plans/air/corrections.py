@@ -38,7 +38,7 @@ class CorrectedFacts:
         self.buckets = buckets
 
     def merge(self, readings: DataFrame) -> None:
-        """Merge readings that ``for_gold`` selects, in any order. After a stop, merge them again."""
+        """Merge readings that ``for_gold`` selects, in any order. After a stop, merge again."""
         bucket = F.pmod(F.xxhash64("location"), F.lit(self.buckets)).cast("int")
         new = (
             readings.where(all_present("location", *HOUR))

@@ -49,7 +49,9 @@ def with_means(rows: DataFrame, readings: DataFrame, calendar: Calendar) -> Data
     return lookup_join(rows, period_means(readings, calendar), _STATION_DAY)
 
 
-def facts(readings: DataFrame, calendar: Calendar = BY_NUMBER, count_repeats: bool = True) -> DataFrame:
+def facts(
+    readings: DataFrame, calendar: Calendar = BY_NUMBER, count_repeats: bool = True
+) -> DataFrame:
     """One fact per distinct reading among those that ``for_gold`` selects.
 
     A reading that was delivered twice weighs twice in the means, unless ``count_repeats`` is off.

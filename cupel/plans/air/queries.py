@@ -61,7 +61,7 @@ def air_fact_true_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after later files have corrected earlier ones, with every mean brought up to date."""
+    """The facts after later files have corrected earlier ones, with every mean up to date."""
     table = CorrectedFacts(spark, new_folder(spark, "gold"))
     for readings in _two_runs(spark, data_dir):
         table.merge(readings)
@@ -93,7 +93,7 @@ def air_weather_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily, monthly and yearly mean and range per pollutant, by the true calendar."""
+    """Each station's daily, monthly and yearly mean and range per pollutant, by real dates."""
     return reports.means_by_period(_air(spark, data_dir))
 
 
@@ -124,7 +124,8 @@ def air_station_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_nearest_poll_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each air-quality position, the nearest weather site within 25 km."""
-    return stations.nearest_poll_sites(_air(spark, data_dir), read_input(spark, data_dir, "poll_sites"))
+    sites = read_input(spark, data_dir, "poll_sites")
+    return stations.nearest_poll_sites(_air(spark, data_dir), sites)
 
 
 def air_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,13 +44,18 @@ def means_by_period(readings: DataFrame) -> DataFrame:
     distinct = readings.where(all_present("location", *DAY)).drop(*FILE_COLUMNS).distinct()
     days = per_pollutant(distinct, ["location", *DAY], totals)
     series = ("location", "pollutant")
-    periods = days.groupingSets([(*series, *DAY[:depth]) for depth in (3, 2, 1)], *series, *DAY).agg(
+    day_month_and_year = [(*series, *DAY[:depth]) for depth in (3, 2, 1)]
+    periods = days.groupingSets(day_month_and_year, *series, *DAY).agg(
         F.sum("n_values").alias("n_values"),
         (F.sum("total") / F.sum("n_values")).alias("mean_ppm"),
         F.min("least").alias("min_ppm"),
         F.max("greatest").alias("max_ppm"),
     )
-    kind = F.when(all_present("utc_day"), "day").when(all_present("utc_month"), "month").otherwise("year")
+    kind = (
+        F.when(all_present("utc_day"), "day")
+        .when(all_present("utc_month"), "month")
+        .otherwise("year")
+    )
     return periods.select(
         *series, kind.alias("period_kind"), *DAY, "n_values", "mean_ppm", "min_ppm", "max_ppm"
     )
@@ -106,7 +111,8 @@ def load_audit(readings: DataFrame, period: Period = REPORTING_PERIOD) -> DataFr
 
     in_period = F.when(has_position(), "repeat").otherwise("no_position")
     outcome = F.when(period.holds(), in_period).otherwise("out_of_period").alias("outcome")
-    booked = readings.select(arrived, outcome, negative).groupBy("file_date", "outcome").agg(*counts)
+    judged = readings.select(arrived, outcome, negative)
+    booked = judged.groupBy("file_date", "outcome").agg(*counts)
 
     taken = for_gold(readings, period)
     earliest = taken.groupBy(*taken.drop(*FILE_COLUMNS).columns).agg(

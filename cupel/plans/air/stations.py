@@ -23,8 +23,8 @@ def identities(readings: DataFrame) -> DataFrame:
     linked to the least name at each of its positions, so the many stations that were never renamed
     take no part in the search.
     """
-    named = positioned(readings.where(F.col("location").isNotNull()))
-    pairs = checkpoint(named.select("location", *POSITION).distinct().select("location", location_id()))
+    named = positioned(readings.where(F.col("location").isNotNull())).select("location", *POSITION)
+    pairs = checkpoint(named.distinct().select("location", location_id()))
     anchors = pairs.groupBy("location_id").agg(F.min("location").alias("anchor"))
     roots = connected_components(lookup_join(pairs, anchors, ["location_id"]), "location", "anchor")
 

@@ -56,7 +56,8 @@ def side_by_side(air: DataFrame, weather: DataFrame) -> DataFrame:
 def correlations(air: DataFrame, weather: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Per country, the correlation of each pollutant with each of ``WEATHER_MEASURES``."""
     pollutants = as_rows(
-        {"pollutant": F.lit(pollutant), "level": name} for pollutant, name in zip(POLLUTANTS, READINGS)
+        {"pollutant": F.lit(pollutant), "level": name}
+        for pollutant, name in zip(POLLUTANTS, READINGS)
     )
     measures = as_rows({"weather_measure": F.lit(name), "value": name} for name in WEATHER_MEASURES)
     pairs = (
@@ -81,7 +82,8 @@ def fine_dust_regression(air: DataFrame, weather: DataFrame, min_cases: int = 30
 
 def _hourly_weather(weather: DataFrame) -> DataFrame:
     means = (F.avg(name).alias(name) for name in WEATHER_MEASURES)
-    return located(weather).groupBy(*POSITION, "hour_start").agg(F.count("*").alias("n_weather"), *means)
+    hours = located(weather).groupBy(*POSITION, "hour_start")
+    return hours.agg(F.count("*").alias("n_weather"), *means)
 
 
 def _hourly_cases(air: DataFrame, weather: DataFrame) -> DataFrame:

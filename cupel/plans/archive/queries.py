@@ -45,7 +45,7 @@ def archive_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path in the raw lines, declared or not, with each kind of value and how common it is."""
+    """Every path in the raw lines, declared or not, with how often it holds each kind of value."""
     return bronze.discover_schema(read_input(spark, data_dir, "archive_lines"))
 
 
@@ -117,8 +117,10 @@ def star_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = _silver(spark, data_dir), new_folder(spark, "star")
     writes = (partial(star.write_dimension, events, name, folder) for name in star.NAME_DIMENSIONS)
     members = {
-        label: stored.select(F.col(key).cast("string"), name).toDF("member_key", "member_name")
-        for (label, (key, name)), stored in zip(star.NAME_DIMENSIONS.items(), concurrently(spark, *writes))
+        name: stored.toDF("member_key", "member_name").withColumn(
+            "member_key", F.col("member_key").cast("string")
+        )
+        for name, stored in zip(star.NAME_DIMENSIONS, concurrently(spark, *writes))
     }
     return union_labelled(members, "dimension")
 
@@ -156,7 +158,7 @@ def archive_silver_merge(
 def archive_gold_late_refresh(
     spark: SparkSession, data_dir: str, second_run_from: datetime = SECOND_RUN_FROM
 ) -> DataFrame:
-    """Build the hourly counts from the earlier files, and return the hours that later ones change."""
+    """Count the earlier files by hour, and return the hours that the later files change."""
     old, new = map(silver.silver_events, _two_runs(_events(spark, data_dir), second_run_from))
     table = gold.hourly_table(spark, new_folder(spark, "gold"), "event_type_per_hour")
     table.overwrite(gold.event_type_per_hour(old.where(F.col("created_at").isNotNull())))
@@ -191,7 +193,8 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and repositories per hour, day and overall, from stored sketches."""
     table = Table(spark, new_folder(spark, "hourly-summaries"))
-    return estimates.active_per_period(table.store(estimates.hourly_summaries(_flat(spark, data_dir))))
+    summaries = table.store(estimates.hourly_summaries(_flat(spark, data_dir)))
+    return estimates.active_per_period(summaries)
 
 
 def approx_busiest_actors(spark: SparkSession, data_dir: str) -> DataFrame:

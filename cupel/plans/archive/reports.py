@@ -49,7 +49,8 @@ def push_sizes(flat: DataFrame) -> DataFrame:
     day = Window.partitionBy("event_date")
     total = F.sum("n_pushes").over(day)
     so_far = F.sum("n_pushes").over(day.orderBy("num_commits"))
-    return sizes.withColumns({"share": F.col("n_pushes") / total, "cumulative_share": so_far / total})
+    shares = {"share": F.col("n_pushes") / total, "cumulative_share": so_far / total}
+    return sizes.withColumns(shares)
 
 
 def busiest_repositories(flat: DataFrame, count: int = 10) -> DataFrame:

@@ -60,7 +60,7 @@ def flatten(events: DataFrame) -> DataFrame:
 
 
 def silver_events(events: DataFrame) -> DataFrame:
-    """The main silver table: one flat row per event, with placeholders for missing names and ids."""
+    """The main silver table: one flat row per event, with placeholders for missing values."""
     flat = flatten(events).withColumns(day_parts(F.col("created_at")))
     kept = flat.select(*_ENVELOPE_FIELDS, *DAY_PARTS, *_PAYLOAD_FIELDS).drop(*_ONLY_IN_PAYLOADS)
     return fill_placeholders(kept, leave=("unique_id", *DAY_PARTS, "size"))

@@ -190,7 +190,8 @@ UNION ALL SELECT 'commits_per_push', count(DISTINCT (h, unique_id, size))
           FROM e WHERE event_type = 'PushEvent'
 UNION ALL SELECT 'dim_actor',
           count(DISTINCT (coalesce(actor_login, 'None'), coalesce(actor_display, 'None'))) FROM e
-UNION ALL SELECT 'dim_org', count(DISTINCT (coalesce(org_id, 0), coalesce(org_login, 'None'))) FROM e
+UNION ALL SELECT 'dim_org',
+          count(DISTINCT (coalesce(org_id, 0), coalesce(org_login, 'None'))) FROM e
 UNION ALL SELECT 'dim_repo',
           count(DISTINCT (coalesce(repo_id, 0), coalesce(repo_name, 'None'))) FROM e
 """

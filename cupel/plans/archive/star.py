@@ -14,7 +14,8 @@ from cupel.operators.shaping import as_rows
 from cupel.sinks.table import Table
 
 _EVENT = ("unique_id", "event_type", "created_at", *DAY_PARTS)
-_PUSH = ("push_id", "commits_author", "commits_distinct", "commits_message", "ref", "ref_type", "size")
+_COMMIT_LISTS = ("commits_author", "commits_distinct", "commits_message")
+_PUSH = ("push_id", *_COMMIT_LISTS, "ref", "ref_type", "size")
 
 FACT_COLUMNS = (*_EVENT, "actor_login", "org_id", "repo_id", *_PUSH)
 # The dimensions that consist of a key and a name.
@@ -57,18 +58,17 @@ def write_star(silver: DataFrame, gold_folder: str) -> dict[str, DataFrame]:
     Each write scans only its own columns, which is cheaper than caching the wide silver rows.
     """
     spark, tables = silver.sparkSession, star_tables(silver)
-    writes = (partial(Table(spark, f"{gold_folder}/{name}").store, rows) for name, rows in tables.items())
+    writes = (partial(Table(spark, f"{gold_folder}/{name}").store, tables[name]) for name in tables)
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
 def named_members(silver: DataFrame) -> DataFrame:
     """Per event, a (``dimension``, ``member_key``, ``member_name``) row for each name dimension."""
-    return silver.select(
-        as_rows(
-            {"dimension": F.lit(label), "member_key": F.col(key).cast("string"), "member_name": name}
-            for label, (key, name) in NAME_DIMENSIONS.items()
-        )
+    members = as_rows(
+        {"dimension": F.lit(label), "member_key": F.col(key).cast("string"), "member_name": name}
+        for label, (key, name) in NAME_DIMENSIONS.items()
     )
+    return silver.select(members)
 
 
 def key_conflicts(members: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def org_daily_report(facts: DataFrame, orgs: DataFrame) -> DataFrame:
             F.sum("size").alias("n_commits"),
         )
     )
-    logins = orgs.groupBy("org_id").agg(F.sort_array(F.collect_set("org_login")).alias("org_logins"))
-    return activity.join(logins, "org_id").select(
+    logins = F.sort_array(F.collect_set("org_login")).alias("org_logins")
+    return activity.join(orgs.groupBy("org_id").agg(logins), "org_id").select(
         "org_id", "event_date", "org_logins", "n_events", "n_actors", "n_repos", "n_commits"
     )

@@ -93,7 +93,8 @@ WORDS = {
         nouveau nouvelle suppression supprime""",
     "de": """als am an auch auf aus bei das dem den der des die ein eine einen für im in ist mit
         nach nicht noch oder ohne über um und vom von vor wenn wie wird zu zum zur
-        aktualisiert änderungen angepasst behoben datei entfernt fehler geändert hinzugefügt neue""",
+        aktualisiert änderungen angepasst behoben datei entfernt fehler geändert hinzugefügt
+        neue""",
     "it": """a al alla anche che con da dei del della delle di dopo e è gli i il in la le lo ma nel
         nella non per più prima quando senza sono su sul un una
         aggiornamento aggiornato aggiunta aggiunto corretto correzione errore modifiche nuovo
@@ -112,8 +113,8 @@ WORDS = {
         baru berkas halaman hapus memperbaiki menambahkan perbaikan perubahan tambah ubah""",
     "vi": """các cho có của đã để được khi không là lại một này những trên trong từ và vào với
         cập đổi lỗi mới nhật sửa thay thêm xóa""",
-    "sv": """är att av de den det efter eller en ett för från har i inte kan med men när nu och om på
-        som till utan vid
+    "sv": """är att av de den det efter eller en ett för från har i inte kan med men när nu och om
+        på som till utan vid
         ändrade ändringar bort fel fil fixade lade lagt ny nya tog uppdaterade""",
     "cs": """a ale bez do jako je jsou k když na nebo o od po podle při pro s se u v ve z za že
         aktualizace chyba chyby nový odstranění oprava přidání soubor úprava změna změny""",

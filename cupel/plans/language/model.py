@@ -61,7 +61,8 @@ class LanguageModel:
             return rows.withColumn(name, F.lit(UNKNOWN))
         predicted = F.lit(list(self.languages))[F.col("_index").cast("int")]
         language = F.when(F.size("_tokens") > 0, predicted).otherwise(UNKNOWN)
-        return self.classifier.transform(_with_features(rows)).select(*rows.columns, language.alias(name))
+        classified = self.classifier.transform(_with_features(rows))
+        return classified.select(*rows.columns, language.alias(name))
 
 
 def labelled(samples: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def cross_validate(samples: DataFrame, folds: int = 5) -> DataFrame:
         model = LanguageModel.learn(assigned.where(~in_fold))
         return model.classify(assigned.where(in_fold), "predicted")
 
-    predictions = concurrently(samples.sparkSession, *(partial(held_out, fold) for fold in range(folds)))
+    learners = (partial(held_out, fold) for fold in range(folds))
+    predictions = concurrently(samples.sparkSession, *learners)
     is_correct = (F.col("predicted") == F.col("lang")).alias("is_correct")
     return union_widening(predictions).select("sample_id", "fold", "lang", "predicted", is_correct)
 
@@ -106,5 +108,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     terms = rows.withColumn("_tokens", tokens(F.col("message"))).withColumn(
         "_terms", F.concat("_tokens", endings)
     )
-    hashing = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="_terms", outputCol="_features")
+    hashing = HashingTF(
+        numFeatures=N_FEATURES, binary=True, inputCol="_terms", outputCol="_features"
+    )
     return hashing.transform(terms)

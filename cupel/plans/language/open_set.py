@@ -99,7 +99,7 @@ def _look_up(clues: Column, table: str) -> Column:
 def _word_table() -> str:
     """People often type without accents, so every word also counts in its plain spelling."""
     return _hash_table(
-        {language: f"{words} {_without_accents(words)}".split() for language, words in WORDS.items()}
+        {code: f"{words} {_without_accents(words)}".split() for code, words in WORDS.items()}
     )
 
 

@@ -127,4 +127,5 @@ def _zero_counts(spark: SparkSession, years: Collection[int], datasets: list[str
     """A row for every year and dataset, so that an empty one is reported too."""
     year = F.explode(F.lit(list(years)).cast("array<int>")).alias(gold.FILE_YEAR)
     dataset = F.explode(F.lit(datasets)).alias("dataset")
-    return spark.range(1, numPartitions=1).select(year).select("*", dataset, F.lit(0).alias("count"))
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(year).select("*", dataset, F.lit(0).alias("count"))

@@ -22,7 +22,7 @@ PREVIEW_LINES = 100
 
 
 def ship_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the raw manifest tables with its type and, per year, how many rows fill it."""
+    """Every column of the raw manifests with its type and, per year, how many rows fill it."""
     profiles = {
         name: profiling.column_fill(read_undeclared(spark, data_dir, name).drop("line_id"), [YEAR])
         for name in MANIFEST_TABLES
@@ -84,7 +84,7 @@ def ship_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_container_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold containers: all goods and hazard classes of each, as filed, with the shipment's delay."""
+    """Gold containers: all goods and hazard classes as filed, with the shipment's delay."""
     raw = read_manifests(spark, data_dir)
     without_placeholders = Manifests(
         header=RULES.header.clean(raw.header),

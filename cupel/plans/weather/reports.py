@@ -67,18 +67,19 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 def poll_coverage(responses: DataFrame, sites: DataFrame) -> DataFrame:
     """Per run hour and coordinate list, how many of its sites were answered, failed or skipped."""
-    run_hour = hour_start(F.col("run_at"))
+    run_hour, answered = hour_start(F.col("run_at")), F.col("answered")
     asked = (
         parse_objects(spread(responses), "body", record(cod=TEXT), "reply")
         .groupBy(run_hour.alias("run_hour"), "site_id")
         .agg(F.bool_or(is_good(F.col("reply"))).alias("answered"))
         .join(sites.select("site_id", "list_index"), "site_id")
         .groupBy("run_hour", "list_index")
-        .agg(F.count_if("answered").alias("n_answered"), F.count_if(~F.col("answered")).alias("n_failed"))
+        .agg(F.count_if(answered).alias("n_answered"), F.count_if(~answered).alias("n_failed"))
     )
     # A year has fewer than 9,000 hours, so this list is small however many replies there are.
     hours = responses.agg(F.collect_set(run_hour)).scalar()
     lists = sites.groupBy("list_index").agg(F.count("*").alias("n_sites"))
     expected = lists.select(F.explode(hours).alias("run_hour"), "list_index", "n_sites")
     coverage = expected.join(asked, ["run_hour", "list_index"], "left").fillna(0)
-    return coverage.withColumn("n_skipped", F.col("n_sites") - F.col("n_answered") - F.col("n_failed"))
+    n_asked = F.col("n_answered") + F.col("n_failed")
+    return coverage.withColumn("n_skipped", F.col("n_sites") - n_asked)

@@ -14,7 +14,9 @@ from cupel.sources.schemas import DOUBLE, LONG, TEXT, record
 _OBSERVATION = record(
     cod=TEXT,
     coord=record(lon=DOUBLE, lat=DOUBLE),
-    main=record(temp=DOUBLE, feels_like=DOUBLE, humidity=DOUBLE, sea_level=DOUBLE, grnd_level=DOUBLE),
+    main=record(
+        temp=DOUBLE, feels_like=DOUBLE, humidity=DOUBLE, sea_level=DOUBLE, grnd_level=DOUBLE
+    ),
     wind=record(speed=DOUBLE, gust=DOUBLE),
     dt=LONG,
 )

@@ -73,19 +73,20 @@ class LoadLog:
 
     def commit(self, load: Load) -> None:
         """Record a finished load. It becomes one file, and so appears whole or not at all."""
-        span = {"load": F.lit(load.number), "after": instant(load.after), "through": instant(load.through)}
-        self._table.append(_files(load.rows).withColumns(span))
+        span = {"after": instant(load.after), "through": instant(load.through)}
+        self._table.append(_files(load.rows).withColumns({"load": F.lit(load.number), **span}))
 
     def _spans(self) -> list[Span]:
         """One span per load."""
         if not self._table.exists():
             return []
         loads = self.entries().select("load", F.unix_micros("after"), F.unix_micros("through"))
-        return [(from_micros(start), from_micros(end)) for _, start, end in loads.distinct().collect()]
+        spans = loads.distinct().collect()
+        return [(from_micros(start), from_micros(end)) for _, start, end in spans]
 
 
 def files_after(sources: Mapping[str, DataFrame], watermark: datetime) -> DataFrame:
-    """Each source's files strictly after ``watermark``, and the watermark that loading them sets."""
+    """Each source's files strictly after ``watermark``, and where its next load would start."""
     files = union_labelled({name: _files(silver) for name, silver in sources.items()}, "source")
     new = checkpoint(files.where(F.col("modified_at") > instant(watermark)))
     one_row_per_source = new.groupBy("source").agg(F.max("modified_at").alias("next_watermark"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.execution import new_folder
-from cupel.operators.shaping import column, empty_frame
+from cupel.operators.shaping import aliased, column, empty_frame
 from cupel.sources import csv_files, filesystem
 
 _READ_OPTIONS = {"csv": csv_files.READ_OPTIONS}
@@ -61,17 +62,17 @@ class Table:
             return empty_frame(self.spark, schema)
         return reader.schema(schema).load(self.path).select(*map(column, schema.names))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Replace the whole table. Returns ``metrics``, aggregated over the rows as they pass."""
+        return self._write(rows, metrics, mode="overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave the files of the rest alone."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Like ``overwrite``, but leave alone the partitions in which none of ``rows`` falls."""
+        return self._write(rows, metrics, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this doubles them; ``merge.append_missing`` does not."""
-        self._writer(rows).save(self.path, mode="append")
+        self._write(rows, {}, mode="append")
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return what it then holds."""
@@ -83,9 +84,7 @@ class Table:
 
         The format must describe its own schema, as Parquet does.
         """
-        written = Observation()
-        self.overwrite(rows.observe(written, F.count("*").alias("n_rows")))
-        n_rows = written.get["n_rows"]
+        n_rows = self.overwrite(rows, n_rows=F.count("*"))["n_rows"]
         if n_rows:
             in_files = rows.drop(*self.partition_by).schema
             verify(self.read().drop(*self.partition_by), in_files, n_rows)
@@ -95,10 +94,14 @@ class Table:
         """A filter for the partitions in which ``rows`` fall. Spark skips all other folders."""
         return among(rows, self.partition_by) if self.partition_by else F.lit(True)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = {**_NO_MARKERS, **_WRITE_OPTIONS.get(self.format, {})}
-        writer = self._arrange(rows).write.format(self.format).options(**options)
-        return writer.partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, metrics: dict[str, Column], **how: str) -> dict[str, Any]:
+        # Observed after the layout's shuffle: Spark forgets what it saw below an empty one.
+        rows, passed = self._arrange(rows), Observation()
+        if metrics:
+            rows = rows.observe(passed, *aliased(metrics))
+        options = {**_NO_MARKERS, **_WRITE_OPTIONS.get(self.format, {}), **how}
+        rows.write.partitionBy(*self.partition_by).save(self.path, self.format, **options)
+        return passed.get if metrics else {}
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if self.layout is Layout.BALANCED:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,7 @@ def replace_years(table: Table, rows: DataFrame, years: Collection[int] = ()) ->
     Returns the years that got rows.
     """
     (year_column,) = table.partition_by
-    seen = Observation()
-    table.replace_partitions(rows.observe(seen, F.collect_set(year_column).alias("years")))
-    written = set(seen.get["years"])
+    written = set(table.replace_partitions(rows, years=F.collect_set(year_column))["years"])
     empty_years(table, rows.schema, set(years) - written)
     return written
 

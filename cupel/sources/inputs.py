@@ -62,8 +62,9 @@ def read_event_lines(reader: Reader, path: str) -> DataFrame:
         F.regexp_extract(name, r"(\d{4})-(\d{2})-(\d{2})-(\d{1,2})", group).try_cast("int")
         for group in (1, 2, 3, 4)
     )
+    line_id = F.lit(None) if lines.isStreaming else F.monotonically_increasing_id()
     columns = {
-        "line_id": F.lit(None).cast("long") if lines.isStreaming else F.monotonically_increasing_id(),
+        "line_id": line_id.cast("long"),
         "file_hour": F.coalesce(calendar_hour(*parts), "_metadata.file_modification_time"),
         "raw_line": "value",
     }

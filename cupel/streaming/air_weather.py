@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import time_id_at
@@ -33,7 +33,7 @@ _SIDES = {
 def daily_means(
     readings: DataFrame, folder: str, every: str | None = None, period: Period = REPORTING_PERIOD
 ) -> StreamJob:
-    """Keep each station's daily means. The state holds sums and counts, so late rows weigh right."""
+    """Keep each station's daily means, as sums and counts so that late rows weigh right."""
     keys = ["location", *DAY]
     averages = (F.avg(name).alias(f"{name}_daily") for name in READINGS)
     means = for_gold(readings, period).groupBy(*keys).agg(F.count("*").alias("n_rows"), *averages)
@@ -54,7 +54,8 @@ def latest_weather(readings: DataFrame, folder: str, every: str | None = None) -
         utc_date(observed_at).alias("day"),
     )
     table = Table(readings.sparkSession, f"{folder}/gold", ("day",), Layout.BALANCED)
-    keys, order = ["day", "location_id", "time_id"], ["observed_at", "file_modified_at", *GOLD_MEASURES]
+    keys = ["day", "location_id", "time_id"]
+    order = ["observed_at", "file_modified_at", *GOLD_MEASURES]
     query = keep_greatest(observations, folder, table, keys, order, every)
     schema = observations.drop("file_modified_at", "day").schema
     return StreamJob([query], lambda: table.read(schema))
@@ -83,14 +84,11 @@ def fine_dust_with_weather(
     stored_schema = both.withColumn("batch", F.lit(0)).schema
 
     def match(batch: DataFrame, number: int) -> None:
-        seen = Observation()
-        times = (F.collect_set(name).alias(name) for name in ("month", "hour"))
-        append_batch(arrived, batch.observe(seen, *times), number)
-        if not seen.get.get("hour"):
-            return
+        times = {"months": F.collect_set("month"), "hours": F.collect_set("hour")}
+        seen = append_batch(arrived, batch, number, **times)
         # As literals, the months skip whole folders and the hours skip files by their statistics.
         known = arrived.read(stored_schema).where(
-            F.col("month").isin(seen.get["month"]) & F.col("hour").isin(seen.get["hour"])
+            F.col("month").isin(seen["months"]) & F.col("hour").isin(seen["hours"])
         )
         append_batch(matches, _pairs_completed_by(known, number), number)
 

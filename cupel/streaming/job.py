@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -71,9 +72,9 @@ def batch_table(spark: SparkSession, path: str, *partition_by: str) -> Table:
     return Table(spark, path, (*partition_by, "batch"), Layout.BALANCED)
 
 
-def append_batch(table: Table, rows: DataFrame, number: int) -> None:
-    """Append the rows of one batch. A batch that runs again replaces them."""
-    table.replace_partitions(rows.withColumn("batch", F.lit(number)))
+def append_batch(table: Table, rows: DataFrame, number: int, **metrics: Column) -> dict[str, Any]:
+    """Append the rows of one batch and return their ``metrics``. A second attempt replaces them."""
+    return table.replace_partitions(rows.withColumn("batch", F.lit(number)), **metrics)
 
 
 def keep_greatest(

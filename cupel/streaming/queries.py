@@ -1,8 +1,8 @@
 """The streaming jobs as functions of a session and a data folder.
 
-Each streams its inputs into a new folder under ``spark.checkpoint.dir`` until it has caught up, and
-returns the table that it maintains. To keep a job running, or to resume one, start it from its own
-module with a lasting folder.
+Each streams its inputs until it has caught up, and returns the table that it maintains. Its tables
+and its progress lie in ``folder``: give the same one again to resume, or none for a new one under
+``spark.checkpoint.dir``. With ``every``, such as '1 minute', the job runs until it is stopped.
 """
 
 from __future__ import annotations
@@ -14,58 +14,83 @@ from cupel.streaming import air_weather, archive, notices
 from cupel.streaming.sources import stream_input
 
 
-def stream_event_type_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_type_per_hour(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Events per hour and type, updated after every batch, late events included."""
-    folder = new_folder(spark, "hourly-counts")
+    folder = folder or new_folder(spark, "hourly-counts")
     events = stream_input(spark, data_dir, "archive_events", folder, ["type", "created_at"])
-    return archive.hourly_counts(events, folder).finish()
+    return archive.hourly_counts(events, folder, every).finish()
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly counts that are final after two hours, beside the counts of what came later."""
-    folder = new_folder(spark, "closed-hours")
+    folder = folder or new_folder(spark, "closed-hours")
     events = stream_input(spark, data_dir, "archive_events", folder)
-    return archive.closed_hours(events, folder).finish()
+    return archive.closed_hours(events, folder, every).finish()
 
 
-def stream_archive_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive_silver(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Arriving JSON lines parsed into silver, each event once."""
-    folder = new_folder(spark, "silver-stream")
+    folder = folder or new_folder(spark, "silver-stream")
     lines = stream_input(spark, data_dir, "archive_lines", folder)
-    return archive.silver_once(lines, folder).finish()
+    return archive.silver_once(lines, folder, every).finish()
 
 
-def stream_air_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_air_daily_means(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each station's daily pollutant means, updated after every batch."""
-    folder = new_folder(spark, "daily-means")
+    folder = folder or new_folder(spark, "daily-means")
     readings = stream_input(spark, data_dir, "air_readings", folder)
-    return air_weather.daily_means(readings, folder).finish()
+    return air_weather.daily_means(readings, folder, every).finish()
 
 
-def stream_weather_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_gold(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The latest weather observation of each position and hour, merged batch by batch."""
-    folder = new_folder(spark, "latest-weather")
+    folder = folder or new_folder(spark, "latest-weather")
     readings = stream_input(spark, data_dir, "weather_readings", folder)
-    return air_weather.latest_weather(readings, folder).finish()
+    return air_weather.latest_weather(readings, folder, every).finish()
 
 
-def stream_air_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_air_weather_join(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Fine-dust readings matched with the weather of their position and hour, as both arrive."""
-    folder = new_folder(spark, "dust-and-weather")
+    folder = folder or new_folder(spark, "dust-and-weather")
     air = stream_input(spark, data_dir, "air_readings", folder)
     weather = stream_input(spark, data_dir, "weather_readings", folder)
-    return air_weather.fine_dust_with_weather(air, weather, folder).finish()
+    return air_weather.fine_dust_with_weather(air, weather, folder, every).finish()
 
 
-def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_landing(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The air-quality files that the feed's notices land in bronze, by base name."""
-    folder = new_folder(spark, "feed-landing")
+    folder = folder or new_folder(spark, "feed-landing")
     stream = stream_input(spark, data_dir, "notifications", folder)
-    return notices.land_feed(stream, data_dir, folder).finish()
+    return notices.land_feed(stream, data_dir, folder, every).finish()
 
 
-def alert_forwarding(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_forwarding(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each alert once, with a usable subject and a readable body."""
-    folder = new_folder(spark, "alerts")
+    folder = folder or new_folder(spark, "alerts")
     stream = stream_input(spark, data_dir, "notifications", folder)
-    return notices.forward_alerts(stream, folder).finish()
+    return notices.forward_alerts(stream, folder, every).finish()
+
+
+def notified_gold_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Take silver files into gold as the store announces them, and list which run took which."""
+    folder = folder or new_folder(spark, "notified-refresh")
+    stream = stream_input(spark, data_dir, "notifications", folder)
+    return notices.refresh_when_notified(stream, data_dir, folder, every).finish()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from cupel.plans.air import sql as air
 from cupel.plans.archive.sql import PARSED_LINES, TIMED_EVENTS
 from cupel.plans.notices.sql import FEED_NOTICES
-from cupel.plans.sql_fragments import each, json_object, json_string, time_id_at
+from cupel.plans.sql_fragments import each, time_id_at
 from cupel.plans.weather import sql as weather
 
 HOURLY_COUNTS = f"""
