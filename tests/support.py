@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import gzip
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cupel.sinks.table import Table
 from cupel.sources.schemas import INPUTS
 
 
-def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple | Mapping]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: str | StructType, rows: Iterable[tuple | Mapping]
+) -> DataFrame:
     """Rows given as tuples, or as dicts that may leave out null fields. Times mean UTC."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow(rows, to_arrow_schema(schema)), schema)
@@ -37,6 +46,15 @@ def write_inputs(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, files: Mapping[str, str]) -> str:
+    """A folder with these text files, compressed where the name says so."""
+    for name, content in files.items():
+        path, data = folder / name, content.encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    return str(folder)
+
+
 def fetch(rows: DataFrame) -> list[tuple]:
     """The rows as plain tuples in their order, with times in UTC and without a zone."""
     return _tuples(rows.toArrow())
@@ -80,13 +98,43 @@ def files_under(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def folders_under(folder: str | Path) -> set[str]:
+    """The paths within the folder that hold a file."""
+    return {str(Path(file).parent) for file in files_under(folder)}
+
+
+class Stop(Exception):
+    """Stands for whatever ends a run half way."""
+
+
+@contextmanager
+def stopping_at(path_end: str, after_writing: bool = False, skip: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped at a write to the table whose path ends this way.
+
+    The first ``skip`` such writes go through.
+    """
+    write, seen = Table._write, count()
+
+    def write_or_stop(table: Table, *arguments: Any, **options: Any) -> Any:
+        if not table.path.endswith(path_end) or next(seen) < skip:
+            return write(table, *arguments, **options)
+        if after_writing:
+            write(table, *arguments, **options)
+        raise Stop("stopped on purpose")
+
+    with patch.object(Table, "_write", write_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
 def _arrow(rows: Iterable[tuple | Mapping], schema: pa.Schema) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
+    columns = (column.to_pylist() for column in table.columns)
+    return [tuple(map(_plain, row)) for row in zip(*columns)]
 
 
 def _plain(value: Any) -> Any:
