@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ from cupel.streaming import queries as streaming
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (shipping, archive, language, weather, air, notices, streaming)
+_JOB_OPTIONS = ("folder", "every", "watermark")
 
 
 def jobs() -> dict[str, Job]:
@@ -82,11 +84,9 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
     run.add_argument("--format", default="parquet", help="the format of the output")
-
-    streams = [name for name, job in jobs().items() if job.__module__ == streaming.__name__]
-    stream = command("stream", _stream, data="the inputs", folder="the job's tables and progress")
-    stream.add_argument("job", choices=streams, metavar="JOB")
-    stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    run.add_argument("--folder", help="where a job that stores tables keeps them and its progress")
+    run.add_argument("--every", help="keep a stream running, a batch every so often: '1 minute'")
+    run.add_argument("--watermark", type=datetime.fromisoformat, help="take only later files")
 
     profile = command("profile", _profile, data="the inputs")
     profile.add_argument("table", help="NAME.parquet or the CSV folder NAME in the data folder")
@@ -109,21 +109,19 @@ def build_parser() -> ArgumentParser:
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job over a data folder."""
     job = jobs()[options.job]
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    if refused := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{min(refused)}")
     if not options.output:
-        return job(spark, options.data)
+        return job(spark, options.data, **given)
     output = Table(spark, options.output, format=options.format)
     if output.exists():
         raise SystemExit(f"{options.output} exists already; name a new folder")
-    result = job(spark, options.data)
+    result = job(spark, options.data, **given)
     output.append(result)
     return output.read(result.schema)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Start or resume a streaming job."""
-    return jobs()[options.job](spark, options.data, options.folder, options.every)
-
-
 def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the columns of any table with their types and how many rows fill them."""
     return profiling.column_fill(read_undeclared(spark, options.data, options.table), options.by)

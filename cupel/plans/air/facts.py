@@ -61,6 +61,6 @@ def facts(
     return averaged.select(time_id(), "utc_year", location_id(), *READINGS, *MEANS)
 
 
-def fact_table(spark: SparkSession, path: str) -> Table:
+def fact_table(spark: SparkSession, gold_folder: str) -> Table:
     """Facts in one folder per year."""
-    return Table(spark, path, ("utc_year",))
+    return Table(spark, f"{gold_folder}/fact", ("utc_year",))

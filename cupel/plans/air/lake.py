@@ -69,7 +69,7 @@ def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_
     if load is None:
         return
 
-    new, table = for_gold(load.rows, period), fact_table(spark, f"{gold_folder}/fact")
+    new, table = for_gold(load.rows, period), fact_table(spark, gold_folder)
 
     def recompute_facts() -> None:
         if not new.isEmpty():

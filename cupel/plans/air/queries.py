@@ -1,7 +1,7 @@
 """The air-quality jobs as functions of a session and a data folder.
 
-A job that stores tables puts them in a new folder under ``spark.checkpoint.dir`` and returns what
-it stored. The other modules of this package take the output folders as arguments.
+A job that stores tables puts them into ``folder``, by default a new one under
+``spark.checkpoint.dir``, and returns what it stored. Running it again doubles nothing.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from cupel.sources.inputs import read_input
 WATERMARK = datetime(2022, 9, 1, tzinfo=timezone.utc)
 
 
-def air_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_feed_to_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed's measurement lines as silver rows: one per station and hour, as written."""
     objects = read_input(spark, data_dir, "feed_objects")
-    return silver.write_silver(objects, new_folder(spark, "silver"))
+    return silver.write_silver(objects, folder or new_folder(spark, "silver"))
 
 
 def air_feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,16 @@ def new_silver_files(
 
 
 def air_gold_increment(
-    spark: SparkSession, data_dir: str, watermark: datetime = WATERMARK
+    spark: SparkSession, data_dir: str, folder: str | None = None, watermark: datetime = WATERMARK
 ) -> DataFrame:
     """One scheduled run: the facts that the files after the watermark append to gold."""
-    return lake.append_increment(_air(spark, data_dir), new_folder(spark, "gold"), watermark)
+    folder = folder or new_folder(spark, "gold")
+    return lake.append_increment(_air(spark, data_dir), folder, watermark)
 
 
-def air_fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_fact_rebuild(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The fact table rebuilt from all silver files, as written."""
-    table = facts.fact_table(spark, f"{new_folder(spark, 'gold')}/fact")
+    table = facts.fact_table(spark, folder or new_folder(spark, "gold"))
     return table.store(facts.facts(for_gold(_air(spark, data_dir))))
 
 
@@ -60,33 +61,37 @@ def air_fact_true_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.facts(for_gold(_air(spark, data_dir)), facts.TRUE_CALENDAR, count_repeats=False)
 
 
-def air_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The facts after later files have corrected earlier ones, with every mean up to date."""
-    table = CorrectedFacts(spark, new_folder(spark, "gold"))
+    table = CorrectedFacts(spark, folder or new_folder(spark, "gold"))
     for readings in _two_runs(spark, data_dir):
         table.merge(readings)
     return table.read()
 
 
-def air_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_location_dimension(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The dimension of stations and their positions, as two consecutive runs leave it."""
-    folder = new_folder(spark, "gold")
+    folder = folder or new_folder(spark, "gold")
     earlier, later = _two_runs(spark, data_dir)
     dimensions.extend_locations(earlier, folder)
     return dimensions.extend_locations(later, folder)
 
 
-def air_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_time_dimension(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The dimension of the hours that have readings, as two consecutive runs leave it."""
-    folder = new_folder(spark, "gold")
+    folder = folder or new_folder(spark, "gold")
     earlier, later = _two_runs(spark, data_dir)
     dimensions.extend_hours(earlier, folder)
     return dimensions.extend_hours(later, folder)
 
 
-def air_weather_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_weather_lake_run(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The state of the four gold tables after three scheduled runs, the last with nothing new."""
-    folder = new_folder(spark, "gold")
+    folder = folder or new_folder(spark, "gold")
     for until in (WATERMARK, None, None):
         lake.run_lake(spark, data_dir, folder, until)
     return lake.gold_status(spark, folder)

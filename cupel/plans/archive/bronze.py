@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import spread
@@ -22,6 +22,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parse_objects(lines, "raw_line", EVENT, "event")
 
 
+def parsed_lines(spark: SparkSession, silver_folder: str) -> SortedOut:
+    """Where the typed events and the quarantine lie."""
+    return SortedOut(spark, f"{silver_folder}/parsed_lines")
+
+
 def ingest(lines: DataFrame, table: SortedOut) -> None:
     """Store every line with its number and file hour: as a typed event, or else as it came."""
     is_event = F.col("event").isNotNull()

@@ -11,7 +11,6 @@ from cupel.execution import concurrently
 from cupel.operators.shaping import union_labelled
 from cupel.plans.archive import bronze, gold, silver, star
 from cupel.sinks.journal import Journal
-from cupel.sinks.quarantine import SortedOut
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
@@ -43,7 +42,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _write_silver(lines: DataFrame, folder: str, journal: Journal) -> dict[str, DataFrame]:
     spark = lines.sparkSession
-    parsed = SortedOut(spark, f"{folder}/parsed_lines")
+    parsed = bronze.parsed_lines(spark, folder)
     journal.once("parsed_lines", partial(bronze.ingest, lines, parsed))
     events, broken = bronze.read_ingested(parsed)
 

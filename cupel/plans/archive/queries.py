@@ -1,7 +1,7 @@
 """The event-archive jobs as functions of a session and a data folder.
 
-A job that stores tables puts them in a new folder under ``spark.checkpoint.dir`` and returns what
-it stored. The other modules of this package take the output folders as arguments.
+A job that stores tables puts them into ``folder``, by default a new one under
+``spark.checkpoint.dir``, and returns what it stored. Running it again doubles nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from cupel.functions.times import HOUR_PARTS, instant
 from cupel.operators.shaping import union_labelled
 from cupel.plans.air import dimensions as air_dimensions
 from cupel.plans.archive import bronze, estimates, gold, lake, merges, reports, silver, star
-from cupel.sinks.quarantine import SortedOut
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
@@ -25,9 +24,9 @@ from cupel.sources.inputs import read_input
 SECOND_RUN_FROM = datetime(2020, 1, 2, tzinfo=timezone.utc)
 
 
-def archive_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_json_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main fields of every raw line that is a JSON object; other lines go to a quarantine."""
-    parsed = SortedOut(spark, new_folder(spark, "parsed-lines"))
+    parsed = bronze.parsed_lines(spark, folder or new_folder(spark, "silver"))
     bronze.ingest(read_input(spark, data_dir, "archive_lines"), parsed)
     return silver.flatten(bronze.read_ingested(parsed).kept).select(
         "line_id",
@@ -49,16 +48,18 @@ def archive_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.discover_schema(read_input(spark, data_dir, "archive_lines"))
 
 
-def archive_silver_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_silver_full(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The main silver table, one flat row per event, as written and verified."""
-    table = silver.events_table(spark, new_folder(spark, "silver"))
+    table = silver.events_table(spark, folder or new_folder(spark, "silver"))
     stored, _ = silver.write_silver_events(_events(spark, data_dir), table)
     return stored
 
 
-def archive_silver_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_silver_payload(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The silver payload table, which keeps the commit hashes and members, as written."""
-    table = silver.payloads_table(spark, new_folder(spark, "silver"))
+    table = silver.payloads_table(spark, folder or new_folder(spark, "silver"))
     return table.store(silver.silver_payloads(_events(spark, data_dir)))
 
 
@@ -73,48 +74,58 @@ def commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.commits(_events(spark, data_dir))
 
 
-def event_type_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_type_per_hour(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The gold table of events per hour and type, largest counts first."""
-    stored = _stored_aggregate(spark, data_dir, "event_type_per_hour")
+    stored = _stored_aggregate(spark, data_dir, folder, "event_type_per_hour")
     return stored.orderBy(F.desc("n_events"), *HOUR_PARTS, "event_type")
 
 
-def events_per_user_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_per_user_hour(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The gold table of each user's activity per hour, in order of login."""
-    stored = _stored_aggregate(spark, data_dir, "events_per_user_hour")
+    stored = _stored_aggregate(spark, data_dir, folder, "events_per_user_hour")
     return stored.orderBy("actor_login", *HOUR_PARTS)
 
 
-def commits_per_push(spark: SparkSession, data_dir: str) -> DataFrame:
+def commits_per_push(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The gold table of pushes and their numbers of commits, largest first."""
-    stored = _stored_aggregate(spark, data_dir, "commits_per_push")
+    stored = _stored_aggregate(spark, data_dir, folder, "commits_per_push")
     # Most pushes hold one commit; without further sort keys they would all go to one task.
     return stored.orderBy(F.desc("num_commits"), "unique_id", *HOUR_PARTS)
 
 
-def archive_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_star_schema(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the fact table and its six dimensions, and return the fact table."""
-    return star.write_star(_silver(spark, data_dir), new_folder(spark, "star"))["fact"]
+    return star.write_star(_silver(spark, data_dir), folder or new_folder(spark, "star"))["fact"]
 
 
-def star_event_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_event_dimension(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The event dimension: each distinct id, type and time."""
-    return star.write_dimension(_silver(spark, data_dir), "event", new_folder(spark, "star"))
+    return _stored_dimension(spark, data_dir, folder, "event")
 
 
-def star_commits_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_commits_dimension(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The commits dimension: each distinct push with its commit lists, ref and size."""
-    return star.write_dimension(_silver(spark, data_dir), "commits", new_folder(spark, "star"))
+    return _stored_dimension(spark, data_dir, folder, "commits")
 
 
-def star_payload_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_payload_dimension(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The payload dimension: each distinct action, comment, description and pull request."""
-    return star.write_dimension(_silver(spark, data_dir), "payload", new_folder(spark, "star"))
+    return _stored_dimension(spark, data_dir, folder, "payload")
 
 
-def star_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_name_dimensions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the actor, organisation and repository dimensions, and list their keys and names."""
-    events, folder = _silver(spark, data_dir), new_folder(spark, "star")
+    events, folder = _silver(spark, data_dir), folder or new_folder(spark, "star")
     writes = (partial(star.write_dimension, events, name, folder) for name in star.NAME_DIMENSIONS)
     members = {
         name: stored.toDF("member_key", "member_name").withColumn(
@@ -137,30 +148,36 @@ def star_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.key_conflicts(star.named_members(_silver(spark, data_dir)).unionByName(stations))
 
 
-def archive_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_lake_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Take the raw lines through silver to gold and the star, and count the main tables' rows."""
-    folder = new_folder(spark, "event-lake")
+    folder = folder or new_folder(spark, "event-lake")
     tables = lake.run_lake(spark, data_dir, f"{folder}/silver", f"{folder}/gold")
     unreported = ("dim_event", "dim_commits", "dim_payload")
     return lake.row_counts({name: rows for name, rows in tables.items() if name not in unreported})
 
 
 def archive_silver_merge(
-    spark: SparkSession, data_dir: str, second_run_from: datetime = SECOND_RUN_FROM
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    second_run_from: datetime = SECOND_RUN_FROM,
 ) -> DataFrame:
     """One row per event id, after merging the earlier and then the later files into one table."""
-    table = merges.UniqueEvents(spark, new_folder(spark, "silver"))
+    table = merges.UniqueEvents(spark, folder or new_folder(spark, "silver"))
     for files in _two_runs(_events(spark, data_dir), second_run_from):
         table.merge(files)
     return table.read()
 
 
 def archive_gold_late_refresh(
-    spark: SparkSession, data_dir: str, second_run_from: datetime = SECOND_RUN_FROM
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    second_run_from: datetime = SECOND_RUN_FROM,
 ) -> DataFrame:
     """Count the earlier files by hour, and return the hours that the later files change."""
     old, new = map(silver.silver_events, _two_runs(_events(spark, data_dir), second_run_from))
-    table = gold.hourly_table(spark, new_folder(spark, "gold"), "event_type_per_hour")
+    table = gold.hourly_table(spark, folder or new_folder(spark, "gold"), "event_type_per_hour")
     table.overwrite(gold.event_type_per_hour(old.where(F.col("created_at").isNotNull())))
     return merges.refresh_hours(table, old, new)
 
@@ -190,9 +207,10 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.file_audit(_flat(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct users and repositories per hour, day and overall, from stored sketches."""
-    table = Table(spark, new_folder(spark, "hourly-summaries"))
+    folder = folder or new_folder(spark, "gold")
+    table = Table(spark, f"{folder}/hourly_summaries")
     summaries = table.store(estimates.hourly_summaries(_flat(spark, data_dir)))
     return estimates.active_per_period(summaries)
 
@@ -214,11 +232,19 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_events(_events(spark, data_dir))
 
 
-def _stored_aggregate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = gold.hourly_table(spark, new_folder(spark, "gold"), name)
+def _stored_aggregate(
+    spark: SparkSession, data_dir: str, folder: str | None, name: str
+) -> DataFrame:
+    table = gold.hourly_table(spark, folder or new_folder(spark, "gold"), name)
     return table.store(gold.AGGREGATES[name](_silver(spark, data_dir)))
 
 
+def _stored_dimension(
+    spark: SparkSession, data_dir: str, folder: str | None, name: str
+) -> DataFrame:
+    return star.write_dimension(_silver(spark, data_dir), name, folder or new_folder(spark, "star"))
+
+
 def _two_runs(events: DataFrame, second_run_from: datetime) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("file_hour") < instant(second_run_from)
     return events.where(is_earlier), events.where(~is_earlier)

@@ -1,7 +1,7 @@
 """The language jobs as functions of a session and a data folder.
 
-A job that stores tables puts them in a new folder under ``spark.checkpoint.dir`` and returns what
-it stored.
+A job that stores tables puts them into ``folder``, by default a new one under
+``spark.checkpoint.dir``, and returns what it stored. Running it again doubles nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.execution import checkpoint, new_folder
+from cupel.execution import new_folder
 from cupel.plans.archive.gold import hourly_table
 from cupel.plans.archive.silver import silver_events
 from cupel.plans.language import commits, model, open_set
@@ -20,9 +20,12 @@ from cupel.sources.inputs import read_input
 log = logging.getLogger(__name__)
 
 
-def language_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_token_profile(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored table of which language each word of the labelled messages points to."""
-    table = Table(spark, new_folder(spark, "token-profile"))
+    folder = folder or new_folder(spark, "gold")
+    table = Table(spark, f"{folder}/token_profile")
     return table.store(model.token_profile(_samples(spark, data_dir)))
 
 
@@ -37,17 +40,25 @@ def commit_language_open_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_set.name_languages(commits.commit_messages(_silver(spark, data_dir)))
 
 
-def events_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_by_language(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The gold table of events and commits per hour and language of their messages."""
     learned = model.LanguageModel.learn(_samples(spark, data_dir))
-    table = hourly_table(spark, new_folder(spark, "gold"), "events_by_language")
+    table = hourly_table(spark, folder or new_folder(spark, "gold"), "events_by_language")
     return table.store(commits.events_by_language(_silver(spark, data_dir), learned))
 
 
-def language_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled sample as predicted by a model that has not seen it; logs the confusion."""
-    predictions = checkpoint(model.cross_validate(_samples(spark, data_dir)))
-    for row in sorted(model.confusion(predictions).collect()):
+def language_model_evaluation(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each labelled sample as predicted by a model that has not seen it.
+
+    The counts per true and predicted language are stored beside the predictions, and logged.
+    """
+    folder = folder or new_folder(spark, "evaluation")
+    held_out = model.cross_validate(_samples(spark, data_dir))
+    predictions = Table(spark, f"{folder}/language_predictions").store(held_out)
+    confusion = Table(spark, f"{folder}/language_confusion").store(model.confusion(predictions))
+    for row in sorted(confusion.collect()):
         log.info("%s predicted as %s: %d samples", row.lang, row.predicted, row.n_samples)
     return predictions
 

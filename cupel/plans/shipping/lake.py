@@ -14,6 +14,7 @@ from cupel.operators.shaping import recase, union_labelled, union_widening
 from cupel.plans.shipping import gold
 from cupel.plans.shipping.silver import RULES, YEAR, Manifests, read_manifests, write_silver
 from cupel.sinks.journal import Journal
+from cupel.sinks.table import Table
 from cupel.sinks.warehouse import Warehouse, WarehouseTable
 from cupel.sinks.yearly import replace_years, yearly_csv
 from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
@@ -32,6 +33,16 @@ HEADER_TABLE = WarehouseTable(
 SHIPMENT_TABLE = WarehouseTable("shipment", gold.SCHEMA, gold.FILE_YEAR, "estimated_arrival_date")
 
 
+def silver_table(spark: SparkSession, silver_folder: str, name: str) -> Table:
+    """Where the silver table 'header', 'hazmat' or 'cargo' lies."""
+    return yearly_csv(spark, f"{silver_folder}/{name}", YEAR)
+
+
+def gold_table(spark: SparkSession, gold_folder: str) -> Table:
+    """Where the gold shipments lie."""
+    return yearly_csv(spark, f"{gold_folder}/shipments", gold.FILE_YEAR)
+
+
 def publish(rows: DataFrame, path: str, warehouse: Warehouse, table: WarehouseTable) -> set[int]:
     """Write ``rows`` as yearly CSV and load those files into the warehouse; return their years."""
     files = yearly_csv(rows.sparkSession, path, table.year_column)
@@ -86,14 +97,14 @@ def run_lake(
         return rows.where(F.col(year_column).isin(*years))
 
     def stored_silver(name: str, rows: DataFrame, book: RuleBook) -> DataFrame:
-        files = yearly_csv(spark, f"{silver_folder}/{name}", YEAR)
+        files = silver_table(spark, silver_folder, name)
         journal.once(f"silver_{name}", lambda: write_silver(rows, book, files, years))
         return of_years(files.read(book.clean(rows).schema), YEAR)
 
     cleaning = (partial(stored_silver, *table) for table in zip(raw._fields, raw, rules))
     silver = Manifests(*concurrently(spark, *cleaning))
 
-    gold_files = yearly_csv(spark, f"{gold_folder}/shipments", gold.FILE_YEAR)
+    gold_files = gold_table(spark, gold_folder)
     journal.once("gold", lambda: replace_years(gold_files, gold.shipments(silver), years))
     shipments = of_years(gold_files.read(gold.SCHEMA), gold.FILE_YEAR)
 

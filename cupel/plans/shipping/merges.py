@@ -32,9 +32,9 @@ _FILING = record(
 )
 
 
-def filings_table(spark: SparkSession, path: str) -> Table:
+def filings_table(spark: SparkSession, silver_folder: str) -> Table:
     """The last filing of each identifier, in the folder of the year that first brought it."""
-    return Table(spark, path, ("home_year",))
+    return Table(spark, f"{silver_folder}/filings", ("home_year",))
 
 
 def merge_filings(table: Table, raw_headers: DataFrame, year: int) -> None:

@@ -1,7 +1,8 @@
 """The manifest jobs as functions of a session and a data folder.
 
-A job that stores tables puts them in a new folder under ``spark.checkpoint.dir`` and returns what
-it stored. The other modules of this package take the output folders as arguments.
+A job that stores tables puts them into ``folder``, by default a new one under
+``spark.checkpoint.dir``, and returns what it stored. Running it again doubles nothing. The
+default ``warehouse`` is the one that the session's settings name.
 """
 
 from __future__ import annotations
@@ -10,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.execution import new_folder
 from cupel.operators import profiling
-from cupel.operators.cleaning import RuleBook
 from cupel.operators.shaping import union_labelled
 from cupel.plans.shipping import gold, lake, merges, reports
-from cupel.plans.shipping.silver import RULES, YEAR, Manifests, clean, read_manifests, write_silver
-from cupel.sinks.warehouse import configured_warehouse
-from cupel.sinks.yearly import replace_years, yearly_csv
+from cupel.plans.shipping.silver import (
+    INPUT_NAMES,
+    RULES,
+    YEAR,
+    Manifests,
+    clean,
+    read_manifests,
+    write_silver,
+)
+from cupel.sinks.warehouse import Warehouse, configured_warehouse
+from cupel.sinks.yearly import replace_years
 from cupel.sources.inputs import MANIFEST_TABLES, read_input, read_undeclared
 
 PREVIEW_LINES = 100
@@ -61,24 +69,24 @@ def hazmat_sorted_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ship_header_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_header_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Silver headers: every filing with an identifier, its arrival dates as timestamps."""
-    return _stored_silver(spark, data_dir, "ship_headers", RULES.header)
+    return _stored_silver(spark, data_dir, folder, "header")
 
 
-def ship_hazmat_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_hazmat_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Silver hazardous-material lines: those with a container, missing details as 'Empty'."""
-    return _stored_silver(spark, data_dir, "ship_hazmat", RULES.hazmat)
+    return _stored_silver(spark, data_dir, folder, "hazmat")
 
 
-def ship_cargo_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_cargo_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Silver cargo lines of all years in one table, each year cleaned by its own rules."""
-    return _stored_silver(spark, data_dir, "ship_cargo", RULES.cargo)
+    return _stored_silver(spark, data_dir, folder, "cargo")
 
 
-def ship_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_gold(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Gold shipments: header, hazardous material and cargo in one row, with the days of delay."""
-    files = yearly_csv(spark, new_folder(spark, "shipments"), gold.FILE_YEAR)
+    files = lake.gold_table(spark, folder or new_folder(spark, "gold"))
     replace_years(files, gold.shipments(_silver(spark, data_dir)))
     return files.read(gold.SCHEMA)
 
@@ -94,45 +102,60 @@ def ship_container_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.containers(without_placeholders)
 
 
-def ship_header_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_header_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Load the cleaned headers into the warehouse's ``header`` table, and return its rows."""
-    folder = new_folder(spark, "header-load")
+    folder = folder or new_folder(spark, "header-load")
     silver = RULES.header.clean(read_input(spark, data_dir, "ship_headers"))
     headers = lake.warehouse_headers(silver)
-    warehouse = configured_warehouse(spark, f"{folder}/warehouse")
-    years = lake.publish(headers, f"{folder}/silver", warehouse, lake.HEADER_TABLE)
+    warehouse = warehouse or configured_warehouse(spark, f"{folder}/warehouse")
+    years = lake.publish(headers, f"{folder}/titled_header", warehouse, lake.HEADER_TABLE)
     return warehouse.read(lake.HEADER_TABLE, years)
 
 
-def ship_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Load the gold shipments of all years into the warehouse, and total up what arrived."""
-    folder = new_folder(spark, "shipment-load")
+    folder = folder or new_folder(spark, "shipment-load")
     shipments = gold.shipments(_silver(spark, data_dir))
-    warehouse = configured_warehouse(spark, f"{folder}/warehouse")
-    lake.publish(shipments, f"{folder}/gold", warehouse, lake.SHIPMENT_TABLE)
+    warehouse = warehouse or configured_warehouse(spark, f"{folder}/warehouse")
+    lake.publish(shipments, f"{folder}/shipments", warehouse, lake.SHIPMENT_TABLE)
     return lake.control_totals(warehouse)
 
 
-def ship_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_lake_run(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Take all years from raw to the warehouse, and count the rows of every layer."""
-    folder = new_folder(spark, "manifest-lake")
-    warehouse = configured_warehouse(spark, f"{folder}/warehouse")
+    folder = folder or new_folder(spark, "manifest-lake")
+    warehouse = warehouse or configured_warehouse(spark, f"{folder}/warehouse")
     return lake.run_lake(spark, data_dir, f"{folder}/silver", f"{folder}/gold", warehouse)
 
 
-def ship_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_header_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The shipments that remain after merging every year's filings, amendments and deletions."""
     headers = read_input(spark, data_dir, "ship_headers")
-    table = merges.filings_table(spark, f"{new_folder(spark, 'filings')}/current")
+    table = merges.filings_table(spark, folder or new_folder(spark, "silver"))
     for (year,) in sorted(headers.select(YEAR).distinct().collect()):
         merges.merge_filings(table, headers, year)
     return merges.current_shipments(table)
 
 
-def ship_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_gold_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The gold rows that change when the hazardous-material files arrive after gold was built."""
     silver = _silver(spark, data_dir)
-    files = yearly_csv(spark, f"{new_folder(spark, 'late-hazmat')}/shipments", gold.FILE_YEAR)
+    files = lake.gold_table(spark, folder or new_folder(spark, "gold"))
     replace_years(files, gold.shipments(silver._replace(hazmat=silver.hazmat.where("false"))))
     return merges.merge_late_hazmat(files, silver.hazmat)
 
@@ -173,8 +196,8 @@ def _header_and_hazmat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     )
 
 
-def _stored_silver(spark: SparkSession, data_dir: str, name: str, rules: RuleBook) -> DataFrame:
-    raw = read_input(spark, data_dir, name)
-    files = yearly_csv(spark, new_folder(spark, name), YEAR)
+def _stored_silver(spark: SparkSession, data_dir: str, folder: str | None, name: str) -> DataFrame:
+    raw, rules = read_input(spark, data_dir, getattr(INPUT_NAMES, name)), getattr(RULES, name)
+    files = lake.silver_table(spark, folder or new_folder(spark, "silver"), name)
     write_silver(raw, rules, files)
     return files.read(rules.clean(raw).schema)

@@ -35,6 +35,8 @@ class Manifests(NamedTuple, Generic[T]):
     cargo: T
 
 
+INPUT_NAMES = Manifests(*MANIFEST_TABLES)
+
 _HEADER = CleaningRules(
     keep=("line_id", *SHIPMENT, *ARRIVAL_DATES),
     required=("identifier",),
@@ -71,7 +73,7 @@ class CleaningReport:
 
 def read_manifests(spark: SparkSession, folder: str) -> Manifests[DataFrame]:
     """The three raw tables of a data folder, as Parquet tables or as yearly CSV files."""
-    return Manifests(*(read_input(spark, folder, name) for name in MANIFEST_TABLES))
+    return Manifests(*(read_input(spark, folder, name) for name in INPUT_NAMES))
 
 
 def clean(raw: Manifests[DataFrame], rules: Manifests[RuleBook] = RULES) -> Manifests[DataFrame]:

@@ -1,7 +1,7 @@
 """The weather jobs as functions of a session and a data folder.
 
-A job that stores tables puts them in a new folder under ``spark.checkpoint.dir`` and returns what
-it stored. The other modules of this package take the output folders as arguments.
+A job that stores tables puts them into ``folder``, by default a new one under
+``spark.checkpoint.dir``, and returns what it stored. Running it again doubles nothing.
 """
 
 from __future__ import annotations
@@ -18,21 +18,23 @@ def city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.resolve_cities(_sites(spark, data_dir))
 
 
-def weather_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_bronze(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The replies flattened into bronze by run hour and list; returns the declared columns."""
-    folder = new_folder(spark, "bronze")
+    folder = folder or new_folder(spark, "bronze")
     bronze.write_bronze(_responses(spark, data_dir), _sites(spark, data_dir), folder)
     return bronze.read_bronze(spark, folder)
 
 
-def weather_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_bronze_to_silver(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The distinct typed observations of the good replies, as written to silver."""
-    return silver.write_silver(_responses(spark, data_dir), new_folder(spark, "silver"))
+    return silver.write_silver(_responses(spark, data_dir), folder or new_folder(spark, "silver"))
 
 
-def weather_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gold(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """What the first scheduled run appends to gold: observations keyed by hour and position."""
-    folder = new_folder(spark, "gold")
+    folder = folder or new_folder(spark, "gold")
     gold.append_new_files(read_input(spark, data_dir, "weather_readings"), folder)
     return gold.read_gold(spark, folder)
 

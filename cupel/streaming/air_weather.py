@@ -20,7 +20,7 @@ from cupel.plans.air.readings import (
     positioned,
 )
 from cupel.plans.weather.observations import GOLD_MEASURES, located
-from cupel.sinks.table import Layout, Table
+from cupel.sinks.table import Table
 from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch, keep_greatest
 
 _PLACE_AND_HOUR = (*POSITION, "hour_start")
@@ -37,7 +37,7 @@ def daily_means(
     keys = ["location", *DAY]
     averages = (F.avg(name).alias(f"{name}_daily") for name in READINGS)
     means = for_gold(readings, period).groupBy(*keys).agg(F.count("*").alias("n_rows"), *averages)
-    table = Table(readings.sparkSession, f"{folder}/gold", DAY[:2], Layout.BALANCED)
+    table = Table(readings.sparkSession, f"{folder}/gold", DAY[:2])
     query = keep_greatest(means, folder, table, keys, ["n_rows"], every)
     return StreamJob([query], lambda: table.read(means.schema))
 
@@ -53,7 +53,7 @@ def latest_weather(readings: DataFrame, folder: str, every: str | None = None) -
         "file_modified_at",
         utc_date(observed_at).alias("day"),
     )
-    table = Table(readings.sparkSession, f"{folder}/gold", ("day",), Layout.BALANCED)
+    table = Table(readings.sparkSession, f"{folder}/gold", ("day",))
     keys = ["day", "location_id", "time_id"]
     order = ["observed_at", "file_modified_at", *GOLD_MEASURES]
     query = keep_greatest(observations, folder, table, keys, order, every)

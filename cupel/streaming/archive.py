@@ -73,8 +73,8 @@ def silver_once(lines: DataFrame, folder: str, every: str | None = None) -> Stre
     no JSON object, or lack id or time, go to a quarantine with one folder per batch.
     """
     spark = lines.sparkSession
-    table = Table(spark, f"{folder}/silver", ("day",), Layout.BALANCED)
-    quarantine = batch_table(spark, f"{folder}/quarantine")
+    table = Table(spark, f"{folder}/silver", ("day",))
+    quarantine = batch_table(spark, f"{folder}/quarantine", layout=Layout.BALANCED)
 
     kept = all_present("unique_id", "created_at")
     flat = flatten(parse_lines(lines).select("event.*", F.struct(*lines.columns).alias("line")))

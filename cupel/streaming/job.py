@@ -67,9 +67,11 @@ def each_batch(
     return changes.foreachBatch(with_cache if cache else handle).start()
 
 
-def batch_table(spark: SparkSession, path: str, *partition_by: str) -> Table:
+def batch_table(
+    spark: SparkSession, path: str, *partition_by: str, layout: Layout = Layout.AS_COMPUTED
+) -> Table:
     """A table for ``append_batch``: within each partition, every batch has a folder of its own."""
-    return Table(spark, path, (*partition_by, "batch"), Layout.BALANCED)
+    return Table(spark, path, (*partition_by, "batch"), layout)
 
 
 def append_batch(table: Table, rows: DataFrame, number: int, **metrics: Column) -> dict[str, Any]:

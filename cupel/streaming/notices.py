@@ -74,8 +74,8 @@ def forward_alerts(notices: DataFrame, folder: str, every: str | None = None) ->
     A redelivery keeps its time of publication, so only that day has to be checked for it.
     """
     spark = notices.sparkSession
-    outgoing = Table(spark, f"{folder}/outgoing", ("day",), Layout.BALANCED)
-    rejected = batch_table(spark, f"{folder}/set_aside")
+    outgoing = Table(spark, f"{folder}/outgoing", ("day",))
+    rejected = batch_table(spark, f"{folder}/set_aside", layout=Layout.BALANCED)
     alerts = envelopes.alerts(notices)
     forwarded = ("message_id", "subject", "is_json", "message")
 

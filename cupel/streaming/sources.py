@@ -15,6 +15,7 @@ from cupel.sources.schemas import INPUTS
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
+_ROWS_WORTH_A_FILE = 10_000
 
 
 def stream_input(
@@ -43,12 +44,14 @@ def follow(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def replay(rows: DataFrame, path: str) -> DataFrame:
     """Feed the rows of an export to a streaming job, as for a backfill.
 
-    A batch takes whole files, so the rows are first copied to ``path``, in parallel and in pieces
-    no larger than a batch. A restart finds the finished copy and goes on with the same files.
+    A batch takes whole files, so the rows are first copied to ``path``, in pieces that give each
+    batch work for all cores. A restart finds the finished copy and goes on with the same files.
     """
     spark, complete = rows.sparkSession, f"{path}/_complete"
     if not filesystem.exists(spark, complete):
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES))
-        writer.parquet(path, mode="overwrite")
+        per_batch = math.ceil(rows.count() / MIN_BATCHES)
+        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+        per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_FILE))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="overwrite")
         filesystem.write_line(spark, complete, "done")
     return follow(spark, path, rows.schema)

@@ -42,9 +42,16 @@ def test_any_table_can_be_profiled(cupel, odd_dir):
     assert "|lang|3|string|8|7|" in cupel("profile", "message_samples", data=odd_dir)
 
 
-def test_a_stream_runs_until_it_has_caught_up(cupel, odd_dir, tmp_path):
-    printed = cupel("stream", "alert_forwarding", data=odd_dir, folder=tmp_path)
-    assert "|a1|Jobfailed|true|" in printed
+def test_a_stream_keeps_its_tables_in_the_given_folder(cupel, spark, odd_dir, tmp_path):
+    assert "|a1|Jobfailed|true|" in cupel("run", "alert_forwarding", data=odd_dir, folder=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/outgoing").count() == 1
+
+
+def test_options_reach_the_jobs_that_take_them_and_no_others(cupel, odd_dir):
+    printed = cupel("run", "new_silver_files", data=odd_dir, watermark="2022-10-01")
+    assert re.findall(r"\w+/\w+\.parquet", printed) == ["weather/blank.parquet"]
+    with pytest.raises(SystemExit, match="takes no --watermark"):
+        cupel("run", "city_coordinates", data=odd_dir, watermark="2022-10-01")
 
 
 def test_the_three_lakes_report_their_tables(cupel, odd_dir, tmp_path):

@@ -99,7 +99,7 @@ def test_a_stopped_lake_run_resumes_after_its_finished_steps(spark, odd_dir, tmp
 def test_filings_merge_to_the_same_table_in_any_order_and_across_a_stop(
     spark, raw, odd_dir, tmp_path
 ):
-    table = merges.filings_table(spark, f"{tmp_path}/filings")
+    table = merges.filings_table(spark, str(tmp_path))
     merges.merge_filings(table, raw.header, 2020)
     with stopping_at("/filings"):
         merges.merge_filings(table, raw.header, 2019)
@@ -109,7 +109,7 @@ def test_filings_merge_to_the_same_table_in_any_order_and_across_a_stop(
 
 
 def test_late_hazardous_material_completes_gold_once(spark, raw, odd_dir, tmp_path):
-    silver, files = clean(raw), yearly_csv(spark, f"{tmp_path}/gold", gold.FILE_YEAR)
+    silver, files = clean(raw), lake.gold_table(spark, str(tmp_path))
     replace_years(files, gold.shipments(silver._replace(hazmat=silver.hazmat.limit(0))))
     without_hazmat = files_under(Path(files.path, "file_year=2020"))
 
