@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
+from cupel.operators.cleaning import all_present
 from cupel.operators.shaping import union_widening
 
 MAX_SALTED_KEYS = 10_000
@@ -54,7 +55,7 @@ def salted_left_join(
     dealt = lookup_join(left, F.broadcast(hot_keys), keys).withColumn(
         "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts)
     )
-    copied = lookup_join(right, F.broadcast(hot_keys), keys).withColumn(
+    copied = lookup_join(right.where(all_present(*keys)), F.broadcast(hot_keys), keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")

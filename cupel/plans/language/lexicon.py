@@ -5,9 +5,27 @@ Codes are ISO 639-1. Within a script, more widely written languages come first a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The usual language of each script, and per language its letters and its common words."""
+
+    scripts: Mapping[str, str]
+    letters: Mapping[str, str]
+    words: Mapping[str, str]
+
+    @property
+    def languages(self) -> list[str]:
+        """Every language that can be named, in the order in which ties are won."""
+        return list(dict.fromkeys([*self.words, *self.letters, *self.scripts.values()]))
+
+
 # Unicode scripts and the language that each most likely stands for. The first that occurs in a
 # text counts, so kana and hangul come before the ideographs with which they are mixed.
-SCRIPTS = {
+_SCRIPTS = {
     "Hiragana": "ja",
     "Katakana": "ja",
     "Hangul": "ko",
@@ -35,7 +53,7 @@ SCRIPTS = {
 }
 
 # Letters that set a language apart from at least some others of its script.
-LETTERS = {
+_LETTERS = {
     "es": "áéíñóú",
     "pt": "àáâãçéêíóôõú",
     "fr": "àâçèéêëîïôùûœ",
@@ -74,7 +92,7 @@ LETTERS = {
 }
 
 # Each language's commonest function words, followed by everyday words for changing software.
-WORDS = {
+_WORDS = {
     "en": """a after all an and are as at be before by for from if in into is it more no not now of
         on or some that the this to up was when with without
         add added branch bug change changed changes check clean commit create delete error file
@@ -174,3 +192,5 @@ WORDS = {
     "mr": "आणि आहे आहेत एक केला केली केले नाही मध्ये या व साठी हे काढले जोडले दुरुस्त बदल",
     "ne": "एक को गरियो गर्न छ छन् छैन पनि बाट मा यो र लागि थपियो परिवर्तन सच्याइयो हटाइयो",
 }
+
+WORLD_LANGUAGES = Lexicon(_SCRIPTS, _LETTERS, _WORDS)

@@ -10,17 +10,16 @@ from __future__ import annotations
 import json
 import unicodedata
 import zlib
-from functools import cache, reduce
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
-from cupel.plans.language.lexicon import LETTERS, SCRIPTS, WORDS
+from cupel.plans.language.lexicon import WORLD_LANGUAGES, Lexicon
 from cupel.plans.language.model import UNKNOWN, LanguageModel
 
-LANGUAGES = tuple(dict.fromkeys([*WORDS, *SCRIPTS.values()]))
-
 # File names and identifiers are Latin in every language, so this share of the letters is enough
 # for another script to decide.
 _MIN_SCRIPT_SHARE = 0.1
@@ -29,12 +28,12 @@ _CLEAR_LEAD = 2
 _BUCKETS = 512
 
 
-def name_languages(rows: DataFrame) -> DataFrame:
+def name_languages(rows: DataFrame, lexicon: Lexicon = WORLD_LANGUAGES) -> DataFrame:
     """Add the ``language`` of ``message``, and whether 'lexicon' or 'model' is the ``evidence``.
 
     A message without letters is 'unknown' and has no evidence.
     """
-    judged = checkpoint(clear_cases(rows))
+    judged = checkpoint(clear_cases(rows, lexicon))
     is_clear = F.col("lang").isNotNull()
     clear = judged.where(is_clear).withColumnRenamed("lang", "language")
     rest = LanguageModel.learn(judged).classify(judged.where(~is_clear).drop("lang"))
@@ -43,7 +42,7 @@ def name_languages(rows: DataFrame) -> DataFrame:
     )
 
 
-def clear_cases(rows: DataFrame) -> DataFrame:
+def clear_cases(rows: DataFrame, lexicon: Lexicon = WORLD_LANGUAGES) -> DataFrame:
     """Add ``lang`` where the lexicon leaves no doubt about ``message``, and null elsewhere."""
     lower, foreign, votes = F.col("_lower"), F.col("_foreign"), F.col("_votes")
     n_letters = F.length(F.regexp_replace(lower, r"\P{L}+", ""))
@@ -56,67 +55,61 @@ def clear_cases(rows: DataFrame) -> DataFrame:
         return F.struct(n_votes.alias("n"), (-index).alias("priority"))
 
     first, second = F.get("_ranking", 0), F.get("_ranking", 1)
-    leader = F.get(F.lit(list(LANGUAGES)), -first["priority"])
+    leader = F.get(F.lit(lexicon.languages), -first["priority"])
     lead = first["n"] - F.coalesce(second["n"], F.lit(0))
     # Within another script any lead will do, and its commonest language is the fallback.
     verdict = F.when(lead >= F.when(is_latin, _CLEAR_LEAD).otherwise(1), leader)
     return (
         rows.withColumn("_lower", F.lower("message"))
         .withColumn("_foreign", F.regexp_replace(lower, r"[\p{ASCII}\P{L}\p{IsLatin}]+", ""))
-        .withColumn("_by_script", F.when(is_foreign, _script_language(foreign)))
+        .withColumn("_by_script", F.when(is_foreign, _script_language(foreign, lexicon.scripts)))
         .withColumn("_telling", telling)
-        .withColumn("_votes", _votes(F.col("_telling")))
+        .withColumn("_votes", _votes(F.col("_telling"), lexicon))
         .withColumn("_ranking", F.sort_array(F.transform(F.array_distinct(votes), standing), False))
         .select(*rows.columns, F.coalesce(verdict, "_by_script").alias("lang"))
     )
 
 
-def _script_language(letters: Column) -> Column:
+def _script_language(letters: Column, scripts: Mapping[str, str]) -> Column:
     def or_else(later: Column, script: str) -> Column:
-        return F.when(letters.rlike(rf"\p{{Is{script}}}"), SCRIPTS[script]).otherwise(later)
+        return F.when(letters.rlike(rf"\p{{Is{script}}}"), scripts[script]).otherwise(later)
+
+    return reduce(or_else, reversed(list(scripts)), F.lit(None))
 
-    return reduce(or_else, reversed(SCRIPTS), F.lit(None))
 
+def _votes(text: Column, lexicon: Lexicon) -> Column:
+    """One index into the lexicon's languages per clue of the text and language that has this clue.
 
-def _votes(text: Column) -> Column:
-    """One index into ``LANGUAGES`` per clue of the text and language that has this clue."""
+    People often type without accents, so every word also counts in its plain spelling.
+    """
+    spellings = {
+        language: f"{words} {_without_accents(words)}".split()
+        for language, words in lexicon.words.items()
+    }
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     letters = F.regexp_extract_all(text, F.lit(r"\P{ASCII}"), 0)
-    return F.concat(_look_up(words, _word_table()), _look_up(letters, _letter_table()))
+    return F.concat(
+        _look_up(words, spellings, lexicon.languages),
+        _look_up(letters, lexicon.letters, lexicon.languages),
+    )
 
 
-def _look_up(clues: Column, table: str) -> Column:
-    """Spark searches a map from end to end, so the lexicon is a list of tiny maps, by hash."""
-    buckets = F.from_json(F.lit(table), "array<map<string,array<int>>>")
+def _look_up(clues: Column, known: Mapping[str, Iterable[str]], languages: list[str]) -> Column:
+    """Spark searches a map from end to end, so the known clues are a list of tiny maps, by hash."""
+    buckets: list[dict[str, list[int]]] = [{} for _ in range(_BUCKETS)]
+    for language, its_clues in known.items():
+        for clue in dict.fromkeys(its_clues):
+            bucket = buckets[zlib.crc32(clue.encode()) % _BUCKETS]
+            bucket.setdefault(clue, []).append(languages.index(language))
+    as_text = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
+    table = F.from_json(F.lit(as_text), "array<map<string,array<int>>>")
     found = F.transform(
         F.array_distinct(clues),
-        lambda clue: buckets[F.pmod(F.crc32(clue), F.lit(_BUCKETS)).cast("int")][clue],
+        lambda clue: table[F.pmod(F.crc32(clue), F.lit(_BUCKETS)).cast("int")][clue],
     )
     return F.flatten(F.array_compact(found))
 
 
-@cache
-def _word_table() -> str:
-    """People often type without accents, so every word also counts in its plain spelling."""
-    return _hash_table(
-        {code: f"{words} {_without_accents(words)}".split() for code, words in WORDS.items()}
-    )
-
-
-@cache
-def _letter_table() -> str:
-    return _hash_table({language: list(letters) for language, letters in LETTERS.items()})
-
-
-def _hash_table(clues_by_language: dict[str, list[str]]) -> str:
-    buckets: list[dict[str, list[int]]] = [{} for _ in range(_BUCKETS)]
-    for language, clues in clues_by_language.items():
-        for clue in dict.fromkeys(clues):
-            bucket = buckets[zlib.crc32(clue.encode()) % _BUCKETS]
-            bucket.setdefault(clue, []).append(LANGUAGES.index(language))
-    return json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
-
-
 def _without_accents(words: str) -> str:
     """Those of the words that are plain ASCII once their accents are removed."""
     decomposed = unicodedata.normalize("NFD", words)

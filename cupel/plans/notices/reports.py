@@ -29,7 +29,7 @@ def reconcile_feed(events: DataFrame, objects: DataFrame) -> DataFrame:
     in the store is 'missing'. All others are 'landed'.
     """
     announced = (
-        events.where(all_present(*OBJECT))
+        events.where(all_present("object_key"))
         .groupBy(*OBJECT)
         .agg(
             F.count_distinct("message_id").alias("n_notices"),

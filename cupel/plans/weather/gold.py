@@ -40,7 +40,7 @@ def append_new_files(
     distinct = observations.select(*aliased(GOLD_MEASURES), *_DISTINGUISHING).distinct()
     time_id = time_id_at(from_epoch(F.col("datetime")))
     keys = {"time_id": time_id, "location_id": location_id(*position), "hour": time_id}
-    append_missing(_table(spark, gold_folder), distinct.withColumns(keys))
+    append_missing(_table(spark, gold_folder), distinct.withColumns(keys), distinct.columns)
     log.commit(load)
 
 

@@ -29,6 +29,8 @@ _ON_ONE_MACHINE = {
     "spark.driver.bindAddress": "127.0.0.1",
     "spark.driver.host": "127.0.0.1",
     "spark.ui.showConsoleProgress": "false",
+    # A task costs little here, so even a small shuffle is worth reading on several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a local folder is faster than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # Without its native library Hadoop starts a process for every local file that it creates or

@@ -23,14 +23,14 @@ _PUBLISHED = "published"
 def append_missing(
     table: Table, rows: DataFrame, keys: Sequence[str] | None = None, prune: bool = True
 ) -> None:
-    """Append one row for each key that the table does not hold yet. Nulls are equal.
+    """Append the distinct rows that the table does not hold yet. Nulls are equal.
 
-    ``keys`` defaults to all columns. Rows with the same key must fall in the same partition.
+    Only ``keys`` are compared, by default all columns; rows that agree in them must be copies.
     Finding the partitions to compare with takes a pass over ``rows``; turn ``prune`` off where
     the whole table is cheaper to read than that.
     """
     keys = list(keys or rows.columns)
-    missing = rows.dropDuplicates(keys)
+    missing = rows.distinct()
     if table.exists():
         held = table.read(rows.schema)
         if prune:
@@ -65,14 +65,13 @@ def upsert(
         at_home = {name: F.col("_home")[name] for name in table.partition_by}
         return last_per_key(both, keys, order, [*least, "_home"]).withColumns(at_home).drop("_home")
 
+    stored, new = read_for_rewrite(table, rows.schema), with_home(rows, is_new=True)
     if not table.exists():
-        table.overwrite(resolve(with_home(rows, is_new=True)))
+        table.overwrite(resolve(new))
         return
-    stored = read_for_rewrite(table, rows.schema)
     known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
     touched = stored.where(table.partitions_of(known.unionByName(rows)))
-    both = with_home(touched, is_new=False).unionByName(with_home(rows, is_new=True))
-    rewrite(table, resolve(both))
+    rewrite(table, resolve(with_home(touched, is_new=False).unionByName(new)))
 
 
 def merge_partitions(
@@ -86,10 +85,10 @@ def merge_partitions(
     ``resolve`` gets their stored rows together with the new ones and returns what they should
     hold. The merge is safe to repeat if seeing a row twice does not change that answer.
     """
+    stored = read_for_rewrite(table, rows.schema)
     if not table.exists():
         table.overwrite(resolve(rows))
         return
-    stored = read_for_rewrite(table, rows.schema)
     old = stored.where(table.partitions_of(rows) if touched is None else touched)
     rewrite(table, resolve(old.unionByName(rows)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -22,6 +23,9 @@ _NO_MARKERS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "parquet.summary.metadata.level": "NONE",
 }
+# Appends collect their tasks' files in a folder named by this number, and publish all they find
+# there. With the default, 0, that includes the files of an earlier append that was killed.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class Layout(Enum):
@@ -72,7 +76,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this doubles them; ``merge.append_missing`` does not."""
-        self._write(rows, {}, mode="append")
+        self._write(rows, {}, mode="append", **{_ATTEMPT: str(secrets.randbits(31))})
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return what it then holds."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import time_id_at
-from cupel.functions.times import epoch_hour, utc_date
+from cupel.functions.times import utc_date
 from cupel.operators.shaping import aliased, empty_frame, union_labelled
 from cupel.plans.air.readings import (
     DAY,
@@ -67,7 +67,7 @@ def fine_dust_with_weather(
     """Append each distinct pair of a fine-dust reading and an observation of its position and hour.
 
     Either side may come first by any delay, so a stream-to-stream join could never release its
-    state. Both sides wait in a table instead, and a batch reads back only its own hours.
+    state. Both sides wait in a table instead, and a batch reads back only its own days.
     """
     spark = air.sparkSession
     arrived = batch_table(spark, f"{folder}/arrived", "month")
@@ -77,19 +77,17 @@ def fine_dust_with_weather(
         "air": at_real_hours(positioned(air.where(F.col("pm25_ppm").isNotNull()))),
         "weather": located(weather).withColumnRenamed("temp", "temperature"),
     }
-    hour_start = F.col("hour_start")
-    both = union_labelled(
-        {side: rows.select(*_PLACE_AND_HOUR, *_SIDES[side]) for side, rows in sides.items()}, "side"
-    ).withColumns({"hour": epoch_hour(hour_start), "month": F.trunc(utc_date(hour_start), "month")})
+    keyed = {side: rows.select(*_PLACE_AND_HOUR, *_SIDES[side]) for side, rows in sides.items()}
+    day = utc_date(F.col("hour_start"))
+    both = union_labelled(keyed, "side").withColumns({"day": day, "month": F.trunc(day, "month")})
     stored_schema = both.withColumn("batch", F.lit(0)).schema
 
     def match(batch: DataFrame, number: int) -> None:
-        times = {"months": F.collect_set("month"), "hours": F.collect_set("hour")}
-        seen = append_batch(arrived, batch, number, **times)
-        # As literals, the months skip whole folders and the hours skip files by their statistics.
-        known = arrived.read(stored_schema).where(
-            F.col("month").isin(seen["months"]) & F.col("hour").isin(seen["hours"])
-        )
+        days = append_batch(arrived, batch, number, days=F.collect_set("day"))["days"]
+        months = {date.replace(day=1) for date in days}
+        # As literals, the months skip whole folders and the days skip files by their statistics.
+        of_same_days = F.col("month").isin(*months) & F.col("day").isin(*days)
+        known = arrived.read(stored_schema).where(of_same_days)
         append_batch(matches, _pairs_completed_by(known, number), number)
 
     schema = _pairs_completed_by(empty_frame(spark, stored_schema), 0).schema

@@ -19,6 +19,7 @@ from cupel.sources.inputs import read_input
 from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
 from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch
 
+_MAX_LITERAL_KEYS = 200
 _FILE = record(base_name=TEXT, bucket_name=TEXT, object_key=TEXT, body=TEXT)
 _CHECKED_NOTICE = record(
     base_name=TEXT,
@@ -49,7 +50,7 @@ def land_feed(
         return checked.read(_CHECKED_NOTICE).where(F.col("outcome") == "landed").drop("outcome")
 
     def land(batch: DataFrame, number: int) -> None:
-        objects = read_input(spark, store_folder, "feed_objects").where(_key_range(batch))
+        objects = read_input(spark, store_folder, "feed_objects").where(_named_by(batch))
         names = objects.select(*OBJECT, base_name(F.col("object_key")).alias("base_name"))
         outcome = F.when(F.col("base_name").isNull(), "set_aside").otherwise("landed")
         looked_up = lookup_join(batch, names, OBJECT).withColumn("outcome", outcome)
@@ -58,7 +59,7 @@ def land_feed(
         # Bodies are fetched for each name's winner only, however often it was announced.
         hits = landed().where(F.col("batch") == number)
         winners = last_per_key(hits, ["base_name"], NOTICE_ORDER)
-        files = winners.join(objects.select(*OBJECT, "body"), list(OBJECT), "left")
+        files = winners.join(objects.select(*OBJECT, "body"), list(OBJECT))
         upsert(bronze, files, ["base_name"], NOTICE_ORDER)
 
     def read() -> DataFrame:
@@ -138,7 +139,9 @@ def refresh_when_notified(
     return StreamJob([each_batch(events, folder, refresh, every)], read)
 
 
-def _key_range(notices: DataFrame) -> Column:
-    """The feed's keys sort by time, so this filter skips most of the store's files."""
-    least, greatest = notices.agg(F.min("object_key"), F.max("object_key")).first()
-    return F.col("object_key").between(F.lit(least), F.lit(greatest))
+def _named_by(notices: DataFrame) -> Column:
+    """A filter with which a small batch skips most of the store's files. A large one reads all."""
+    keys = [key for (key,) in notices.select("object_key").take(_MAX_LITERAL_KEYS + 1)]
+    if len(keys) > _MAX_LITERAL_KEYS:
+        return F.lit(True)
+    return F.col("object_key").isin(set(keys) - {None})

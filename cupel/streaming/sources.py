@@ -12,8 +12,8 @@ from cupel.sources import filesystem
 from cupel.sources.inputs import FILE_READERS, is_table, read_input, table_path
 from cupel.sources.schemas import INPUTS
 
-# A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
-MIN_BATCHES = 3
+# Even a small backlog is cut into about this many batches, so that a stop loses only part of it.
+BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 _ROWS_WORTH_A_FILE = 10_000
 
@@ -37,7 +37,7 @@ def stream_input(
 def follow(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that a folder holds and those that it will get."""
     backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = min(math.ceil(backlog / MIN_BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
+    per_batch = min(math.ceil(backlog / BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
@@ -49,9 +49,9 @@ def replay(rows: DataFrame, path: str) -> DataFrame:
     """
     spark, complete = rows.sparkSession, f"{path}/_complete"
     if not filesystem.exists(spark, complete):
-        per_batch = math.ceil(rows.count() / MIN_BATCHES)
-        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
-        per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_FILE))
+        per_batch = math.ceil(rows.count() / BATCHES)
+        n_files = min(per_batch // _ROWS_WORTH_A_FILE, spark.sparkContext.defaultParallelism)
+        per_file = math.ceil(per_batch / max(n_files, 1))
         rows.write.option("maxRecordsPerFile", per_file).parquet(path, mode="overwrite")
         filesystem.write_line(spark, complete, "done")
     return follow(spark, path, rows.schema)

@@ -9,6 +9,7 @@ import pytest
 
 from cupel.plans.archive.silver import silver_events
 from cupel.plans.language import commits, open_set, queries
+from cupel.plans.language.lexicon import Lexicon
 from cupel.plans.language.model import UNKNOWN, LanguageModel, confusion, cross_validate, labelled
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import ARCHIVE_EVENTS, MESSAGE_SAMPLES
@@ -113,6 +114,13 @@ def test_languages_are_named_without_seeing_any_label(spark, samples):
     assert mean(sum(verdicts.values(), [])) > 0.96
 
 
+def test_a_lexicon_of_ones_own_settles_only_clear_cases(spark):
+    lexicon = Lexicon({"Greek": "el"}, {"eo": "ĉĝŭ"}, {"eo": "la kaj", "la": "la et"})
+    texts = messages(spark, "la ĉefa paĝo", "la et", "alpha α beta gamma", "α", None)
+    found = fetch(open_set.clear_cases(texts, lexicon))
+    assert [language for _, language in found] == ["eo", None, None, "el", None]
+
+
 def test_naming_keeps_every_commit(spark, odd_dir):
     named = queries.commit_language_open_set(spark, odd_dir)
     listed = commits.commit_messages(silver_events(read_input(spark, odd_dir, "archive_events")))

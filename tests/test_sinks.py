@@ -150,3 +150,11 @@ def test_a_journal_skips_finished_steps_only(spark, tmp_path):
     for _ in range(2):
         Journal(spark, str(tmp_path)).once("step", step)
     assert step.call_count == 2
+
+
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, rows, tmp_path):
+    plain = Table(spark, f"{tmp_path}/t")
+    # Where a task that had finished keeps its file until the whole job commits.
+    Table(spark, f"{plain.path}/_temporary/0/task_1_0001_m_000000").overwrite(rows((1, "a", 1)))
+    append_missing(plain, rows((1, "a", 1)))
+    assert_rows(plain.read(), [(1, "a", 1)])

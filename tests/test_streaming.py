@@ -11,7 +11,7 @@ import pytest
 
 from cupel.sources.schemas import INPUTS
 from cupel.streaming import archive, queries, sql
-from cupel.streaming.sources import MIN_BATCHES, stream_input
+from cupel.streaming.sources import BATCHES, stream_input
 from tests import odd_rows
 from tests.builders import created, document, notice, observation, reading, relayed
 from tests.support import (
@@ -80,7 +80,7 @@ def test_alerts_are_forwarded_as_pythons_json_module_reads_them(spark, sample_di
                 subject = body.get("detail-type", subject)
             expected[-1] = (message_id, subject, True, json.dumps(body, indent=4))
     assert_rows(queries.alert_forwarding(spark, sample_dir, str(tmp_path)), expected)
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == MIN_BATCHES
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == BATCHES
 
 
 def test_odd_alerts_are_forwarded_once_across_a_stop(spark, tmp_path):
