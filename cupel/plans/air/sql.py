@@ -6,6 +6,7 @@ from cupel.plans.sql_fragments import (
     each,
     exact_time,
     four_decimals,
+    has_position,
     json_number,
     json_object,
     json_text,
@@ -16,7 +17,7 @@ from cupel.plans.weather import sql as weather
 
 READINGS = each("{0}_ppm")
 LOCATION_ID = location_id("latitude", "longitude")
-POSITIONED = "latitude IS NOT NULL AND longitude IS NOT NULL"
+POSITIONED = has_position("latitude", "longitude")
 FOR_GOLD = f"utc_year = 2022 AND utc_month IN (8, 9) AND {POSITIONED}"
 HOUR_START = exact_time(
     "printf('%04d-%02d-%02d %02d', utc_year, utc_month, utc_day, utc_hour)", "%Y-%m-%d %H"
@@ -142,7 +143,7 @@ SELECT unnest(['location', 'time', 'fact']) AS gold_table,
 UNION ALL
 SELECT 'weather', count(*), (SELECT max(file_modified_at) FROM weather_readings)
 FROM (SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_readings
-      WHERE lat IS NOT NULL AND lon IS NOT NULL)
+      WHERE {weather.POSITIONED})
 """
 
 MEANS_BY_PERIOD = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cupel.plans.sql_fragments import (
     exact_time,
+    has_position,
     hour_parts,
     json_integer,
     json_object,
@@ -161,7 +162,7 @@ WITH members AS (
     UNION ALL
     SELECT 'location', {location_id('latitude', 'longitude')}, coalesce(location, 'None')
     FROM air_readings
-    WHERE utc_year = 2022 AND utc_month IN (8, 9) AND latitude IS NOT NULL AND longitude IS NOT NULL
+    WHERE utc_year = 2022 AND utc_month IN (8, 9) AND {has_position('latitude', 'longitude')}
 )
 SELECT dimension, member_key, count(DISTINCT member_name) AS n_names,
        min(member_name) AS least_name, max(member_name) AS greatest_name, count(*) AS n_rows

@@ -25,7 +25,13 @@ def exact_time(text: str, pattern: str = "%Y-%m-%dT%H:%M:%SZ") -> str:
 
 def four_decimals(degrees: str) -> str:
     """A coordinate rounded from its decimal spelling."""
-    return f"CAST(round(CAST(CAST({degrees} AS VARCHAR) AS DECIMAL(38, 24)), 4) AS DECIMAL(18, 4))"
+    spelled = f"TRY_CAST(CAST({degrees} AS VARCHAR) AS DECIMAL(38, 24))"
+    return f"CAST(round({spelled}, 4) AS DECIMAL(18, 4))"
+
+
+def has_position(latitude: str, longitude: str) -> str:
+    """Whether both coordinates are numbers."""
+    return f"coalesce(isfinite({latitude}) AND isfinite({longitude}), false)"
 
 
 def location_id(latitude: str, longitude: str) -> str:

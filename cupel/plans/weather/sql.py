@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from cupel.plans.sql_fragments import (
+    has_position,
     hour_parts,
     json_integer,
     json_number,
@@ -15,13 +16,14 @@ from cupel.plans.sql_fragments import (
 )
 
 LOCATION_ID = location_id("lat", "lon")
+POSITIONED = has_position("lat", "lon")
 OBSERVED_AT = "make_timestamp(datetime * 1000000)"
 
 _REPLIES = f"(SELECT site_id, run_at, {json_object('body')} AS j FROM weather_responses)"
 _IS_GOOD = f"{json_text('j', 'cod')} = '200'"
-_DISTINCT_READINGS = """(
+_DISTINCT_READINGS = f"""(
 SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_readings
-WHERE lat IS NOT NULL AND lon IS NOT NULL AND {condition})
+WHERE {POSITIONED} AND {{condition}})
 """
 
 

@@ -78,15 +78,16 @@ def fine_dust_with_weather(
         "weather": located(weather).withColumnRenamed("temp", "temperature"),
     }
     keyed = {side: rows.select(*_PLACE_AND_HOUR, *_SIDES[side]) for side, rows in sides.items()}
-    day = utc_date(F.col("hour_start"))
-    both = union_labelled(keyed, "side").withColumns({"day": day, "month": F.trunc(day, "month")})
+    day = utc_date(F.col("hour_start")).cast("string")
+    month = F.substring_index(day, "-", 2)
+    both = union_labelled(keyed, "side").withColumns({"day": day, "month": month})
     stored_schema = both.withColumn("batch", F.lit(0)).schema
 
     def match(batch: DataFrame, number: int) -> None:
-        days = append_batch(arrived, batch, number, days=F.collect_set("day"))["days"]
-        months = {date.replace(day=1) for date in days}
+        times = {"months": F.collect_set("month"), "days": F.collect_set("day")}
+        seen = append_batch(arrived, batch, number, **times)
         # As literals, the months skip whole folders and the days skip files by their statistics.
-        of_same_days = F.col("month").isin(*months) & F.col("day").isin(*days)
+        of_same_days = F.col("month").isin(seen["months"]) & F.col("day").isin(seen["days"])
         known = arrived.read(stored_schema).where(of_same_days)
         append_batch(matches, _pairs_completed_by(known, number), number)
 

@@ -40,7 +40,7 @@ LATEST_WEATHER = f"""
 SELECT {weather.LOCATION_ID} AS location_id, {time_id_at(weather.OBSERVED_AT)} AS time_id,
        {weather.OBSERVED_AT} AS observed_at, temp AS temperature, feels_like, humidity,
        sea_level AS above_sea_level, wind_speed, wind_gust
-FROM weather_readings WHERE lat IS NOT NULL AND lon IS NOT NULL AND datetime IS NOT NULL
+FROM weather_readings WHERE {weather.POSITIONED} AND datetime IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY location_id, time_id
     ORDER BY datetime DESC, file_modified_at DESC, temp DESC NULLS LAST, feels_like DESC NULLS LAST,

@@ -167,6 +167,7 @@ _AIR = [
     reading(hour=(2022, 8, 2, None)),
     reading(hour=(2022, 7, 31, 23)),
     reading(hour=(2021, 8, 1, 0)),
+    reading(hour=(22, 8, 1, 0)),
     reading(hour=(None, 8, 1, 0)),
     reading("Quay", pm25_ppm=None, arrived="2001-01-01 00:00"),
     reading("Quay", latitude=2.67545, longitude=-0.00005),
@@ -174,6 +175,7 @@ _AIR = [
     reading("Date line", latitude=-16.5, longitude=179.99995, country="FJ"),
     reading("Off the globe", latitude=91.0, longitude=400.0),
     reading("Nowhere", latitude=None),
+    reading("Nowhere", longitude=float("nan")),
     reading(None, city=None, country=None),
     reading(None, city=None, country=None, arrived=_SECOND_RUN),
     {"source_file": "air/blank.parquet", "file_modified_at": at("2022-10-01 00:00")},
@@ -192,6 +194,7 @@ _WEATHER = [
     observation(datetime=None),
     observation(datetime=None, arrived=_SECOND_RUN),
     observation(lat=None),
+    observation(lon=float("inf")),
     {"source_file": "weather/blank.parquet", "file_modified_at": at("2022-10-02 00:00")},
 ]
 
