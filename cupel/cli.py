@@ -24,7 +24,7 @@ from cupel.plans.weather import queries as weather
 from cupel.session import build_session, local_session
 from cupel.sinks.table import Table
 from cupel.sinks.warehouse import configured_warehouse
-from cupel.sources.inputs import read_undeclared
+from cupel.sources.inputs import is_table, read_undeclared
 from cupel.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
@@ -91,6 +91,7 @@ def build_parser() -> ArgumentParser:
     profile = command("profile", _profile, data="the inputs")
     profile.add_argument("table", help="NAME.parquet or the CSV folder NAME in the data folder")
     profile.add_argument("--by", nargs="+", default=[], metavar="COLUMN")
+    profile.add_argument("--numbers", action="store_true", help="describe the numeric columns")
 
     layers = {"silver": "the silver tables", "gold": "the gold tables"}
     manifests = command("shipping-lake", _shipping_lake, raw="the raw manifests", **layers)
@@ -124,7 +125,11 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the columns of any table with their types and how many rows fill them."""
-    return profiling.column_fill(read_undeclared(spark, options.data, options.table), options.by)
+    rows = read_undeclared(spark, options.data, options.table)
+    if not is_table(spark, options.data, options.table):
+        rows = profiling.infer_numbers(rows)
+    summarise = profiling.describe if options.numbers else profiling.column_fill
+    return summarise(rows, options.by)
 
 
 def _shipping_lake(spark: SparkSession, options: Namespace) -> DataFrame:

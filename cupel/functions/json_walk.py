@@ -82,7 +82,8 @@ def _of_value(text: Column, render: Callable[[Any], str | None]) -> Column:
 
         return pa.array(map(rendered, texts.to_pylist()), pa.string())
 
-    return from_document(text)
+    # A file may be cut off in the middle of a character, which Python would refuse to decode.
+    return from_document(F.make_valid_utf8(text))
 
 
 def _refuse(constant: str) -> None:

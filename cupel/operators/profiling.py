@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +16,28 @@ from cupel.operators.sketches import distinct_sketch
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_DIGITS = r"-?(0|[1-9]\d{0,17})"
+_WHOLE = rf"\A{_DIGITS}\z"
+_NUMBER = rf"\A{_DIGITS}(\.\d+([eE][-+]?\d+)?)?\z"
+
+
+def infer_numbers(rows: DataFrame) -> DataFrame:
+    """Turn the text columns that hold nothing but numbers into bigint or double columns.
+
+    Every row is looked at, in one pass. Codes with leading zeros stay text, and so do whole numbers
+    too long for a bigint.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+
+    def narrowest_type(text: Column) -> Column:
+        all_whole, all_numbers = (F.bool_and(text.rlike(form)) for form in (_WHOLE, _NUMBER))
+        return F.when(all_whole, "bigint").when(all_numbers, "double").otherwise("string")
+
+    if not texts:
+        return rows
+    types = dict(zip(texts, rows.agg(*(narrowest_type(column(name)) for name in texts)).first()))
+    return rows.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
+
 
 def column_fill(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: its position from 1, its type, and how many of the rows fill it."""

@@ -64,7 +64,7 @@ def read_csv_by_header(
     ``line_number`` names a column that gives the order of the lines; files that lack it get
     numbers that are unique and ascend by file name, then by position in the file.
     """
-    files = sorted(spark.read.text(folder).inputFiles())
+    files = sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         headers = list(pool.map(partial(_header, spark), files))
     ranks_by_header = defaultdict(dict)
@@ -77,7 +77,7 @@ def read_csv_by_header(
     options = _LOSSLESS_OPTIONS if keep_empty_text else _DELIVERY_OPTIONS
     scans = []
     for header, ranks in ranks_by_header.items():
-        paths = [folder] if len(ranks_by_header) == 1 else list(map(_literal_path, ranks))
+        paths = list(map(_literal_path, ranks))
         scan = _scan(spark.read.options(**options, basePath=folder), paths, header)
         if line_number and line_number not in header:
             scan = _number_lines(scan, ranks, line_number)

@@ -7,21 +7,28 @@ An input called ``name`` is the Parquet table ``<folder>/<name>.parquet``. Where
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from cupel.functions.times import calendar_hour
-from cupel.operators.shaping import aliased, conform
-from cupel.sources import filesystem, schemas
+from cupel.sources import deliveries, filesystem, schemas
 from cupel.sources.csv_files import read_csv_by_header
 
-Reader = DataFrameReader | DataStreamReader
-
+# These are delivered as yearly CSV files.
 MANIFEST_TABLES = ("ship_headers", "ship_hazmat", "ship_cargo")
 
+FILE_READERS: dict[str, Callable[[deliveries.Reader, str], DataFrame]] = {
+    "archive_lines": deliveries.event_lines,
+    "archive_events": deliveries.events,
+    "air_readings": deliveries.air_files,
+    "weather_readings": partial(deliveries.silver_files, schema=schemas.WEATHER_READINGS),
+    "feed_objects": deliveries.stored_objects,
+    "poll_sites": deliveries.coordinate_lists,
+    "message_samples": partial(deliveries.json_rows, schema=schemas.MESSAGE_SAMPLES),
+    "notifications": partial(deliveries.json_rows, schema=schemas.NOTIFICATIONS),
+    "weather_responses": partial(deliveries.json_rows, schema=schemas.WEATHER_RESPONSES),
+}
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input ``name`` of a data folder, with the schema declared in ``schemas.INPUTS``."""
@@ -48,76 +55,3 @@ def table_path(folder: str, name: str) -> str:
 def is_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the input is present in Parquet form."""
     return filesystem.exists(spark, table_path(folder, name))
-
-
-def read_event_lines(reader: Reader, path: str) -> DataFrame:
-    """The unparsed lines of hourly files such as ``2020/01/2020-01-03-7.json[.gz]``.
-
-    ``file_hour`` comes from the file name, else from the time at which the file was written.
-    ``line_id`` is unique within one batch read; a stream has no line numbers.
-    """
-    lines = reader.option("recursiveFileLookup", "true").text(path, lineSep="\n")
-    name = F.col("_metadata.file_name")
-    parts = (
-        F.regexp_extract(name, r"(\d{4})-(\d{2})-(\d{2})-(\d{1,2})", group).try_cast("int")
-        for group in (1, 2, 3, 4)
-    )
-    line_id = F.lit(None) if lines.isStreaming else F.monotonically_increasing_id()
-    columns = {
-        "line_id": line_id.cast("long"),
-        "file_hour": F.coalesce(calendar_hour(*parts), "_metadata.file_modification_time"),
-        "raw_line": "value",
-    }
-    return lines.select(*aliased(columns))
-
-
-def read_silver_files(reader: Reader, path: str, schema: StructType) -> DataFrame:
-    """Parquet files, each row with the name of its file under ``path`` and that file's time.
-
-    A filter on ``file_modified_at`` is applied to the listing, so older files are never opened.
-    """
-    stored = StructType([field for field in schema if field.name not in schemas.FILE_COLUMNS])
-    files = reader.schema(stored).option("recursiveFileLookup", "true").parquet(path)
-    root = filesystem.qualified(files.sparkSession, path)
-    # The path is a URI, in which a plus stands for itself.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return files.select(
-        "*",
-        F.substring_index(file, f"{root}/", -1).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-    )
-
-
-def read_air_files(reader: Reader, path: str) -> DataFrame:
-    """Silver air-quality files, whose pollutants may be spelled ``pm25_ppm`` or ``pm25 ppm``."""
-    spellings = {f"{name}_ppm": f"{name} ppm" for name in schemas.POLLUTANTS}
-    with_blank = [StructField(name, schemas.DOUBLE) for name in spellings.values()]
-    files = read_silver_files(reader, path, StructType([*schemas.AIR_READINGS, *with_blank]))
-    merged = {name: F.coalesce(name, other) for name, other in spellings.items()}
-    return files.withColumns(merged).drop(*spellings.values())
-
-
-def read_weather_files(reader: Reader, path: str) -> DataFrame:
-    """Silver weather files."""
-    return read_silver_files(reader, path, schemas.WEATHER_READINGS)
-
-
-def read_coordinate_lists(reader: Reader, path: str) -> DataFrame:
-    """The poller's CSV lists, such as ``coordinates_2.csv``, whose name ends in the list's index.
-
-    Their header lines vary, so columns go by position: site, city, latitude and longitude, then
-    optionally state and country.
-    """
-    names = ("site_id", "city", "lat", "lon", "state", "country")
-    positions = schemas.record(**dict.fromkeys(names, schemas.TEXT))
-    lists = reader.schema(positions).csv(path, header=True, escape='"')
-    index = F.regexp_extract("_metadata.file_name", r"(\d+)\D*\z", 1)
-    return conform(lists.withColumn("list_index", index), schemas.POLL_SITES)
-
-
-FILE_READERS: dict[str, Callable[[Reader, str], DataFrame]] = {
-    "archive_lines": read_event_lines,
-    "air_readings": read_air_files,
-    "weather_readings": read_weather_files,
-    "poll_sites": read_coordinate_lists,
-}

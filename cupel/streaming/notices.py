@@ -102,41 +102,44 @@ def refresh_when_notified(
 
     All notices of a batch share one run, which takes the files that had arrived when the latest of
     them was published. The run goes by watermark, so a lost notice delays a file without losing it
-    and a repeated one loads nothing twice. The job's table lists, per object, the ``run`` of its
-    source that handled it (null if none has) and how often it was announced.
+    and a repeated one loads nothing twice.
+
+    The job's table lists every object that was announced or loaded. Its ``status`` is 'loaded',
+    with the ``run`` of its source that did it, 'not_found' if no run has met such a silver file,
+    or 'not_silver' if its key lies elsewhere.
     """
     spark, gold_folder = notices.sparkSession, f"{folder}/gold"
     announced = batch_table(spark, f"{folder}/announced")
-    source = F.substring_index("object_key", "/", 1).alias("source")
-    events = (
-        envelopes.store_events(notices)
-        .select("message_id", "published_at", source, "object_key")
-        .where(F.col("source").isin(*lake.SOURCES))
-    )
+    top_folder = F.substring_index("object_key", "/", 1)
+    source = F.when(top_folder.isin(*lake.SOURCES), top_folder)
+    events = envelopes.store_events(notices).select("message_id", "published_at", "object_key")
 
     def refresh(batch: DataFrame, number: int) -> None:
-        newest = batch.agg(F.unix_micros(F.max("published_at"))).first()[0]
+        about_silver = F.when(source.isNotNull(), F.unix_micros("published_at"))
+        newest = append_batch(announced, batch, number, newest=F.max(about_silver))["newest"]
         if newest is not None:
-            concurrently(
-                spark,
-                lambda: lake.run_increment(spark, silver_folder, gold_folder, from_micros(newest)),
-                lambda: append_batch(announced, batch, number),
-            )
+            lake.run_increment(spark, silver_folder, gold_folder, until=from_micros(newest))
 
     def read() -> DataFrame:
         prefix, file = F.concat("source", F.lit("/")), F.col("source_file")
         key = F.when(file.startswith(prefix), file).otherwise(F.concat(prefix, file))
         handled = lake.loaded_files(spark, gold_folder).select(
-            "source", key.alias("object_key"), F.col("load").alias("run"), "modified_at", "n_rows"
+            key.alias("object_key"), F.col("load").alias("run"), "modified_at", "n_rows"
         )
-        keys = ["source", "object_key"]
-        announcements = announced.read(events.schema).groupBy(*keys).agg(
+        readable = announced.read(events.schema).where(F.col("object_key").isNotNull())
+        announcements = readable.groupBy("object_key").agg(
             F.min("published_at").alias("announced_at"),
             F.count_distinct("message_id").alias("n_notices"),
         )
-        return handled.join(announcements, keys, "full").fillna(0, ["n_notices"])
+        status = (
+            F.when(F.col("run").isNotNull(), "loaded")
+            .when(source.isNotNull(), "not_found")
+            .otherwise("not_silver")
+        )
+        objects = handled.join(announcements, "object_key", "full").fillna(0, ["n_notices"])
+        return objects.select(source.alias("source"), status.alias("status"), "*")
 
-    return StreamJob([each_batch(events, folder, refresh, every)], read)
+    return StreamJob([each_batch(events, folder, refresh, every, cache=False)], read)
 
 
 def _named_by(notices: DataFrame) -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from cupel.cli import jobs, main
 from cupel.plans.weather import sql as weather_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, deliver
 
 
 @pytest.fixture
@@ -42,6 +42,13 @@ def test_any_table_can_be_profiled(cupel, odd_dir):
     assert "|lang|3|string|8|7|" in cupel("profile", "message_samples", data=odd_dir)
 
 
+def test_the_numbers_in_csv_files_are_found_and_described(cupel, tmp_path):
+    data_dir = deliver(tmp_path, {"tariff/1.csv": "code,pieces,value,none\n01,1,2,\n2,-3,0.5,\n"})
+    printed = cupel("profile", "tariff", data=data_dir)
+    assert re.findall("string|bigint|double", printed) == ["string", "bigint", "double", "string"]
+    assert "|value|2|1.25|" in cupel("profile", "tariff", "--numbers", data=data_dir)
+
+
 def test_a_stream_keeps_its_tables_in_the_given_folder(cupel, spark, odd_dir, tmp_path):
     assert "|a1|Jobfailed|true|" in cupel("run", "alert_forwarding", data=odd_dir, folder=tmp_path)
     assert spark.read.parquet(f"{tmp_path}/outgoing").count() == 1

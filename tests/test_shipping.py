@@ -96,6 +96,21 @@ def test_a_stopped_lake_run_resumes_after_its_finished_steps(spark, odd_dir, tmp
     assert_matches_sql(loaded, sql.GOLD_SHIPMENTS, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (queries.ship_header_warehouse, sql.WAREHOUSE_HEADERS),
+        (queries.ship_warehouse_load, sql.WAREHOUSE_TOTALS),
+    ],
+    ids=["headers", "shipments"],
+)
+def test_loading_a_given_warehouse_twice_doubles_nothing(spark, odd_dir, tmp_path, job, expected):
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/given")
+    job(spark, odd_dir, str(tmp_path), warehouse)
+    assert_matches_sql(job(spark, odd_dir, str(tmp_path), warehouse), expected, odd_dir)
+    assert files_under(warehouse.folder)
+
+
 def test_filings_merge_to_the_same_table_in_any_order_and_across_a_stop(
     spark, raw, odd_dir, tmp_path
 ):

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.times import instant
+from cupel.plans.archive import queries as archive
 from cupel.sources.csv_files import read_csv_by_header
 from cupel.sources.inputs import read_input, read_undeclared
 from cupel.sources.schemas import INPUTS
-from tests.builders import at, epoch
+from tests.builders import at, document, epoch
 from tests.support import assert_rows, deliver, fetch, write_parquet
 
 
@@ -43,8 +45,11 @@ def test_manifests_without_line_numbers_get_them_in_file_order(spark, tmp_path):
     assert "".join(numbered.values()) == "zy" + "x" * 50 + "w"
 
 
-def test_an_undeclared_table_has_every_column_found(spark, tmp_path):
-    files = {"shipper/a.csv": "Shipper Name\nAcme\n", "shipper/b.csv": "city\nPorthaven\n"}
+def test_an_undeclared_table_has_every_column_found_in_any_folder(spark, tmp_path):
+    files = {
+        "shipper/2018/a.csv": "Shipper Name\nAcme\n",
+        "shipper/2019/raw/b.csv": "city\nPorthaven\n",
+    }
     shippers = read_undeclared(spark, deliver(tmp_path, files), "shipper")
     assert shippers.columns == ["shipper_name", "city"]
     assert_rows(shippers, [("Acme", None), (None, "Porthaven")])
@@ -86,3 +91,14 @@ def test_coordinate_lists_go_by_position(spark, tmp_path):
         (2, "Quay, The", None, 2.5, 3, "Ohio", "US", None),
     ]
     assert_rows(read_input(spark, deliver(tmp_path, files), "poll_sites"), expected)
+
+
+def test_jobs_run_straight_on_event_files_with_a_line_cut_inside_a_character(spark, tmp_path):
+    # The cut-off line is made up for this test.
+    content = f'{json.dumps(document("1"))}\n{{"id": "é'.encode()[:-1]
+    for name in ("archive_events", "archive_lines"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "2020-01-01-10.json").write_bytes(content)
+    counts = archive.event_type_per_hour(spark, str(tmp_path))
+    assert fetch(counts) == [(2020, 1, 1, 10, "PushEvent", 1)]
+    assert ("id", "string", 1) in fetch(archive.archive_schema_discovery(spark, str(tmp_path)))

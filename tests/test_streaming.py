@@ -126,6 +126,17 @@ def test_a_running_job_picks_up_json_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_files_land_from_a_real_folder_by_notices_in_json_lines(spark, tmp_path):
+    sent = notice("m1", "feed", relayed(created("live/a b+c.ndjson")))
+    files = {
+        "notifications/1.json": json.dumps(sent, default=str),
+        "feed_objects/feed.example/live/a b+c.ndjson": "one\ntwo\n",
+        "feed_objects/feed.example/live/unannounced.ndjson": "three\n",
+    }
+    landed = queries.feed_landing(spark, deliver(tmp_path, files))
+    assert fetch(landed) == [("a b+c.ndjson", "feed.example", "live/a b+c.ndjson", "one\ntwo\n", 1)]
+
+
 def test_announcements_start_runs_and_the_log_says_which_run_took_which_file(spark, tmp_path):
     air = [reading(day, arrived=f"2022-09-0{day}", source_file=f"air/{day}") for day in "1234"]
     weather = [observation(arrived="2022-09-02", source_file="weather/a b")]
@@ -142,11 +153,12 @@ def test_announcements_start_runs_and_the_log_says_which_run_took_which_file(spa
 
     log = queries.notified_gold_refresh(spark, data_dir, f"{tmp_path}/job")
     expected = [
-        ("air/1", 1, 1),
-        ("air/2", 2, 0),
-        ("air/3", 2, 1),
-        ("air/never written", None, 1),
-        ("weather/a b", 1, 1),
+        ("air/1", "loaded", 1, 1),
+        ("air/2", "loaded", 2, 0),
+        ("air/3", "loaded", 2, 1),
+        ("air/never written", "not_found", None, 1),
+        ("weather/a b", "loaded", 1, 1),
+        ("elsewhere/5", "not_silver", None, 1),
     ]
-    assert_rows(log.select("object_key", "run", "n_notices"), expected)
+    assert_rows(log.select("object_key", "status", "run", "n_notices"), expected)
     assert spark.read.parquet(f"{tmp_path}/job/gold/fact").count() == 3
