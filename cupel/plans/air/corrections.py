@@ -47,7 +47,7 @@ class CorrectedFacts:
         )
         touched = self.readings.partitions_of(new)
         merge_partitions(self.readings, new, _latest, touched)
-        current = self.readings.read(new.schema).where(touched)
+        current = self.readings.read_partitions(touched, new.schema)
         facts = with_means(current, current, TRUE_CALENDAR).select("*", location_id(), time_id())
         self.facts.replace_partitions(facts.select(*_FACT.names, "station_bucket"))
 

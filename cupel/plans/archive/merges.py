@@ -13,7 +13,7 @@ from cupel.plans.archive.gold import event_type_per_hour
 from cupel.plans.archive.silver import flatten
 from cupel.sinks.merge import upsert
 from cupel.sinks.quarantine import set_aside
-from cupel.sinks.table import Layout, Table, among
+from cupel.sinks.table import Layout, Table
 from cupel.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 
 # What is kept of an event, in the order that breaks ties within one file.
@@ -72,7 +72,9 @@ def refresh_hours(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     to, so repeating a refresh changes nothing; of ``old``, only the touched days are read.
     """
     added = checkpoint(event_type_per_hour(new).where(F.col("hour").isNotNull()))
-    counts = {"old": event_type_per_hour(old.where(among(added, DAY_PARTS))), "new": added}
+    day = F.concat_ws("-", *DAY_PARTS)
+    days = [found for (found,) in added.select(day).distinct().collect()]
+    counts = {"old": event_type_per_hour(old.where(day.isin(days))), "new": added}
     before = F.when(F.col("age") == "old", F.col("n_events")).otherwise(0)
     touched = F.bool_or(F.col("n_after") > F.col("n_before")).over(Window.partitionBy(*HOUR_PARTS))
     recounted = checkpoint(

@@ -12,7 +12,7 @@ from cupel.operators.cleaning import RuleBook
 from cupel.operators.ranking import first_per_key
 from cupel.plans.shipping import gold
 from cupel.plans.shipping.silver import ARRIVAL_DATES, RULES, SHIPMENT, YEAR
-from cupel.sinks.merge import read_for_rewrite, rewrite, upsert
+from cupel.sinks.merge import finish_stopped_rewrite, rewrite, upsert
 from cupel.sinks.table import Table
 from cupel.sources.schemas import INT, LONG, TEXT, TIMESTAMP, record
 
@@ -62,9 +62,9 @@ def merge_late_hazmat(table: Table, hazmat: DataFrame) -> DataFrame:
     """
     keys = ["identifier", gold.FILE_YEAR]
     late = first_per_key(hazmat, SHIPMENT, ["line_id"]).withColumnRenamed(YEAR, gold.FILE_YEAR)
-    stored = read_for_rewrite(table, gold.SCHEMA)
-    of_late_years = table.partitions_of(hazmat.select(F.col(YEAR).alias(gold.FILE_YEAR)))
-    known = stored.where(of_late_years).select(
+    finish_stopped_rewrite(table, gold.SCHEMA)
+    late_years = table.partitions_of(hazmat.select(F.col(YEAR).alias(gold.FILE_YEAR)))
+    known = table.read_partitions(late_years, gold.SCHEMA).select(
         *keys, F.col("container_number").isNotNull().alias("has_hazmat")
     )
     change_type = F.when(F.col("has_hazmat").isNull(), "insert").otherwise("update")
@@ -76,7 +76,7 @@ def merge_late_hazmat(table: Table, hazmat: DataFrame) -> DataFrame:
 
     additions = changes.select(*keys, F.struct(*gold.FROM_HAZMAT).alias("late"))
     merged = (
-        stored.where(table.partitions_of(changes))
+        table.read_partitions(table.partitions_of(changes), gold.SCHEMA)
         .join(additions, keys, "full")
         .withColumns({name: F.coalesce(f"late.{name}", name) for name in gold.FROM_HAZMAT})
     )

@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import last_per_key
-from cupel.sinks.table import Table
+from cupel.sinks.table import Partition, Table
 from cupel.sources import filesystem
 
 _PUBLISHING = "publishing"
@@ -32,9 +32,10 @@ def append_missing(
     keys = list(keys or rows.columns)
     missing = rows.distinct()
     if table.exists():
-        held = table.read(rows.schema)
         if prune:
-            held = held.where(table.partitions_of(rows))
+            held = table.read_partitions(table.partitions_of(rows), rows.schema)
+        else:
+            held = table.read(rows.schema)
         missing = lookup_join(missing, held.select(*keys), keys, "left_anti")
     table.append(missing)
 
@@ -65,12 +66,13 @@ def upsert(
         at_home = {name: F.col("_home")[name] for name in table.partition_by}
         return last_per_key(both, keys, order, [*least, "_home"]).withColumns(at_home).drop("_home")
 
-    stored, new = read_for_rewrite(table, rows.schema), with_home(rows, is_new=True)
+    new = with_home(rows, is_new=True)
+    finish_stopped_rewrite(table, rows.schema)
     if not table.exists():
         table.overwrite(resolve(new))
         return
-    known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    touched = stored.where(table.partitions_of(known.unionByName(rows)))
+    known = table.read(rows.schema).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    touched = table.read_partitions(table.partitions_of(known.unionByName(rows)), rows.schema)
     rewrite(table, resolve(with_home(touched, is_new=False).unionByName(new)))
 
 
@@ -78,27 +80,26 @@ def merge_partitions(
     table: Table,
     rows: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
-    touched: Column | None = None,
+    touched: Sequence[Partition] | None = None,
 ) -> None:
-    """Rewrite the partitions in which ``rows`` fall; ``touched`` selects them, if already known.
+    """Rewrite the partitions in which ``rows`` fall; ``touched`` names them, if already known.
 
     ``resolve`` gets their stored rows together with the new ones and returns what they should
     hold. The merge is safe to repeat if seeing a row twice does not change that answer.
     """
-    stored = read_for_rewrite(table, rows.schema)
+    finish_stopped_rewrite(table, rows.schema)
     if not table.exists():
         table.overwrite(resolve(rows))
         return
-    old = stored.where(table.partitions_of(rows) if touched is None else touched)
+    old = table.read_partitions(touched or table.partitions_of(rows), rows.schema)
     rewrite(table, resolve(old.unionByName(rows)))
 
 
-def read_for_rewrite(table: Table, schema: StructType) -> DataFrame:
-    """Read a table after completing a ``rewrite`` that was stopped half way, if there is one."""
+def finish_stopped_rewrite(table: Table, schema: StructType) -> None:
+    """Complete a ``rewrite`` that was stopped half way. Call this before reading for the next."""
     spark, state = table.spark, _state_file(table)
     if filesystem.exists(spark, state) and filesystem.first_line(spark, state) == _PUBLISHING:
         _publish(table, schema)
-    return table.read(schema)
 
 
 def rewrite(table: Table, rows: DataFrame) -> None:

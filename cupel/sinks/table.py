@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,12 @@ _NO_MARKERS = {
 # Appends collect their tasks' files in a folder named by this number, and publish all they find
 # there. With the default, 0, that includes the files of an earlier append that was killed.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
+# How partition folders are named: the stand-in for a missing value, and the characters to escape.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
+# The values of a table's partition columns as text, or those of the leading ones only.
+Partition = tuple[str | None, ...]
 
 
 class Layout(Enum):
@@ -59,12 +66,19 @@ class Table:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows stored now. With a schema, a table that was never written reads as empty."""
-        reader = self.spark.read.format(self.format).options(**_READ_OPTIONS.get(self.format, {}))
         if schema is None:
-            return reader.load(self.path)
-        if not self.exists():
-            return empty_frame(self.spark, schema)
-        return reader.schema(schema).load(self.path).select(*map(column, schema.names))
+            return self._reader().load(self.path)
+        return self._read_folders([self.path], schema)
+
+    def read_partitions(self, partitions: Iterable[Partition], schema: StructType) -> DataFrame:
+        """The rows of these partitions. The folders of all others are not even listed."""
+        return self._read_folders(map(self._folder, partitions), schema)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which ``rows`` fall: less to fetch than a listing of their files."""
+        distinct = rows.select(*self.partition_by).distinct()
+        as_text = distinct.select(*(F.col(name).cast("string") for name in self.partition_by))
+        return [tuple(row) for row in as_text.collect()]
 
     def overwrite(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Replace the whole table. Returns ``metrics``, aggregated over the rows as they pass."""
@@ -94,9 +108,22 @@ class Table:
             verify(self.read().drop(*self.partition_by), in_files, n_rows)
         return self.read(rows.schema)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which ``rows`` fall. Spark skips all other folders."""
-        return among(rows, self.partition_by) if self.partition_by else F.lit(True)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).options(**_READ_OPTIONS.get(self.format, {}))
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        found = [folder for folder in set(folders) if filesystem.exists(self.spark, folder)]
+        if not found:
+            return empty_frame(self.spark, schema)
+        reader = self._reader().schema(schema).option("basePath", self.path)
+        return reader.load(list(map(filesystem.literal, found))).select(*map(column, schema.names))
+
+    def _folder(self, partition: Partition) -> str:
+        def spelled(value: str | None) -> str:
+            return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value or _NO_VALUE)
+
+        steps = (f"{name}={spelled(value)}" for name, value in zip(self.partition_by, partition))
+        return "/".join([self.path, *steps])
 
     def _write(self, rows: DataFrame, metrics: dict[str, Column], **how: str) -> dict[str, Any]:
         # Observed after the layout's shuffle: Spark forgets what it saw below an empty one.
@@ -124,15 +151,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Table(rows.sparkSession, new_folder(rows.sparkSession, "intermediate")).store(rows)
 
 
-def among(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
-    """A literal filter for the combinations of these columns that occur in ``rows``.
-
-    One label per partition is fetched, which is less than the listing of a table's files.
-    """
-    label = F.struct(*partition_columns).cast("string")
-    return label.isin([found for (found,) in rows.select(label).distinct().collect()])
-
-
 def verify(read_back: DataFrame, schema: StructType, n_rows: int) -> None:
     """Raise ``VerificationError`` unless ``read_back`` has this schema and this many rows."""
     found, expected = read_back.schema.simpleString(), schema.simpleString()

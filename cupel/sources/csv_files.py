@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import codecs
 import csv
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.shaping import conform, empty_frame, snake_case, union_widening
-from cupel.sources.filesystem import first_line
+from cupel.sources import filesystem
 from cupel.sources.schemas import TEXT, record
 
 _DIALECT = {
@@ -77,7 +76,7 @@ def read_csv_by_header(
     options = _LOSSLESS_OPTIONS if keep_empty_text else _DELIVERY_OPTIONS
     scans = []
     for header, ranks in ranks_by_header.items():
-        paths = list(map(_literal_path, ranks))
+        paths = [filesystem.literal(unquote(file)) for file in ranks]
         scan = _scan(spark.read.options(**options, basePath=folder), paths, header)
         if line_number and line_number not in header:
             scan = _number_lines(scan, ranks, line_number)
@@ -97,13 +96,9 @@ def read_leading_columns(spark: SparkSession, folder: str, names: Sequence[str])
 
 
 def _header(spark: SparkSession, file_uri: str) -> tuple[str, ...]:
-    line = (first_line(spark, unquote(file_uri)) or "").removeprefix(codecs.BOM_UTF8.decode())
-    return tuple(snake_case(name) for name in next(csv.reader([line])))
-
-
-def _literal_path(file_uri: str) -> str:
-    """A path in which no character acts as a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))
+    line = filesystem.first_line(spark, unquote(file_uri)) or ""
+    (names,) = csv.reader([line.removeprefix(codecs.BOM_UTF8.decode())])
+    return tuple(map(snake_case, names))
 
 
 def _scan(reader: DataFrameReader, paths: list[str], header: tuple[str, ...]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -31,6 +32,11 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(hadoop_path).getLen()
 
 
+def literal(path: str) -> str:
+    """``path`` for a Spark reader, with no character acting as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form, with its scheme."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.keys import time_id_at
-from cupel.functions.times import utc_date
+from cupel.functions.times import epoch_hour, utc_date
 from cupel.operators.shaping import aliased, empty_frame, union_labelled
 from cupel.plans.air.readings import (
     DAY,
@@ -21,7 +21,14 @@ from cupel.plans.air.readings import (
 )
 from cupel.plans.weather.observations import GOLD_MEASURES, located
 from cupel.sinks.table import Table
-from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch, keep_greatest
+from cupel.streaming.job import (
+    MAX_LITERALS,
+    StreamJob,
+    append_batch,
+    batch_table,
+    each_batch,
+    keep_greatest,
+)
 
 _PLACE_AND_HOUR = (*POSITION, "hour_start")
 _SIDES = {
@@ -67,7 +74,8 @@ def fine_dust_with_weather(
     """Append each distinct pair of a fine-dust reading and an observation of its position and hour.
 
     Either side may come first by any delay, so a stream-to-stream join could never release its
-    state. Both sides wait in a table instead, and a batch reads back only its own days.
+    state. Both sides wait in a table instead, from which a batch reads back its own hours, or its
+    own months if it is a backfill.
     """
     spark = air.sparkSession
     arrived = batch_table(spark, f"{folder}/arrived", "month")
@@ -78,17 +86,17 @@ def fine_dust_with_weather(
         "weather": located(weather).withColumnRenamed("temp", "temperature"),
     }
     keyed = {side: rows.select(*_PLACE_AND_HOUR, *_SIDES[side]) for side, rows in sides.items()}
-    day = utc_date(F.col("hour_start")).cast("string")
-    month = F.substring_index(day, "-", 2)
-    both = union_labelled(keyed, "side").withColumns({"day": day, "month": month})
+    start = F.col("hour_start")
+    month = F.trunc(utc_date(start), "month").cast("string")
+    both = union_labelled(keyed, "side").withColumns({"hour": epoch_hour(start), "month": month})
     stored_schema = both.withColumn("batch", F.lit(0)).schema
 
     def match(batch: DataFrame, number: int) -> None:
-        times = {"months": F.collect_set("month"), "days": F.collect_set("day")}
+        times = {"months": F.collect_set("month"), "hours": F.collect_set("hour")}
         seen = append_batch(arrived, batch, number, **times)
-        # As literals, the months skip whole folders and the days skip files by their statistics.
-        of_same_days = F.col("month").isin(seen["months"]) & F.col("day").isin(seen["days"])
-        known = arrived.read(stored_schema).where(of_same_days)
+        known = arrived.read_partitions([(name,) for name in seen["months"]], stored_schema)
+        if len(seen["hours"]) <= MAX_LITERALS:
+            known = known.where(F.col("hour").isin(seen["hours"]))
         append_batch(matches, _pairs_completed_by(known, number), number)
 
     schema = _pairs_completed_by(empty_frame(spark, stored_schema), 0).schema

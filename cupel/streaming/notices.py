@@ -17,17 +17,15 @@ from cupel.sinks.merge import append_missing, upsert
 from cupel.sinks.table import Layout, Table
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
-from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch
+from cupel.streaming.job import MAX_LITERALS, StreamJob, append_batch, batch_table, each_batch
 
-_MAX_LITERAL_KEYS = 200
 _FILE = record(base_name=TEXT, bucket_name=TEXT, object_key=TEXT, body=TEXT)
-_CHECKED_NOTICE = record(
+_LANDED_NOTICE = record(
     base_name=TEXT,
     bucket_name=TEXT,
     object_key=TEXT,
     published_at=TIMESTAMP,
     message_id=TEXT,
-    outcome=TEXT,
     batch=INT,
 )
 
@@ -46,9 +44,6 @@ def land_feed(
     bronze = batch_table(spark, f"{folder}/bronze")
     checked = batch_table(spark, f"{folder}/notices", "outcome")
 
-    def landed() -> DataFrame:
-        return checked.read(_CHECKED_NOTICE).where(F.col("outcome") == "landed").drop("outcome")
-
     def land(batch: DataFrame, number: int) -> None:
         objects = read_input(spark, store_folder, "feed_objects").where(_named_by(batch))
         names = objects.select(*OBJECT, base_name(F.col("object_key")).alias("base_name"))
@@ -57,14 +52,15 @@ def land_feed(
         append_batch(checked, looked_up, number)
 
         # Bodies are fetched for each name's winner only, however often it was announced.
-        hits = landed().where(F.col("batch") == number)
+        hits = checked.read_partitions([("landed", str(number))], _LANDED_NOTICE)
         winners = last_per_key(hits, ["base_name"], NOTICE_ORDER)
         files = winners.join(objects.select(*OBJECT, "body"), list(OBJECT))
         upsert(bronze, files, ["base_name"], NOTICE_ORDER)
 
     def read() -> DataFrame:
         n_notices = F.count_distinct("message_id").alias("n_notices")
-        return bronze.read(_FILE).join(landed().groupBy("base_name").agg(n_notices), "base_name")
+        landed = checked.read_partitions([("landed",)], _LANDED_NOTICE)
+        return bronze.read(_FILE).join(landed.groupBy("base_name").agg(n_notices), "base_name")
 
     return StreamJob([each_batch(envelopes.feed_events(notices), folder, land, every)], read)
 
@@ -144,7 +140,7 @@ def refresh_when_notified(
 
 def _named_by(notices: DataFrame) -> Column:
     """A filter with which a small batch skips most of the store's files. A large one reads all."""
-    keys = [key for (key,) in notices.select("object_key").take(_MAX_LITERAL_KEYS + 1)]
-    if len(keys) > _MAX_LITERAL_KEYS:
+    keys = [key for (key,) in notices.select("object_key").take(MAX_LITERALS + 1)]
+    if len(keys) > MAX_LITERALS:
         return F.lit(True)
     return F.col("object_key").isin(set(keys) - {None})

@@ -15,7 +15,6 @@ from cupel.plans.language.model import LanguageModel
 from cupel.plans.shipping import gold as shipping_gold
 from cupel.plans.shipping import queries as shipping
 from cupel.plans.shipping.silver import clean, read_manifests
-from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
 
@@ -70,13 +69,6 @@ def test_classifying_needs_neither_a_shuffle_nor_python(spark, odd_dir, plan):
     assert not re.search("Exchange|Python", plan(LanguageModel.learn(samples).classify(samples)))
 
 
-def test_touched_partitions_are_pruned_from_the_listing(spark, tmp_path, plan):
-    table = Table(spark, str(tmp_path), ("part",))
-    stored = table.store(spark.range(3).selectExpr("id", "id AS part"))
-    text = plan(stored.where(table.partitions_of(stored.where("id = 1"))))
-    assert re.search(r"PartitionFilters: \[[^\]]*part#", text)
-
-
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, settings, plan):
     settings(
         {

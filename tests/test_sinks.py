@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from unittest.mock import Mock
 
 import pytest
@@ -52,6 +53,16 @@ def test_overwriting_drops_all_partitions_and_replacing_only_its_own(table, rows
     assert_rows(table.store(rows((3, "d", 1))), [(3, "d", 1)])
 
 
+def test_partitions_are_found_whatever_their_values_and_no_others_are_listed(spark, rows, tmp_path):
+    by_key = Table(spark, f"{tmp_path}/t", ("key", "part"))
+    wanted = rows(*[(-1, f"a{sign}b", 1) for sign in f"{string.punctuation} \t\n"], (None, None, 1))
+    by_key.overwrite(wanted.union(rows((1, "other", 1))))
+    partitions = [*by_key.partitions_of(wanted), ("never written",)]
+    found = by_key.read_partitions(partitions, wanted.schema)
+    assert_rows(found, wanted)
+    assert not any("key=other" in file for file in found.inputFiles())
+
+
 def test_metrics_are_returned_even_if_nothing_is_written(spark, table):
     none = spark.range(9).where("id < 0").selectExpr("id AS part", "id")
     assert table.replace_partitions(none, n=F.count("*")) == {"n": 0}
