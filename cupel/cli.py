@@ -49,8 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = build_parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28}{_summary(job)}")
+        print("\n".join(f"{name:28}{_summary(job)}" for name, job in jobs().items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

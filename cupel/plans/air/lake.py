@@ -47,6 +47,8 @@ def append_increment(
     new = for_gold(load.rows, period)
     table = Table(spark, f"{gold_folder}/fact", ("utc_year", "load"))
     appended = facts(new).withColumn("load", F.lit(load.number))
+    if any("/load=" not in file for file in table.read(appended.schema).inputFiles()):
+        raise ValueError(f"{table.path} holds rebuilt facts; append to a gold folder of its own")
     concurrently(
         spark,
         lambda: table.replace_partitions(appended),

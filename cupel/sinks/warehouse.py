@@ -17,6 +17,7 @@ from cupel.execution import runs_in_one_process
 from cupel.operators.shaping import conform, empty_frame
 from cupel.sinks.table import Table, VerificationError
 from cupel.sinks.yearly import replace_years
+from cupel.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -177,7 +178,7 @@ def configured_warehouse(spark: SparkSession, fallback_folder: str) -> Warehouse
     }
     if url := properties.pop("url", None):
         return JdbcWarehouse(spark, url, properties)
-    local_path = fallback_folder.removeprefix("file:")
-    if runs_in_one_process(spark) and local_path.startswith("/"):
-        return JdbcWarehouse(spark, f"jdbc:derby:/{local_path.lstrip('/')};create=true")
+    scheme, _, path = filesystem.qualified(spark, fallback_folder).partition(":")
+    if runs_in_one_process(spark) and scheme == "file":
+        return JdbcWarehouse(spark, f"jdbc:derby:{path};create=true")
     return FolderWarehouse(spark, fallback_folder)

@@ -22,6 +22,7 @@ from tests.support import (
     assert_rows,
     fetch,
     files_under,
+    folders_under,
     frame,
     run_sql,
     sql_rows,
@@ -97,6 +98,15 @@ def test_a_lake_run_stopped_between_two_tables_ends_like_a_rebuild(spark, odd_di
     assert files_under(folder) == complete
 
 
+def test_a_rebuild_replaces_itself_and_cannot_be_appended_to(spark, odd_dir, tmp_path):
+    queries.air_fact_rebuild(spark, odd_dir, str(tmp_path))
+    rebuilt = queries.air_fact_rebuild(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="rebuilt facts"):
+        queries.air_gold_increment(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(rebuilt, sql.ALL_FACTS, odd_dir)
+    assert folders_under(tmp_path) == {"fact/utc_year=2022"}
+
+
 def test_weather_is_loaded_although_no_air_file_is_new(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "silver", air_readings=[], weather_readings=[observation()])
     lake.run_lake(spark, data_dir, f"{tmp_path}/gold")
