@@ -18,10 +18,12 @@ from cupel.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# By default Spark cuts no piece smaller than this from a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# A file up to this size is usually one row group or one gzip stream, which only one task can read.
+_UNDIVIDED_BYTES = 128 << 20
 # This much compressed text takes longer to parse than a task takes to start.
 _WORTH_A_TASK_BYTES = 256 << 10
+# Enough to occupy a few thousand cores several times over.
+_MAX_SUMMARISING_TASKS = 16_384
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -77,12 +79,22 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    if 2 * len(files) >= cores:
         return rows
     n_bytes = sum(filesystem.size(spark, unquote(file)) for file in files)
-    planned = max(len(files), n_bytes // _SMALLEST_SPLIT_BYTES)
-    useful = min(cores, n_bytes // _WORTH_A_TASK_BYTES)
-    return rows.repartition(useful) if useful > 2 * planned else rows
+    tasks = min(cores, n_bytes // _WORTH_A_TASK_BYTES)
+    if tasks <= 2 * len(files) or n_bytes > len(files) * _UNDIVIDED_BYTES:
+        return rows
+    return rows.repartition(tasks)
+
+
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks ahead of an aggregate with a large state, such as a sketch.
+
+    Each task sends such a state per group to the one task that merges them. With a task for every
+    block of a huge table, that one would receive hundreds of gigabytes. This adds no shuffle.
+    """
+    return rows.coalesce(_MAX_SUMMARISING_TASKS)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

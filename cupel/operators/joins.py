@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
@@ -38,27 +38,28 @@ def salted_left_join(
 
     Such a key is small going in and huge coming out, so adaptive execution, which weighs input
     bytes, misses it. Here the left rows of each frequent key are dealt out over several salts and
-    its right rows are copied to each. The most frequent ``MAX_SALTED_KEYS`` keys are salted, which
-    bounds the broadcast; the rest join unsalted, and the result is the same either way.
+    its right rows are copied to each. Only the hashes of the ``MAX_SALTED_KEYS`` most frequent keys
+    are broadcast. The rest join unsalted, and the result is the same either way.
 
     Rows are dealt by position so that exact copies spread too. A retried task must therefore see
     ``left`` in the same order: pass stored data, or a projection of it.
     """
+    key_hash = F.xxhash64(*keys).alias("_key")
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
-    frequent = left.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    hottest = frequent.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    hot_keys = checkpoint(hottest.select(*keys, salts))
+    frequent = left.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
+    hottest = frequent.orderBy(F.desc("count"), "_key").limit(MAX_SALTED_KEYS)
+    hot_keys = checkpoint(hottest.select("_key", salts))
     if hot_keys.isEmpty():
         return left.join(right, list(keys), "left")
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
     n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup_join(left, F.broadcast(hot_keys), keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts)
-    )
-    copied = lookup_join(right.where(all_present(*keys)), F.broadcast(hot_keys), keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
+    dealt = salted(left, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts))
+    copied = salted(right.where(all_present(*keys)), F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 def full_outer_first(tables: Mapping[str, DataFrame], keys: Sequence[str], order: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cupel.execution import for_summaries
 from cupel.operators.joins import lookup_join
 from cupel.operators.quantiles import exact_quantiles, value_counts
 from cupel.operators.ranking import top_per_group
@@ -70,7 +71,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
         )
     )
     estimate = F.least(F.hll_sketch_estimate("sketch"), "n_filled")
-    per_column = rows.agg(summaries.alias("columns")).select(F.inline("columns"))
+    per_column = for_summaries(rows).agg(summaries.alias("columns")).select(F.inline("columns"))
     return per_column.select("column_name", "n_filled", estimate.alias("n_distinct"))
 
 

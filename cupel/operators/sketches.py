@@ -7,11 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import for_summaries
+
 # 2**14 HyperLogLog registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 # A frequent-items sketch with k counters errs by at most 3.5 / k of all rows.
 _COUNTERS_PER_FREQUENT_VALUE = 14
-_MERGE_LANES = 256
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -30,21 +31,9 @@ def frequent_values(rows: DataFrame, by: str, value: str, min_share: float) -> D
     is too high by at most a quarter of ``min_share * n_total``, and never too low.
     """
     capacity = F.lit(math.ceil(_COUNTERS_PER_FREQUENT_VALUE / min_share))
-    # Sketches are merged in two steps, since one task should not get one from every input task.
-    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
-    lanes = (
-        rows.where(F.col(value).isNotNull())
-        .withColumn("lane", lane)
-        .groupBy(by, "lane")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(value), capacity).alias("sketch"),
-            F.count("*").alias("n_total"),
-        )
-    )
-    groups = lanes.groupBy(by).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), capacity).alias("sketch"),
-        F.sum("n_total").alias("n_total"),
+    groups = for_summaries(rows.where(F.col(value).isNotNull())).groupBy(by).agg(
+        F.call_function("approx_top_k", F.col(value), capacity, capacity).alias("tracked"),
+        F.count("*").alias("n_total"),
     )
-    tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), capacity)
-    estimates = groups.select(by, F.inline(tracked).alias(value, "n"), "n_total")
+    estimates = groups.select(by, F.inline("tracked").alias(value, "n"), "n_total")
     return estimates.where(F.col("n") >= F.col("n_total") * min_share)

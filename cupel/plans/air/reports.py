@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import for_summaries
 from cupel.functions.times import utc_date
 from cupel.operators.cleaning import all_present
 from cupel.operators.ranking import top_per_group
@@ -87,7 +88,7 @@ def monthly_percentiles(readings: DataFrame) -> DataFrame:
             "levels": F.percentile_approx(valid, shares, _PERCENTILE_ACCURACY),
         }
 
-    dated = readings.where(all_present("utc_year", "utc_month"))
+    dated = for_summaries(readings.where(all_present("utc_year", "utc_month")))
     months = per_pollutant(dated, ["country", "utc_year", "utc_month"], levels)
     named = {name: F.col("levels")[index] for index, name in enumerate(PERCENTILES)}
     return months.withColumns(named).drop("levels")

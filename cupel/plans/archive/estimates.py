@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import for_summaries
 from cupel.functions.times import day_start, hour_start
 from cupel.operators.shaping import as_rows, union_labelled
 from cupel.operators.sketches import distinct_sketch, frequent_values
@@ -13,7 +14,7 @@ from cupel.operators.sketches import distinct_sketch, frequent_values
 def hourly_summaries(flat: DataFrame) -> DataFrame:
     """Per hour, its number of events and a sketch each of its users and repositories."""
     return (
-        flat.where(F.col("created_at").isNotNull())
+        for_summaries(flat.where(F.col("created_at").isNotNull()))
         .groupBy(hour_start(F.col("created_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_events"),

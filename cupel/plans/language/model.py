@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently
+from cupel.execution import concurrently, for_summaries
 from cupel.functions.text import tokens
 from cupel.operators.cleaning import all_present
 from cupel.operators.shaping import union_widening
@@ -53,7 +53,8 @@ class LanguageModel:
             rawPredictionCol="",
             probabilityCol="",
         )
-        return cls(languages, learner.fit(_with_features(usable).withColumn("_label", label)))
+        examples = _with_features(for_summaries(usable)).withColumn("_label", label)
+        return cls(languages, learner.fit(examples))
 
     def classify(self, rows: DataFrame, name: str = "language") -> DataFrame:
         """Add the language of ``message``; 'unknown' if it is null or has no letter."""

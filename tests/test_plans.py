@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import lookup_join
 from cupel.plans.air import facts
 from cupel.plans.air.readings import for_gold
-from cupel.plans.archive import bronze, gold, silver
+from cupel.plans.archive import bronze, estimates, gold, silver
 from cupel.plans.language.model import LanguageModel
 from cupel.plans.shipping import gold as shipping_gold
 from cupel.plans.shipping import queries as shipping
@@ -54,6 +54,13 @@ def test_period_means_filter_in_the_scan_and_window_only_daily_sums(spark, odd_d
     assert text.rindex("Window") < text.index("HashAggregate")
 
 
+def test_sketches_are_built_in_a_bounded_number_of_tasks_from_pruned_fields(spark, odd_dir, plan):
+    flat = silver.flatten(read_input(spark, odd_dir, "archive_events"))
+    text = plan(estimates.hourly_summaries(flat))
+    assert re.search(r"partial_hll_sketch_agg.*Coalesce", text, re.DOTALL)
+    assert "actor:struct<login:string>,repo:struct<id:bigint>>" in text
+
+
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, odd_dir, plan):
     parsed = bronze.parse_lines(read_input(spark, odd_dir, "archive_lines"))
     assert plan(parsed.where("event.id > '1'").select("event.*")).count("from_json") == 1
