@@ -30,7 +30,7 @@ from cupel.streaming import queries as streaming
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (shipping, archive, language, weather, air, notices, streaming)
-_JOB_OPTIONS = ("folder", "every", "watermark")
+_JOB_OPTIONS = ("folder", "every", "watermark", "delivery")
 
 
 def jobs() -> dict[str, Job]:
@@ -86,6 +86,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("--folder", help="where a job that stores tables keeps them and its progress")
     run.add_argument("--every", help="keep a stream running, a batch every so often: '1 minute'")
     run.add_argument("--watermark", type=datetime.fromisoformat, help="take only later files")
+    run.add_argument("--delivery", help="a name for this run's silver files; reuse replaces them")
 
     profile = command("profile", _profile, data="the inputs")
     profile.add_argument("table", help="NAME.parquet or the CSV folder NAME in the data folder")

@@ -23,10 +23,12 @@ from cupel.sources.inputs import read_input
 WATERMARK = datetime(2022, 9, 1, tzinfo=timezone.utc)
 
 
-def air_feed_to_silver(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def air_feed_to_silver(
+    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: str = "all"
+) -> DataFrame:
     """The feed's measurement lines as silver rows: one per station and hour, as written."""
     objects = read_input(spark, data_dir, "feed_objects")
-    return silver.write_silver(objects, folder or new_folder(spark, "silver"))
+    return silver.write_silver(objects, folder or new_folder(spark, "silver"), delivery)
 
 
 def air_feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

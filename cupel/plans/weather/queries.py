@@ -26,10 +26,11 @@ def weather_bronze(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def weather_bronze_to_silver(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: str = "all"
 ) -> DataFrame:
     """The distinct typed observations of the good replies, as written to silver."""
-    return silver.write_silver(_responses(spark, data_dir), folder or new_folder(spark, "silver"))
+    folder = folder or new_folder(spark, "silver")
+    return silver.write_silver(_responses(spark, data_dir), folder, delivery)
 
 
 def weather_gold(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -15,6 +16,8 @@ from cupel.operators.shaping import union_labelled
 from cupel.sinks.table import Layout, Table
 from cupel.sources.schemas import INT, LONG, TEXT, TIMESTAMP, record
 
+log = logging.getLogger(__name__)
+
 # Where a gold table that has never been loaded starts.
 INITIAL_WATERMARK = datetime(2012, 8, 30, tzinfo=timezone.utc)
 # As a watermark, this selects every file that has not been loaded, however old it claims to be.
@@ -69,12 +72,16 @@ class LoadLog:
         for start, end in _joined(span for span in spans if span[1] > after):
             rows = rows.where((modified <= instant(start)) | (modified > instant(end)))
         newest = rows.agg(F.unix_micros(F.max(modified))).first()[0]
-        return None if newest is None else Load(len(spans) + 1, after, from_micros(newest), rows)
+        if newest is None:
+            log.info("No file is new for %s", self._table.path)
+            return None
+        return Load(len(spans) + 1, after, from_micros(newest), rows)
 
     def commit(self, load: Load) -> None:
         """Record a finished load. It becomes one file, and so appears whole or not at all."""
         span = {"after": instant(load.after), "through": instant(load.through)}
         self._table.append(_files(load.rows).withColumns({"load": F.lit(load.number), **span}))
+        log.info("Load %d of %s reaches up to %s", load.number, self._table.path, load.through)
 
     def _spans(self) -> list[Span]:
         """One span per load."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.functions.times import instant
-from cupel.plans.air import facts, lake, queries, silver, sql
+from cupel.plans.air import facts, lake, queries, sql
 from cupel.plans.air.corrections import CorrectedFacts
 from cupel.plans.air.readings import Period, for_gold
 from cupel.sources.inputs import read_input
@@ -52,8 +52,8 @@ def test_published_means_go_by_day_number_and_weigh_repeats(spark):
 
 
 def test_the_feed_quarantines_bad_lines_and_feeds_the_gold_job(spark, odd_dir, tmp_path):
-    silver.write_silver(read_input(spark, odd_dir, "feed_objects"), str(tmp_path))
-    quarantined = spark.read.parquet(f"{tmp_path}/air_measurements/all/outcome=quarantined")
+    queries.air_feed_to_silver(spark, odd_dir, str(tmp_path), delivery="day 1")
+    quarantined = spark.read.parquet(f"{tmp_path}/air_measurements/day 1/outcome=quarantined")
     assert quarantined.where("rejected.line LIKE '{%'").count() == 6
 
     files = read_input(spark, str(tmp_path), "air_readings")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -31,6 +32,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed["ship_gold"].startswith("Gold shipments")
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_result_goes_to_a_new_folder_only(cupel, spark, odd_dir, tmp_path):
     cupel("run", "city_coordinates", data=odd_dir, output=tmp_path / "out")
     with pytest.raises(SystemExit, match="exists already"):

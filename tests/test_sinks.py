@@ -6,6 +6,8 @@ import string
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cupel.sinks.journal import Journal
@@ -107,6 +109,22 @@ def test_a_key_stays_in_the_partition_that_first_stored_it(table, rows):
     assert files_under(f"{table.path}/part=6") == untouched
 
 
+_VERSIONS = st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from("abc"), st.integers(0, 3))
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(runs=st.lists(st.lists(_VERSIONS, max_size=5), min_size=2, max_size=3))
+def test_any_series_of_upserts_leaves_each_keys_greatest_version_once(
+    spark, tmp_path_factory, runs
+):
+    merged = Table(spark, f"{tmp_path_factory.mktemp('upserts')}/table", ("part",))
+    for run in runs:
+        batch = frame(spark, "part int, key string, version int", run)
+        upsert(merged, batch, ["key"], ["version"])
+    greatest = dict(sorted((key, version) for run in runs for _, key, version in run))
+    assert_rows(merged.read(batch.schema).drop("part"), greatest.items())
+
+
 def test_the_next_merge_restores_a_partition_lost_in_mid_swap(spark, table, rows):
     keys = ["part", "key"]
     upsert(table, rows((1, "old", 1)), keys, ["version"])

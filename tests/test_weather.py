@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from cupel.plans.weather import bronze, gold, silver, sql
+from cupel.plans.weather import bronze, gold, queries, sql
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import WEATHER_RESPONSES
 from tests.builders import reply, response
@@ -57,8 +57,8 @@ def test_fields_that_get_no_column_are_not_lost(spark, write_bronze, tmp_path, m
 
 
 def test_silver_quarantines_bad_replies_and_feeds_the_gold_job(spark, odd_dir, tmp_path):
-    silver.write_silver(read_input(spark, odd_dir, "weather_responses"), str(tmp_path))
-    quarantined = spark.read.parquet(f"{tmp_path}/weather_replies/all/outcome=quarantined")
+    queries.weather_bronze_to_silver(spark, odd_dir, str(tmp_path), delivery="day 1")
+    quarantined = spark.read.parquet(f"{tmp_path}/weather_replies/day 1/outcome=quarantined")
     assert_rows(quarantined.select("site_id"), [(1,), *[(4,)] * 6])
 
     gold.append_new_files(read_input(spark, str(tmp_path), "weather_readings"), f"{tmp_path}/gold")
