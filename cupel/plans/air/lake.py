@@ -71,18 +71,15 @@ def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_
     if load is None:
         return
 
-    new, table = for_gold(load.rows, period), fact_table(spark, gold_folder)
-
-    def recompute_facts() -> None:
-        if not new.isEmpty():
-            table.replace_partitions(facts(for_gold(silver, period)))
-
-    concurrently(
-        spark,
-        recompute_facts,
-        lambda: extend_locations(new, gold_folder),
-        lambda: extend_hours(new, gold_folder),
-    )
+    if not for_gold(load.rows, period).isEmpty():
+        # The dimensions see all readings too, so that they fit the facts if the period has grown.
+        readings = for_gold(silver, period)
+        concurrently(
+            spark,
+            lambda: fact_table(spark, gold_folder).replace_partitions(facts(readings)),
+            lambda: extend_locations(readings, gold_folder),
+            lambda: extend_hours(readings, gold_folder),
+        )
     log.commit(load)
 
 

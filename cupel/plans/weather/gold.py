@@ -39,7 +39,7 @@ def append_new_files(
     observations = load.rows.where(has_position(*position))
     distinct = observations.select(*aliased(GOLD_MEASURES), *_DISTINGUISHING).distinct()
     time_id = time_id_at(from_epoch(F.col("datetime")))
-    keys = {"time_id": time_id, "location_id": location_id(*position), "hour": time_id}
+    keys = {"time_id": time_id, "location_id": location_id(*position), "time_id_folder": time_id}
     append_missing(_table(spark, gold_folder), distinct.withColumns(keys), distinct.columns)
     log.commit(load)
 
@@ -51,4 +51,4 @@ def read_gold(spark: SparkSession, gold_folder: str) -> DataFrame:
 
 def _table(spark: SparkSession, gold_folder: str) -> Table:
     """Folders are named by a copy of ``time_id``, so that the key stays inside the files too."""
-    return Table(spark, f"{gold_folder}/weather", ("hour",), Layout.BALANCED)
+    return Table(spark, f"{gold_folder}/weather", ("time_id_folder",), Layout.BALANCED)

@@ -98,6 +98,13 @@ def test_a_lake_run_stopped_between_two_tables_ends_like_a_rebuild(spark, odd_di
     assert files_under(folder) == complete
 
 
+def test_the_dimensions_keep_up_when_the_period_grows(spark, odd_dir, tmp_path):
+    lake.run_lake(spark, odd_dir, str(tmp_path), queries.WATERMARK, Period(2022, (9,)))
+    lake.run_lake(spark, odd_dir, str(tmp_path))
+    assert_stored(spark, tmp_path / "location", sql.LOCATION_DIMENSION, odd_dir)
+    assert_stored(spark, tmp_path / "time", sql.TIME_DIMENSION, odd_dir)
+
+
 def test_a_rebuild_replaces_itself_and_cannot_be_appended_to(spark, odd_dir, tmp_path):
     queries.air_fact_rebuild(spark, odd_dir, str(tmp_path))
     rebuilt = queries.air_fact_rebuild(spark, odd_dir, str(tmp_path))

@@ -76,5 +76,5 @@ def test_gold_loads_no_file_twice_and_keeps_its_key_inside_the_files(spark, odd_
     loaded = files_under(folder)
     gold.append_new_files(readings, folder)
     assert files_under(folder) == loaded
-    (file,) = (tmp_path / "gold/weather/hour=2022-8-1-5").glob("*.parquet")
+    (file,) = (tmp_path / "gold/weather/time_id_folder=2022-8-1-5").glob("*.parquet")
     assert pq.ParquetFile(file).read()["time_id"].to_pylist() == ["2022-8-1-5"]
