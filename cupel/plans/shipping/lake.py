@@ -86,9 +86,7 @@ def run_lake(
     that were finished. Returns the number of rows per year and dataset.
     """
     journal = Journal(spark, journal_folder)
-    raw = read_manifests(spark, raw_folder)
-    if years is not None:
-        raw = Manifests(*(rows.where(F.col(YEAR).isin(*years)) for rows in raw))
+    raw = read_manifests(spark, raw_folder, years)
     raw_counts = checkpoint(_count_by_year(_layer("raw", raw)))
     if years is None:
         years = [year for (year,) in raw_counts.select(gold.FILE_YEAR).distinct().collect()]

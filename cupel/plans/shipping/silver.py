@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from cupel.functions.times import parse_date_or_time
 from cupel.operators.cleaning import CleaningRules, RuleBook
 from cupel.sinks.table import Table
 from cupel.sinks.yearly import empty_years, replace_years
-from cupel.sources.inputs import MANIFEST_TABLES, read_input
+from cupel.sources.inputs import MANIFEST_TABLES, read_input, read_years
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -71,9 +72,12 @@ class CleaningReport:
     n_unreadable: int
 
 
-def read_manifests(spark: SparkSession, folder: str) -> Manifests[DataFrame]:
-    """The three raw tables of a data folder, as Parquet tables or as yearly CSV files."""
-    return Manifests(*(read_input(spark, folder, name) for name in INPUT_NAMES))
+def read_manifests(
+    spark: SparkSession, folder: str, years: Collection[int] | None = None
+) -> Manifests[DataFrame]:
+    """The three raw tables of a data folder, whole or only their ``years``."""
+    read = read_input if years is None else partial(read_years, years=years)
+    return Manifests(*(read(spark, folder, name) for name in INPUT_NAMES))
 
 
 def clean(raw: Manifests[DataFrame], rules: Manifests[RuleBook] = RULES) -> Manifests[DataFrame]:

@@ -2,7 +2,9 @@
 
 The dialect is RFC 4180: quotes are doubled, backslashes mean nothing, blanks are content, and a
 quoted text may hold line breaks. Such a file cannot be split, so it is read by one task and
-parallelism comes from the number of files; the writer keeps files small for that reason.
+parallelism comes from the number of files; the writer keeps files small for that reason. If
+deliveries are known to hold no such text, set ``spark.cupel.csv.splitDeliveries`` to true, and even
+a single huge file is read in parallel.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators.shaping import conform, empty_frame, snake_case, union_widening
+from cupel.operators.shaping import aliased, conform, empty_frame, snake_case, union_widening
 from cupel.sources import filesystem
 from cupel.sources.schemas import TEXT, record
 
@@ -33,13 +35,15 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 WRITE_OPTIONS = {**_DIALECT, "maxRecordsPerFile": "1000000"}
-_DELIVERY_OPTIONS = {**_DIALECT, "multiLine": "true"}
 # The lake's own files write null as nothing and empty text as "". Spark keeps the two apart on
 # reading only if its null marker is not the empty text; the marker never appears in a file.
-_LOSSLESS_OPTIONS = {**_DELIVERY_OPTIONS, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
+_LOSSLESS_OPTIONS = {**_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 READ_OPTIONS = {**_LOSSLESS_OPTIONS, "enforceSchema": "false", "mode": "FAILFAST"}
 
+SPLIT_SETTING = "spark.cupel.csv.splitDeliveries"
+
 _HEADER_READERS = 16
+_MAX_BROADCAST_CHARACTERS = 50_000_000
 # monotonically_increasing_id() keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
@@ -50,6 +54,7 @@ def read_csv_by_header(
     schema: StructType | None = None,
     line_number: str | None = None,
     keep_empty_text: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Read all CSV files under ``folder`` as one table, whatever their column order.
 
@@ -61,7 +66,8 @@ def read_csv_by_header(
     With ``schema``, the result has exactly its columns; one that a file lacks, or a value that
     does not fit, is null. Without it, the result has every column found, as text.
     ``line_number`` names a column that gives the order of the lines; files that lack it get
-    numbers that are unique and ascend by file name, then by position in the file.
+    numbers that are unique and ascend by file name, then by position in the file. Spark pushes no
+    filter past that numbering, so pass one that should skip folders as ``where``.
     """
     files = sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
@@ -73,14 +79,16 @@ def read_csv_by_header(
     if not ranks_by_header:
         return empty_frame(spark, schema or record())
 
-    options = _LOSSLESS_OPTIONS if keep_empty_text else _DELIVERY_OPTIONS
+    options = _LOSSLESS_OPTIONS if keep_empty_text else _delivery_options(spark)
     scans = []
     for header, ranks in ranks_by_header.items():
         paths = [filesystem.literal(unquote(file)) for file in ranks]
         scan = _scan(spark.read.options(**options, basePath=folder), paths, header)
+        if where is not None:
+            scan = scan.where(where)
         if line_number and line_number not in header:
-            scan = _number_lines(scan, ranks, line_number)
-        scans.append(scan.drop("_file"))
+            scan = _number_lines(scan, ranks, len(files), line_number)
+        scans.append(scan.drop("_file", "_block_start"))
     table = union_widening(scans)
     return table if schema is None else conform(table, schema)
 
@@ -95,6 +103,10 @@ def read_leading_columns(spark: SparkSession, folder: str, names: Sequence[str])
     return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(folder).select(*names)
 
 
+def _delivery_options(spark: SparkSession) -> dict[str, str | bool]:
+    return {**_DIALECT, "multiLine": spark.conf.get(SPLIT_SETTING, "false").lower() != "true"}
+
+
 def _header(spark: SparkSession, file_uri: str) -> tuple[str, ...]:
     line = filesystem.first_line(spark, unquote(file_uri)) or ""
     (names,) = csv.reader([line.removeprefix(codecs.BOM_UTF8.decode())])
@@ -110,16 +122,24 @@ def _scan(reader: DataFrameReader, paths: list[str], header: tuple[str, ...]) ->
         for index, name in enumerate(header)
         if name and name not in in_folders
     ]
-    return scan.select(*named, *in_folders, F.col("_metadata.file_path").alias("_file"))
+    origin = {"_file": "_metadata.file_path", "_block_start": "_metadata.file_block_start"}
+    return scan.select(*named, *in_folders, *aliased(origin))
 
 
-def _number_lines(scan: DataFrame, ranks: dict[str, int], name: str) -> DataFrame:
-    """One task reads a file from top to bottom, so its row positions follow the lines."""
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+def _number_lines(scan: DataFrame, ranks: dict[str, int], n_files: int, name: str) -> DataFrame:
+    """A file's rank in the high bits; below it, where a row's block starts plus its place in there.
+
+    A task reads a block from top to bottom, and a block has fewer rows than bytes.
+    """
+    in_task = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    position = F.col("_block_start") + in_task
     # The same file is spelled file:///a in a listing and file:/a in a scan.
     file = F.regexp_replace("_file", r"\A(\w+:)/+", "$1/")
     files = scan.sparkSession.createDataFrame(list(ranks.items()), "_file string, _rank long")
+    # Spark does not know this table's size, and would shuffle all lines by file to join it.
+    if sum(map(len, ranks)) <= _MAX_BROADCAST_CHARACTERS:
+        files = F.broadcast(files)
     lines = scan.withColumns({"_file": file, "_position": position})
-    number = F.shiftleft("_rank", _POSITION_BITS) + F.col("_position")
+    number = F.shiftleft("_rank", 63 - n_files.bit_length()) + F.col("_position")
     ranked = lines.join(files.withColumn("_file", file), "_file")
     return ranked.select(number.alias(name), "*").drop("_rank", "_position")

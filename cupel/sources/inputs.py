@@ -6,10 +6,11 @@ An input called ``name`` is the Parquet table ``<folder>/<name>.parquet``. Where
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.sources import deliveries, filesystem, schemas
 from cupel.sources.csv_files import read_csv_by_header
@@ -32,12 +33,19 @@ FILE_READERS: dict[str, Callable[[deliveries.Reader, str], DataFrame]] = {
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input ``name`` of a data folder, with the schema declared in ``schemas.INPUTS``."""
-    schema = schemas.INPUTS[name]
-    if name in MANIFEST_TABLES and not is_table(spark, folder, name):
-        return read_csv_by_header(spark, f"{folder}/{name}", schema, line_number="line_id")
-    if name in FILE_READERS and not is_table(spark, folder, name):
-        return FILE_READERS[name](spark.read, f"{folder}/{name}")
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    if is_table(spark, folder, name):
+        return _read_table(spark, folder, name)
+    if name in MANIFEST_TABLES:
+        return _read_yearly_csv(spark, folder, name)
+    return FILE_READERS[name](spark.read, f"{folder}/{name}")
+
+
+def read_years(spark: SparkSession, folder: str, name: str, years: Collection[int]) -> DataFrame:
+    """These years of a manifest table. The folders of other years are not scanned."""
+    of_years = F.col("identifier_year").try_cast("int").isin(*years)
+    if is_table(spark, folder, name):
+        return _read_table(spark, folder, name).where(of_years)
+    return _read_yearly_csv(spark, folder, name, of_years)
 
 
 def read_undeclared(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +63,14 @@ def table_path(folder: str, name: str) -> str:
 def is_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the input is present in Parquet form."""
     return filesystem.exists(spark, table_path(folder, name))
+
+
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
+
+
+def _read_yearly_csv(
+    spark: SparkSession, folder: str, name: str, where: Column | None = None
+) -> DataFrame:
+    path, schema = f"{folder}/{name}", schemas.INPUTS[name]
+    return read_csv_by_header(spark, path, schema, line_number="line_id", where=where)

@@ -15,7 +15,8 @@ from cupel.plans.language.model import LanguageModel
 from cupel.plans.shipping import gold as shipping_gold
 from cupel.plans.shipping import queries as shipping
 from cupel.plans.shipping.silver import clean, read_manifests
-from cupel.sources.inputs import read_input
+from cupel.sources.inputs import read_input, read_years
+from tests.support import deliver
 
 
 @pytest.fixture
@@ -46,6 +47,13 @@ def test_three_manifest_tables_are_deduplicated_and_joined_in_one_shuffle(spark,
     assert "vessel_name" not in text
 
 
+def test_one_year_of_csv_files_is_numbered_without_a_shuffle_or_other_years(spark, tmp_path, plan):
+    deliver(tmp_path, {"ship_cargo/identifier_year=2019/1.csv": "identifier\n1\n"})
+    text = plan(read_years(spark, str(tmp_path), "ship_cargo", [2019]))
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2019", text)
+    assert "hashpartitioning" not in text
+
+
 def test_period_means_filter_in_the_scan_and_window_only_daily_sums(spark, odd_dir, plan):
     readings = for_gold(read_input(spark, odd_dir, "air_readings"))
     text = plan(facts.period_means(readings, facts.BY_NUMBER))

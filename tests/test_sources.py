@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.times import instant
 from cupel.plans.archive import queries as archive
-from cupel.sources.csv_files import read_csv_by_header
+from cupel.sources.csv_files import SPLIT_SETTING, read_csv_by_header
 from cupel.sources.inputs import read_input, read_undeclared
 from cupel.sources.schemas import INPUTS
 from tests.builders import at, document, epoch
@@ -45,6 +45,19 @@ def test_manifests_without_line_numbers_get_them_in_file_order(spark, tmp_path):
     assert "".join(numbered.values()) == "zy" + "x" * 50 + "w"
 
 
+def test_a_large_delivery_can_be_read_in_parallel_and_keeps_its_order(spark, settings, tmp_path):
+    settings({SPLIT_SETTING: "true", "spark.sql.files.maxPartitionBytes": "1k"})
+    identifiers = [str(number) for number in range(3_000)]
+    files = {
+        "ship_cargo/1.csv": "\r\n".join(["identifier", *identifiers[:2_000]]),
+        "ship_cargo/2.csv": "\n".join(["identifier", *identifiers[2_000:]]),
+    }
+    cargo = read_input(spark, deliver(tmp_path, files), "ship_cargo")
+    numbered = dict(sorted(fetch(cargo.select("line_id", "identifier"))))
+    assert list(numbered.values()) == identifiers
+    assert cargo.select(F.spark_partition_id()).distinct().count() > 10
+
+
 def test_an_undeclared_table_has_every_column_found_in_any_folder(spark, tmp_path):
     files = {
         "shipper/2018/a.csv": "Shipper Name\nAcme\n",
