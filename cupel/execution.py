@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 # A file up to this size is usually one row group or one gzip stream, which only one task can read.
 _UNDIVIDED_BYTES = 128 << 20
@@ -61,6 +64,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later steps read only the columns they need."""
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``stored`` whose tables last only until the block ends."""
+    with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/cupel", label) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` and read them back.
+
+    Nothing needs the shuffle files behind a written table, so they are freed at once. Left to the
+    garbage collector, those of all steps of a long job would pile up on the executors' disks.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several actions read them. Lost blocks are recomputed."""

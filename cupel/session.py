@@ -1,6 +1,6 @@
 """A Spark session with sensible defaults for the jobs.
 
-The jobs give the same results in any session; none of them changes a session setting.
+The jobs give the same results in any session; none of them leaves a session setting changed.
 """
 
 from __future__ import annotations

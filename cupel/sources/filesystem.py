@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -59,3 +61,15 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
     filesystem, hadoop_path = _resolve(spark, path)
     with closing(filesystem.create(hadoop_path)) as stream:
         stream.write(f"{line}\n".encode())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new name under ``parent``, and remove it when the block ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(hadoop_path, True)
