@@ -2,7 +2,9 @@
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014):
 word embeddings, filters of several widths, the maximum of each filter over the text, and a logistic
-output. A word's embedding is the sum of those of two hashes, of the word and of its stem.
+output. A word's embedding is the sum of those of several hashes: of the word and of its stems.
+
+Output weights are never negative, so no amount of harmless text can outweigh a telling passage.
 """
 
 from __future__ import annotations
@@ -13,21 +15,22 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cupel.llm.ragged import Ragged, portions, ranges, run_starts, runs
+from cupel.llm.ragged import Ragged, portions, ranges, run_starts
 from cupel.llm.words import letter_codes, mixed, split_words
 
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 
 TEXTS_PER_STEP = 32
 MIN_STEPS = 200
 EPOCHS = 3
 LEARNING_RATE = 0.02
-EMBEDDING_LEARNING_RATE = 0.05
-# A hash's association with the label starts from this many texts' worth of no association.
-PRIOR_TEXTS = 20
+EMBEDDING_LEARNING_RATE = 0.02
+BLAME_PASSES = 40
+# Every hash is taken to occur in this many further texts with label 0, so rare ones earn less blame.
+PRIOR_TEXTS = 5
 
 _SPAN = max(WIDTHS)
 _PORTION_BYTES = 1 << 20
@@ -61,9 +64,7 @@ class TextCnn:
 
     def rows(self, words: Ragged) -> Ragged:
         """The row of ``embeddings`` for each hash."""
-        at = np.searchsorted(self.hashes, words.values)
-        known = np.append(self.hashes, 0)[at] == words.values
-        return words.holding(np.where(known, at, len(self.hashes)).astype(np.int32))
+        return words.holding(_positions(self.hashes, words.values))
 
     def padded(self, texts: Ragged) -> Ragged:
         """Put empty words before each text and after the last, so no window spans two texts."""
@@ -83,7 +84,8 @@ def fit_text_cnn(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> TextC
     random = np.random.default_rng(seed)
     parts = [split_words(part) for part in portions(texts, _PORTION_BYTES)]
     parts = [(words, _word_hashes(distinct)) for distinct, words in parts]
-    network = _initial_network(*_label_associations(parts, labels), random)
+    repeated, held = _repeated_hashes(parts)
+    network = _initial_network(repeated, _blame(held, labels, len(repeated)), random)
     if not len(labels):
         return network
 
@@ -96,58 +98,63 @@ def fit_text_cnn(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> TextC
         dense.step(gradients, pace * LEARNING_RATE)
         np.subtract.at(network.embeddings, touched, pace * EMBEDDING_LEARNING_RATE * changes)
         network.embeddings[-1] = 0
+        np.maximum(network.output, 0, out=network.output)
     return network
 
 
 def _word_hashes(chunks: pa.Array) -> Ragged:
-    """For each run of letters in each chunk of text, the hashes of the run and of its stem."""
+    """For each run of letters in each chunk of text, the hashes of its stems and of all of it."""
     letters = letter_codes(chunks)
     edges = np.flatnonzero(np.diff(letters.values > 0)) + 1
     starts, ends = edges[::2], edges[1::2]
     places = ranges(np.zeros_like(starts), ends - starts).astype(np.uint64)
     terms = mixed(letters.values[letters.values > 0] + (places << np.uint64(21)))
-    hashes = [
-        Ragged.of_lengths(values, ends - starts).reduce(np.add)
-        for values in (terms, np.where(places < STEM_LETTERS, ~terms, 0))
-    ]
-    pairs = (np.column_stack(hashes) >> np.uint64(32)).astype(np.uint32)
-    return Ragged(pairs, np.searchsorted(starts, letters.offsets))
+    sums = np.cumsum(np.append(np.uint64(0), terms))
+    firsts = np.flatnonzero(places == 0)[:, None]
+    limits = np.array([*STEM_LETTERS, np.iinfo(np.int64).max])
+    prefixes = sums[firsts + np.minimum((ends - starts)[:, None], limits)] - sums[firsts]
+    hashes = mixed(prefixes + limits.astype(np.uint64)) >> np.uint64(32)
+    return Ragged(hashes.astype(np.uint32), np.searchsorted(starts, letters.offsets))
+
+
+def _repeated_hashes(parts: list[tuple[Ragged, Ragged]]) -> tuple[np.ndarray, Ragged]:
+    """The hashes that occur in several texts, and each text's distinct ones as positions there."""
+    texts = (words.expand(hashes) for words, hashes in parts)
+    rows = [np.sort(part[row], axis=None) for part in texts for row in range(len(part))]
+    held = Ragged.of_rows([row[run_starts(row)] for row in rows], np.uint32)
+    hashes, n_texts = np.unique(held.values, return_counts=True)
+    positions = _positions(hashes[n_texts > 1], held.values)
+    return hashes[n_texts > 1], held.holding(positions).where(positions < np.sum(n_texts > 1))
 
 
-def _label_associations(
-    parts: list[tuple[Ragged, Ragged]], labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that occur in several texts, and how much each raises the log odds of label 1.
+def _blame(held: Ragged, labels: np.ndarray, n_hashes: int) -> np.ndarray:
+    """For each hash, the chance that it alone makes a text's label 1, fitted as a noisy OR.
 
     Max pooling passes a gradient to only a few words of a text, so from a random start it finds a
-    rare telling word very slowly. Starting one dimension from these figures points it there.
+    rare telling word very slowly and learns the texts by heart instead. Starting one dimension of
+    the embeddings from these chances points it to the few words that explain many labels.
     """
-    occurrences, first = [], 0
-    for words, hashes in parts:
-        texts = words.expand(hashes)
-        pairs = np.sort((texts.values.astype(np.int64) << 31 | texts.owners()[:, None]).ravel())
-        pairs = pairs[run_starts(pairs)]
-        occurrences.append(pairs >> 31 << 1 | labels[first + (pairs & (1 << 31) - 1)])
-        first += len(texts)
-    labelled = np.concatenate(occurrences)
-    occurrences.clear()
-    labelled.sort()
-    positive = (labelled & 1).astype(np.int32)
-    labelled >>= 1
-    by_hash = runs(labelled)
-    base = (positive.sum() + 1) / (len(positive) + 2)
-    n_positive = by_hash.holding(positive).reduce(np.add)
-    share = (n_positive + PRIOR_TEXTS * base) / (by_hash.lengths + PRIOR_TEXTS)
-    association = np.log(share / (1 - share) * (1 - base) / base)
-    repeated = by_hash.lengths > 1
-    return labelled[by_hash.offsets[:-1]][repeated].astype(np.uint32), association[repeated]
-
-
-def _initial_network(
-    hashes: np.ndarray, associations: np.ndarray, random: np.random.Generator
-) -> TextCnn:
+    n_texts = np.bincount(held.values, minlength=n_hashes)
+    positives = held.take(np.flatnonzero(labels))
+    chances = np.full(n_hashes, 1e-3)
+    for _ in range(BLAME_PASSES):
+        positives = positives.where(chances[positives.values] > 1e-9)
+        spared = positives.holding(np.log1p(-chances)[positives.values]).reduce(np.add)
+        surprise = np.repeat(1 / np.maximum(-np.expm1(spared), 1e-9), positives.lengths)
+        chances *= np.bincount(positives.values, surprise, n_hashes) / (n_texts + PRIOR_TEXTS)
+    return chances
+
+
+def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in ``ascending``; its length for those that it lacks."""
+    at = np.searchsorted(ascending, values).astype(np.int32)
+    at[np.append(ascending, np.uint32(0))[at] != values] = len(ascending)
+    return at
+
+
+def _initial_network(hashes: np.ndarray, blame: np.ndarray, random: np.random.Generator) -> TextCnn:
     embeddings = random.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[:-1, 0] = associations
+    embeddings[:-1, 0] = DIMENSIONS * blame
     embeddings[-1] = 0
     filters = (random.normal(0, 0.2, _filter_taps().shape) * _filter_taps()).astype(np.float32)
     biases, output = np.full(len(filters), 0.1, np.float32), np.zeros(len(filters))
