@@ -77,9 +77,14 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
 
 
 def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
+    # A Python worker keeps a broadcast from task to task, and with it the words it has tokenized.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = CachingTokenizer(definition)
+        if "tokenizer" not in per_worker.value:
+            per_worker.value["tokenizer"] = CachingTokenizer(per_worker.value["definition"])
+        tokenizer = per_worker.value["tokenizer"]
         for batch in batches:
             done = 0
             for texts in portions(batch["text"], _PORTION_BYTES):

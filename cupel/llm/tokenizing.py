@@ -1,4 +1,4 @@
-"""Turn texts into token ids, tokenizing each distinct word of a task only once."""
+"""Turn texts into token ids, tokenizing each distinct word only once."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 from cupel.llm.ragged import Ragged
 from cupel.llm.words import split_words
 
-# A task forgets the words that it has tokenized once there are this many.
+# The words that have been tokenized are forgotten once there are this many.
 REMEMBERED_WORDS = 1_000_000
 
-_CALL_SIZE = 4_096
+_CALL_SIZE = 256
 # Shows whether a tokenizer keeps case or white space, or merges letters with punctuation.
 _PROBE = "It's THE  end,of\tsnake_case (A/B) e.g.\n\n Été: x=1!? Don't. "
 _LETTER, _PUNCTUATION = 1, 2
