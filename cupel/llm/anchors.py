@@ -69,9 +69,10 @@ def _anchors(contents: Ragged, window: int, gram: int) -> pa.Array:
     choices = runs(_sliding_minimum(keys, window - gram + 1)[starts])
     firsts, lengths = starts[choices.offsets[:-1]], choices.lengths + window - 1
     at = (choices.values[choices.offsets[:-1]] & _LOW_HALF).astype(np.int64)
-    echoes = _echoes(contents.values, hashes[at], firsts, choices.lengths, window)
-
     owners = np.searchsorted(contents.offsets, firsts, "right") - 1
+    like_next = (np.diff(owners) == 0) & (np.diff(hashes[at]) == 0) & (np.diff(lengths) == 0)
+    echoes = _echoes(contents.values, firsts, lengths, like_next)
+
     small = np.array([firsts - contents.offsets[owners], lengths, at - firsts, echoes], np.int32)
     names = ["gram", "offset", "length", "lead", "echo"]
     anchors = pa.StructArray.from_arrays([hashes[at].view(np.int64), *small], names)
@@ -96,16 +97,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _echoes(
-    data: np.ndarray, grams: np.ndarray, firsts: np.ndarray, n_windows: np.ndarray, window: int
+    data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, like_next: np.ndarray
 ) -> np.ndarray:
-    """The length of each run of identical adjoining contexts at its first, and -1 at the others."""
-    like_next = (np.diff(grams) == 0) & (np.diff(n_windows) == 0)
-    like_next &= np.diff(firsts) == n_windows[:-1]
+    """The length of each run of identical contexts at its first, and -1 at the others."""
     edges = np.flatnonzero(np.diff(like_next, prepend=False, append=False))
-    echoes = np.zeros(len(grams), np.int64)
+    echoes = np.zeros(len(firsts), np.int64)
     for first, last in edges.reshape(-1, 2):
-        period = n_windows[first]
-        stretch = data[firsts[first] : firsts[last] + period + window - 1]
+        period = firsts[first + 1] - firsts[first]
+        stretch = data[firsts[first] : firsts[last] + lengths[last]]
         if np.array_equal(stretch[period:], stretch[:-period]):
             echoes[first], echoes[first + 1 : last + 1] = len(stretch), -1
     return echoes
