@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 # These helpers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
+class _Number(str):
+    """A number as it was written. As a float it could lose digits or become infinite."""
+
+
 _KINDS = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
-    float: "number",
+    _Number: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -47,19 +51,12 @@ def json_leaf_paths(text: Column) -> Column:
     return _of_object(text, lambda document: list(_leaves(document)))
 
 
-def json_leaves_except(text: Column, known: Collection[str]) -> Column:
-    """A map from path to value for the leaves outside ``known``. Non-strings are JSON text."""
-    known = frozenset(known)
-
-    def others(document: dict) -> dict[str, Any]:
-        return {path: value for path, value in _leaves(document).items() if path not in known}
-
-    return F.from_json(_of_object(text, others), "map<string,string>")
-
-
 def indent_json(text: Column, blanks: int = 4) -> Column:
-    """Any JSON value with one member or element per line, keys in their order; else null."""
-    return _of_value(text, lambda value: json.dumps(value, indent=blanks))
+    """Any JSON value with one member or element per line, keys in their order; else null.
+
+    Numbers stay as they were written.
+    """
+    return _of_value(text, lambda value: _indented(value, " " * blanks, "\n"))
 
 
 def _of_object(text: Column, describe: Callable[[dict], Any]) -> Column:
@@ -72,11 +69,11 @@ def _of_object(text: Column, describe: Callable[[dict], Any]) -> Column:
 def _of_value(text: Column, render: Callable[[Any], str | None]) -> Column:
     @F.arrow_udf("string")
     def from_document(texts: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_constant=_refuse).decode
+        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
 
         def rendered(document: str | None) -> str | None:
             try:
-                return None if document is None else render(decode(document))
+                return None if document is None else render(decoder.decode(document))
             except (ValueError, RecursionError):
                 return None
 
@@ -90,6 +87,17 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _indented(value: Any, step: str, new_line: str) -> str:
+    deeper = new_line + step
+    if type(value) is dict and value:
+        lines = (f"{json.dumps(key)}: {_indented(one, step, deeper)}" for key, one in value.items())
+        return "{" + deeper + f",{deeper}".join(lines) + new_line + "}"
+    if type(value) is list and value:
+        lines = (_indented(element, step, deeper) for element in value)
+        return "[" + deeper + f",{deeper}".join(lines) + new_line + "]"
+    return str(value) if type(value) is _Number else json.dumps(value)
+
+
 def _shape(document: dict) -> list[tuple[str, str]]:
     found = {}
     pending = list(document.items())

@@ -1,12 +1,24 @@
-"""Typed fields from JSON text, with broken text told apart from fields that merely do not fit."""
+"""Typed fields from JSON text, with broken text told apart from fields that merely do not fit.
+
+On its own, ``from_json`` ignores whatever follows the first value and reports a cut-off text just
+like a misfit. So a text is wrapped in a list with a flag behind it, which the parser only reaches
+if the text is whole.
+
+It also gives up a whole list for one odd element, and hands over any value as text where text is
+declared, so that ``"[1]"`` and ``[1]`` look alike. The careful way of reading therefore first puts
+a mark at the start of every string, and takes lists apart element by element.
+"""
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cupel.sources.schemas import BOOLEAN, TEXT, record
 
@@ -17,31 +29,131 @@ _STRICT_JSON = {
 }
 # Random, so that no text can contain it and pass for whole.
 _END_FLAG = f"end_{secrets.token_hex(8)}"
+_MARK = "~"
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 
 
 def parse_objects(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``text`` is one complete JSON object.
 
-    A value that does not fit its declared type is null and leaves the other fields intact.
+    A value or list element that does not fit its declared type is null and leaves the others
+    intact; a number fits a text field. Of repeated keys the last counts. Lists must be declared to
+    hold objects. Ordinary texts are parsed once, and only doubtful ones again, carefully.
+    """
+    quick = F.get("_parsed.values", 0)
+    doubtful = F.col("_parsed.suspect").isNotNull() | _may_hide_a_misfit(quick, schema)
+    careful = _read_carefully(F.col(text), schema, numbers_as_text=True)
+    document = F.when(_is_whole(F.col("_parsed")), F.when(doubtful, careful).otherwise(quick))
+    parsed = rows.withColumn("_parsed", _once(_parse_wrapped(F.col(text), schema)))
+    return parsed.withColumn(name, _once(document)).drop("_parsed")
+
+
+def parse_strings(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Like ``parse_objects``, for a schema of text fields that nothing but a JSON string fits."""
+    return rows.withColumn(name, _once(_read_carefully(F.col(text), schema, numbers_as_text=False)))
 
-    On its own, ``from_json`` ignores whatever follows the first value and reports a cut-off text
-    just like a misfit. So the text is wrapped in a list with a flag behind it, which the parser
-    only reaches if the text is whole. The few texts with a misfit get a second, strict look.
+
+def top_members(document: Column) -> Column:
+    """The members of a JSON object as a list of ``path`` and ``value``, for ``opened``."""
+    return _members(_marked(document), F.lit(""))
+
+
+def opened(members: Column) -> Column:
+    """Replace each member that ``is_object`` by its own members, one level down.
+
+    A path joins keys with dots; a dot or backslash within a key gets a backslash before it.
     """
-    wrapper = record(values=ArrayType(schema), suspect=TEXT, **{_END_FLAG: BOOLEAN})
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(f'],"{_END_FLAG}":true}}'))
-    # The optimizer copies a projected expression into each filter on it, but not a generated one.
-    parsed_once = F.explode(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
-    complete = (
-        F.col("_parsed")[_END_FLAG]
-        & (F.size("_parsed.values") == 1)
-        & (F.col("_parsed.suspect").isNull() | F.try_parse_json(text).isNotNull())
-    )
-    document = F.when(complete, F.get("_parsed.values", 0))
-    return rows.withColumn("_parsed", parsed_once).withColumn(name, document).drop("_parsed")
-
-
-def string_at(variant: Column, path: str) -> Column:
-    """The JSON string at ``path``; null if nothing is there, or a value of another kind."""
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(variant, path, "string"))
+
+    def inside(member: Column) -> Column:
+        own = _members(member["value"], F.concat(member["path"], F.lit(".")))
+        return F.when(is_object(member["value"]), own).otherwise(F.array(member))
+
+    return F.flatten(F.transform(members, inside))
+
+
+def is_object(value: Column) -> Column:
+    """Whether a member's value has members itself."""
+    return value.startswith("{")
+
+
+def as_text(value: Column) -> Column:
+    """A member's value as JSON text; a string loses its quotes unless it would pass for a number."""
+    content = F.substr(value, F.lit(2))
+    quoted = F.concat(F.lit('"'), content, F.lit('"'))
+    string = F.when(content.try_cast("double").isNull(), content).otherwise(quoted)
+    unmarked = F.regexp_replace(value, f'"{_MARK}{_STRING_CONTENT}"', '"$1"')
+    return F.when(value.startswith(_MARK), string).otherwise(unmarked)
+
+
+def _members(marked: Column, prefix: Column) -> Column:
+    def member(entry: Column) -> Column:
+        key = F.regexp_replace(F.substr(entry["key"], F.lit(2)), r"[.\\]", r"\\$0")
+        return F.struct(F.concat(prefix, key).alias("path"), entry["value"].alias("value"))
+
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), member)
+
+
+def _once(value: Column) -> Column:
+    """The optimizer copies a projected expression into each filter on it, but not a generated one."""
+    return F.explode(F.array(value))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_wrapped(text: Column, kind: DataType) -> Column:
+    wrapper = record(values=ArrayType(kind), suspect=TEXT, **{_END_FLAG: BOOLEAN})
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_FLAG}":true}}'))
+    return F.from_json(wrapped, wrapper, _STRICT_JSON)
+
+
+def _is_whole(wrapper: Column) -> Column:
+    return wrapper[_END_FLAG] & (F.size(wrapper["values"]) == 1)
+
+
+def _may_hide_a_misfit(value: Column, kind: DataType) -> Column:
+    """Whether any text in a parsed value could have been an object, a list or a boolean."""
+    if isinstance(kind, StructType):
+        return reduce(or_, (_may_hide_a_misfit(value[one.name], one.dataType) for one in kind))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _may_hide_a_misfit(element, kind.elementType))
+    if isinstance(kind, StringType):
+        return value.like("{%}") | value.like("[%]") | value.isin("true", "false")
+    return F.lit(False)
+
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_STRING_CONTENT}("?)', f'"{_MARK}$1$2')
+
+
+def _read_carefully(text: Column, schema: StructType, numbers_as_text: bool) -> Column:
+    def fitted(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            fields = (fitted(value[_MARK + one.name], one.dataType).alias(one.name) for one in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda element: fitted_element(element, kind.elementType))
+        if isinstance(kind, StringType):
+            string = F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+            return string.when(value.rlike(r"\A-?\d"), value) if numbers_as_text else string
+        return value
+
+    def fitted_element(element: Column, kind: StructType) -> Column:
+        parsed = F.when(is_object(element), F.from_json(element, _of_marked(kind), _STRICT_JSON))
+        return _using(parsed, lambda value: fitted(value, kind))
+
+    def document(wrapper: Column) -> Column:
+        # As one opaque value nothing can be a misfit, so only broken text is suspect.
+        sound = wrapper["suspect"].isNull() | _parse_wrapped(text, TEXT)["suspect"].isNull()
+        return F.when(_is_whole(wrapper) & sound, fitted(F.get(wrapper["values"], 0), schema))
+
+    return _using(_parse_wrapped(_marked(text), _of_marked(schema)), document)
+
+
+def _of_marked(kind: DataType) -> DataType:
+    """The type under which marked text is parsed; the elements of lists stay text for now."""
+    if isinstance(kind, StructType):
+        return record(**{_MARK + one.name: _of_marked(one.dataType) for one in kind})
+    return ArrayType(TEXT) if isinstance(kind, ArrayType) else kind

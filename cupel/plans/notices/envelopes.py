@@ -7,35 +7,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from cupel.functions.json_walk import indent_json
 from cupel.functions.text import decode_key
 from cupel.operators.cleaning import MISSING_TEXT, all_present
-from cupel.operators.json_documents import parse_objects, string_at
-from cupel.sources.schemas import record
+from cupel.operators.json_documents import parse_strings
+from cupel.sources.schemas import TEXT, record
 
 OBJECT = ("bucket_name", "object_key")
 # Of the notices that land a file under the same name, the last in this order wins.
 NOTICE_ORDER = ("published_at", "message_id")
 
 # Where the store and the message topic put their fields within a record.
-_OBJECT_PATHS = {"bucket_name": "s3.bucket.name", "object_key": "s3.object.key"}
-_MESSAGE_PATH = "Sns.Message"
-_SUBJECT_PATH = "Sns.Subject"
+_STORE_RECORD = record(s3=record(bucket=record(name=TEXT), object=record(key=TEXT)))
+_TOPIC_RECORD = record(Sns=record(Subject=TEXT, Message=TEXT))
 _KIND_OF_ALERT = "detail-type"
 
 
 def store_events(notices: DataFrame) -> DataFrame:
     """The notices that come straight from the store, with the object that each names."""
-    named = _with_object(notices.where(F.col("channel") == "store"), "envelope")
+    return created_objects(notices.where(F.col("channel") == "store"))
+
+
+def created_objects(notices: DataFrame) -> DataFrame:
+    """Add the object that each ``envelope`` of a store names, with its key decoded."""
+    named = _with_object(notices, "envelope")
     return named.withColumn("object_key", decode_key(F.col("object_key")))
 
 
 def feed_events(notices: DataFrame) -> DataFrame:
     """The feed's notices, with the object that each names. They are relayed, keys unencoded."""
     feed = notices.where(F.col("channel") == "feed")
-    unwrapped = _first_record(feed, "envelope", relayed=_MESSAGE_PATH)
+    unwrapped = _first_record(feed, "envelope", _TOPIC_RECORD, relayed="Sns.Message")
     return _with_object(unwrapped, "relayed").drop("relayed")
 
 
@@ -45,9 +49,10 @@ def alerts(notices: DataFrame) -> DataFrame:
     A JSON message is indented, and its own kind of alert replaces the envelope's subject.
     """
     on_channel = notices.where(F.col("channel") == "alert")
-    opened = _first_record(on_channel, "envelope", given=_SUBJECT_PATH, text=_MESSAGE_PATH)
-    parsed = parse_objects(opened, "text", record(**{_KIND_OF_ALERT: VariantType()}), "body")
-    kind = string_at(F.col("body")[_KIND_OF_ALERT], "$")
+    fields = {"given": "Sns.Subject", "text": "Sns.Message"}
+    opened = _first_record(on_channel, "envelope", _TOPIC_RECORD, **fields)
+    parsed = parse_strings(opened, "text", record(**{_KIND_OF_ALERT: TEXT}), "body")
+    kind = F.col("body")[_KIND_OF_ALERT]
     return parsed.withColumn("indented", indent_json(F.col("text"))).select(
         *notices.columns,
         F.coalesce(kind, "given", F.lit(MISSING_TEXT)).alias("subject"),
@@ -59,11 +64,12 @@ def alerts(notices: DataFrame) -> DataFrame:
 def _with_object(rows: DataFrame, text: str) -> DataFrame:
     """Bucket and key are both set or both null."""
     both = {name: F.when(all_present(*OBJECT), F.col(name)) for name in OBJECT}
-    return _first_record(rows, text, **_OBJECT_PATHS).withColumns(both)
+    paths = {"bucket_name": "s3.bucket.name", "object_key": "s3.object.key"}
+    return _first_record(rows, text, _STORE_RECORD, **paths).withColumns(both)
 
 
-def _first_record(rows: DataFrame, envelope: str, /, **paths: str) -> DataFrame:
-    parsed = parse_objects(rows, envelope, record(Records=VariantType()), "_envelope")
-    records = F.col("_envelope.Records")
-    fields = {name: string_at(records, f"$[0].{path}") for name, path in paths.items()}
-    return parsed.withColumns(fields).drop("_envelope")
+def _first_record(rows: DataFrame, envelope: str, kind: StructType, /, **paths: str) -> DataFrame:
+    parsed = parse_strings(rows, envelope, record(Records=ArrayType(kind)), "_envelope")
+    first = parsed.withColumn("_envelope", F.get("_envelope.Records", 0))
+    fields = {name: F.col(f"_envelope.{path}") for name, path in paths.items()}
+    return first.withColumns(fields).drop("_envelope")

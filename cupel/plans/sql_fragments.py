@@ -56,8 +56,8 @@ def json_object(text: str) -> str:
 
 
 def json_text(document: str, path: str) -> str:
-    """The value at ``path`` as text, whatever its kind."""
-    return f"json_extract_string({document}, '$.{path}')"
+    """The value at ``path`` as text, if it is a JSON string or number."""
+    return _json_of_kind(document, path, "'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'", "VARCHAR")
 
 
 def json_string(document: str, path: str) -> str:
@@ -76,5 +76,5 @@ def json_number(document: str, path: str) -> str:
 
 
 def _json_of_kind(document: str, path: str, kinds: str, sql_type: str) -> str:
-    value = f"TRY_CAST({json_text(document, path)} AS {sql_type})"
+    value = f"TRY_CAST(json_extract_string({document}, '$.{path}') AS {sql_type})"
     return f"CASE WHEN json_type({document}, '$.{path}') IN ({kinds}) THEN {value} END"
