@@ -4,7 +4,7 @@ The dialect is RFC 4180: quotes are doubled, backslashes mean nothing, blanks ar
 quoted text may hold line breaks. Such a file cannot be split, so it is read by one task and
 parallelism comes from the number of files; the writer keeps files small for that reason. If
 deliveries are known to hold no such text, set ``spark.cupel.csv.splitDeliveries`` to true, and even
-a single huge file is read in parallel.
+a single huge file is read in parallel. A delivery that has such a text after all is then refused.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import codecs
 import csv
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
@@ -48,6 +48,10 @@ _MAX_BROADCAST_CHARACTERS = 50_000_000
 _POSITION_BITS = 33
 
 
+class DeliveryError(ValueError):
+    """A delivered file cannot be read without losing or inventing rows."""
+
+
 def read_csv_by_header(
     spark: SparkSession,
     folder: str,
@@ -55,6 +59,8 @@ def read_csv_by_header(
     line_number: str | None = None,
     keep_empty_text: bool = False,
     where: Column | None = None,
+    required: Collection[str] = (),
+    subfolders: Sequence[str] = (),
 ) -> DataFrame:
     """Read all CSV files under ``folder`` as one table, whatever their column order.
 
@@ -67,9 +73,13 @@ def read_csv_by_header(
     does not fit, is null. Without it, the result has every column found, as text.
     ``line_number`` names a column that gives the order of the lines; files that lack it get
     numbers that are unique and ascend by file name, then by position in the file. Spark pushes no
-    filter past that numbering, so pass one that should skip folders as ``where``.
+    filter past that numbering, so pass one that should skip folders as ``where``. With
+    ``subfolders``, no other folders are even listed.
+
+    Raises ``DeliveryError`` if rows would come from a file that lacks a ``required`` column.
     """
-    files = sorted(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+    roots = [f"{folder}/{name}" for name in subfolders] or [folder]
+    files = sorted(spark.read.text(roots, recursiveFileLookup=True).inputFiles())
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         headers = list(pool.map(partial(_header, spark), files))
     ranks_by_header = defaultdict(dict)
@@ -86,6 +96,10 @@ def read_csv_by_header(
         scan = _scan(spark.read.options(**options, basePath=folder), paths, header)
         if where is not None:
             scan = scan.where(where)
+        if (lacking := set(required) - set(scan.columns)) and (row := scan.first()):
+            raise DeliveryError(f"{row['_file']} has no column {min(lacking)}, only {header}")
+        if not options["multiLine"]:
+            _refuse_quoted_line_breaks(spark.read.option("basePath", folder).text(paths), where)
         if line_number and line_number not in header:
             scan = _number_lines(scan, ranks, len(files), line_number)
         scans.append(scan.drop("_file", "_block_start"))
@@ -107,6 +121,13 @@ def _delivery_options(spark: SparkSession) -> dict[str, str | bool]:
     return {**_DIALECT, "multiLine": spark.conf.get(SPLIT_SETTING, "false").lower() != "true"}
 
 
+def _refuse_quoted_line_breaks(lines: DataFrame, where: Column | None) -> None:
+    unbalanced = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    wanted = unbalanced if where is None else unbalanced.where(where)
+    if row := wanted.select("_metadata.file_path").first():
+        raise DeliveryError(f"{row[0]} has a line with an open quote; turn {SPLIT_SETTING} off")
+
+
 def _header(spark: SparkSession, file_uri: str) -> tuple[str, ...]:
     line = filesystem.first_line(spark, unquote(file_uri)) or ""
     (names,) = csv.reader([line.removeprefix(codecs.BOM_UTF8.decode())])

@@ -44,13 +44,15 @@ def events(reader: Reader, path: str) -> DataFrame:
     return parsed.where(F.col("event").isNotNull()).select("event.*", "file_hour")
 
 
-def silver_files(reader: Reader, path: str, schema: StructType) -> DataFrame:
-    """Parquet files, each row with the name of its file under ``path`` and that file's time.
+def silver_files(
+    reader: Reader, path: str, schema: StructType, table_format: str = "parquet"
+) -> DataFrame:
+    """Columnar files, each row with the name of its file under ``path`` and that file's time.
 
     A filter on ``file_modified_at`` is applied to the listing, so older files are never opened.
     """
     stored = StructType([field for field in schema if field.name not in schemas.FILE_COLUMNS])
-    files = _recursive(reader).schema(stored).parquet(path)
+    files = _recursive(reader).schema(stored).format(table_format).load(path)
     file = {"source_file": _file_under(files.sparkSession, path), "file_modified_at": _MODIFIED_AT}
     return files.select("*", *aliased(file))
 

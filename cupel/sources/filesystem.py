@@ -28,6 +28,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path) and filesystem.getFileStatus(hadoop_path).isDirectory()
 
 
+def some_entry(spark: SparkSession, folder: str) -> str | None:
+    """The name of any one visible file or folder in ``folder``, without fetching the others."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return None
+    entries = filesystem.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return None
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -56,6 +68,11 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         return getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
 
 
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The line that ``write_line`` left at ``path``; None if there is none."""
+    return first_line(spark, path) if exists(spark, path) else None
+
+
 def write_line(spark: SparkSession, path: str, line: str) -> None:
     """Make ``line`` the whole content of a small file."""
     filesystem, hadoop_path = _resolve(spark, path)

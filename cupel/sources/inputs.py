@@ -27,6 +27,8 @@ FILE_READERS: dict[str, Callable[[deliveries.Reader, str], DataFrame]] = {
     "poll_sites": deliveries.coordinate_lists,
     "message_samples": partial(deliveries.json_rows, schema=schemas.MESSAGE_SAMPLES),
     "notifications": partial(deliveries.json_rows, schema=schemas.NOTIFICATIONS),
+    "silver_notices": partial(deliveries.json_rows, schema=schemas.SILVER_NOTICES),
+    "world_commits": partial(deliveries.json_rows, schema=schemas.WORLD_COMMITS),
     "weather_responses": partial(deliveries.json_rows, schema=schemas.WEATHER_RESPONSES),
 }
 
@@ -36,16 +38,26 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if is_table(spark, folder, name):
         return _read_table(spark, folder, name)
     if name in MANIFEST_TABLES:
-        return _read_yearly_csv(spark, folder, name)
+        return read_years(spark, folder, name)
     return FILE_READERS[name](spark.read, f"{folder}/{name}")
 
 
-def read_years(spark: SparkSession, folder: str, name: str, years: Collection[int]) -> DataFrame:
-    """These years of a manifest table. The folders of other years are not scanned."""
-    of_years = F.col("identifier_year").try_cast("int").isin(*years)
+def read_years(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    years: Collection[int] | None = None,
+    required: Collection[str] = (),
+) -> DataFrame:
+    """A manifest table, whole or only its ``years``; the folders of other years are not scanned.
+
+    A delivered file whose header lacks a ``required`` column is an error.
+    """
+    wanted = F.lit(True) if years is None else F.col("identifier_year").try_cast("int").isin(*years)
     if is_table(spark, folder, name):
-        return _read_table(spark, folder, name).where(of_years)
-    return _read_yearly_csv(spark, folder, name, of_years)
+        return _read_table(spark, folder, name).where(wanted)
+    path, schema = f"{folder}/{name}", schemas.INPUTS[name]
+    return read_csv_by_header(spark, path, schema, "line_id", where=wanted, required=required)
 
 
 def read_undeclared(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,12 +77,10 @@ def is_table(spark: SparkSession, folder: str, name: str) -> bool:
     return filesystem.exists(spark, table_path(folder, name))
 
 
-def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the input is present in either form."""
+    return is_table(spark, folder, name) or filesystem.exists(spark, f"{folder}/{name}")
 
 
-def _read_yearly_csv(
-    spark: SparkSession, folder: str, name: str, where: Column | None = None
-) -> DataFrame:
-    path, schema = f"{folder}/{name}", schemas.INPUTS[name]
-    return read_csv_by_header(spark, path, schema, line_number="line_id", where=where)
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))

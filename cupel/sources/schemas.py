@@ -114,6 +114,7 @@ EVENT = record(**_EVENT)
 ARCHIVE_EVENTS = record(**_EVENT, file_hour=TIMESTAMP)
 ARCHIVE_LINES = record(line_id=LONG, file_hour=TIMESTAMP, raw_line=TEXT)
 MESSAGE_SAMPLES = record(sample_id=LONG, message=TEXT, lang=TEXT)
+WORLD_COMMITS = record(commit_id=LONG, id=TEXT, type=TEXT, created_at=TEXT, message=TEXT)
 
 _SILVER_FILE = {"source_file": TEXT, "file_modified_at": TIMESTAMP}
 FILE_COLUMNS = tuple(_SILVER_FILE)
@@ -199,6 +200,7 @@ FEED_OBJECTS = record(
     object_key=TEXT, bucket_name=TEXT, modified_at=TIMESTAMP, content_type=TEXT, body=TEXT
 )
 NOTIFICATIONS = record(message_id=TEXT, channel=TEXT, published_at=TIMESTAMP, envelope=TEXT)
+SILVER_NOTICES = record(notice_id=LONG, published_at=TIMESTAMP, envelope=TEXT)
 
 INPUTS = {
     "ship_headers": SHIP_HEADERS,
@@ -213,4 +215,6 @@ INPUTS = {
     "poll_sites": POLL_SITES,
     "feed_objects": FEED_OBJECTS,
     "notifications": NOTIFICATIONS,
+    "silver_notices": SILVER_NOTICES,
+    "world_commits": WORLD_COMMITS,
 }

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.times import instant
 from cupel.plans.archive import queries as archive
-from cupel.sources.csv_files import SPLIT_SETTING, read_csv_by_header
+from cupel.sources.csv_files import SPLIT_SETTING, DeliveryError, read_csv_by_header
 from cupel.sources.inputs import read_input, read_undeclared
 from cupel.sources.schemas import INPUTS
 from tests.builders import at, document, epoch
@@ -58,6 +58,13 @@ def test_a_large_delivery_can_be_read_in_parallel_and_keeps_its_order(spark, set
     assert cargo.select(F.spark_partition_id()).distinct().count() > 10
 
 
+def test_split_reading_refuses_a_quoted_line_break(spark, settings, tmp_path):
+    settings({SPLIT_SETTING: "true"})
+    folder = deliver(tmp_path, {"1.csv": 'id,box,text\n1,C,"one\ntwo,three"\n'})
+    with pytest.raises(DeliveryError, match="open quote"):
+        read_csv_by_header(spark, folder)
+
+
 def test_an_undeclared_table_has_every_column_found_in_any_folder(spark, tmp_path):
     files = {
         "shipper/2018/a.csv": "Shipper Name\nAcme\n",
