@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import checkpoint
-from cupel.functions.times import as_utc, from_micros, instant
+from cupel.execution import checkpoint, stored
+from cupel.functions.times import from_micros, instant
+from cupel.operators.pruning import key_ranges
 from cupel.operators.shaping import union_labelled
 from cupel.sinks.table import Layout, Table
-from cupel.sources.schemas import INT, LONG, TEXT, TIMESTAMP, record
+from cupel.sources.schemas import FILE_COLUMNS, INT, LONG, TEXT, TIMESTAMP, record
 
 log = logging.getLogger(__name__)
 
@@ -23,34 +24,25 @@ INITIAL_WATERMARK = datetime(2012, 8, 30, tzinfo=timezone.utc)
 # As a watermark, this selects every file that has not been loaded, however old it claims to be.
 BEFORE_ALL_FILES = datetime.min.replace(tzinfo=timezone.utc)
 
-_ENTRY = record(
-    source_file=TEXT,
-    modified_at=TIMESTAMP,
-    n_rows=LONG,
-    load=INT,
-    after=TIMESTAMP,
-    through=TIMESTAMP,
-)
-
-Span = tuple[datetime, datetime]
+_ENTRY = record(source_file=TEXT, modified_at=TIMESTAMP, n_rows=LONG, load=INT)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows of the files that one run takes in: those from ``after`` up to ``through``."""
+    """The ``n_files`` files that one run takes in, and their ``rows``."""
 
     number: int
-    after: datetime
-    through: datetime
+    n_files: int
+    files: DataFrame
     rows: DataFrame
 
 
 class LoadLog:
     """A small table beside the gold tables, with one row per file loaded from one source.
 
-    A run asks for the ``next_load``, writes it in a way that is safe to repeat, and only then
-    commits it. A restarted run thus gets the same load number again. Watermarks are the files'
-    own times; the time at which gold was written would skip files that arrive during a run.
+    A file is known by its name and time, so one that becomes visible after younger ones is still
+    seen to be new. A run asks for the ``next_load``, writes it in a way that is safe to repeat,
+    and only then commits it. A restarted run thus gets the same load number again.
     """
 
     def __init__(self, spark: SparkSession, gold_folder: str, source: str):
@@ -63,55 +55,46 @@ class LoadLog:
     def next_load(self, silver: DataFrame, watermark: datetime | None = None) -> Load | None:
         """The files strictly after the watermark that no load has taken; None if there are none.
 
-        The watermark is the one given, else the end of the latest load, else the initial one.
+        The watermark is the one given, else the time of the youngest loaded file, else the initial
+        one. Of the loaded files after it, nothing is read but their number of rows.
         """
-        spans = self._spans()
-        after = as_utc(watermark or max((end for _, end in spans), default=INITIAL_WATERMARK))
+        n_loads, youngest = self._progress()
         modified = F.col("file_modified_at")
-        rows = silver.where(modified > instant(after))
-        for start, end in _joined(span for span in spans if span[1] > after):
-            rows = rows.where((modified <= instant(start)) | (modified > instant(end)))
-        newest = rows.agg(F.unix_micros(F.max(modified))).first()[0]
-        if newest is None:
+        offered = silver.where(modified > instant(watermark or youngest))
+        loaded = self.entries().select("source_file", F.col("modified_at").alias("file_modified_at"))
+        counted = offered.groupBy(*FILE_COLUMNS).agg(F.count("*").alias("n_rows"))
+        files = stored(counted.join(loaded, list(FILE_COLUMNS), "left_anti"), "new-files")
+        n_files, oldest = files.agg(F.count("*"), F.unix_micros(F.min(modified))).first()
+        if not n_files:
             log.info("No file is new for %s", self._table.path)
             return None
-        return Load(len(spans) + 1, after, from_micros(newest), rows)
+        recent = silver.where(modified >= instant(from_micros(oldest)))
+        rows = recent.join(files, list(FILE_COLUMNS), "left_semi").select(*silver.columns)
+        return Load(n_loads + 1, n_files, files, rows)
 
     def commit(self, load: Load) -> None:
         """Record a finished load. It becomes one file, and so appears whole or not at all."""
-        span = {"after": instant(load.after), "through": instant(load.through)}
-        self._table.append(_files(load.rows).withColumns({"load": F.lit(load.number), **span}))
-        log.info("Load %d of %s reaches up to %s", load.number, self._table.path, load.through)
+        self._table.append(load.files.withColumn("load", F.lit(load.number)).toDF(*_ENTRY.names))
+        log.info("Load %d of %s took %d files", load.number, self._table.path, load.n_files)
 
-    def _spans(self) -> list[Span]:
-        """One span per load."""
-        if not self._table.exists():
-            return []
-        loads = self.entries().select("load", F.unix_micros("after"), F.unix_micros("through"))
-        spans = loads.distinct().collect()
-        return [(from_micros(start), from_micros(end)) for _, start, end in spans]
+    def _progress(self) -> tuple[int, datetime]:
+        latest = F.max("load"), F.unix_micros(F.max("modified_at"))
+        n_loads, youngest = self.entries().agg(*latest).first() if self._table.exists() else (0, 0)
+        return (n_loads, from_micros(youngest)) if n_loads else (0, INITIAL_WATERMARK)
 
 
 def files_after(sources: Mapping[str, DataFrame], watermark: datetime) -> DataFrame:
     """Each source's files strictly after ``watermark``, and where its next load would start."""
-    files = union_labelled({name: _files(silver) for name, silver in sources.items()}, "source")
-    new = checkpoint(files.where(F.col("modified_at") > instant(watermark)))
+    files = {name: _files_after(silver, watermark) for name, silver in sources.items()}
+    new = checkpoint(union_labelled(files, "source"))
     one_row_per_source = new.groupBy("source").agg(F.max("modified_at").alias("next_watermark"))
     return new.join(F.broadcast(one_row_per_source), "source")
 
 
-def _files(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("source_file").agg(
+def _files_after(silver: DataFrame, watermark: datetime) -> DataFrame:
+    """Find the names by time, then count by name: a file's earlier rows belong to it as well."""
+    new_names = key_ranges(silver.where(F.col("file_modified_at") > instant(watermark)), "source_file")
+    files = silver.where(new_names).groupBy("source_file").agg(
         F.max("file_modified_at").alias("modified_at"), F.count("*").alias("n_rows")
     )
-
-
-def _joined(spans: Iterable[Span]) -> list[Span]:
-    """Spans that touch or overlap, made one. Consecutive loads always do."""
-    joined: list[Span] = []
-    for start, end in sorted(spans):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], end))
-        else:
-            joined.append((start, end))
-    return joined
+    return files.where(F.col("modified_at") > instant(watermark))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.joins import lookup_join
+from cupel.operators.pruning import key_ranges
 from cupel.operators.ranking import last_per_key
 from cupel.sinks.table import Partition, Table
 from cupel.sources import filesystem
@@ -53,7 +54,8 @@ def upsert(
     reordering merges changes the rows.
 
     If the partition columns are not among ``keys``, a key stays in the partition in which it was
-    first stored. Finding it takes a scan of the table's key columns, and no key may be null.
+    first stored. Finding it takes a look at the key columns of the files whose range of keys
+    meets the new ones, and no key may be null.
     """
     if set(table.partition_by) <= set(keys):
         merge_partitions(table, rows, lambda both: last_per_key(both, keys, order, least))
@@ -71,7 +73,8 @@ def upsert(
     if not table.exists():
         table.overwrite(resolve(new))
         return
-    known = table.read(rows.schema).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    nearby = table.read(rows.schema).where(key_ranges(rows, keys[0]))
+    known = nearby.join(rows.select(*keys).distinct(), list(keys), "left_semi")
     touched = table.read_partitions(table.partitions_of(known.unionByName(rows)), rows.schema)
     rewrite(table, resolve(with_home(touched, is_new=False).unionByName(new)))
 
@@ -97,8 +100,7 @@ def merge_partitions(
 
 def finish_stopped_rewrite(table: Table, schema: StructType) -> None:
     """Complete a ``rewrite`` that was stopped half way. Call this before reading for the next."""
-    spark, state = table.spark, _state_file(table)
-    if filesystem.exists(spark, state) and filesystem.first_line(spark, state) == _PUBLISHING:
+    if filesystem.read_marker(table.spark, _state_file(table)) == _PUBLISHING:
         _publish(table, schema)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.execution import new_folder
 from cupel.operators.shaping import aliased, column, empty_frame
 from cupel.sources import csv_files, filesystem
 
@@ -52,13 +51,14 @@ class VerificationError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where and how a table is stored."""
+    """Where and how a table is stored. ``sort_by`` orders the rows within each file."""
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     layout: Layout = Layout.AS_COMPUTED
     format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -97,6 +97,21 @@ class Table:
         self.overwrite(rows)
         return self.read(rows.schema)
 
+    def store_changed(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Like ``store``, but keep the files if they were last written from the same rows.
+
+        Jobs downstream go by file, and would take rewritten ones for new data. Where ``rows`` can
+        differ by rounding from run to run, give the ``source`` that they are computed from.
+        """
+        lots = (rows if source is None else source).select(F.xxhash64(F.to_json(F.struct("*"))))
+        summed = F.sum(F.col("lot").cast("decimal(38)"))
+        fingerprint = "{} {}".format(*lots.toDF("lot").agg(F.count("*"), summed).first())
+        marker = f"{self.path}/_fingerprint"
+        if filesystem.read_marker(self.spark, marker) != f"{self.format} {fingerprint}":
+            self.overwrite(rows)
+            filesystem.write_line(self.spark, marker, f"{self.format} {fingerprint}")
+        return self.read(rows.schema)
+
     def store_verified(self, rows: DataFrame) -> DataFrame:
         """Like ``store``, and check the schema and row count of the files.
 
@@ -128,6 +143,8 @@ class Table:
     def _write(self, rows: DataFrame, metrics: dict[str, Column], **how: str) -> dict[str, Any]:
         # Observed after the layout's shuffle: Spark forgets what it saw below an empty one.
         rows, passed = self._arrange(rows), Observation()
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         if metrics:
             rows = rows.observe(passed, *aliased(metrics))
         options = {**_NO_MARKERS, **_WRITE_OPTIONS.get(self.format, {}), **how}
@@ -143,14 +160,6 @@ class Table:
         return rows
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Store an intermediate result in the shared folder, so that its true size is known.
-
-    A join can then broadcast it, if it is small enough, without first shuffling the other side.
-    """
-    return Table(rows.sparkSession, new_folder(rows.sparkSession, "intermediate")).store(rows)
-
-
 def verify(read_back: DataFrame, schema: StructType, n_rows: int) -> None:
     """Raise ``VerificationError`` unless ``read_back`` has this schema and this many rows."""
     found, expected = read_back.schema.simpleString(), schema.simpleString()

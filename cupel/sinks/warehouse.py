@@ -1,10 +1,13 @@
-"""Warehouse tables that are loaded one year at a time, exactly once however often a load runs."""
+"""Warehouse tables that are loaded slice by slice, exactly once however often a load runs.
+
+A slice is the rows with one value in an integer column, such as a year.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -22,6 +25,8 @@ from cupel.sources import filesystem
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.cupel.warehouse."
+# Some databases take no longer list of values.
+_VALUES_PER_STATEMENT = 1_000
 
 # Result names, each with a standard SQL aggregate and its column, like ("SUM", "days_deviation").
 Totals = Mapping[str, tuple[str, str]]
@@ -29,33 +34,40 @@ Totals = Mapping[str, tuple[str, str]]
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A warehouse table, the column by which it is loaded, and a time that divides its reading."""
+    """A warehouse table and the column by which it is loaded.
+
+    Reading is divided among connections by that column. Slices that are years are too few for
+    that, so such a table names a ``time_column`` to divide by.
+    """
 
     name: str
     schema: StructType
-    year_column: str
-    time_column: str
+    slice_column: str
+    time_column: str | None = None
 
 
 class Warehouse(Protocol):
     """Where gold tables go to be queried by other tools."""
 
-    def load(self, rows: DataFrame, table: WarehouseTable, years: Collection[int]) -> None:
-        """Make the table hold exactly ``rows`` for these years, and leave other years alone."""
+    def create(self, table: WarehouseTable) -> None:
+        """Make the table, without rows, if it is missing."""
+
+    def load(self, rows: DataFrame, table: WarehouseTable, slices: Collection[int]) -> None:
+        """Make the table hold exactly ``rows`` for these slices, and leave other slices alone."""
 
-    def read(self, table: WarehouseTable, years: Collection[int]) -> DataFrame:
-        """What the table holds for these years."""
+    def read(self, table: WarehouseTable, slices: Collection[int]) -> DataFrame:
+        """What the table holds for these slices."""
 
     def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
-        """Per year that the table holds, ``totals`` as computed by the warehouse itself."""
+        """Per slice that the table holds, ``totals`` as computed by the warehouse itself."""
 
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """A SQL database. Executors insert in batches, over at most ``connections`` connections.
 
-    Spark commits each task's rows on their own, so a stopped load leaves part of a year behind,
-    and a task that is lost just after its commit inserts twice. Hence each year is first cleared,
+    Spark commits each task's rows on their own, so a stopped load leaves part of a slice behind,
+    and a task that is lost just after its commit inserts twice. Hence each slice is first cleared,
     then appended, then counted, and loaded again if the count is off.
     """
 
@@ -66,65 +78,61 @@ class JdbcWarehouse:
     connections: int = 8
     attempts: int = 3
 
-    def load(self, rows: DataFrame, table: WarehouseTable, years: Collection[int]) -> None:
+    def create(self, table: WarehouseTable) -> None:
         self._append(empty_frame(self.spark, table.schema), table)
-        n_rows = dict(rows.groupBy(table.year_column).count().collect())
-        for year in sorted(years):
-            of_year = rows.where(F.col(table.year_column) == year).select(*table.schema.names)
-            self._load_year(of_year, table, year, n_rows.get(year, 0))
 
-    def read(self, table: WarehouseTable, years: Collection[int]) -> DataFrame:
-        if not years:
+    def load(self, rows: DataFrame, table: WarehouseTable, slices: Collection[int]) -> None:
+        self.create(table)
+        wanted, pending = dict(rows.groupBy(table.slice_column).count().collect()), sorted(slices)
+        for _ in range(self.attempts):
+            self._clear(table, pending)
+            chosen = rows.where(F.col(table.slice_column).isin(pending))
+            self._append(chosen.select(*table.schema.names), table)
+            held = dict(self.totals(table, {"n_rows": ("COUNT", table.slice_column)}).collect())
+            if not (pending := [one for one in pending if held.get(one) != wanted.get(one)]):
+                return
+            log.warning("%s holds the wrong number of rows for %s", table.name, pending)
+        raise VerificationError(f"Could not load exactly the rows of {pending} into {table.name}")
+
+    def read(self, table: WarehouseTable, slices: Collection[int]) -> DataFrame:
+        if not slices:
             return empty_frame(self.spark, table.schema)
         # The bounds only place the cuts between connections; rows outside them are read as well.
+        low, high = min(slices), max(slices)
+        if table.time_column:
+            low, high = (f"{min(max(year, 1), 9999):04}-01-01" for year in (low, high + 1))
         reader = self.spark.read.options(
-            partitionColumn=table.time_column,
-            lowerBound=f"{min(max(min(years), 1), 9999):04}-01-01",
-            upperBound=f"{min(max(max(years), 1), 9999):04}-12-31",
+            partitionColumn=table.time_column or table.slice_column,
+            lowerBound=low,
+            upperBound=high,
             numPartitions=self.connections,
             fetchsize=self.batch_size,
         )
         rows = reader.jdbc(self.url, table.name, properties=dict(self.properties))
-        return conform(rows.where(F.col(table.year_column).isin(*years)), table.schema)
+        return conform(rows.where(F.col(table.slice_column).isin(*slices)), table.schema)
 
     def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
         with self._connection() as connection:
-            year = _quoted(connection, table.year_column)
+            key = _quoted(connection, table.slice_column)
             aggregates = ", ".join(
                 f"{function}({_quoted(connection, column)}) AS {_quoted(connection, name)}"
                 for name, (function, column) in totals.items()
             )
-        query = f"(SELECT {year}, {aggregates} FROM {table.name} GROUP BY {year}) totals"
+        query = f"(SELECT {key}, {aggregates} FROM {table.name} GROUP BY {key}) totals"
         return self.spark.read.jdbc(self.url, query, properties=dict(self.properties))
 
-    def _load_year(self, rows: DataFrame, table: WarehouseTable, year: int, n_rows: int) -> None:
-        for _ in range(self.attempts):
-            with self._statement("DELETE", table, year) as statement:
-                statement.executeUpdate()
-            self._append(rows, table)
-            with self._statement("SELECT COUNT(*)", table, year) as statement:
-                answer = statement.executeQuery()
-                answer.next()
-                n_loaded = answer.getLong(1)
-            if n_loaded == n_rows:
-                return
-            log.warning("%s holds %d rows of %d, not %d", table.name, n_loaded, year, n_rows)
-        raise VerificationError(f"Could not load exactly {n_rows} rows of {year} into {table.name}")
+    def _clear(self, table: WarehouseTable, slices: Sequence[int]) -> None:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            key = _quoted(connection, table.slice_column)
+            for start in range(0, len(slices), _VALUES_PER_STATEMENT):
+                listed = ", ".join(f"{one:d}" for one in slices[start:][:_VALUES_PER_STATEMENT])
+                statement.executeUpdate(f"DELETE FROM {table.name} WHERE {key} IN ({listed})")
 
     def _append(self, rows: DataFrame, table: WarehouseTable) -> None:
         """Insert rows, creating the table if it is missing."""
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         writer.jdbc(self.url, table.name, "append", dict(self.properties))
 
-    @contextmanager
-    def _statement(self, verb: str, table: WarehouseTable, year: int) -> Iterator[JavaObject]:
-        """A prepared statement over the rows of one year."""
-        with self._connection() as connection:
-            sql = f"{verb} FROM {table.name} WHERE {_quoted(connection, table.year_column)} = ?"
-            with closing(connection.prepareStatement(sql)) as statement:
-                statement.setInt(1, year)
-                yield statement
-
     def _connection(self) -> closing[JavaObject]:
         properties = getattr(self.spark._jvm, "java.util.Properties")()
         for name, value in self.properties.items():
@@ -140,45 +148,56 @@ def _quoted(connection: JavaObject, name: str) -> str:
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Parquet tables by year, for warehouses that query files as external tables."""
+    """Parquet tables by slice, for warehouses that query files as external tables."""
 
     spark: SparkSession
     folder: str
 
-    def load(self, rows: DataFrame, table: WarehouseTable, years: Collection[int]) -> None:
-        of_years = rows.where(F.col(table.year_column).isin(*years))
-        replace_years(self._files(table), of_years.select(*table.schema.names), years)
+    def create(self, table: WarehouseTable) -> None:
+        """A table that was never written reads as empty, so there is nothing to do."""
+
+    def load(self, rows: DataFrame, table: WarehouseTable, slices: Collection[int]) -> None:
+        chosen = rows.where(F.col(table.slice_column).isin(*slices))
+        replace_years(self._files(table), chosen.select(*table.schema.names), slices)
 
-    def read(self, table: WarehouseTable, years: Collection[int]) -> DataFrame:
-        return self._files(table).read(table.schema).where(F.col(table.year_column).isin(*years))
+    def read(self, table: WarehouseTable, slices: Collection[int]) -> DataFrame:
+        return self._files(table).read(table.schema).where(F.col(table.slice_column).isin(*slices))
 
     def totals(self, table: WarehouseTable, totals: Totals) -> DataFrame:
         aggregates = (
             F.call_function(function, F.col(column)).alias(name)
             for name, (function, column) in totals.items()
         )
-        return self._files(table).read(table.schema).groupBy(table.year_column).agg(*aggregates)
+        return self._files(table).read(table.schema).groupBy(table.slice_column).agg(*aggregates)
 
     def _files(self, table: WarehouseTable) -> Table:
-        return Table(self.spark, f"{self.folder}/{table.name}", (table.year_column,))
+        return Table(self.spark, f"{self.folder}/{table.name}", (table.slice_column,))
 
 
 def configured_warehouse(spark: SparkSession, fallback_folder: str) -> Warehouse:
-    """The database that the session's ``spark.cupel.warehouse.*`` settings name.
+    """The warehouse that the session's ``spark.cupel.warehouse.*`` settings name.
+
+    ``kind`` is 'jdbc', 'embedded' or 'files'. For 'jdbc', ``url`` is the database's address, and
+    every other setting, such as ``user`` and ``password``, is passed on as a connection property.
+    The other two live in ``fallback_folder``: the Derby database that ships with Spark, which only
+    a single process on a local disk can use, or Parquet tables.
 
-    ``url`` is its JDBC address; every other setting, such as ``user`` and ``password``, is passed
-    on as a connection property. Without an address the warehouse lives in ``fallback_folder``: as
-    the embedded Derby database that ships with Spark if the session is a single process on a
-    local disk, and as Parquet tables otherwise, since other processes cannot open such a database.
+    Without ``kind``, the first of the three that is possible is taken, with a warning if that is
+    'files', since no SQL table is loaded then.
     """
     properties = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if url := properties.pop("url", None):
+    kind, url = properties.pop("kind", None), properties.pop("url", None)
+    if url and kind in (None, "jdbc"):
         return JdbcWarehouse(spark, url, properties)
     scheme, _, path = filesystem.qualified(spark, fallback_folder).partition(":")
-    if runs_in_one_process(spark) and scheme == "file":
+    if runs_in_one_process(spark) and scheme == "file" and kind in (None, "embedded"):
         return JdbcWarehouse(spark, f"jdbc:derby:{path};create=true")
+    if kind not in (None, "files"):
+        raise ValueError(f"This session cannot use a warehouse of kind '{kind}'")
+    if kind is None:
+        log.warning("%surl is not set; writing Parquet tables to %s", SETTINGS_PREFIX, path)
     return FolderWarehouse(spark, fallback_folder)

@@ -12,9 +12,11 @@ from cupel.operators.shaping import empty_frame
 from cupel.sinks.table import Table
 
 
-def yearly_csv(spark: SparkSession, path: str, year_column: str) -> Table:
-    """CSV files with a header line, in folders named ``<year_column>=<year>``."""
-    return Table(spark, path, (year_column,), format="csv")
+def yearly_table(
+    spark: SparkSession, path: str, year_column: str, table_format: str = "csv"
+) -> Table:
+    """Files in folders named ``<year_column>=<year>``; by default CSV with a header line."""
+    return Table(spark, path, (year_column,), format=table_format)
 
 
 def replace_years(table: Table, rows: DataFrame, years: Collection[int] = ()) -> set[int]:

@@ -15,7 +15,7 @@ from cupel.sinks.load_log import LoadLog
 from cupel.sinks.merge import append_missing, upsert
 from cupel.sinks.quarantine import SortedOut, set_aside
 from cupel.sinks.table import Layout, Table, VerificationError, verify
-from cupel.sinks.yearly import replace_years, yearly_csv
+from cupel.sinks.yearly import replace_years, yearly_table
 from cupel.sources.schemas import AIR_READINGS
 from tests.builders import at, reading
 from tests.odd_rows import AWKWARD_TEXTS
@@ -79,7 +79,7 @@ def test_verification_notices_a_wrong_schema_or_count(rows):
 
 
 def test_a_rerun_empties_its_years_that_no_longer_have_rows(spark, rows, tmp_path):
-    files = yearly_csv(spark, f"{tmp_path}/t", "part")
+    files = yearly_table(spark, f"{tmp_path}/t", "part")
     replace_years(files, rows((2018, "a", 1), (2019, "b", 1), (2020, "c", 1)))
     assert replace_years(files, rows((2019, "b", 2)), years=[2019, 2020]) == {2019}
     assert_rows(files.read(rows().schema), [(2018, "a", 1), (2019, "b", 2)])

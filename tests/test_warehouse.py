@@ -71,6 +71,16 @@ def test_the_connection_comes_from_the_session_and_is_not_printed(spark, setting
     assert password not in repr(configured)
 
 
-def test_a_cluster_without_a_database_gets_files(spark):
+def test_a_cluster_without_a_database_gets_files_and_a_warning(spark, caplog):
     with patch.object(warehouses, "runs_in_one_process", return_value=False):
         assert warehouses.configured_warehouse(spark, "/lake") == FolderWarehouse(spark, "/lake")
+    assert "url is not set" in caplog.text
+
+
+def test_a_setting_names_the_kind_of_warehouse(spark, settings, caplog):
+    settings({"spark.cupel.warehouse.kind": "files"})
+    assert warehouses.configured_warehouse(spark, "/lake") == FolderWarehouse(spark, "/lake")
+    assert not caplog.text
+    settings({"spark.cupel.warehouse.kind": "jdbc"})
+    with pytest.raises(ValueError, match="jdbc"):
+        warehouses.configured_warehouse(spark, "/lake")
