@@ -3,73 +3,83 @@
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently, persisted, spread
-from cupel.functions.json_walk import json_leaves_except
+from cupel.execution import Store, concurrently, scratch, spread
 from cupel.functions.times import HOUR_PARTS, hour_parts
 from cupel.operators.joins import lookup_join
-from cupel.operators.json_documents import parse_objects
-from cupel.operators.shaping import conform, empty_frame, flatten_struct, leaf_paths, snake_case
+from cupel.operators.json_documents import as_text, is_object, opened, parse_objects, top_members
+from cupel.operators.shaping import conform, empty_frame, flatten_struct, leaf_paths
 from cupel.sinks.quarantine import set_aside
 from cupel.sinks.table import Layout, Table
 from cupel.sources.csv_files import read_csv_by_header, read_leading_columns
 from cupel.sources.schemas import INT, LONG, TEXT, WEATHER_REPLY, record
 
-# Further fields beyond this many columns stay together in the column ``other_fields``.
-MAX_FURTHER_COLUMNS = 200
+# Year, month, day and hour.
+Hour = tuple[int, int, int, int]
 
 _FOLDERS = (*HOUR_PARTS, "list_index")
 _FILED = record(site_id=LONG, list_index=INT, **dict.fromkeys(HOUR_PARTS, INT), reply=WEATHER_REPLY)
 _DECLARED_PATHS = [".".join(path) for path in leaf_paths(WEATHER_REPLY)]
+_DECLARED_GROUPS = {path[0] for path in leaf_paths(WEATHER_REPLY) if len(path) > 1}
 
 
-def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) -> None:
+def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) -> list[Hour]:
     """Flatten the replies into bronze, replacing only the hours and lists that they belong to.
 
-    Every file starts with the declared columns. A field beyond these gets a text column of its own
-    behind them. Replies that are no JSON object are set aside.
+    Every file starts with the declared columns. Each field beyond these gets a text column of its
+    own behind them; see ``column_names``. Replies that are no JSON object are set aside. Returns
+    the hours that were written.
     """
     spark = responses.sparkSession
     table = Table(spark, f"{bronze_folder}/weather", _FOLDERS, Layout.BALANCED, "csv")
     quarantine = Table(spark, f"{bronze_folder}/weather_quarantine")
-
     unreadable = F.col("reply").isNull()
-    parsed = parse_objects(spread(responses), "body", WEATHER_REPLY, "reply").withColumns(
+    replies = parse_objects(spread(responses), "body", WEATHER_REPLY, "reply").withColumns(
         {
-            "further": json_leaves_except(F.col("body"), _DECLARED_PATHS),
+            "further": F.when(~unreadable, _undeclared(opened(top_members(F.col("body"))))),
             "body": F.when(unreadable, F.col("body")),
         }
     )
 
-    def write_replies() -> None:
-        lists = sites.select("site_id", "list_index")
-        listed = lookup_join(parsed.where(~unreadable), lists, ["site_id"])
+    def write_replies(parsed: DataFrame, store: Store) -> list[Hour]:
+        flat, paths = _flattened(parsed.where(~unreadable), store)
+        listed = lookup_join(flat, sites.select("site_id", "list_index"), ["site_id"])
         filed = listed.withColumns(hour_parts(F.col("run_at"))).select(*_FILED.names, "further")
-        wide = _widen(flatten_struct(filed, "reply"), _common_paths(parsed))
-        table.replace_partitions(wide.withColumn("weather", F.to_json("weather")))
-
-    with persisted(parsed):
-        concurrently(
+        wide = _widen(flatten_struct(filed, "reply"), paths)
+        hours = F.collect_set(F.array(*HOUR_PARTS))
+        seen = table.replace_partitions(wide.withColumn("weather", F.to_json("weather")), hours=hours)
+        return sorted(map(tuple, seen["hours"]))
+
+    with scratch(spark, "replies") as store:
+        parsed = store(replies)
+        written, _ = concurrently(
             spark,
-            write_replies,
+            lambda: write_replies(parsed, store),
             lambda: set_aside(quarantine, parsed.where(unreadable).select(*responses.columns)),
         )
+    return written
 
 
-def read_bronze(spark: SparkSession, bronze_folder: str, further: bool = False) -> DataFrame:
+def read_bronze(
+    spark: SparkSession, bronze_folder: str, further: bool = False, hours: Collection[Hour] = ()
+) -> DataFrame:
     """All hours as one table with the declared columns, typed.
 
     With ``further``, every other column that any hour has follows as text. Finding these takes a
-    look at the header line of each file.
+    look at the header line of each file, so name the ``hours`` if only some are wanted.
     """
     path = f"{bronze_folder}/weather"
     declared = flatten_struct(empty_frame(spark, _FILED), "reply").schema
-    if further:
-        files = read_csv_by_header(spark, path, keep_empty_text=True)
-        texts = conform(files, record(**dict.fromkeys([*declared.names, *files.columns], TEXT)))
+    if further or hours:
+        folders = ["year={}/month={}/day={}/hour={}".format(*hour) for hour in hours]
+        files = read_csv_by_header(spark, path, keep_empty_text=True, subfolders=folders)
+        names = [*declared.names, *(files.columns if further else [])]
+        texts = conform(files, record(**dict.fromkeys(names, TEXT)))
     else:
         texts = read_leading_columns(spark, path, declared.names)
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in declared}
@@ -77,20 +87,53 @@ def read_bronze(spark: SparkSession, bronze_folder: str, further: bool = False)
     return texts.withColumns(typed)
 
 
-def _common_paths(parsed: DataFrame) -> list[str]:
-    paths = parsed.select(F.explode(F.map_keys("further")).alias("path")).groupBy("path").count()
-    commonest = paths.orderBy(F.desc("count"), "path").limit(MAX_FURTHER_COLUMNS)
-    return sorted(row.path for row in commonest.collect())
+def column_names(paths: Iterable[str], taken: Collection[str]) -> dict[str, str]:
+    """A column name for each dotted path: ``rain.1h`` becomes ``rain_1h``.
+
+    Where that name is not plain lower-case ASCII, is taken, or would pass for a field of a declared
+    group, it is made plain and ends in a checksum of the exact path: ``uv_index__f3492378``.
+    """
+    names, used = {}, set(taken)
+    for path in sorted(paths):
+        name = path.replace(".", "_")
+        group = name.partition("_")[0]
+        misleads = group in _DECLARED_GROUPS and name.replace("_", ".", 1) != path
+        if misleads or name in used or not re.fullmatch(r"[a-z0-9]+(_[a-z0-9]+)*", name):
+            plain = "_".join(re.findall(r"[a-z0-9]+", name.lower())) or "field"
+            name = f"{plain}__{zlib.crc32(path.encode()):08x}"
+        names[path] = name
+        used.add(name)
+    return names
+
+
+def _undeclared(members: Column) -> Column:
+    return F.filter(members, lambda one: one["value"].isNotNull() & _is_further(one))
+
+
+def _is_further(member: Column) -> Column:
+    return is_object(member["value"]) | ~member["path"].isin(_DECLARED_PATHS)
+
+
+def _flattened(replies: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
+    """Open the ``further`` members until none is an object, and list their paths.
+
+    Replies usually nest two levels deep, which the first pass has opened already.
+    """
+    while True:
+        members = replies.select(F.inline("further"))
+        found = members.select("path", is_object(F.col("value"))).distinct().collect()
+        if not any(nested for _, nested in found):
+            return replies, [path for path, _ in found]
+        replies = store(replies.withColumn("further", _undeclared(opened(opened(F.col("further"))))))
 
 
 def _widen(rows: DataFrame, paths: list[str]) -> DataFrame:
-    """Turn the map ``further`` into a column per path; what gets no plain, free name stays JSON."""
-    taken, path_by_name = {*rows.columns, "other_fields"}, {}
-    for path in paths:
-        name = snake_case(path)
-        if re.fullmatch(r"[a-z0-9][a-z0-9_]*", name) and name not in taken:
-            path_by_name.setdefault(name, path)
-    columns = {name: F.col("further")[path] for name, path in path_by_name.items()}
-    others = F.map_filter("further", lambda path, _: ~path.isin(*path_by_name.values()))
-    columns["other_fields"] = F.nullif(F.to_json(others), F.lit("{}"))
-    return rows.withColumns(columns).drop("further")
+    """Turn the members ``further`` into a column per path. Of a repeated key the last counts."""
+    latest_first = F.reverse("further")
+    texts = F.transform(latest_first["value"], as_text)
+    listed = rows.withColumns({"_paths": latest_first["path"], "_texts": texts})
+    columns = (
+        F.get("_texts", (F.array_position("_paths", path) - 1).cast("int")).alias(name)
+        for path, name in column_names(paths, rows.columns).items()
+    )
+    return listed.select(*rows.drop("further").columns, *columns)

@@ -6,12 +6,19 @@ A job that stores tables puts them into ``folder``, by default a new one under
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.execution import new_folder
-from cupel.plans.weather import bronze, gold, reports, silver, sites
+from cupel.functions.times import instant
+from cupel.plans.weather import bronze, gold, lake, reports, silver, sites
 from cupel.sources.inputs import read_input
 
+# The job that works in two runs takes the replies from this full hour on in the second.
+SECOND_RUN_FROM = datetime(2022, 9, 3, 12, tzinfo=timezone.utc)
+
 
 def city_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's city as coordinates: the first geocoder candidate in its state or country."""
@@ -40,6 +47,18 @@ def weather_gold(spark: SparkSession, data_dir: str, folder: str | None = None)
     return gold.read_gold(spark, folder)
 
 
+def weather_replies_to_gold(
+    spark: SparkSession, data_dir: str, folder: str | None = None, table_format: str = "orc"
+) -> DataFrame:
+    """Gold after two runs have taken the replies through widening bronze and stored silver."""
+    folder = folder or new_folder(spark, "weather-lake")
+    layers = [f"{folder}/{layer}" for layer in ("bronze", "silver", "gold")]
+    responses, is_earlier = _responses(spark, data_dir), F.col("run_at") < instant(SECOND_RUN_FROM)
+    for in_run in (is_earlier, ~is_earlier):
+        lake.run_lake(responses.where(in_run), _sites(spark, data_dir), *layers, table_format)
+    return gold.read_gold(spark, layers[-1])
+
+
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's daily temperature range, humidity and wind."""
     return reports.daily_summary(read_input(spark, data_dir, "weather_readings"))

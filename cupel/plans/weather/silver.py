@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import spread
+from cupel.execution import concurrently, spread
+from cupel.functions.times import HOUR_PARTS
 from cupel.operators.json_documents import parse_objects
+from cupel.operators.shaping import aliased, conform
 from cupel.sinks.quarantine import SortedOut
 from cupel.sinks.table import Table
-from cupel.sources.schemas import DOUBLE, LONG, TEXT, record
+from cupel.sources.schemas import DOUBLE, FILE_COLUMNS, LONG, TEXT, WEATHER_READINGS, record
 
 _OBSERVATION = record(
     cod=TEXT,
@@ -20,11 +22,19 @@ _OBSERVATION = record(
     wind=record(speed=DOUBLE, gust=DOUBLE),
     dt=LONG,
 )
+_BRONZE_COLUMNS = {
+    "lon": "coord_lon",
+    "lat": "coord_lat",
+    **{name: f"main_{name}" for name in _OBSERVATION["main"].dataType.names},
+    "wind_speed": "wind_speed",
+    "wind_gust": "wind_gust",
+    "datetime": "dt",
+}
 
 
 def is_good(reply: Column) -> Column:
     """Whether a parsed reply reports success. The service sends its code as number or as text."""
-    return reply["cod"].eqNullSafe("200")
+    return _is_success(reply["cod"])
 
 
 def write_silver(responses: DataFrame, silver_folder: str, delivery: str = "all") -> DataFrame:
@@ -32,7 +42,7 @@ def write_silver(responses: DataFrame, silver_folder: str, delivery: str = "all"
 
     An observation that several sites or runs brought is kept once, with the first run's time. The
     files go where the gold jobs look for their input. Writing a delivery of the same name again
-    replaces it.
+    replaces it, unless nothing has changed.
     """
     spark, good = responses.sparkSession, is_good(F.col("reply"))
     replies = parse_objects(spread(responses), "body", _OBSERVATION, "reply")
@@ -49,4 +59,27 @@ def write_silver(responses: DataFrame, silver_folder: str, delivery: str = "all"
     )
     values = observations.drop("run_at").columns
     distinct = observations.groupBy(*values).agg(F.min("run_at").alias("first_run_at"))
-    return Table(spark, f"{silver_folder}/weather_readings/{delivery}").store(distinct)
+    return Table(spark, f"{silver_folder}/weather_readings/{delivery}").store_changed(distinct)
+
+
+def write_silver_from_bronze(
+    bronze: DataFrame, silver_folder: str, delivery: str, table_format: str = "parquet"
+) -> DataFrame:
+    """Like ``write_silver``, from wide bronze rows; the pressure levels are further columns there."""
+    spark, good = bronze.sparkSession, _is_success(F.col("cod"))
+    errors = bronze.where(~good).select("site_id", "list_index", *HOUR_PARTS, "cod")
+    quarantine = Table(spark, f"{silver_folder}/weather_errors/{delivery}", format=table_format)
+    silver = Table(spark, f"{silver_folder}/weather_readings/{delivery}", format=table_format)
+    present = {name: wide for name, wide in _BRONZE_COLUMNS.items() if wide in bronze.columns}
+    typed = conform(bronze.where(good).select(*aliased(present)), WEATHER_READINGS)
+    stored, _ = concurrently(
+        spark,
+        lambda: silver.store_changed(typed.drop(*FILE_COLUMNS).distinct()),
+        lambda: quarantine.overwrite(errors),
+    )
+    return stored
+
+
+def _is_success(code: Column) -> Column:
+    number = F.when(code.rlike(r"\A[1-9]\d*(\.\d+)?([eE][-+]?\d+)?\z"), code.try_cast("double"))
+    return number.eqNullSafe(200)

@@ -20,7 +20,7 @@ POSITIONED = has_position("lat", "lon")
 OBSERVED_AT = "make_timestamp(datetime * 1000000)"
 
 _REPLIES = f"(SELECT site_id, run_at, {json_object('body')} AS j FROM weather_responses)"
-_IS_GOOD = f"{json_text('j', 'cod')} = '200'"
+_IS_GOOD = f"coalesce({json_number('j', 'cod')} = 200, {json_text('j', 'cod')} = '200')"
 _DISTINCT_READINGS = f"""(
 SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_readings
 WHERE {POSITIONED} AND {{condition}})
@@ -82,6 +82,12 @@ SELECT temp AS temperature, feels_like, humidity, sea_level AS above_sea_level,
 FROM {_DISTINCT_READINGS.format(condition="file_modified_at > TIMESTAMP '2012-08-30'")}
 """
 
+GOLD_FROM_REPLIES = f"""
+SELECT temp AS temperature, feels_like, humidity, sea_level AS above_sea_level, wind_speed,
+       wind_gust, {time_id_at(OBSERVED_AT)} AS time_id, {LOCATION_ID} AS location_id
+FROM ({SILVER_OBSERVATIONS}) WHERE {POSITIONED}
+"""
+
 DAILY_SUMMARY = f"""
 SELECT {LOCATION_ID} AS location_id, CAST({OBSERVED_AT} AS DATE) AS weather_date,
        count(*) AS n_readings, count(DISTINCT hour({OBSERVED_AT})) AS n_hours,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,12 +46,19 @@ def test_a_rerun_widens_bronze_and_replaces_only_its_own_hours_and_lists(
     assert fetch(quarantined.select("body")) == [("<html>",)]
 
 
-def test_fields_that_get_no_column_are_not_lost(spark, write_bronze, tmp_path, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_FURTHER_COLUMNS", 3)
-    write_bronze(response(1, reply(**{"Name": "clash", "a,b": "1", "uv": [2], "zenith": "3"})))
-    wide = bronze.read_bronze(spark, str(tmp_path), further=True)
-    ((uv, others),) = fetch(wide.select("uv", "other_fields"))
-    assert (uv, json.loads(others)) == ("[2]", {"Name": "clash", "a,b": "1", "zenith": "3"})
+def test_every_further_field_gets_a_column_of_its_own(spark, write_bronze, tmp_path):
+    many = {f"extra_{number}": number for number in range(230)}
+    odd = {"Name": "a", "uv-index": "b", "main_sea_level": "c", "rain.1h": "d", "雪": "e", "": "f"}
+    plain = {"uv": [2, "~"], "code": "12", "a": {"b": {"c": {"d": {"e": "{deep}"}, "none": None}}}}
+    write_bronze(response(1, reply(**many, **odd, **plain)), response(1, reply(rain={"1h": 0.5})))
+
+    declared, wide = (bronze.read_bronze(spark, str(tmp_path), more) for more in (False, True))
+    further = wide.drop(*declared.columns)
+    found = {k: v for row in further.collect() for k, v in row.asDict().items() if v is not None}
+    assert set(found) == set(further.columns)
+    assert sorted(found.pop(name) for name in further.columns if "__" in name) == list("abcdef")
+    expected = {"uv": '[2,"~"]', "code": '"12"', "a_b_c_d_e": "{deep}", "rain_1h": "0.5"}
+    assert found == expected | {name: str(value) for name, value in many.items()}
 
 
 def test_silver_quarantines_bad_replies_and_feeds_the_gold_job(spark, odd_dir, tmp_path):
