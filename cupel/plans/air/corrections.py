@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import all_present
+from cupel.plans.air.buckets import by_station, station_bucket
 from cupel.plans.air.facts import MEANS, TRUE_CALENDAR, with_means
 from cupel.plans.air.readings import HOUR, POSITION, READINGS, location_id, time_id
-from cupel.sinks.merge import merge_partitions
-from cupel.sinks.table import Table
 from cupel.sources.schemas import DOUBLE, INT, TEXT, record
 
-_PARTITION = ("utc_year", "station_bucket")
 _KEY = ("station_bucket", "location", *POSITION, *HOUR)
 _FACT = record(
     location=TEXT,
@@ -26,28 +24,22 @@ _FACT = record(
 class CorrectedFacts:
     """One fact per station, position and hour, with means by the true calendar.
 
-    Corrections are merged into a narrow table of current readings, from which the wide facts are
-    derived. A single new reading changes the yearly mean on every row of its station, so both
-    tables are divided by year and by a hash of the station's name, and a merge rewrites only the
-    buckets of the stations that it concerns. A gold folder must keep its number of ``buckets``.
+    Each merge appends its readings to a narrow table of versions, and derives the wide facts anew
+    from the latest ones, but only in the ``buckets`` of the stations that it concerns.
     """
 
-    def __init__(self, spark: SparkSession, gold_folder: str, buckets: int = 8):
-        self.readings = Table(spark, f"{gold_folder}/current_readings", _PARTITION)
-        self.facts = Table(spark, f"{gold_folder}/corrected_fact", _PARTITION)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, gold_folder: str, buckets: int | None = None):
+        self.versions = by_station(spark, f"{gold_folder}/reading_versions")
+        self.facts = by_station(spark, f"{gold_folder}/corrected_fact")
+        self._bucket = station_bucket(spark, gold_folder, buckets)
 
     def merge(self, readings: DataFrame) -> None:
         """Merge readings that ``for_gold`` selects, in any order. After a stop, merge again."""
-        bucket = F.pmod(F.xxhash64("location"), F.lit(self.buckets)).cast("int")
-        new = (
-            readings.where(all_present("location", *HOUR))
-            .withColumn("station_bucket", bucket)
-            .select(*_KEY, "file_modified_at", *READINGS)
-        )
-        touched = self.readings.partitions_of(new)
-        merge_partitions(self.readings, new, _latest, touched)
-        current = self.readings.read_partitions(touched, new.schema)
+        usable = readings.where(all_present("location", *HOUR)).select("*", self._bucket)
+        new = _latest(usable)
+        self.versions.append(new)
+        touched = self.versions.partitions_of(usable)
+        current = _latest(self.versions.read_partitions(touched, new.schema))
         facts = with_means(current, current, TRUE_CALENDAR).select("*", location_id(), time_id())
         self.facts.replace_partitions(facts.select(*_FACT.names, "station_bucket"))
 

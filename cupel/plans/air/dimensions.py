@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import MISSING_TEXT
@@ -11,27 +11,45 @@ from cupel.sinks.merge import append_missing
 from cupel.sinks.table import Layout, Table
 
 
-def extend_locations(readings: DataFrame, gold_folder: str) -> DataFrame:
-    """Add the stations of readings that ``for_gold`` selects; return the whole dimension.
+def locations(readings: DataFrame) -> DataFrame:
+    """The stations of readings that ``for_gold`` selects.
 
     A ``location_id`` repeats if a station has two names, or its city two spellings.
     """
     stations = readings.select(*POSITION, "location", "city", "country").distinct()
-    rows = stations.select(location_id(), "*")
-    table = Table(readings.sparkSession, f"{gold_folder}/location")
-    append_missing(table, rows)
-    return table.read(rows.schema)
+    return stations.select(location_id(), "*")
 
 
-def extend_hours(readings: DataFrame, gold_folder: str) -> DataFrame:
-    """Add the hours of readings that ``for_gold`` selects; return the whole dimension.
+def hours(readings: DataFrame) -> DataFrame:
+    """The hours of readings that ``for_gold`` selects.
 
-    The folders are named by a copy of the year, so that ``utc_year`` stays inside the files for
+    Their folders are named by a copy of the year, so that ``utc_year`` stays inside the files for
     warehouses that load them one by one.
     """
-    hours = readings.select(*reversed(HOUR)).distinct()
-    rows = hours.select(time_id(), "*", F.col("utc_year").alias("year"))
-    table = Table(readings.sparkSession, f"{gold_folder}/time", ("year",), Layout.BALANCED)
+    distinct = readings.select(*reversed(HOUR)).distinct()
+    return distinct.select(time_id(), "*", F.col("utc_year").alias("year"))
+
+
+def location_table(spark: SparkSession, gold_folder: str, table_format: str = "parquet") -> Table:
+    """Where the ``locations`` lie."""
+    return Table(spark, f"{gold_folder}/location", format=table_format)
+
+
+def time_table(spark: SparkSession, gold_folder: str, table_format: str = "parquet") -> Table:
+    """Where the ``hours`` lie: each write adds one file per year, in order of time."""
+    return Table(spark, f"{gold_folder}/time", ("year",), Layout.ONE_FILE, table_format, HOUR)
+
+
+def extend_locations(readings: DataFrame, gold_folder: str) -> DataFrame:
+    """Add the ``locations`` that are new; return the whole dimension."""
+    table, rows = location_table(readings.sparkSession, gold_folder), locations(readings)
+    append_missing(table, rows)
+    return table.read(rows.schema)
+
+
+def extend_hours(readings: DataFrame, gold_folder: str) -> DataFrame:
+    """Add the ``hours`` that are new; return the whole dimension."""
+    table, rows = time_table(readings.sparkSession, gold_folder), hours(readings)
     append_missing(table, rows, prune=False)
     return table.read(rows.schema).drop("year")
 

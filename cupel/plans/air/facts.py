@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,17 +50,21 @@ def with_means(rows: DataFrame, readings: DataFrame, calendar: Calendar) -> Data
 
 
 def facts(
-    readings: DataFrame, calendar: Calendar = BY_NUMBER, count_repeats: bool = True
+    readings: DataFrame,
+    calendar: Calendar = BY_NUMBER,
+    count_repeats: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One fact per distinct reading among those that ``for_gold`` selects.
 
     A reading that was delivered twice weighs twice in the means, unless ``count_repeats`` is off.
+    The columns ``keep`` follow those of a fact.
     """
     distinct = readings.drop(*FILE_COLUMNS).distinct()
     averaged = with_means(distinct, readings if count_repeats else distinct, calendar)
-    return averaged.select(time_id(), "utc_year", location_id(), *READINGS, *MEANS)
+    return averaged.select(time_id(), "utc_year", location_id(), *READINGS, *MEANS, *keep)
 
 
-def fact_table(spark: SparkSession, gold_folder: str) -> Table:
+def fact_table(spark: SparkSession, gold_folder: str, table_format: str = "parquet") -> Table:
     """Facts in one folder per year."""
-    return Table(spark, f"{gold_folder}/fact", ("utc_year",))
+    return Table(spark, f"{gold_folder}/fact", ("utc_year",), format=table_format)

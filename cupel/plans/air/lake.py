@@ -5,7 +5,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,17 @@ from pyspark.sql import functions as F
 from cupel.execution import concurrently
 from cupel.functions.times import instant
 from cupel.operators.shaping import empty_frame, union_labelled
+from cupel.plans.air import dimensions
+from cupel.plans.air.buckets import by_station, station_bucket
 from cupel.plans.air.dimensions import extend_hours, extend_locations
 from cupel.plans.air.facts import fact_table, facts
 from cupel.plans.air.readings import REPORTING_PERIOD, Period, for_gold
 from cupel.plans.weather import gold as weather_gold
 from cupel.sinks.load_log import BEFORE_ALL_FILES, LoadLog
 from cupel.sinks.table import Table
+from cupel.sources import filesystem
 from cupel.sources.inputs import read_input
-from cupel.sources.schemas import TEXT, record
+from cupel.sources.schemas import FILE_COLUMNS, TEXT, record
 
 SOURCES = {"air": "air_readings", "weather": "weather_readings"}
 # Each gold table and the source that feeds it.
@@ -47,8 +52,7 @@ def append_increment(
     new = for_gold(load.rows, period)
     table = Table(spark, f"{gold_folder}/fact", ("utc_year", "load"))
     appended = facts(new).withColumn("load", F.lit(load.number))
-    if any("/load=" not in file for file in table.read(appended.schema).inputFiles()):
-        raise ValueError(f"{table.path} holds rebuilt facts; append to a gold folder of its own")
+    _require_layout(table, "rebuilt facts")
     concurrently(
         spark,
         lambda: table.replace_partitions(appended),
@@ -59,11 +63,18 @@ def append_increment(
     return table.read(appended.schema).where(F.col("load") == load.number).drop("load")
 
 
-def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_PERIOD) -> None:
+def refresh_air(
+    silver: DataFrame,
+    gold_folder: str,
+    period: Period = REPORTING_PERIOD,
+    buckets: int | None = None,
+) -> None:
     """If there are new silver files, extend the dimensions and make the facts those of a rebuild.
 
-    New readings change the yearly means on their stations' older facts, and a regular delivery
-    covers nearly all stations. So the period's year is recomputed; other years stay untouched.
+    New readings change the yearly means on their stations' older facts. So gold keeps the period's
+    readings in ``buckets`` by station, and recomputes the facts of the buckets that got new ones.
+    Only if the period has changed, or a loaded file was replaced or removed, is all of silver read
+    again. The facts of other years stay untouched.
     """
     spark = silver.sparkSession
     log = LoadLog(spark, gold_folder, "air")
@@ -71,16 +82,43 @@ def refresh_air(silver: DataFrame, gold_folder: str, period: Period = REPORTING_
     if load is None:
         return
 
-    if not for_gold(load.rows, period).isEmpty():
-        # The dimensions see all readings too, so that they fit the facts if the period has grown.
-        readings = for_gold(silver, period)
-        concurrently(
-            spark,
-            lambda: fact_table(spark, gold_folder).replace_partitions(facts(readings)),
-            lambda: extend_locations(readings, gold_folder),
-            lambda: extend_hours(readings, gold_folder),
-        )
+    fact_files = by_station(spark, f"{gold_folder}/fact")
+    _require_layout(fact_files, "facts that are not divided by station")
+    kept, marker = by_station(spark, f"{gold_folder}/readings", "load"), f"{gold_folder}/_covered"
+    n_files = silver.select(*FILE_COLUMNS).distinct().count()
+    continues = filesystem.read_marker(spark, marker) == f"{period} {n_files - load.n_files}"
+    readings = for_gold(load.rows if continues else silver, period).drop(*FILE_COLUMNS)
+    bucket = station_bucket(spark, gold_folder, buckets)
+    filed = readings.select("*", bucket, F.lit(load.number).alias("load"))
+
+    def update_facts() -> None:
+        (kept.replace_partitions if continues else kept.overwrite)(filed)
+        touched = kept.read_partitions(fact_files.partitions_of(filed), filed.schema).drop("load")
+        fact_files.replace_partitions(facts(touched, keep=["station_bucket"]))
+
+    filesystem.write_line(spark, marker, "in progress")
+    concurrently(
+        spark,
+        update_facts,
+        lambda: extend_locations(readings, gold_folder),
+        lambda: extend_hours(readings, gold_folder),
+    )
     log.commit(load)
+    filesystem.write_line(spark, marker, f"{period} {n_files}")
+
+
+def rebuild(
+    silver: DataFrame, gold_folder: str, period: Period, table_format: str = "parquet"
+) -> DataFrame:
+    """Overwrite the facts and both dimensions from all of ``silver``; return the stored facts."""
+    place, readings = (silver.sparkSession, gold_folder, table_format), for_gold(silver, period)
+    stored_facts, *_ = concurrently(
+        silver.sparkSession,
+        lambda: fact_table(*place).store(facts(readings)),
+        lambda: dimensions.location_table(*place).overwrite(dimensions.locations(readings)),
+        lambda: dimensions.time_table(*place).overwrite(dimensions.hours(readings)),
+    )
+    return stored_facts
 
 
 def run_lake(
@@ -89,16 +127,17 @@ def run_lake(
     gold_folder: str,
     until: datetime | None = None,
     period: Period = REPORTING_PERIOD,
+    buckets: int | None = None,
 ) -> None:
     """Bring all four gold tables up to date with the silver files that arrived ``until`` then.
 
-    Each source has its own watermark, which moves only after its tables are written. A source
+    Each source has its own log of files, which grows only after its tables are written. A source
     without new files writes nothing and does not hold up the other.
     """
-    air, weather = _arrived(spark, silver_folder, until)
+    air, weather = (_arrived(spark, silver_folder, source, until) for source in SOURCES)
     concurrently(
         spark,
-        lambda: refresh_air(air, gold_folder, period),
+        lambda: refresh_air(air, gold_folder, period, buckets),
         lambda: weather_gold.append_new_files(weather, gold_folder, BEFORE_ALL_FILES),
     )
 
@@ -109,19 +148,32 @@ def run_increment(
     gold_folder: str,
     until: datetime | None = None,
     period: Period = REPORTING_PERIOD,
+    sources: Collection[str] = tuple(SOURCES),
 ) -> None:
     """Like ``run_lake``, for frequent runs: it only appends, and leaves older means as they are."""
-    air, weather = _arrived(spark, silver_folder, until)
-    concurrently(
-        spark,
-        lambda: append_increment(air, gold_folder, period=period),
-        lambda: weather_gold.append_new_files(weather, gold_folder),
-    )
+    appenders = {
+        "air": partial(append_increment, period=period),
+        "weather": weather_gold.append_new_files,
+    }
 
+    def append(source: str) -> None:
+        silver = _arrived(spark, silver_folder, source, until)
+        appenders[source](silver, gold_folder, BEFORE_ALL_FILES)
 
-def _arrived(spark: SparkSession, silver_folder: str, until: datetime | None) -> list[DataFrame]:
+    concurrently(spark, *(partial(append, source) for source in sources))
+
+
+def _arrived(spark: SparkSession, folder: str, source: str, until: datetime | None) -> DataFrame:
     in_time = F.lit(True) if until is None else F.col("file_modified_at") <= instant(until)
-    return [read_input(spark, silver_folder, name).where(in_time) for name in SOURCES.values()]
+    return read_input(spark, folder, SOURCES[source]).where(in_time)
+
+
+def _require_layout(table: Table, other_kind: str) -> None:
+    """One entry of one year shows how the stored facts are divided."""
+    year = filesystem.some_entry(table.spark, table.path)
+    entry = year and filesystem.some_entry(table.spark, f"{table.path}/{year}")
+    if entry and not entry.startswith(f"{table.partition_by[1]}="):
+        raise ValueError(f"{table.path} holds {other_kind}; use a gold folder of its own")
 
 
 def loaded_files(spark: SparkSession, gold_folder: str) -> DataFrame:
@@ -135,7 +187,7 @@ def gold_status(spark: SparkSession, gold_folder: str) -> DataFrame:
     any_column = record(location_id=TEXT)
     status = {}
     for name, source in GOLD_TABLES.items():
-        watermark = LoadLog(spark, gold_folder, source).entries().agg(F.max("through")).scalar()
+        watermark = LoadLog(spark, gold_folder, source).entries().agg(F.max("modified_at")).scalar()
         stored = Table(spark, f"{gold_folder}/{name}").read(any_column)
         counted = stored.agg(F.count("*").alias("n_rows"))
         status[name] = counted.withColumn("watermark", watermark)

@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from cupel.execution import new_folder
 from cupel.functions.times import instant
-from cupel.plans.air import dimensions, facts, lake, reports, silver, stations, with_weather
+from cupel.plans.air import (
+    dimensions,
+    facts,
+    lake,
+    publishing,
+    reports,
+    silver,
+    stations,
+    with_weather,
+)
 from cupel.plans.air.corrections import CorrectedFacts
 from cupel.plans.air.readings import for_gold
 from cupel.sinks.load_log import files_after
+from cupel.sinks.warehouse import Warehouse, configured_warehouse
 from cupel.sources.inputs import read_input
 
 # The default watermark. The jobs that work in several runs take the files up to here in the first.
@@ -63,9 +73,11 @@ def air_fact_true_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.facts(for_gold(_air(spark, data_dir)), facts.TRUE_CALENDAR, count_repeats=False)
 
 
-def air_fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def air_fact_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """The facts after later files have corrected earlier ones, with every mean up to date."""
-    table = CorrectedFacts(spark, folder or new_folder(spark, "gold"))
+    table = CorrectedFacts(spark, folder or new_folder(spark, "gold"), buckets)
     for readings in _two_runs(spark, data_dir):
         table.merge(readings)
     return table.read()
@@ -90,15 +102,31 @@ def air_time_dimension(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def air_weather_lake_run(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """The state of the four gold tables after three scheduled runs, the last with nothing new."""
     folder = folder or new_folder(spark, "gold")
     for until in (WATERMARK, None, None):
-        lake.run_lake(spark, data_dir, folder, until)
+        lake.run_lake(spark, data_dir, folder, until, buckets=buckets)
     return lake.gold_status(spark, folder)
 
 
+def air_weather_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    warehouse: Warehouse | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Control totals of the warehouse's four tables, after two runs have each been loaded."""
+    folder = folder or new_folder(spark, "air-warehouse")
+    warehouse = warehouse or configured_warehouse(spark, f"{folder}/warehouse")
+    for until in (WATERMARK, None):
+        lake.run_lake(spark, data_dir, f"{folder}/gold", until, buckets=buckets)
+        publishing.publish(spark, f"{folder}/gold", warehouse)
+    return publishing.control_totals(warehouse)
+
+
 def air_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily, monthly and yearly mean and range per pollutant, by real dates."""
     return reports.means_by_period(_air(spark, data_dir))

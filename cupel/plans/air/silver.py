@@ -68,14 +68,17 @@ def hourly_readings(counting: DataFrame) -> DataFrame:
     return hourly.select(*_STATION, *parts, *READINGS)
 
 
-def write_silver(objects: DataFrame, silver_folder: str, delivery: str = "all") -> DataFrame:
+def write_silver(
+    objects: DataFrame, silver_folder: str, delivery: str = "all", table_format: str = "parquet"
+) -> DataFrame:
     """Turn one delivery of feed files into silver files and a quarantine; return the silver rows.
 
     The files go where the gold jobs look for their input. Writing a delivery of the same name
-    again replaces it.
+    again replaces it, unless its measurements are the same; then gold sees nothing new.
     """
     spark, lines = objects.sparkSession, measurements(objects)
     parsed = SortedOut(spark, f"{silver_folder}/air_measurements/{delivery}")
     parsed.overwrite(lines, usable=F.col("rejected").isNull())
-    silver = Table(spark, f"{silver_folder}/air_readings/{delivery}")
-    return silver.store(hourly_readings(parsed.read(lines.schema).kept))
+    counting = parsed.read(lines.schema).kept
+    silver = Table(spark, f"{silver_folder}/air_readings/{delivery}", format=table_format)
+    return silver.store_changed(hourly_readings(counting), source=counting)

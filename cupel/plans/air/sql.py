@@ -38,11 +38,11 @@ def _means(**parts_by_period: str) -> str:
     )
 
 
-def _facts(condition: str) -> str:
+def _facts(condition: str, readings: str = "air_readings") -> str:
     return f"""
 SELECT {_TIME_ID} AS time_id, utc_year, {LOCATION_ID} AS location_id, {READINGS},
        {_means(daily='utc_day', monthly='utc_month', yearly='utc_year')}
-FROM air_readings WHERE {condition}
+FROM {readings} WHERE {condition}
 QUALIFY row_number() OVER (PARTITION BY location_id, {_IDENTITY}) = 1
 """
 
@@ -100,6 +100,11 @@ WHERE t IS NOT NULL AND v IS NOT NULL AND unit = 'ppm' AND pollutant IN ({_POLLU
 GROUP BY ALL
 """
 
+FACTS_FROM_LANDED = _facts(
+    f"utc_year = 2022 AND utc_month = 10 AND {POSITIONED}",
+    f"({SILVER_READINGS.replace('feed_objects', 'landed')})",
+)
+
 REJECTED_LINES = f"""{_FEED_LINES}
 SELECT bucket_name,
        CASE WHEN NOT is_object THEN 'not_an_object' WHEN t IS NULL THEN 'unreadable_time'
@@ -146,6 +151,23 @@ FROM (SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_rea
       WHERE {weather.POSITIONED})
 """
 
+WAREHOUSE_TOTALS = f"""
+SELECT 'location' AS warehouse_table, CAST(NULL AS VARCHAR) AS time_id, count(*) AS n_rows,
+       count(DISTINCT location_id) AS n_positions, CAST(NULL AS DOUBLE) AS control_sum
+FROM ({LOCATION_DIMENSION}) HAVING count(*) > 0
+UNION ALL
+SELECT 'time', time_id, count(*), NULL, NULL FROM ({TIME_DIMENSION}) GROUP BY time_id
+UNION ALL
+SELECT 'fact', time_id, count(*), count(DISTINCT location_id), sum(pm25_ppm_yearly)
+FROM ({ALL_FACTS}) GROUP BY time_id
+UNION ALL
+SELECT 'weather', {time_id_at(weather.OBSERVED_AT)} AS time_id, count(*),
+       count(DISTINCT {weather.LOCATION_ID}), sum(temp)
+FROM (SELECT DISTINCT * EXCLUDE (source_file, file_modified_at) FROM weather_readings
+      WHERE {weather.POSITIONED})
+GROUP BY time_id
+"""
+
 MEANS_BY_PERIOD = f"""
 SELECT location, pollutant,
        ['day', 'month', NULL, 'year'][grouping(utc_month, utc_day) + 1] AS period_kind,
