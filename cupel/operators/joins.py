@@ -31,10 +31,15 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(partners), same_key, how).drop(*partners.values())
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_salt: int = 500,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An ordinary left join, for keys that may repeat on both sides.
+    """An ordinary left or inner join, for keys that may repeat on both sides.
 
     Such a key is small going in and huge coming out, so adaptive execution, which weighs input
     bytes, misses it. Here the left rows of each frequent key are dealt out over several salts and
@@ -42,7 +47,8 @@ def salted_left_join(
     are broadcast. The rest join unsalted, and the result is the same either way.
 
     Rows are dealt by position so that exact copies spread too. A retried task must therefore see
-    ``left`` in the same order: pass stored data, or a projection of it.
+    ``left`` in the same order: pass stored data, or a projection of it. Where the rows of a key
+    differ in some columns, name those as ``dealt_by`` instead.
     """
     key_hash = F.xxhash64(*keys).alias("_key")
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
@@ -50,16 +56,26 @@ def salted_left_join(
     hottest = frequent.orderBy(F.desc("count"), "_key").limit(MAX_SALTED_KEYS)
     hot_keys = checkpoint(hottest.select("_key", salts))
     if hot_keys.isEmpty():
-        return left.join(right, list(keys), "left")
+        return left.join(right, list(keys), how)
+
+    # With a stated number of tasks, adaptive execution does not merge the salts for their few bytes.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        slotted = marked.withColumn("_salt", salt).withColumn("_slot", F.xxhash64("_key", "_salt"))
+        return slotted.drop("_key", "_salts", "_salt").repartition(n_tasks, "_slot")
 
     n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(left, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_salts))
+    lot = F.xxhash64(*dealt_by or [F.monotonically_increasing_id()])
+    dealt = salted(left, F.pmod(lot, n_salts))
     copied = salted(right.where(all_present(*keys)), F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    partners = {name: f"_right_{name}" for name in (*keys, "_slot")}
+    # Written as a range, the test of the keys does not make Spark shuffle by them once more.
+    same_keys = [F.col(key).between(F.col(partners[key]), F.col(partners[key])) for key in keys]
+    meet = [F.col("_slot") == F.col(partners["_slot"]), *same_keys]
+    joined = dealt.join(copied.withColumnsRenamed(partners), meet, how)
+    return joined.drop("_slot", *partners.values())
 
 
 def full_outer_first(tables: Mapping[str, DataFrame], keys: Sequence[str], order: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import scratch
 from cupel.functions.keys import time_id_at
 from cupel.functions.times import epoch_hour, utc_date
+from cupel.operators.joins import lookup_join, salted_join
+from cupel.operators.pruning import key_ranges
 from cupel.operators.shaping import aliased, empty_frame, union_labelled
 from cupel.plans.air.readings import (
     DAY,
@@ -20,15 +23,8 @@ from cupel.plans.air.readings import (
     positioned,
 )
 from cupel.plans.weather.observations import GOLD_MEASURES, located
-from cupel.sinks.table import Table
-from cupel.streaming.job import (
-    MAX_LITERALS,
-    StreamJob,
-    append_batch,
-    batch_table,
-    each_batch,
-    keep_greatest,
-)
+from cupel.sinks.table import Layout, Table
+from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch, keep_greatest
 
 _PLACE_AND_HOUR = (*POSITION, "hour_start")
 _SIDES = {
@@ -44,7 +40,7 @@ def daily_means(
     keys = ["location", *DAY]
     averages = (F.avg(name).alias(f"{name}_daily") for name in READINGS)
     means = for_gold(readings, period).groupBy(*keys).agg(F.count("*").alias("n_rows"), *averages)
-    table = Table(readings.sparkSession, f"{folder}/gold", DAY[:2])
+    table = Table(readings.sparkSession, f"{folder}/gold", DAY, Layout.BALANCED)
     query = keep_greatest(means, folder, table, keys, ["n_rows"], every)
     return StreamJob([query], lambda: table.read(means.schema))
 
@@ -74,8 +70,8 @@ def fine_dust_with_weather(
     """Append each distinct pair of a fine-dust reading and an observation of its position and hour.
 
     Either side may come first by any delay, so a stream-to-stream join could never release its
-    state. Both sides wait in a table instead, from which a batch reads back its own hours, or its
-    own months if it is a backfill.
+    state. Both sides wait in a table instead, from which a batch reads back its own positions and
+    hours; the files of other months are not listed, and those of other hours are skipped.
     """
     spark = air.sparkSession
     arrived = batch_table(spark, f"{folder}/arrived", "month")
@@ -92,23 +88,25 @@ def fine_dust_with_weather(
     stored_schema = both.withColumn("batch", F.lit(0)).schema
 
     def match(batch: DataFrame, number: int) -> None:
-        times = {"months": F.collect_set("month"), "hours": F.collect_set("hour")}
-        seen = append_batch(arrived, batch, number, **times)
-        known = arrived.read_partitions([(name,) for name in seen["months"]], stored_schema)
-        if len(seen["hours"]) <= MAX_LITERALS:
-            known = known.where(F.col("hour").isin(seen["hours"]))
-        append_batch(matches, _pairs_completed_by(known, number), number)
-
-    schema = _pairs_completed_by(empty_frame(spark, stored_schema), 0).schema
+        months = append_batch(arrived, batch, number, months=F.collect_set("month"))["months"]
+        new = arrived.read_partitions([(name, str(number)) for name in months], stored_schema)
+        known = arrived.read_partitions([(name,) for name in months], stored_schema)
+        nearby, keys = known.where(key_ranges(new, "hour")), new.select(*_PLACE_AND_HOUR).distinct()
+        with scratch(spark, "waiting") as store:
+            waiting = store(lookup_join(nearby, keys, _PLACE_AND_HOUR, "left_semi"))
+            append_batch(matches, pairs_completed_by(waiting, number), number)
+
+    schema = _as_pair(empty_frame(spark, stored_schema)).schema
     query = each_batch(both, folder, match, every, cache=False)
     return StreamJob([query], lambda: matches.read(schema))
 
 
-def _pairs_completed_by(known: DataFrame, batch: int) -> DataFrame:
+def pairs_completed_by(known: DataFrame, batch: int) -> DataFrame:
     """The pairs of distinct rows in which at least one side first arrived with ``batch``.
 
     A new reading meets all observations and an old one only the new observations. That is part of
-    the join key, so pairs of earlier batches are not even compared again.
+    the join key, so pairs of earlier batches are not even compared again. A position and hour with
+    many readings is salted, so that its pairs are made by many tasks.
     """
     air, weather = (
         known.where(F.col("side") == side)
@@ -118,5 +116,9 @@ def _pairs_completed_by(known: DataFrame, batch: int) -> DataFrame:
     )
     partners = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     seeking = air.withColumn("is_new", F.explode(partners))
-    pairs = seeking.join(weather, [*_PLACE_AND_HOUR, "is_new"])
-    return pairs.select(location_id(), "hour_start", *_SIDES["air"], *_SIDES["weather"])
+    keys = [*_PLACE_AND_HOUR, "is_new"]
+    return _as_pair(salted_join(seeking, weather, keys, "inner", dealt_by=_SIDES["air"]))
+
+
+def _as_pair(rows: DataFrame) -> DataFrame:
+    return rows.select(location_id(), "hour_start", *_SIDES["air"], *_SIDES["weather"])

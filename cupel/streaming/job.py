@@ -19,10 +19,6 @@ from cupel.execution import persisted
 from cupel.sinks.merge import upsert
 from cupel.sinks.table import Layout, Table
 
-# A batch with up to this many keys filters stored rows by a list of them, with which Parquet skips
-# files by their statistics. A longer list costs more to plan than it saves.
-MAX_LITERALS = 200
-
 
 @dataclass(frozen=True)
 class StreamJob:

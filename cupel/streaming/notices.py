@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import concurrently
+from cupel.execution import concurrently, scratch
 from cupel.functions.text import base_name
 from cupel.functions.times import from_micros, utc_date
 from cupel.operators.joins import lookup_join
+from cupel.operators.pruning import key_ranges
 from cupel.operators.ranking import last_per_key
-from cupel.plans.air import lake
+from cupel.plans.air import lake, silver
+from cupel.plans.air.readings import Period
 from cupel.plans.notices import envelopes
 from cupel.plans.notices.envelopes import NOTICE_ORDER, OBJECT
 from cupel.sinks.merge import append_missing, upsert
 from cupel.sinks.table import Layout, Table
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
-from cupel.streaming.job import MAX_LITERALS, StreamJob, append_batch, batch_table, each_batch
+from cupel.streaming.job import StreamJob, append_batch, batch_table, each_batch
 
 _FILE = record(base_name=TEXT, bucket_name=TEXT, object_key=TEXT, body=TEXT)
 _LANDED_NOTICE = record(
@@ -45,7 +47,8 @@ def land_feed(
     checked = batch_table(spark, f"{folder}/notices", "outcome")
 
     def land(batch: DataFrame, number: int) -> None:
-        objects = read_input(spark, store_folder, "feed_objects").where(_named_by(batch))
+        in_store = read_input(spark, store_folder, "feed_objects")
+        objects = in_store.where(key_ranges(batch, "object_key"))
         names = objects.select(*OBJECT, base_name(F.col("object_key")).alias("base_name"))
         outcome = F.when(F.col("base_name").isNull(), "set_aside").otherwise("landed")
         looked_up = lookup_join(batch, names, OBJECT).withColumn("outcome", outcome)
@@ -55,7 +58,8 @@ def land_feed(
         hits = checked.read_partitions([("landed", str(number))], _LANDED_NOTICE)
         winners = last_per_key(hits, ["base_name"], NOTICE_ORDER)
         files = winners.join(objects.select(*OBJECT, "body"), list(OBJECT))
-        upsert(bronze, files, ["base_name"], NOTICE_ORDER)
+        with scratch(spark, "bodies") as store:
+            upsert(bronze, store(files), ["base_name"], NOTICE_ORDER)
 
     def read() -> DataFrame:
         n_notices = F.count_distinct("message_id").alias("n_notices")
@@ -65,6 +69,26 @@ def land_feed(
     return StreamJob([each_batch(envelopes.feed_events(notices), folder, land, every)], read)
 
 
+def feed_to_gold(
+    notices: DataFrame,
+    store_folder: str,
+    bronze_folder: str,
+    silver_folder: str,
+    gold_folder: str,
+    period: Period,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Land the files announced so far, rebuild silver and gold from them, and return the facts.
+
+    A later notice can replace a landed file, and one station's hour may lie in several files, so
+    silver is built from all of bronze. Landing resumes from its checkpoint and the other layers are
+    overwritten, so the job can be repeated or restarted at any point.
+    """
+    landed = land_feed(notices, store_folder, bronze_folder).finish()
+    readings = silver.write_silver(landed, silver_folder, table_format=table_format)
+    return lake.rebuild(readings, gold_folder, period, table_format)
+
+
 def forward_alerts(notices: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Append each readable alert to the table ``outgoing`` once, and set the others aside.
 
@@ -96,9 +120,10 @@ def refresh_when_notified(
 ) -> StreamJob:
     """Append to gold whenever the store announces objects under ``air/`` or ``weather/``.
 
-    All notices of a batch share one run, which takes the files that had arrived when the latest of
-    them was published. The run goes by watermark, so a lost notice delays a file without losing it
-    and a repeated one loads nothing twice.
+    ``notices`` has ``message_id``, ``published_at`` and the store's ``envelope``. A batch starts one
+    run for each source that it announces, which takes the files that had arrived when the latest of
+    these notices was published. A run goes by the log of loaded files, so a lost or late notice
+    delays a file without losing it, and a repeated one loads nothing twice.
 
     The job's table lists every object that was announced or loaded. Its ``status`` is 'loaded',
     with the ``run`` of its source that did it, 'not_found' if no run has met such a silver file,
@@ -108,13 +133,15 @@ def refresh_when_notified(
     announced = batch_table(spark, f"{folder}/announced")
     top_folder = F.substring_index("object_key", "/", 1)
     source = F.when(top_folder.isin(*lake.SOURCES), top_folder)
-    events = envelopes.store_events(notices).select("message_id", "published_at", "object_key")
+    events = envelopes.created_objects(notices).select("message_id", "published_at", "object_key")
 
     def refresh(batch: DataFrame, number: int) -> None:
         about_silver = F.when(source.isNotNull(), F.unix_micros("published_at"))
-        newest = append_batch(announced, batch, number, newest=F.max(about_silver))["newest"]
-        if newest is not None:
-            lake.run_increment(spark, silver_folder, gold_folder, until=from_micros(newest))
+        summary = {"newest": F.max(about_silver), "sources": F.collect_set(source)}
+        seen = append_batch(announced, batch, number, **summary)
+        if seen["sources"]:
+            until = from_micros(seen["newest"])
+            lake.run_increment(spark, silver_folder, gold_folder, until, sources=seen["sources"])
 
     def read() -> DataFrame:
         prefix, file = F.concat("source", F.lit("/")), F.col("source_file")
@@ -136,11 +163,3 @@ def refresh_when_notified(
         return objects.select(source.alias("source"), status.alias("status"), "*")
 
     return StreamJob([each_batch(events, folder, refresh, every, cache=False)], read)
-
-
-def _named_by(notices: DataFrame) -> Column:
-    """A filter with which a small batch skips most of the store's files. A large one reads all."""
-    keys = [key for (key,) in notices.select("object_key").take(MAX_LITERALS + 1)]
-    if len(keys) > MAX_LITERALS:
-        return F.lit(True)
-    return F.col("object_key").isin(set(keys) - {None})

@@ -8,11 +8,16 @@ and its progress lie in ``folder``: give the same one again to resume, or none f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.execution import new_folder
+from cupel.plans.air.readings import Period
+from cupel.sources.inputs import has_input
 from cupel.streaming import air_weather, archive, notices
 from cupel.streaming.sources import stream_input
 
+FEED_PERIOD = Period(2022, (10,))
+
 
 def stream_event_type_per_hour(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
@@ -78,6 +83,20 @@ def feed_landing(
     return notices.land_feed(stream, data_dir, folder, every).finish()
 
 
+def air_feed_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    table_format: str = "parquet",
+    period: Period = FEED_PERIOD,
+) -> DataFrame:
+    """The facts that the announced feed files give, by way of bronze and silver."""
+    folder = folder or new_folder(spark, "feed-lake")
+    layers = (f"{folder}/{layer}" for layer in ("bronze", "silver", "gold"))
+    stream = stream_input(spark, data_dir, "notifications", folder)
+    return notices.feed_to_gold(stream, data_dir, *layers, period, table_format)
+
+
 def alert_forwarding(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -90,7 +109,15 @@ def alert_forwarding(
 def notified_gold_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Take silver files into gold as the store announces them, and list which run took which."""
+    """Take silver files into gold as the store announces them, and list which run took which.
+
+    Notices come from the channel 'store' and, where that input exists, from ``silver_notices``.
+    """
     folder = folder or new_folder(spark, "notified-refresh")
-    stream = stream_input(spark, data_dir, "notifications", folder)
+    on_channel = stream_input(spark, data_dir, "notifications", folder).where("channel = 'store'")
+    stream = on_channel.drop("channel")
+    if has_input(spark, data_dir, "silver_notices"):
+        own_id = F.concat(F.lit("silver:"), F.col("notice_id").cast("string"))
+        direct = stream_input(spark, data_dir, "silver_notices", folder)
+        stream = stream.unionByName(direct.withColumn("message_id", own_id).drop("notice_id"))
     return notices.refresh_when_notified(stream, data_dir, folder, every).finish()

@@ -69,3 +69,5 @@ SELECT string_split(object_key, '/')[-1] AS base_name, bucket_name, object_key,
 FROM ({FEED_NOTICES}) JOIN feed_objects USING (bucket_name, object_key)
 QUALIFY row_number() OVER (PARTITION BY base_name ORDER BY published_at DESC, message_id DESC) = 1
 """
+
+FACTS_FROM_FEED = f"WITH landed AS ({LANDED_FILES}) {air.FACTS_FROM_LANDED}"

@@ -99,7 +99,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, settings):
     copies = [("hot", 0)] * 60 + [(None, 1)] * 9
     left = frame(spark, "k string, v int", [*copies, ("a", 2), ("b", 3)])
     right = frame(spark, "k string, w int", [("hot", 4), ("hot", 5), (None, 6), ("a", 7)])
-    salted = joins.salted_left_join(left, right, ["k"], rows_per_salt=4)
+    salted = joins.salted_join(left, right, ["k"], rows_per_salt=4)
     assert_rows(salted, left.join(right, "k", "left"))
     placed = fetch(salted.select("k", F.spark_partition_id()))
     assert max(Counter(task for key, task in placed if key == "hot").values()) < 100

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import json
-import os
 from contextlib import suppress
-from pathlib import Path
 
 import pytest
 
-from cupel.sources.schemas import INPUTS
 from cupel.streaming import archive, queries, sql
 from cupel.streaming.sources import BATCHES, stream_input
 from tests import odd_rows
 from tests.builders import created, document, notice, observation, reading, relayed
 from tests.support import (
+    add_file,
     assert_matches_sql,
     assert_rows,
     deliver,
@@ -22,17 +20,9 @@ from tests.support import (
     sql_rows,
     stopping_at,
     write_inputs,
-    write_parquet,
 )
 
 
-def add_file(data_dir: Path, name: str, number: int, rows: list) -> None:
-    """One more file in a table's folder; files arrive in the order of their numbers."""
-    path = data_dir / f"{name}.parquet/{number}.parquet"
-    write_parquet(path, INPUTS[name], rows)
-    os.utime(path, (1_700_000_000 + number,) * 2)
-
-
 @pytest.fixture(scope="module")
 def dealt_dir(tmp_path_factory):
     """The odd rows, backwards and dealt out over two files, so that copies arrive apart."""
