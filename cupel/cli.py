@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.operators import profiling
 from cupel.plans.air import lake as air_lake
 from cupel.plans.air import queries as air
+from cupel.plans.air.publishing import publish
 from cupel.plans.air.readings import REPORTING_PERIOD, Period
 from cupel.plans.archive import lake as archive_lake
 from cupel.plans.archive import queries as archive
@@ -24,13 +25,13 @@ from cupel.plans.weather import queries as weather
 from cupel.session import build_session, local_session
 from cupel.sinks.table import Table
 from cupel.sinks.warehouse import configured_warehouse
-from cupel.sources.inputs import is_table, read_undeclared
+from cupel.sources.inputs import is_table, read_input, read_undeclared
 from cupel.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (shipping, archive, language, weather, air, notices, streaming)
-_JOB_OPTIONS = ("folder", "every", "watermark", "delivery")
+_JOB_OPTIONS = ("folder", "every", "watermark", "delivery", "buckets", "table_format")
 
 
 def jobs() -> dict[str, Job]:
@@ -99,11 +100,19 @@ def build_parser() -> ArgumentParser:
     events = command("archive-lake", _archive_lake, bronze="the raw event lines", **layers)
     for lake in (manifests, events):
         lake.add_argument("--journal", metavar="FOLDER", help="lets a restart skip finished steps")
+    shipments = command("shipping-gold", _shipping_gold, **layers)
+    aggregates = command("archive-gold", _archive_gold, data="the labelled samples", **layers)
+    formats = {run: None, manifests: "csv", shipments: "csv", events: "parquet", aggregates: "parquet"}
+    for storing, default in formats.items():
+        storing.add_argument("--table-format", default=default, help="of the silver and gold tables")
 
     readings = command("air-lake", _air_lake, **layers)
     readings.add_argument("--year", type=int, default=REPORTING_PERIOD.year)
     readings.add_argument("--months", type=int, nargs="+", default=REPORTING_PERIOD.months)
     readings.add_argument("--append-only", action="store_true", help="never update older means")
+    readings.add_argument("--publish", action="store_true", help="then update the warehouse")
+    for bucketed in (run, readings):
+        bucketed.add_argument("--buckets", type=int, help="divide a new gold folder by station")
     return parser
 
 
@@ -112,7 +121,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = jobs()[options.job]
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     if refused := given.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.job} takes no --{min(refused)}")
+        raise SystemExit(f"{options.job} takes no --{min(refused).replace('_', '-')}")
     if not options.output:
         return job(spark, options.data, **given)
     output = Table(spark, options.output, format=options.format)
@@ -136,22 +145,40 @@ def _shipping_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take the manifests from raw through silver and gold into the warehouse."""
     warehouse = configured_warehouse(spark, f"{options.gold}/warehouse")
     folders = (options.raw, options.silver, options.gold)
-    counts = shipping_lake.run_lake(
-        spark, *folders, warehouse, options.years, journal_folder=options.journal
-    )
+    how = {"journal_folder": options.journal, "table_format": options.table_format}
+    counts = shipping_lake.run_lake(spark, *folders, warehouse, options.years, **how)
     return counts.orderBy("file_year", "dataset")
 
 
+def _shipping_gold(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Combine the stored silver manifests into gold shipments."""
+    return shipping_lake.silver_to_gold(spark, options.silver, options.gold, options.table_format)
+
+
+def _archive_gold(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the gold aggregates, the language breakdown and the star from stored silver events."""
+    samples = read_input(spark, options.data, "message_samples")
+    folders = (options.silver, options.gold)
+    tables = archive_lake.silver_to_gold(spark, *folders, samples, options.table_format)
+    return archive_lake.row_counts(tables)
+
+
 def _archive_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take the event files through silver to the gold aggregates and the star schema."""
     folders = (options.bronze, options.silver, options.gold)
-    return archive_lake.row_counts(archive_lake.run_lake(spark, *folders, options.journal))
+    tables = archive_lake.run_lake(spark, *folders, options.journal, options.table_format)
+    return archive_lake.row_counts(tables)
 
 
 def _air_lake(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take new silver files into the air-quality and weather gold tables."""
-    run = air_lake.run_increment if options.append_only else air_lake.run_lake
-    run(spark, options.silver, options.gold, period=Period(options.year, tuple(options.months)))
+    folders, period = (options.silver, options.gold), Period(options.year, tuple(options.months))
+    if options.append_only:
+        air_lake.run_increment(spark, *folders, period=period)
+    else:
+        air_lake.run_lake(spark, *folders, period=period, buckets=options.buckets)
+    if options.publish:
+        publish(spark, options.gold, configured_warehouse(spark, f"{options.gold}/warehouse"))
     return air_lake.gold_status(spark, options.gold)
 
 

@@ -55,10 +55,12 @@ AGGREGATES = {
 _SMALL_HOURS = ("event_type_per_hour", "events_by_language")
 
 
-def hourly_table(spark: SparkSession, gold_folder: str, name: str) -> Table:
+def hourly_table(
+    spark: SparkSession, gold_folder: str, name: str, table_format: str = "parquet"
+) -> Table:
     """A gold table in folders by year, month, day and hour."""
     layout = Layout.ONE_FILE if name in _SMALL_HOURS else Layout.BALANCED
-    return Table(spark, f"{gold_folder}/{name}", HOUR_PARTS, layout)
+    return Table(spark, f"{gold_folder}/{name}", HOUR_PARTS, layout, table_format)
 
 
 def _plain_number(text: Column) -> Column:

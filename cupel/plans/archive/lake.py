@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import concurrently
+from cupel.functions.times import HOUR_PARTS, calendar_hour
 from cupel.operators.shaping import union_labelled
 from cupel.plans.archive import bronze, gold, silver, star
+from cupel.plans.language.commits import events_by_language
+from cupel.plans.language.model import LanguageModel
 from cupel.sinks.journal import Journal
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
+_MAIN_MEASURES = {
+    "event_type_per_hour": "n_events",
+    "events_per_user_hour": "n_events",
+    "commits_per_push": "num_commits",
+    "events_by_language": "n_commits",
+    "fact": "size",
+}
+
 
 def run_lake(
     spark: SparkSession,
@@ -21,6 +32,7 @@ def run_lake(
     silver_folder: str,
     gold_folder: str,
     journal_folder: str | None = None,
+    table_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Rebuild every silver and gold table from the input ``archive_lines``.
 
@@ -30,8 +42,44 @@ def run_lake(
     """
     journal = Journal(spark, journal_folder)
     lines = read_input(spark, bronze_folder, "archive_lines")
-    stored = _write_silver(lines, silver_folder, journal)
-    return stored | _write_gold(stored["silver_full"], gold_folder, journal)
+    stored = _write_silver(lines, silver_folder, table_format, journal)
+    return stored | _write_gold(stored["silver_full"], gold_folder, table_format, journal)
+
+
+def silver_to_gold(
+    spark: SparkSession,
+    silver_folder: str,
+    gold_folder: str,
+    samples: DataFrame,
+    table_format: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Overwrite all gold, the star and the language breakdown included, from stored silver alone.
+
+    Languages are learned from the labelled ``samples``. Returns the stored tables by name.
+    """
+    events = silver.read_silver_events(silver.events_table(spark, silver_folder, table_format))
+    by_language = gold.hourly_table(spark, gold_folder, "events_by_language", table_format)
+    tables, languages = concurrently(
+        spark,
+        lambda: _write_gold(events, gold_folder, table_format, Journal(spark)),
+        lambda: by_language.store(events_by_language(events, LanguageModel.learn(samples))),
+    )
+    return {**tables, "events_by_language": languages}
+
+
+def hourly_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per ``dataset`` of ``silver_to_gold`` and hour, its rows and the sum of its main measure.
+
+    The rows of the language breakdown depend on a model's guesses, and are not counted.
+    """
+    totals = {}
+    for name, measure in _MAIN_MEASURES.items():
+        rows = gold.with_hour(tables[name]) if name == "fact" else tables[name]
+        n_rows = F.when(F.lit(name != "events_by_language"), F.count("*"))
+        hours = rows.groupBy(calendar_hour(*map(F.col, HOUR_PARTS)).alias("hour_start"))
+        total = F.coalesce(F.sum(measure), F.lit(0))
+        totals[name] = hours.agg(n_rows.alias("n_rows"), total.alias("total"))
+    return union_labelled(totals, "dataset")
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -40,13 +88,16 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "dataset")
 
 
-def _write_silver(lines: DataFrame, folder: str, journal: Journal) -> dict[str, DataFrame]:
+def _write_silver(
+    lines: DataFrame, folder: str, table_format: str, journal: Journal
+) -> dict[str, DataFrame]:
     spark = lines.sparkSession
     parsed = bronze.parsed_lines(spark, folder)
     journal.once("parsed_lines", partial(bronze.ingest, lines, parsed))
     events, broken = bronze.read_ingested(parsed)
 
-    full, payload = silver.events_table(spark, folder), silver.payloads_table(spark, folder)
+    full = silver.events_table(spark, folder, table_format)
+    payload = silver.payloads_table(spark, folder, table_format)
     payloads = silver.silver_payloads(events)
     concurrently(
         spark,
@@ -60,7 +111,9 @@ def _write_silver(lines: DataFrame, folder: str, journal: Journal) -> dict[str,
     }
 
 
-def _write_gold(events: DataFrame, folder: str, journal: Journal) -> dict[str, DataFrame]:
+def _write_gold(
+    events: DataFrame, folder: str, table_format: str, journal: Journal
+) -> dict[str, DataFrame]:
     spark = events.sparkSession
 
     def store(name: str, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
@@ -68,11 +121,11 @@ def _write_gold(events: DataFrame, folder: str, journal: Journal) -> dict[str, D
         return name, table.read(rows.schema)
 
     aggregates = (
-        partial(store, name, gold.hourly_table(spark, folder, name), aggregate(events))
-        for name, aggregate in gold.AGGREGATES.items()
+        partial(store, name, gold.hourly_table(spark, folder, name, table_format), count(events))
+        for name, count in gold.AGGREGATES.items()
     )
     star_schema = (
-        partial(store, name, Table(spark, f"{folder}/{name}"), rows)
+        partial(store, name, Table(spark, f"{folder}/{name}", format=table_format), rows)
         for name, rows in star.star_tables(events).items()
     )
     return dict(concurrently(spark, *aggregates, *star_schema))

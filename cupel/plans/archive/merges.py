@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint, concurrently
-from cupel.functions.times import DAY_PARTS, HOUR_PARTS, utc_date
+from cupel.functions.times import HOUR_PARTS, utc_date
 from cupel.operators.cleaning import fill_placeholders
 from cupel.operators.shaping import union_labelled
 from cupel.plans.archive.gold import event_type_per_hour
 from cupel.plans.archive.silver import flatten
+from cupel.sinks.journal import Journal
 from cupel.sinks.merge import upsert
 from cupel.sinks.quarantine import set_aside
 from cupel.sinks.table import Layout, Table
-from cupel.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, record
+from cupel.sources.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, record
 
 # What is kept of an event, in the order that breaks ties within one file.
 _CONTENT = ("created_at", "event_type", "actor_login", "repo_id")
@@ -28,17 +29,20 @@ _MERGED = record(
     last_file_hour=TIMESTAMP,
     home_day=DATE,
 )
+_RECOUNTED = record(**dict.fromkeys(HOUR_PARTS, INT), event_type=TEXT, n_before=LONG, n_after=LONG)
 
 
 class UniqueEvents:
     """A silver table with one row per event id, however often and in whatever order ids arrive.
 
     An id lies in the folder of the day on which it was first merged, so new files rewrite only
-    their own days and those that hold an id they deliver again.
+    their own days and those that hold an id they deliver again. Ids rise with time and files are
+    sorted by id, so finding those days skips most of the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/unique_events", ("home_day",), Layout.BALANCED)
+        path = f"{folder}/unique_events"
+        self.table = Table(spark, path, ("home_day",), Layout.BALANCED, sort_by=("unique_id",))
         self.without_id = Table(spark, f"{folder}/events_without_id")
 
     def merge(self, events: DataFrame) -> None:
@@ -65,25 +69,30 @@ class UniqueEvents:
         return self.table.read(_MERGED).drop("home_day")
 
 
-def refresh_hours(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Recount the hours of ``event_type_per_hour`` in which new silver events fall.
+def refresh_hours(table: Table, new: DataFrame, load: str) -> DataFrame:
+    """Add new silver events to the hours of ``event_type_per_hour`` in which they fall.
 
-    Returns the rewritten rows with their counts before and after. Counts are recomputed, not added
-    to, so repeating a refresh changes nothing; of ``old``, only the touched days are read.
+    Returns the rewritten rows with their counts before and after. No old event is read, and of gold
+    only the touched hours. The new counts are recorded beside the table under the name ``load``
+    before they replace the old ones, so repeating or restarting that load adds nothing twice.
+    Finish a stopped load before the next one.
     """
-    added = checkpoint(event_type_per_hour(new).where(F.col("hour").isNotNull()))
-    day = F.concat_ws("-", *DAY_PARTS)
-    days = [found for (found,) in added.select(day).distinct().collect()]
-    counts = {"old": event_type_per_hour(old.where(day.isin(days))), "new": added}
-    before = F.when(F.col("age") == "old", F.col("n_events")).otherwise(0)
-    touched = F.bool_or(F.col("n_after") > F.col("n_before")).over(Window.partitionBy(*HOUR_PARTS))
-    recounted = checkpoint(
-        union_labelled(counts, "age")
-        .groupBy(*HOUR_PARTS, "event_type")
-        .agg(F.sum(before).alias("n_before"), F.sum("n_events").alias("n_after"))
-        .withColumn("touched", touched)
-        .where("touched")
-        .drop("touched")
-    )
-    table.replace_partitions(recounted.drop("n_before").withColumnRenamed("n_after", "n_events"))
-    return recounted
+    added = event_type_per_hour(new).where(F.col("hour").isNotNull())
+    journal = Journal(table.spark, f"{table.path}_refreshes/{load}")
+    recorded = Table(table.spark, f"{journal.folder}/hours")
+
+    def recount() -> None:
+        counts = checkpoint(added)
+        held = table.read_partitions(table.partitions_of(counts), counts.schema)
+        before = F.when(F.col("age") == "old", F.col("n_events")).otherwise(0)
+        recorded.overwrite(
+            union_labelled({"old": held, "new": counts}, "age")
+            .groupBy(*HOUR_PARTS, "event_type")
+            .agg(F.sum(before).alias("n_before"), F.sum("n_events").alias("n_after"))
+        )
+
+    journal.once("counted", recount)
+    changes = recorded.read(_RECOUNTED)
+    current = changes.drop("n_before").withColumnRenamed("n_after", "n_events")
+    journal.once("published", lambda: table.replace_partitions(current))
+    return changes

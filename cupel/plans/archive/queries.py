@@ -17,6 +17,7 @@ from cupel.functions.times import HOUR_PARTS, instant
 from cupel.operators.shaping import union_labelled
 from cupel.plans.air import dimensions as air_dimensions
 from cupel.plans.archive import bronze, estimates, gold, lake, merges, reports, silver, star
+from cupel.sinks.journal import Journal
 from cupel.sinks.table import Table
 from cupel.sources.inputs import read_input
 
@@ -156,6 +157,20 @@ def archive_lake_run(spark: SparkSession, data_dir: str, folder: str | None = No
     return lake.row_counts({name: rows for name, rows in tables.items() if name not in unreported})
 
 
+def archive_silver_to_gold(
+    spark: SparkSession, data_dir: str, folder: str | None = None, table_format: str = "orc"
+) -> DataFrame:
+    """Store silver, build all gold from that table alone, and total up gold hour by hour."""
+    folder = folder or new_folder(spark, "event-gold")
+    layers = f"{folder}/silver", f"{folder}/gold"
+    events = silver.events_table(spark, layers[0], table_format)
+    Journal(spark, f"{folder}/journal").once(
+        f"silver-{table_format}", lambda: events.overwrite(_silver(spark, data_dir))
+    )
+    samples = read_input(spark, data_dir, "message_samples")
+    return lake.hourly_totals(lake.silver_to_gold(spark, *layers, samples, table_format))
+
+
 def archive_silver_merge(
     spark: SparkSession,
     data_dir: str,
@@ -178,8 +193,10 @@ def archive_gold_late_refresh(
     """Count the earlier files by hour, and return the hours that the later files change."""
     old, new = map(silver.silver_events, _two_runs(_events(spark, data_dir), second_run_from))
     table = gold.hourly_table(spark, folder or new_folder(spark, "gold"), "event_type_per_hour")
-    table.overwrite(gold.event_type_per_hour(old.where(F.col("created_at").isNotNull())))
-    return merges.refresh_hours(table, old, new)
+    counts = gold.event_type_per_hour(old.where(F.col("created_at").isNotNull()))
+    load = f"from-{second_run_from:%Y-%m-%d-%H}"
+    Journal(spark, f"{table.path}_builds").once(load, partial(table.overwrite, counts))
+    return merges.refresh_hours(table, new, load)
 
 
 def user_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.execution import stored
 from cupel.functions.times import epoch_hour, utc_date
 from cupel.operators.cleaning import MISSING_TEXT, all_present
 from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import top_per_group
 from cupel.operators.sequences import value_history
 from cupel.plans.archive.gold import PUSH
-from cupel.sinks.table import materialize
 
 
 def user_totals(flat: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def busiest_repositories(flat: DataFrame, count: int = 10) -> DataFrame:
     activity = events.groupBy(*keys).agg(F.count_distinct("unique_id").alias("n_events"))
     top = top_per_group(activity, groups, [F.desc("n_events"), "repo_id"], count, "repo_rank")
     return (
-        lookup_join(events, materialize(top), keys, "inner")
+        lookup_join(events, stored(top, "busiest"), keys, "inner")
         .groupBy(*top.columns)
         .agg(
             F.max("repo_name").alias("repo_name"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import DAY_PARTS, day_parts, parse_instant
 from cupel.operators.cleaning import fill_placeholders
-from cupel.operators.joins import salted_left_join
-from cupel.operators.shaping import aliased
+from cupel.operators.joins import salted_join
+from cupel.operators.shaping import aliased, empty_frame
 from cupel.sinks.table import Table
 from cupel.sources.schemas import EVENT
 
@@ -73,14 +73,21 @@ def silver_payloads(events: DataFrame) -> DataFrame:
     return fill_placeholders(kept, leave=("unique_id", "event_type", "size"))
 
 
-def events_table(spark: SparkSession, silver_folder: str) -> Table:
+def events_table(spark: SparkSession, silver_folder: str, table_format: str = "parquet") -> Table:
     """Where the main silver table lies; by day, since nearly every reader wants a span of days."""
-    return Table(spark, f"{silver_folder}/silver_full", DAY_PARTS)
+    return Table(spark, f"{silver_folder}/silver_full", DAY_PARTS, format=table_format)
 
 
-def payloads_table(spark: SparkSession, silver_folder: str) -> Table:
+def read_silver_events(table: Table) -> DataFrame:
+    """The rows of a stored ``events_table``, which must exist."""
+    if not table.exists():
+        raise FileNotFoundError(f"{table.path} has not been written")
+    return table.read(silver_events(empty_frame(table.spark, EVENT)).schema)
+
+
+def payloads_table(spark: SparkSession, silver_folder: str, table_format: str = "parquet") -> Table:
     """Where the payload table lies."""
-    return Table(spark, f"{silver_folder}/silver_payload")
+    return Table(spark, f"{silver_folder}/silver_payload", format=table_format)
 
 
 def write_silver_events(events: DataFrame, table: Table) -> tuple[DataFrame, int]:
@@ -112,7 +119,7 @@ def attach_payloads(events: DataFrame, payloads: DataFrame) -> DataFrame:
         F.col("member.login").alias("member_login"),
         "commits_sha",
     )
-    paired = salted_left_join(events.select(*keys, "actor_login", "created_at"), partners, keys)
+    paired = salted_join(events.select(*keys, "actor_login", "created_at"), partners, keys)
     return paired.withColumn("matched", F.col("matched").isNotNull())
 
 

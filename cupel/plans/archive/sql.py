@@ -133,6 +133,23 @@ SELECT unique_id, event_type, created_at, "year", "month", "day", actor_login, o
 FROM {_STAR_SOURCE}
 """
 
+_HOUR_START = 'make_timestamp("year", "month", "day", "hour", 0, 0) AS hour_start'
+
+HOURLY_GOLD_TOTALS = f"""
+SELECT dataset, hour_start, CASE WHEN dataset <> 'events_by_language' THEN count(*) END AS n_rows,
+       CAST(coalesce(sum(amount), 0) AS BIGINT) AS total
+FROM (
+    SELECT 'event_type_per_hour' AS dataset, {_HOUR_START}, n_events AS amount
+    FROM ({EVENT_TYPE_PER_HOUR})
+    UNION ALL SELECT 'events_per_user_hour', {_HOUR_START}, n_events FROM ({EVENTS_PER_USER_HOUR})
+    UNION ALL SELECT 'commits_per_push', {_HOUR_START}, num_commits FROM ({COMMITS_PER_PUSH})
+    UNION ALL SELECT 'fact', date_trunc('hour', created_at), size FROM ({STAR_FACT})
+    UNION ALL SELECT 'events_by_language', date_trunc('hour', happened), len(payload.commits)
+    FROM {TIMED_EVENTS} WHERE len(payload.commits) > 0
+)
+GROUP BY dataset, hour_start
+"""
+
 EVENT_DIMENSION = f"""
 SELECT DISTINCT unique_id, event_type, created_at, "year", "month", "day" FROM {_STAR_SOURCE}
 """

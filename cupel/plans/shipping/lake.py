@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint, concurrently
 from cupel.operators.cleaning import RuleBook
-from cupel.operators.shaping import recase, union_labelled, union_widening
+from cupel.operators.shaping import empty_frame, recase, union_labelled, union_widening
 from cupel.plans.shipping import gold
-from cupel.plans.shipping.silver import RULES, YEAR, Manifests, read_manifests, write_silver
+from cupel.plans.shipping.silver import (
+    INPUT_NAMES,
+    RULES,
+    YEAR,
+    Manifests,
+    clean,
+    read_manifests,
+    write_silver,
+)
 from cupel.sinks.journal import Journal
 from cupel.sinks.table import Table
 from cupel.sinks.warehouse import Warehouse, WarehouseTable
-from cupel.sinks.yearly import replace_years, yearly_csv
-from cupel.sources.schemas import INT, TEXT, TIMESTAMP, record
+from cupel.sinks.yearly import replace_years, yearly_table
+from cupel.sources.schemas import INPUTS, INT, TEXT, TIMESTAMP, record
 
 HEADER_TABLE = WarehouseTable(
     name="header",
@@ -27,25 +35,41 @@ HEADER_TABLE = WarehouseTable(
         Estimated_Arrival_Date=TIMESTAMP,
         Actual_Arrival_Date=TIMESTAMP,
     ),
-    year_column="Identifier_Year",
+    slice_column="Identifier_Year",
     time_column="Estimated_Arrival_Date",
 )
 SHIPMENT_TABLE = WarehouseTable("shipment", gold.SCHEMA, gold.FILE_YEAR, "estimated_arrival_date")
 
 
-def silver_table(spark: SparkSession, silver_folder: str, name: str) -> Table:
+def silver_table(
+    spark: SparkSession, silver_folder: str, name: str, table_format: str = "csv"
+) -> Table:
     """Where the silver table 'header', 'hazmat' or 'cargo' lies."""
-    return yearly_csv(spark, f"{silver_folder}/{name}", YEAR)
+    return yearly_table(spark, f"{silver_folder}/{name}", YEAR, table_format)
 
 
-def gold_table(spark: SparkSession, gold_folder: str) -> Table:
+def gold_table(spark: SparkSession, gold_folder: str, table_format: str = "csv") -> Table:
     """Where the gold shipments lie."""
-    return yearly_csv(spark, f"{gold_folder}/shipments", gold.FILE_YEAR)
+    return yearly_table(spark, f"{gold_folder}/shipments", gold.FILE_YEAR, table_format)
+
+
+def silver_to_gold(
+    spark: SparkSession, silver_folder: str, gold_folder: str, table_format: str = "csv"
+) -> DataFrame:
+    """Write the gold shipments from the three stored silver tables alone, and return them."""
+    tables = [silver_table(spark, silver_folder, name, table_format) for name in Manifests._fields]
+    if not any(table.exists() for table in tables):
+        raise FileNotFoundError(f"{silver_folder} holds no silver manifests")
+    shapes = clean(Manifests(*(empty_frame(spark, INPUTS[name]) for name in INPUT_NAMES)))
+    silver = Manifests(*(table.read(shape.schema) for table, shape in zip(tables, shapes)))
+    files = gold_table(spark, gold_folder, table_format)
+    replace_years(files, gold.shipments(silver))
+    return files.read(gold.SCHEMA)
 
 
 def publish(rows: DataFrame, path: str, warehouse: Warehouse, table: WarehouseTable) -> set[int]:
     """Write ``rows`` as yearly CSV and load those files into the warehouse; return their years."""
-    files = yearly_csv(rows.sparkSession, path, table.year_column)
+    files = yearly_table(rows.sparkSession, path, table.slice_column)
     years = replace_years(files, rows)
     warehouse.load(files.read(table.schema), table, years)
     return years
@@ -78,6 +102,7 @@ def run_lake(
     years: Collection[int] | None = None,
     rules: Manifests[RuleBook] = RULES,
     journal_folder: str | None = None,
+    table_format: str = "csv",
 ) -> DataFrame:
     """Clean, combine and load ``years``, or all that the raw tables hold.
 
@@ -95,14 +120,14 @@ def run_lake(
         return rows.where(F.col(year_column).isin(*years))
 
     def stored_silver(name: str, rows: DataFrame, book: RuleBook) -> DataFrame:
-        files = silver_table(spark, silver_folder, name)
+        files = silver_table(spark, silver_folder, name, table_format)
         journal.once(f"silver_{name}", lambda: write_silver(rows, book, files, years))
         return of_years(files.read(book.clean(rows).schema), YEAR)
 
     cleaning = (partial(stored_silver, *table) for table in zip(raw._fields, raw, rules))
     silver = Manifests(*concurrently(spark, *cleaning))
 
-    gold_files = gold_table(spark, gold_folder)
+    gold_files = gold_table(spark, gold_folder, table_format)
     journal.once("gold", lambda: replace_years(gold_files, gold.shipments(silver), years))
     shipments = of_years(gold_files.read(gold.SCHEMA), gold.FILE_YEAR)
 

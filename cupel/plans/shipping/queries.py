@@ -14,11 +14,11 @@ from cupel.operators import profiling
 from cupel.operators.shaping import union_labelled
 from cupel.plans.shipping import gold, lake, merges, reports
 from cupel.plans.shipping.silver import (
-    INPUT_NAMES,
     RULES,
     YEAR,
     Manifests,
     clean,
+    read_manifest,
     read_manifests,
     write_silver,
 )
@@ -110,7 +110,7 @@ def ship_header_warehouse(
 ) -> DataFrame:
     """Load the cleaned headers into the warehouse's ``header`` table, and return its rows."""
     folder = folder or new_folder(spark, "header-load")
-    silver = RULES.header.clean(read_input(spark, data_dir, "ship_headers"))
+    silver = RULES.header.clean(read_manifest(spark, data_dir, "header"))
     headers = lake.warehouse_headers(silver)
     warehouse = warehouse or configured_warehouse(spark, f"{folder}/warehouse")
     years = lake.publish(headers, f"{folder}/titled_header", warehouse, lake.HEADER_TABLE)
@@ -145,7 +145,7 @@ def ship_lake_run(
 
 def ship_header_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The shipments that remain after merging every year's filings, amendments and deletions."""
-    headers = read_input(spark, data_dir, "ship_headers")
+    headers = read_manifest(spark, data_dir, "header")
     table = merges.filings_table(spark, folder or new_folder(spark, "silver"))
     for (year,) in sorted(headers.select(YEAR).distinct().collect()):
         merges.merge_filings(table, headers, year)
@@ -191,13 +191,13 @@ def _silver(spark: SparkSession, data_dir: str) -> Manifests[DataFrame]:
 
 def _header_and_hazmat(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
-        RULES.header.clean(read_input(spark, data_dir, "ship_headers")),
-        RULES.hazmat.clean(read_input(spark, data_dir, "ship_hazmat")),
+        RULES.header.clean(read_manifest(spark, data_dir, "header")),
+        RULES.hazmat.clean(read_manifest(spark, data_dir, "hazmat")),
     )
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, folder: str | None, name: str) -> DataFrame:
-    raw, rules = read_input(spark, data_dir, getattr(INPUT_NAMES, name)), getattr(RULES, name)
+    raw, rules = read_manifest(spark, data_dir, name), getattr(RULES, name)
     files = lake.silver_table(spark, folder or new_folder(spark, "silver"), name)
     write_silver(raw, rules, files)
     return files.read(rules.clean(raw).schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +14,7 @@ from cupel.functions.times import parse_date_or_time
 from cupel.operators.cleaning import CleaningRules, RuleBook
 from cupel.sinks.table import Table
 from cupel.sinks.yearly import empty_years, replace_years
-from cupel.sources.inputs import MANIFEST_TABLES, read_input, read_years
+from cupel.sources.inputs import MANIFEST_TABLES, read_years
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -72,12 +71,22 @@ class CleaningReport:
     n_unreadable: int
 
 
+def read_manifest(
+    spark: SparkSession, folder: str, name: str, years: Collection[int] | None = None
+) -> DataFrame:
+    """The raw table 'header', 'hazmat' or 'cargo' of a data folder, whole or only its ``years``.
+
+    Cleaning would drop every line of a file that lacks a key column, so such a file is refused.
+    """
+    required = getattr(RULES, name).default.required
+    return read_years(spark, folder, getattr(INPUT_NAMES, name), years, required)
+
+
 def read_manifests(
     spark: SparkSession, folder: str, years: Collection[int] | None = None
 ) -> Manifests[DataFrame]:
-    """The three raw tables of a data folder, whole or only their ``years``."""
-    read = read_input if years is None else partial(read_years, years=years)
-    return Manifests(*(read(spark, folder, name) for name in INPUT_NAMES))
+    """All three raw tables; see ``read_manifest``."""
+    return Manifests(*(read_manifest(spark, folder, name, years) for name in Manifests._fields))
 
 
 def clean(raw: Manifests[DataFrame], rules: Manifests[RuleBook] = RULES) -> Manifests[DataFrame]:

@@ -82,13 +82,28 @@ def test_a_refresh_rewrites_touched_hours_only_and_equals_a_rebuild(
     before = files_under(table.path)
 
     for _ in range(2):
-        merges.refresh_hours(table, old, new)
+        merges.refresh_hours(table, new, "second day")
     rebuilt = f"SELECT * FROM ({sql.EVENT_TYPE_PER_HOUR}) WHERE hour IS NOT NULL"
     assert_matches_sql(table.read(counts.schema), rebuilt, odd_dir)
     untouched = before.items() & files_under(table.path).items()
     assert {path.split("/")[3] for path, _ in untouched} == {"hour=11", "hour=23"}
 
 
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_gold_is_built_from_stored_silver_alone(spark, events, odd_dir, tmp_path, table_format):
+    folders = f"{tmp_path}/silver", f"{tmp_path}/gold"
+    silver.write_silver_events(events, silver.events_table(spark, folders[0], table_format))
+    samples, before = read_input(spark, odd_dir, "message_samples"), files_under(folders[0])
+    for _ in range(2):
+        tables = lake.silver_to_gold(spark, *folders, samples, table_format)
+    assert_matches_sql(lake.hourly_totals(tables), sql.HOURLY_GOLD_TOTALS, odd_dir)
+    assert_matches_sql(tables["fact"], sql.STAR_FACT, odd_dir)
+    assert len(tables) == 11 and files_under(folders[0]) == before
+    assert all(file.endswith(f".{table_format}") for file in files_under(folders[1]))
+    with pytest.raises(FileNotFoundError):
+        lake.silver_to_gold(spark, f"{tmp_path}/mistyped", folders[1], samples, table_format)
+
+
 @pytest.mark.parametrize(
     ("job", "column", "descending"),
     [

@@ -19,7 +19,8 @@ from cupel.plans.shipping.silver import (
     write_silver,
 )
 from cupel.sinks.warehouse import FolderWarehouse
-from cupel.sinks.yearly import replace_years, yearly_csv
+from cupel.sinks.yearly import replace_years, yearly_table
+from cupel.sources.csv_files import DeliveryError
 from tests.builders import at
 from tests.support import (
     assert_matches_sql,
@@ -39,7 +40,7 @@ def raw(spark, odd_dir):
 
 
 def test_cleaning_reports_unreadable_dates_and_writes_a_csv_folder_per_year(spark, raw, tmp_path):
-    files = yearly_csv(spark, str(tmp_path), YEAR)
+    files = yearly_table(spark, str(tmp_path), YEAR)
     report = write_silver(raw.header, RULES.header, files)
     assert report == CleaningReport(n_raw=15, n_kept=14, n_unreadable=6)
     assert folders_under(tmp_path) == {f"{YEAR}={year}" for year in range(2018, 2022)}
@@ -81,6 +82,26 @@ def test_the_lake_runs_from_yearly_csv_files(spark, tmp_path):
     assert [n_rows for year, _, n_rows in counts if year == 2020] == [0] * 8
 
 
+def test_a_delivery_without_a_key_column_is_refused_before_anything_is_written(spark, tmp_path):
+    file, silver = f"ship_cargo/{YEAR}=2019/1.csv", f"{tmp_path}/silver"
+    raw = deliver(tmp_path / "raw", {file: "identifier,container_number\n1,C\n"})
+    queries.ship_cargo_silver(spark, raw, silver)
+    before = files_under(silver)
+    deliver(tmp_path / "raw", {file: "identifier;container_number\n1;C\n"})
+    with pytest.raises(DeliveryError, match="no column container_number"):
+        queries.ship_cargo_silver(spark, raw, silver)
+    assert files_under(silver) == before
+
+
+@pytest.mark.parametrize("table_format", ["csv", "orc"])
+def test_gold_is_built_from_stored_silver_alone(spark, odd_dir, tmp_path, table_format):
+    for name, raw, rules in zip(Manifests._fields, read_manifests(spark, odd_dir), RULES):
+        write_silver(raw, rules, lake.silver_table(spark, f"{tmp_path}/silver", name, table_format))
+    shipments = lake.silver_to_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", table_format)
+    assert_matches_sql(shipments, sql.GOLD_SHIPMENTS, odd_dir)
+    assert all(file.endswith(f".{table_format}") for file in files_under(tmp_path))
+
+
 def test_a_stopped_lake_run_resumes_after_its_finished_steps(spark, odd_dir, tmp_path):
     warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
     folders = (odd_dir, f"{tmp_path}/silver", f"{tmp_path}/gold")
