@@ -6,16 +6,19 @@ Codes are ISO 639-1. Within a script, more widely written languages come first a
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from cupel.plans.language.specimens import SPECIMENS
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The usual language of each script, and per language its letters and its common words."""
+    """The usual language of each script, and per language its letters, words and a passage."""
 
     scripts: Mapping[str, str]
     letters: Mapping[str, str]
     words: Mapping[str, str]
+    specimens: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def languages(self) -> list[str]:
@@ -193,4 +196,4 @@ _WORDS = {
     "ne": "एक को गरियो गर्न छ छन् छैन पनि बाट मा यो र लागि थपियो परिवर्तन सच्याइयो हटाइयो",
 }
 
-WORLD_LANGUAGES = Lexicon(_SCRIPTS, _LETTERS, _WORDS)
+WORLD_LANGUAGES = Lexicon(_SCRIPTS, _LETTERS, _WORDS, SPECIMENS)

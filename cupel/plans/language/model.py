@@ -20,9 +20,8 @@ from cupel.operators.cleaning import all_present
 from cupel.operators.shaping import union_widening
 
 UNKNOWN = "unknown"
-# The model holds one double per feature and language: 512 KiB per language, 64 MiB at most.
+# The model holds one double per feature and language: 512 KiB per language.
 N_FEATURES = 1 << 16
-MAX_LANGUAGES = 128
 _SMOOTHING = 0.1
 
 
@@ -37,10 +36,7 @@ class LanguageModel:
     def learn(cls, samples: DataFrame) -> LanguageModel:
         """Learn from the rows that have both ``message`` and ``lang``."""
         usable = labelled(samples)
-        found = usable.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)
-        languages = tuple(row.lang for row in found)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"The samples name more than {MAX_LANGUAGES} languages")
+        languages = tuple(sorted(row.lang for row in usable.select("lang").distinct().collect()))
         if not languages:
             return cls((), None)
 

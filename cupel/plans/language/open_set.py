@@ -1,14 +1,14 @@
 """Name the language of messages among some sixty, without any labelled sample.
 
 General knowledge settles the clear cases: a script that one language uses, or words and letters
-that vote for one language by a margin. Those messages then serve as samples for a model, which
-thereby picks up the archive's own vocabulary and names the short and ambiguous rest.
+that vote for one language by a margin. All other messages are scored against every language by
+their spelling. Where that leaves doubt, the archive's own vocabulary may decide, but only if it
+knows most of a message's words; how common a language is in the archive never counts.
 """
 
 from __future__ import annotations
 
 import json
-import unicodedata
 import zlib
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -16,39 +16,86 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import checkpoint
+from cupel.execution import stored
+from cupel.operators.joins import lookup_join
 from cupel.plans.language.lexicon import WORLD_LANGUAGES, Lexicon
-from cupel.plans.language.model import UNKNOWN, LanguageModel
+from cupel.plans.language.model import UNKNOWN
+from cupel.plans.language.spelling import guess_by_spelling, without_accents
 
 # File names and identifiers are Latin in every language, so this share of the letters is enough
 # for another script to decide.
 _MIN_SCRIPT_SHARE = 0.1
 # A language must be this many votes ahead. One word alone is too often a name or an abbreviation.
 _CLEAR_LEAD = 2
+# A guess by spelling is sure from the one lead on, and worthless below the other.
+_SURE_SPELLING = 25.0
+_THIN_SPELLING = 2.0
 _BUCKETS = 512
+_WORD = r"[\p{L}\p{M}]+"
+# A leading tag such as "fix(ui):", and words with digits, dots, slashes or underscores within.
+_NOT_PROSE = r"\A[a-z]+(\([^)]*\))?!?:|(?<!\S)[!-~]*([0-9_/]|[a-z]\.[a-z])[!-~]*"
 
 
 def name_languages(rows: DataFrame, lexicon: Lexicon = WORLD_LANGUAGES) -> DataFrame:
-    """Add the ``language`` of ``message``, and whether 'lexicon' or 'model' is the ``evidence``.
+    """Add the ``language`` of ``message``, and its ``evidence``: 'lexicon', 'spelling' or 'corpus'.
 
-    A message without letters is 'unknown' and has no evidence.
+    A message without letters, or with too little to go by, is 'unknown' and has no evidence. Each
+    distinct message is judged once.
     """
-    judged = checkpoint(clear_cases(rows, lexicon))
-    is_clear = F.col("lang").isNotNull()
-    clear = judged.where(is_clear).withColumnRenamed("lang", "language")
-    rest = LanguageModel.learn(judged).classify(judged.where(~is_clear).drop("lang"))
-    return clear.withColumn("evidence", F.lit("lexicon")).unionByName(
-        rest.withColumn("evidence", F.when(F.col("language") != UNKNOWN, "model"))
+    messages = rows.select("message").dropna().distinct()
+    clues = _with_clues(messages, lexicon).select("message", "_telling", "lang")
+    judged = stored(guess_by_spelling(clues, "_telling", lexicon), "language-guesses")
+    sure = F.when(F.col("lead") >= _SURE_SPELLING, F.col("guess"))
+    verdicts = [
+        ("lexicon", F.when(F.coalesce(sure, "lang") == F.col("lang"), F.col("lang"))),
+        ("spelling", sure),
+        ("corpus", F.col("familiar")),
+        ("spelling", F.when(F.col("lead") >= _THIN_SPELLING, F.col("guess"))),
+    ]
+    familiar = _by_vocabulary(judged.withColumn("settled", F.coalesce(sure, "lang")))
+    named = judged.join(familiar, "message", "left").select(
+        "message",
+        F.coalesce(*(language for _, language in verdicts), F.lit(UNKNOWN)).alias("language"),
+        F.coalesce(*(F.when(one.isNotNull(), kind) for kind, one in verdicts)).alias("evidence"),
     )
+    return lookup_join(rows, named, ["message"]).fillna({"language": UNKNOWN})
 
 
 def clear_cases(rows: DataFrame, lexicon: Lexicon = WORLD_LANGUAGES) -> DataFrame:
     """Add ``lang`` where the lexicon leaves no doubt about ``message``, and null elsewhere."""
+    return _with_clues(rows, lexicon).select(*rows.columns, "lang")
+
+
+def _by_vocabulary(judged: DataFrame) -> DataFrame:
+    """For doubtful messages, the one language whose ``settled`` ones hold most of their words."""
+    listed = judged.withColumns(
+        {
+            "key": F.xxhash64("message"),
+            "words": F.array_distinct(F.regexp_extract_all("_telling", F.lit(_WORD), 0)),
+        }
+    )
+    word = F.explode("words").alias("word")
+    words = listed.select("key", "settled", F.size("words").alias("n"), word)
+    vocabulary = words.select("word", F.col("settled").alias("familiar")).dropna().distinct()
+    hits = lookup_join(words.where(F.isnull("settled")), vocabulary, ["word"], "inner")
+    counts = hits.groupBy("key", "n", "familiar").count().where(2 * F.col("count") > F.col("n"))
+    ranking = F.sort_array(F.collect_list(F.struct("count", "familiar")), asc=False)
+    first, second = F.get(ranking, 0), F.get(ranking, 1)
+    alone = F.when(~first["count"].eqNullSafe(second["count"]), first["familiar"])
+    winners = counts.groupBy("key").agg(alone.alias("familiar"))
+    return listed.join(winners, "key").select("message", "familiar")
+
+
+def _with_clues(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``lang`` as for ``clear_cases``, and ``_telling``: the prose, in its main script only."""
     lower, foreign, votes = F.col("_lower"), F.col("_foreign"), F.col("_votes")
     n_letters = F.length(F.regexp_replace(lower, r"\P{L}+", ""))
     is_foreign = (foreign != "") & (F.length(foreign) >= n_letters * _MIN_SCRIPT_SHARE)
     is_latin = F.col("_by_script").isNull()
-    telling = F.when(is_latin, lower).otherwise(F.regexp_replace(lower, r"\p{IsLatin}+", " "))
+    is_decided = ~F.col("_by_script").isin(list(lexicon.specimens))
+    without_latin = F.regexp_replace(lower, r"\p{IsLatin}+", " ")
+    telling = F.when(is_latin, lower).when(is_decided, "").otherwise(without_latin)
+    prose = F.regexp_replace(F.lower("message"), _NOT_PROSE, " ")
 
     def standing(index: Column) -> Column:
         n_votes = F.size(votes) - F.size(F.array_remove(votes, index))
@@ -57,16 +104,15 @@ def clear_cases(rows: DataFrame, lexicon: Lexicon = WORLD_LANGUAGES) -> DataFram
     first, second = F.get("_ranking", 0), F.get("_ranking", 1)
     leader = F.get(F.lit(lexicon.languages), -first["priority"])
     lead = first["n"] - F.coalesce(second["n"], F.lit(0))
-    # Within another script any lead will do, and its commonest language is the fallback.
-    verdict = F.when(lead >= F.when(is_latin, _CLEAR_LEAD).otherwise(1), leader)
+    verdict = F.when(lead >= _CLEAR_LEAD, leader).when(is_decided, F.col("_by_script"))
     return (
-        rows.withColumn("_lower", F.lower("message"))
+        rows.withColumn("_lower", prose)
         .withColumn("_foreign", F.regexp_replace(lower, r"[\p{ASCII}\P{L}\p{IsLatin}]+", ""))
         .withColumn("_by_script", F.when(is_foreign, _script_language(foreign, lexicon.scripts)))
         .withColumn("_telling", telling)
         .withColumn("_votes", _votes(F.col("_telling"), lexicon))
         .withColumn("_ranking", F.sort_array(F.transform(F.array_distinct(votes), standing), False))
-        .select(*rows.columns, F.coalesce(verdict, "_by_script").alias("lang"))
+        .withColumn("lang", verdict)
     )
 
 
@@ -83,10 +129,10 @@ def _votes(text: Column, lexicon: Lexicon) -> Column:
     People often type without accents, so every word also counts in its plain spelling.
     """
     spellings = {
-        language: f"{words} {_without_accents(words)}".split()
+        language: f"{words} {without_accents(words)}".split()
         for language, words in lexicon.words.items()
     }
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     letters = F.regexp_extract_all(text, F.lit(r"\P{ASCII}"), 0)
     return F.concat(
         _look_up(words, spellings, lexicon.languages),
@@ -108,10 +154,3 @@ def _look_up(clues: Column, known: Mapping[str, Iterable[str]], languages: list[
         lambda clue: table[F.pmod(F.crc32(clue), F.lit(_BUCKETS)).cast("int")][clue],
     )
     return F.flatten(F.array_compact(found))
-
-
-def _without_accents(words: str) -> str:
-    """Those of the words that are plain ASCII once their accents are removed."""
-    decomposed = unicodedata.normalize("NFD", words)
-    plain = "".join(letter for letter in decomposed if not unicodedata.combining(letter))
-    return " ".join(word for word in plain.split() if word.isascii())

@@ -40,6 +40,11 @@ def commit_language_open_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_set.name_languages(commits.commit_messages(_silver(spark, data_dir)))
 
 
+def world_commit_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commit of the unlabelled worldwide table with its language, or 'unknown'."""
+    return open_set.name_languages(read_input(spark, data_dir, "world_commits"))
+
+
 def events_by_language(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The gold table of events and commits per hour and language of their messages."""
     learned = model.LanguageModel.learn(_samples(spark, data_dir))

@@ -14,6 +14,7 @@ from cupel.plans.language.model import UNKNOWN, LanguageModel, confusion, cross_
 from cupel.sources.inputs import read_input
 from cupel.sources.schemas import ARCHIVE_EVENTS, MESSAGE_SAMPLES
 from tests.builders import event, push
+from tests.foreign_messages import HELD_OUT
 from tests.support import assert_rows, fetch, frame
 
 # Commit messages made up for these tests, in languages that the sample tables do not have.
@@ -114,6 +115,27 @@ def test_languages_are_named_without_seeing_any_label(spark, samples):
     assert mean(sum(verdicts.values(), [])) > 0.96
 
 
+def test_short_messages_in_languages_that_the_corpus_lacks(spark, samples):
+    # The commit hashes and file names are made up for this test.
+    thin = [(UNKNOWN, text) for text in ("a", "wip: 3f9a2c1", "src/app_main.py")]
+    few = frame(spark, "truth string, message string", [*HELD_OUT, *thin])
+    named = open_set.name_languages(samples.selectExpr("NULL AS truth", "message").union(few))
+    verdicts = fetch(named.where("truth IS NOT NULL").select("truth", "language"))
+    assert mean(truth == language for truth, language in verdicts if truth != UNKNOWN) > 0.85
+    assert [language for truth, language in verdicts if truth == UNKNOWN] == [UNKNOWN] * 3
+
+
+def test_the_equally_frequent_languages_of_the_world_table_are_all_found(spark, sample_dir):
+    named = queries.world_commit_languages(spark, sample_dir)
+    counts = Counter(dict(fetch(named.groupBy("language").count())))
+    assert counts.total() == read_input(spark, sample_dir, "world_commits").count()
+    codes = (
+        "ar bg bn ca cs da de el en es et fa fi fr he hi hr hu id it ja ko lt lv nl pl pt ro ru sv "
+        "sw th tr uk vi zh"
+    ).split()
+    assert all(0.75 < counts[code] * len(codes) / counts.total() < 1.25 for code in codes)
+
+
 def test_a_lexicon_of_ones_own_settles_only_clear_cases(spark):
     lexicon = Lexicon({"Greek": "el"}, {"eo": "ĉĝŭ"}, {"eo": "la kaj", "la": "la et"})
     texts = messages(spark, "la ĉefa paĝo", "la et", "alpha α beta gamma", "α", None)
