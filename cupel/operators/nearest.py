@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
@@ -87,7 +87,11 @@ def _first_probes(points: DataFrame, reach: float, side: float) -> DataFrame:
 
 
 def _descend(probes: DataFrame, sites: DataFrame, side: float) -> DataFrame:
-    """Send each probe into the parts of its cell that are not farther than some known site."""
+    """Send each probe into the parts of its cell that are not farther than some known site.
+
+    A probe meets up to 64 parts. So the reach is tightened first, by an aggregate that each task
+    reduces on its own, and only the few parts within it ever leave the join.
+    """
     parts = sites.groupBy("cell", _cell_of("site", side).alias("part")).agg(
         F.struct(*(F.min(f"site.{axis}").alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(f"site.{axis}").alias(axis) for axis in _AXES)).alias("high"),
@@ -98,11 +102,10 @@ def _descend(probes: DataFrame, sites: DataFrame, side: float) -> DataFrame:
         F.greatest(low[axis] - at[axis], at[axis] - high[axis], F.lit(0)) for axis in _AXES
     )
     to_member = _length(member[axis] - at[axis] for axis in _AXES)
-    nearest_known = F.min(to_member).over(Window.partitionBy("point"))
+    nearest_known = F.least(F.min("reach"), F.min(to_member) + _TIE_SLACK_M).alias("reach")
+    reaches = lookup_join(probes, parts, ["cell"], "inner").groupBy("point").agg(nearest_known)
     return (
-        lookup_join(probes, parts, ["cell"], "inner")
-        .where(to_box <= F.col("reach"))
-        .withColumn("reach", F.least("reach", nearest_known + _TIE_SLACK_M))
+        lookup_join(probes.drop("reach").join(reaches, "point"), parts, ["cell"], "inner")
         .where(to_box <= F.col("reach"))
         .withColumn("cell", F.col("part"))
         .select(*probes.columns)
