@@ -102,9 +102,10 @@ def build_parser() -> ArgumentParser:
         lake.add_argument("--journal", metavar="FOLDER", help="lets a restart skip finished steps")
     shipments = command("shipping-gold", _shipping_gold, **layers)
     aggregates = command("archive-gold", _archive_gold, data="the labelled samples", **layers)
-    formats = {run: None, manifests: "csv", shipments: "csv", events: "parquet", aggregates: "parquet"}
-    for storing, default in formats.items():
-        storing.add_argument("--table-format", default=default, help="of the silver and gold tables")
+    formats = {None: [run], "csv": [manifests, shipments], "parquet": [events, aggregates]}
+    for default, storing in formats.items():
+        for one in storing:
+            one.add_argument("--table-format", default=default, help="of silver and gold tables")
 
     readings = command("air-lake", _air_lake, **layers)
     readings.add_argument("--year", type=int, default=REPORTING_PERIOD.year)

@@ -83,12 +83,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     garbage collector, those of all steps of a long job would pile up on the executors' disks.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    # Only a write that found the setting off touches it, so concurrent ones cannot leave it on.
+    if was_off := spark.conf.get(_FREE_SHUFFLES_SETTING).lower() == "false":
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
 
 

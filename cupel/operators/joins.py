@@ -58,7 +58,7 @@ def salted_join(
     if hot_keys.isEmpty():
         return left.join(right, list(keys), how)
 
-    # With a stated number of tasks, adaptive execution does not merge the salts for their few bytes.
+    # Given a number of tasks, adaptive execution does not merge the salts for their few bytes.
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -77,7 +77,7 @@ def is_object(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A member's value as JSON text; a string loses its quotes unless it would pass for a number."""
+    """A member's value as JSON text; a string loses its quotes unless it looks like a number."""
     content = F.substr(value, F.lit(2))
     quoted = F.concat(F.lit('"'), content, F.lit('"'))
     string = F.when(content.try_cast("double").isNull(), content).otherwise(quoted)
@@ -94,7 +94,7 @@ def _members(marked: Column, prefix: Column) -> Column:
 
 
 def _once(value: Column) -> Column:
-    """The optimizer copies a projected expression into each filter on it, but not a generated one."""
+    """The optimizer copies a projected expression into each filter on it, but no generated one."""
     return F.explode(F.array(value))
 
 

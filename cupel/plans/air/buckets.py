@@ -17,7 +17,7 @@ DEFAULT_BUCKETS = 8
 
 
 def station_bucket(spark: SparkSession, gold_folder: str, buckets: int | None = None) -> Column:
-    """The column ``station_bucket``. A folder's first run fixes and stores the number of buckets."""
+    """The column ``station_bucket``. A folder's first run fixes its number of buckets."""
     marker = f"{gold_folder}/_station_buckets"
     fixed = filesystem.read_marker(spark, marker)
     if fixed is None:

@@ -51,8 +51,8 @@ def write_bronze(responses: DataFrame, sites: DataFrame, bronze_folder: str) ->
         listed = lookup_join(flat, sites.select("site_id", "list_index"), ["site_id"])
         filed = listed.withColumns(hour_parts(F.col("run_at"))).select(*_FILED.names, "further")
         wide = _widen(flatten_struct(filed, "reply"), paths)
-        hours = F.collect_set(F.array(*HOUR_PARTS))
-        seen = table.replace_partitions(wide.withColumn("weather", F.to_json("weather")), hours=hours)
+        as_csv = wide.withColumn("weather", F.to_json("weather"))
+        seen = table.replace_partitions(as_csv, hours=F.collect_set(F.array(*HOUR_PARTS)))
         return sorted(map(tuple, seen["hours"]))
 
     with scratch(spark, "replies") as store:
@@ -124,7 +124,8 @@ def _flattened(replies: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
         found = members.select("path", is_object(F.col("value"))).distinct().collect()
         if not any(nested for _, nested in found):
             return replies, [path for path, _ in found]
-        replies = store(replies.withColumn("further", _undeclared(opened(opened(F.col("further"))))))
+        deeper = opened(opened(F.col("further")))
+        replies = store(replies.withColumn("further", _undeclared(deeper)))
 
 
 def _widen(rows: DataFrame, paths: list[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def write_silver(responses: DataFrame, silver_folder: str, delivery: str = "all"
 def write_silver_from_bronze(
     bronze: DataFrame, silver_folder: str, delivery: str, table_format: str = "parquet"
 ) -> DataFrame:
-    """Like ``write_silver``, from wide bronze rows; the pressure levels are further columns there."""
+    """Like ``write_silver``, from bronze rows, where the pressure levels are further columns."""
     spark, good = bronze.sparkSession, _is_success(F.col("cod"))
     errors = bronze.where(~good).select("site_id", "list_index", *HOUR_PARTS, "cod")
     quarantine = Table(spark, f"{silver_folder}/weather_errors/{delivery}", format=table_format)

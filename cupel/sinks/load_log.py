@@ -61,7 +61,7 @@ class LoadLog:
         n_loads, youngest = self._progress()
         modified = F.col("file_modified_at")
         offered = silver.where(modified > instant(watermark or youngest))
-        loaded = self.entries().select("source_file", F.col("modified_at").alias("file_modified_at"))
+        loaded = self.entries().select("source_file", "modified_at").toDF(*FILE_COLUMNS)
         counted = offered.groupBy(*FILE_COLUMNS).agg(F.count("*").alias("n_rows"))
         files = stored(counted.join(loaded, list(FILE_COLUMNS), "left_anti"), "new-files")
         n_files, oldest = files.agg(F.count("*"), F.unix_micros(F.min(modified))).first()
@@ -93,8 +93,8 @@ def files_after(sources: Mapping[str, DataFrame], watermark: datetime) -> DataFr
 
 def _files_after(silver: DataFrame, watermark: datetime) -> DataFrame:
     """Find the names by time, then count by name: a file's earlier rows belong to it as well."""
-    new_names = key_ranges(silver.where(F.col("file_modified_at") > instant(watermark)), "source_file")
-    files = silver.where(new_names).groupBy("source_file").agg(
+    new = silver.where(F.col("file_modified_at") > instant(watermark))
+    files = silver.where(key_ranges(new, "source_file")).groupBy("source_file").agg(
         F.max("file_modified_at").alias("modified_at"), F.count("*").alias("n_rows")
     )
     return files.where(F.col("modified_at") > instant(watermark))

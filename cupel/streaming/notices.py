@@ -120,10 +120,10 @@ def refresh_when_notified(
 ) -> StreamJob:
     """Append to gold whenever the store announces objects under ``air/`` or ``weather/``.
 
-    ``notices`` has ``message_id``, ``published_at`` and the store's ``envelope``. A batch starts one
-    run for each source that it announces, which takes the files that had arrived when the latest of
-    these notices was published. A run goes by the log of loaded files, so a lost or late notice
-    delays a file without losing it, and a repeated one loads nothing twice.
+    ``notices`` has ``message_id``, ``published_at`` and the store's ``envelope``. A batch starts
+    one run for each source that it announces, which takes the files that had arrived when the
+    latest of these notices was published. A run goes by the log of loaded files, so a lost or late
+    notice delays a file without losing it, and a repeated one loads nothing twice.
 
     The job's table lists every object that was announced or loaded. Its ``status`` is 'loaded',
     with the ``run`` of its source that did it, 'not_found' if no run has met such a silver file,

@@ -102,6 +102,10 @@ SQL_BY_JOB = {
     streaming.stream_weather_gold: streaming_sql.LATEST_WEATHER,
     streaming.stream_air_weather_join: streaming_sql.FINE_DUST_WITH_WEATHER,
     streaming.feed_landing: streaming_sql.LANDED_FILES,
+    streaming.air_feed_to_gold: streaming_sql.FACTS_FROM_FEED,
+    archive.archive_silver_to_gold: archive_sql.HOURLY_GOLD_TOTALS,
+    weather.weather_replies_to_gold: weather_sql.GOLD_FROM_REPLIES,
+    air.air_weather_warehouse_load: air_sql.WAREHOUSE_TOTALS,
 }
 
 

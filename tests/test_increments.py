@@ -114,7 +114,8 @@ def test_the_sample_notices_load_every_announced_file_once(spark, sample_dir):
     files = dict(row for rows in silver for row in fetch(rows.groupBy("source_file").count()))
     found = fetch(log.select("object_key", "status", "n_rows"))
     assert len({key for key, *_ in found}) == len(found)
-    assert all((status == "loaded", n) == (key in files, files.get(key)) for key, status, n in found)
+    for key, status, n_rows in found:
+        assert (status == "loaded", n_rows) == (key in files, files.get(key))
     assert sum(status == "loaded" for _, status, _ in found) > 0.9 * len(files)
 
 

@@ -7,7 +7,16 @@ import json
 import pytest
 
 from cupel.cli import jobs
-from tests.builders import created, feed_object, lines, measurement, notice, relayed, reply, response
+from tests.builders import (
+    created,
+    feed_object,
+    lines,
+    measurement,
+    notice,
+    relayed,
+    reply,
+    response,
+)
 from tests.support import assert_rows, write_inputs
 
 
@@ -23,6 +32,7 @@ def with_odd_second_record(envelope: dict) -> str:
 def run(spark, tmp_path_factory):
     commits = [{"message": "[a]"}, 5, '{"message": "no"}', {"message": ["b"]}, {"message": 7}]
     misfits = reply(name={"a": 1}, base=True, sys={"country": ["US"]}, weather=[{"id": 1}, "x"])
+    announcement = with_odd_second_record(created("k"))
     folder = write_inputs(
         tmp_path_factory.mktemp("json"),
         archive_lines=lines(
@@ -38,9 +48,9 @@ def run(spark, tmp_path_factory):
         ],
         feed_objects=[feed_object("k", with_repeated_key(measurement(coordinates=7)))],
         notifications=[
-            notice("s", "store", with_odd_second_record(created("k"))),
+            notice("s", "store", announcement),
             notice("n", "store", created(7)),
-            notice("f", "feed", with_odd_second_record(relayed(with_odd_second_record(created("k"))))),
+            notice("f", "feed", with_odd_second_record(relayed(announcement))),
             notice("a", "alert", with_odd_second_record(relayed("[12345678901234567.89,1e400]"))),
         ],
     )
@@ -76,4 +86,5 @@ def test_envelopes(run):
     looked_up = run("object_event_lookup", "message_id", "status")
     assert_rows(looked_up, [("s", "found"), ("n", "unreadable")])
     assert_rows(run("feed_landing", "base_name"), [("k",)])
-    assert_rows(run("alert_forwarding", "message"), [("[\n    12345678901234567.89,\n    1e400\n]",)])
+    indented = "[\n    12345678901234567.89,\n    1e400\n]"
+    assert_rows(run("alert_forwarding", "message"), [(indented,)])

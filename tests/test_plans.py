@@ -71,7 +71,10 @@ def test_sketches_are_built_in_a_bounded_number_of_tasks_from_pruned_fields(spar
 
 def test_a_line_is_parsed_once_however_it_is_filtered(spark, odd_dir, plan):
     parsed = bronze.parse_lines(read_input(spark, odd_dir, "archive_lines"))
-    assert plan(parsed.where("event.id > '1'").select("event.*")).count("from_json") == 1
+    text = plan(parsed.where("event.id > '1'").select("event.*"))
+    only_if_doubtful, always = (step for step in text.splitlines() if "from_json" in step)
+    assert always.count("from_json") == 1
+    assert only_if_doubtful.index("CASE WHEN") < only_if_doubtful.index("from_json")
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, plan):

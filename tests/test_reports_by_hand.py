@@ -25,7 +25,7 @@ from tests.builders import (
 )
 from tests.support import assert_rows, write_inputs
 
-# Shipment A is 2 days late by its first filing, B 1 day early, C 5 days late; D has no usable dates.
+# Shipment A is 2 days late by its first filing, B 1 day early, C 5 days late; D has no dates.
 _MANIFESTS = {
     "ship_headers": [
         header(9, "A", actual="2019-03-30"),
@@ -79,7 +79,7 @@ _WEATHER = [
 # The broken texts are made up for these tests.
 _FEED = {
     "feed_objects": [
-        feed_object("a/x", measurement(), '{"value": 1', measurement("high"), measurement(unit="g")),
+        feed_object("a/x", measurement(), '{"value"', measurement("high"), measurement(unit="g")),
         feed_object("b/x", measurement(utc="noon"), measurement(parameter="nox"), "[]"),
         feed_object("c/y z"),
     ],
@@ -102,12 +102,15 @@ _POLLS = {
     ],
 }
 
-_MARCH, _DAY, _AUGUST, _HERE = date(2019, 3, 1), date(2020, 1, 1), date(2022, 8, 1), "41.5000, -81.0000"
+_MARCH, _DAY, _AUGUST = date(2019, 3, 1), date(2020, 1, 1), date(2022, 8, 1)
 _EARLY, _LATER = at("2020-01-01 10:30"), at("2020-01-01 12:10")
-_BUCKET = "feed.example"
+_HERE, _BUCKET = "41.5000, -81.0000", "feed.example"
 
 EXPECTED = {
-    "hazmat_delay_summary": [(_MARCH, True, 2, 2, 0, 3.5, 3.5), (_MARCH, False, 1, 0, 1, -1.0, -1.0)],
+    "hazmat_delay_summary": [
+        (_MARCH, True, 2, 2, 0, 3.5, 3.5),
+        (_MARCH, False, 1, 0, 1, -1.0, -1.0),
+    ],
     "hazmat_class_delay": [(2019, "3", 2, 2, 3.5, 4.7, 5.0), (2019, "Empty", 1, 1, 2.0, 2.0, 2.0)],
     "ship_join_coverage": [
         (2019, True, True, True, 1, 3, 2, 3),
@@ -205,7 +208,8 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     others = {"archive_events": _EVENTS, "air_readings": _AIR, "weather_readings": _WEATHER}
-    return write_inputs(tmp_path_factory.mktemp("by-hand"), **_MANIFESTS, **_FEED, **_POLLS, **others)
+    folder = tmp_path_factory.mktemp("by-hand")
+    return write_inputs(folder, **_MANIFESTS, **_FEED, **_POLLS, **others)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
