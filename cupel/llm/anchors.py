@@ -1,9 +1,9 @@
 """Sample the suffixes that a search for long repeats must sort, and read repeats off their order.
 
 Every window of the length sought chooses an anchor: the start of its least-hashing gram (Schleimer
-et al., "Winnowing", 2003). Equal windows choose the same place, so only the suffixes at anchors need
-sorting. An anchor's context is the stretch of the windows that chose it. Each window lies in exactly
-one context, and all its occurrences lie in contexts with the same gram.
+et al., "Winnowing", 2003). Equal windows choose the same place, so only the suffixes at anchors
+need sorting. An anchor's context is the stretch of the windows that chose it. Each window lies in
+exactly one context, and all its occurrences lie in contexts with the same gram.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def repeated_spans(contexts: pa.Table, window: int) -> pa.Table:
     at = content.offsets[:-1] + leads
     onwards = _suffixes(content.values, at, np.minimum(content.lengths - leads, window))
     backwards = _suffixes(content.values[::-1], len(content.values) - at, leads)
-    sorted_onwards, sorted_backwards = sort_suffixes(onwards, grams), sort_suffixes(backwards, grams)
+    sorted_onwards, sorted_backwards = (sort_suffixes(way, grams) for way in (onwards, backwards))
 
     nearest, farthest = np.full(len(at), window), np.full(len(at), -1)
     for back in range(leads.max() + 1):

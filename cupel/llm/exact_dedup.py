@@ -95,16 +95,17 @@ def deduplicate(
     with scratch(spark, "exact-dedup") as store:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         digests = store(texts_by_id(documents).select("doc_id", digest))
-        n_rows, lowest, highest = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
+        n_rows, low, high = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
         n_buckets = n_buckets or max(MIN_BUCKETS, math.ceil(n_rows / DIGESTS_PER_BUCKET))
         with open_index(spark, index_folder or new_folder(spark, "digests"), n_buckets) as index:
-            for first, last in _descending_ranges(lowest or 0, highest or 0, n_steps):
+            for first, last in _descending_ranges(low or 0, high or 0, n_steps):
                 index.admit(digests.where(F.col("doc_id").between(first, last)))
             sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
             groups = sizes.join(index.entries(), "digest")
             kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-            verdicts = lookup_join(digests, groups, ["digest"], "inner")
-            return stored(verdicts.select("doc_id", "keep_id", "group_size", kept, "digest"), "kept")
+            members = lookup_join(digests, groups, ["digest"], "inner")
+            verdicts = members.select("doc_id", "keep_id", "group_size", kept, "digest")
+            return stored(verdicts, "verdicts")
 
 
 def _descending_ranges(lowest: int, highest: int, count: int) -> list[tuple[int, int]]:

@@ -178,7 +178,7 @@ class _PrefixJoin:
         The first pivot is the holder with the fewest rarer shingles, most likely the original that
         the others were copied from. Later ones are drawn by lot.
         """
-        holders = self._store(lookup_join(postings, crowded.select("shingle"), ["shingle"], "inner"))
+        holders = self._store(lookup_join(postings, crowded, ["shingle"], "semi"))
         lot = F.xxhash64("doc_id", F.lit(attempt))
         order = F.struct(F.lit(0) if attempt else "position", lot, "doc_id")
         pivots = holders.groupBy("shingle").agg(F.min_by(F.struct("*"), order).alias("pivot"))
@@ -199,7 +199,7 @@ class _PrefixJoin:
         return self._candidates(visitors, dealt, ["shingle", "salt"], once)
 
     def _candidates(self, a: DataFrame, b: DataFrame, keys: list[str], wanted: Column) -> DataFrame:
-        """The distinct pairs from different components that meet on ``keys`` and pass the filters."""
+        """Distinct pairs from different components that meet on ``keys`` and pass the filters."""
         meet = [F.col(f"a.{key}").eqNullSafe(F.col(f"b.{key}")) for key in keys]
         apart = F.col("a.component") != F.col("b.component")
         pairs = a.alias("a").join(b.alias("b"), [*meet, apart, wanted, *self._filters()])
@@ -217,8 +217,8 @@ class _PrefixJoin:
         by_length = F.abs(a_size - b_size)
         by_position = a_before + b_before + F.abs(a_size - a_before - b_size + b_before)
         by_suffix = a_before + b_before
-        for word in range(SIGNATURE_WORDS):
-            by_suffix += F.bit_count(F.col(f"a.suffix_{word}").bitwiseXOR(F.col(f"b.suffix_{word}")))
+        for name in (f"suffix_{word}" for word in range(SIGNATURE_WORDS)):
+            by_suffix += F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")))
         above, below = self._threshold.as_integer_ratio()
         allowed = (a_size + b_size) * (below - above)
         return [bound * (below + above) <= allowed for bound in (by_length, by_position, by_suffix)]

@@ -59,8 +59,8 @@ def scan_licenses(
 def _template_grams(spark: SparkSession, templates: Sequence[Template], size: int) -> DataFrame:
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if min(lengths, default=0) < size or sum(lengths) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Templates need {size} words each and at most {MAX_TEMPLATE_WORDS} in all")
-    columns = (F.lit(list(column)).alias(name) for name, *column in zip(Template._fields, *templates))
+        raise ValueError(f"Templates need {size} words each, at most {MAX_TEMPLATE_WORDS} in all")
+    columns = (F.lit(values).alias(name) for name, *values in zip(Template._fields, *templates))
     listed = spark.range(1).select(F.posexplode(F.arrays_zip(*columns)).alias("template", "entry"))
     return _grams(listed.select("template", "entry.*"), size).select(
         "template",

@@ -28,7 +28,7 @@ from cupel.llm.stable_hashing import StableHashes
 from cupel.operators.joins import lookup_join
 from cupel.operators.ranking import top_per_group
 
-_log = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    named = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    named = rows.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "vector")
     norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     measured = identified(named, key="id").withColumn("norm", norm)
     return measured.where((F.col("norm") > 0) & (F.col("norm") < float("inf")))
@@ -122,7 +122,7 @@ class _Collection:
         return self.search(queries, only_bucket, only_bucket)
 
     def search(self, queries: DataFrame, filed: Column, probed: Column) -> DataFrame:
-        """Rank, for each query, the vectors that are ``filed`` in a bucket that it has ``probed``."""
+        """Rank, for each query, the vectors ``filed`` in a bucket that it has ``probed``."""
         hashed = self._store(self.vectors.select("id", "vector", filed.alias("buckets")))
         entries = hashed.select("id", "vector", F.explode("buckets").alias("bucket"))
         sizes = self._store(entries.groupBy("bucket").count())
@@ -187,5 +187,5 @@ def _tuned_hashes(
         as_matrix(pairs["vector"].chunk(0), collection.dimensions),
     )
     tuned = hashes.narrowed(*evidence, settings.recall)
-    _log.info("Bucket width %.3g finds %.3f of sampled neighbours", tuned.width, tuned.recall(*evidence))
+    log.info("Bucket width %.3g gives the sample recall %.3f", tuned.width, tuned.recall(*evidence))
     return tuned

@@ -52,7 +52,8 @@ def ordered_sets(
     shingler = _Shingler(shingle_words, threshold, n_blocks)
     # An id to leave out travels to its block as a row without text, which saves joining the texts.
     rows = texts.unionByName(left_out.select("doc_id"), allowMissingColumns=True)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    blocks = dealt.groupBy("block")
     counts = blocks.applyInArrow(lambda block: shingler.count(block), _COUNTS)
     totals = counts.groupBy("tally").applyInArrow(_add_up, _TOTALS)
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(

@@ -77,7 +77,7 @@ class StableHashes:
     def narrowed(
         self, queries: np.ndarray, asked_by: np.ndarray, neighbours: np.ndarray, recall: float
     ) -> StableHashes:
-        """These tables with about the least width, and so the least work, that reaches ``recall``."""
+        """These tables with the least width, and so the least work, that reaches ``recall``."""
         low, high = -10.0, 20.0
         while high - low > 0.02:
             middle = (low + high) / 2

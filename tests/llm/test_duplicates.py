@@ -122,7 +122,8 @@ def test_a_large_family_is_connected_without_verifying_all_its_pairs(spark):
 
 def test_odd_rows_and_the_very_threshold(spark):
     long, twelve = prose(1, 150_000), prose(2, 12)
-    texts = [None, "", " \n", None, "One", "one\t", "É", "é", "a b", "b a", long, edited(long, 1, 9)]
+    texts = [None, "", " \n", None, "One", "one\t", "É", "é", "a b", "b a"]
+    texts += [long, edited(long, 1, 9)]
     texts += [twelve, twelve.rsplit(" ", 1)[0], "a b c " * 50, "a b c a b"]
     settings = JoinSettings(3, 0.9)
     links, groups = brute_force(texts, settings)

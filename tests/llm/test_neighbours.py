@@ -43,7 +43,8 @@ def test_vectors_of_unequal_norm_with_a_hot_copy(spark):
 
 def test_probes_start_at_home_and_touch_little_of_clustered_data():
     chance = np.random.default_rng(1)
-    points = np.repeat(chance.normal(size=(200, 24)), 10, axis=0) + chance.normal(0, 0.1, (2000, 24))
+    points = np.repeat(chance.normal(size=(200, 24)), 10, axis=0)
+    points += chance.normal(0, 0.1, points.shape)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     queries, own_cluster = points[::10], np.arange(2000) // 10
     hashes = StableHashes.drawn(24, 1.0, 4, 10, 64, 0).narrowed(queries, own_cluster, points, 0.95)

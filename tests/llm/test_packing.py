@@ -110,7 +110,8 @@ def test_sequences_are_assembled_and_padded(spark):
     pieces = pack_documents(numbered(spark, ["red cat", "red dog"]), FILE, 1, 8)
     (sequence,) = assemble_sequences(pieces, 0, 8).collect()
     assert sequence.n_tokens == 6
-    assert list(np.frombuffer(sequence.ids, "<u4")) == ids_of("red cat") + ids_of("red dog") + [0, 0]
+    expected = [*ids_of("red cat"), *ids_of("red dog"), 0, 0]
+    assert list(np.frombuffer(sequence.ids, "<u4")) == expected
 
 
 def test_no_documents_give_no_pieces(spark):
