@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy.
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014):
-word embeddings, filters of several widths, the maximum of each filter over the text, and a logistic
-output. A word's embedding is the sum of those of several hashes: of the word and of its stems.
+word embeddings, filters of several widths, max pooling over the text, and a logistic output. A
+word's embedding is the sum of those of several hashes: of the word and of its stems. Pooling keeps
+each filter's runner-up beside its maximum, which tells a stray word from a repeated one.
 
 Output weights are never negative, so no amount of harmless text can outweigh a telling passage.
 """
@@ -10,6 +11,7 @@ Output weights are never negative, so no amount of harmless text can outweigh a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,16 @@ from cupel.llm.words import letter_codes, mixed, split_words
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_LETTERS = (4, 6)
+PEAKS = 2
+STEM_LETTERS = (3, 5, 7)
 
 TEXTS_PER_STEP = 32
 MIN_STEPS = 200
 EPOCHS = 3
 LEARNING_RATE = 0.02
 EMBEDDING_LEARNING_RATE = 0.02
-BLAME_PASSES = 40
-# Every hash is taken to occur in this many further texts with label 0, so rare ones earn less blame.
+BLAME_PASSES = 12
+# Each hash is taken to occur in this many more texts with label 0, so rare ones earn less blame.
 PRIOR_TEXTS = 5
 
 _SPAN = max(WIDTHS)
@@ -58,9 +61,19 @@ class TextCnn:
     def _logits(self, texts: pa.Array) -> np.ndarray:
         distinct, words = split_words(texts)
         windows = self.windows(self.padded(words.expand(self.rows(_word_hashes(distinct)))))
-        peaks = np.maximum.reduceat(self.filters @ windows.values.T, windows.offsets[:-1], axis=1)
-        pooled = np.maximum(peaks.T + self.filter_biases, 0).astype(np.float64)
-        return (pooled * self.output).sum(axis=1) + self.output_bias
+        _, pooled = self.pooled(windows)
+        return (pooled * self.output).sum(axis=(1, 2)) + self.output_bias
+
+    def pooled(self, windows: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, peak and filter: the window at which the peak lies, and its activation."""
+        responses, each = self.filters @ windows.values.T, np.arange(len(self.filters))
+        peaks = np.empty((len(windows), PEAKS, len(each)), np.int64)
+        for of_text, (start, end) in zip(peaks, pairwise(windows.offsets)):
+            for peak in of_text:
+                peak[:] = start + responses[:, start:end].argmax(axis=1)
+                responses[each, peak] = -np.inf
+        heights = (windows.values[peaks] * self.filters).sum(axis=3)
+        return peaks, np.maximum(heights + self.filter_biases, 0)
 
     def rows(self, words: Ragged) -> Ragged:
         """The row of ``embeddings`` for each hash."""
@@ -110,17 +123,19 @@ def _word_hashes(chunks: pa.Array) -> Ragged:
     places = ranges(np.zeros_like(starts), ends - starts).astype(np.uint64)
     terms = mixed(letters.values[letters.values > 0] + (places << np.uint64(21)))
     sums = np.cumsum(np.append(np.uint64(0), terms))
-    firsts = np.flatnonzero(places == 0)[:, None]
-    limits = np.array([*STEM_LETTERS, np.iinfo(np.int64).max])
-    prefixes = sums[firsts + np.minimum((ends - starts)[:, None], limits)] - sums[firsts]
-    hashes = mixed(prefixes + limits.astype(np.uint64)) >> np.uint64(32)
+    firsts, lengths = np.flatnonzero(places == 0)[:, None], (ends - starts)[:, None]
+    limits = np.array([*STEM_LETTERS, np.iinfo(np.int32).max])
+    prefixes = sums[firsts + np.minimum(lengths, limits)] - sums[firsts]
+    # A word that ends where a stem does is told apart from those that go on.
+    kinds = (2 * limits + (lengths > limits)).astype(np.uint64)
+    hashes = mixed(prefixes + kinds) >> np.uint64(32)
     return Ragged(hashes.astype(np.uint32), np.searchsorted(starts, letters.offsets))
 
 
 def _repeated_hashes(parts: list[tuple[Ragged, Ragged]]) -> tuple[np.ndarray, Ragged]:
     """The hashes that occur in several texts, and each text's distinct ones as positions there."""
     texts = (words.expand(hashes) for words, hashes in parts)
-    rows = [np.sort(part[row], axis=None) for part in texts for row in range(len(part))]
+    rows = (np.sort(part[row], axis=None) for part in texts for row in range(len(part)))
     held = Ragged.of_rows([row[run_starts(row)] for row in rows], np.uint32)
     hashes, n_texts = np.unique(held.values, return_counts=True)
     positions = _positions(hashes[n_texts > 1], held.values)
@@ -157,7 +172,7 @@ def _initial_network(hashes: np.ndarray, blame: np.ndarray, random: np.random.Ge
     embeddings[:-1, 0] = DIMENSIONS * blame
     embeddings[-1] = 0
     filters = (random.normal(0, 0.2, _filter_taps().shape) * _filter_taps()).astype(np.float32)
-    biases, output = np.full(len(filters), 0.1, np.float32), np.zeros(len(filters))
+    biases, output = np.full(len(filters), 0.1, np.float32), np.zeros((PEAKS, len(filters)))
     return TextCnn(hashes, embeddings, filters, biases, output, np.zeros(1))
 
 
@@ -173,22 +188,17 @@ def _gradients(
     """The log loss's gradients for the dense weights, and for the embedding rows that it names."""
     padded = network.padded(texts)
     windows = network.windows(padded)
-    responses = network.filters @ windows.values.T
-    borders = zip(windows.offsets, windows.offsets[1:])
-    peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in borders])
-    inputs = windows.values[peaks]
-    pooled = np.maximum((inputs * network.filters).sum(axis=2) + network.filter_biases, 0)
-
-    errors = sigmoid(pooled @ network.output + network.output_bias) - labels
-    at_filters = errors[:, None] * network.output * (pooled > 0)
+    peaks, pooled = network.pooled(windows)
+    errors = sigmoid((pooled * network.output).sum(axis=(1, 2)) + network.output_bias) - labels
+    at_filters = errors[:, None, None] * network.output * (pooled > 0)
     dense = [
-        np.einsum("tf,tfi->fi", at_filters, inputs) * _filter_taps(),
-        at_filters.sum(axis=0),
-        errors @ pooled,
+        np.einsum("tpf,tpfi->fi", at_filters, windows.values[peaks]) * _filter_taps(),
+        at_filters.sum(axis=(0, 1)),
+        np.tensordot(errors, pooled, 1),
         errors.sum(keepdims=True),
     ]
-    at_words = (at_filters[:, :, None] * network.filters).reshape(-1, 1, DIMENSIONS)
-    return dense, padded.values[(peaks[:, :, None] + np.arange(_SPAN)).ravel()], at_words
+    at_words = (at_filters[..., None] * network.filters).reshape(-1, 1, DIMENSIONS)
+    return dense, padded.values[(peaks[..., None] + np.arange(_SPAN)).ravel()], at_words
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
