@@ -23,6 +23,8 @@ from cupel.llm.anchors import ANCHORS, SPANS, find_anchors, repeated_spans
 from cupel.llm.documents import texts_by_id
 from cupel.operators.joins import lookup_join
 
+_PIECE = ["doc_id", "start"]
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -76,61 +78,67 @@ class _Search:
     def spans(self, pieces: DataFrame, slack: int) -> list[DataFrame]:
         """Tables of ``SPANS`` that cover the repeated windows; grams are ``slack`` shorter."""
         window, bucket_size = self.settings.min_bytes, self.settings.bucket_suffixes
-        copies, anchors = self._survey(pieces, window - slack)
-        begin = F.col("start") + F.col("offset")
-        found = [copies, _span(anchors.where("echo > 0"), begin, F.col("echo"))]
-
-        counts = anchors.groupBy("gram").count().where("count > 1")
-        grams = counts.select("gram", (F.col("count") > bucket_size // 2).alias("crowded"))
-        shared = self.store(lookup_join(anchors.drop("echo"), grams, ["gram"], "inner"))
-        n_calm, n_crowded = shared.agg(F.count_if(~F.col("crowded")), F.count_if("crowded")).first()
-        if n_calm:
-            bucket = F.pmod(F.xxhash64("gram"), F.lit(n_calm // bucket_size + 1))
-            buckets = _contexts(pieces, shared.where("not crowded")).withColumn("bucket", bucket)
-            sorted_out = buckets.groupBy("bucket").applyInArrow(
-                lambda contexts: repeated_spans(contexts, window), SPANS
-            )
-            found.append(self.store(sorted_out))
-        if n_crowded:
-            found += self.spans(self.store(_contexts(pieces, shared.where("crowded"))), slack // 8)
-        return found
-
-    def _survey(self, pieces: DataFrame, gram: int) -> tuple[DataFrame, DataFrame]:
-        """The spans of pieces that have an identical twin, and the anchors of distinct pieces."""
+        surveyed = self._survey(pieces, window - slack)
+        twins = self.store(_twins(surveyed))
+        anchors = surveyed.select(*_PIECE, "digest", F.inline("anchors"))
+        found = [
+            _span(twins, F.col("start"), F.col("n_bytes")),
+            _span(anchors.where("echo > 0"), F.col("start") + F.col("offset"), F.col("echo")),
+        ]
+
+        shared = self.store(_shared(anchors).join(twins.where("is_later"), _PIECE, "left_anti"))
+        if not (n_shared := shared.count()):
+            return found
+        crowds = self.store(shared.groupBy("gram").count().where(F.col("count") > bucket_size // 2))
+        contexts = _contexts(pieces, lookup_join(shared, crowds, ["gram"]))
+        if not crowds.isEmpty():
+            contexts = self.store(contexts)
+            found += self.spans(self.store(contexts.where("crowded")), slack // 8)
+        bucket = F.pmod(F.xxhash64("gram"), F.lit(n_shared // bucket_size + 1))
+        buckets = contexts.where("not crowded").withColumn("bucket", bucket).groupBy("bucket")
+        return [*found, buckets.applyInArrow(lambda rows: repeated_spans(rows, window), SPANS)]
+
+    def _survey(self, pieces: DataFrame, gram: int) -> DataFrame:
+        """Each piece's size, digest and anchors, which is all that is needed of most pieces."""
         window = self.settings.min_bytes
 
         @F.arrow_udf(ANCHORS)
         def anchors(contents: pa.Array) -> pa.Array:
             return find_anchors(contents, window, gram)
 
-        surveyed = self.store(
-            pieces.select(
-                "doc_id",
-                "start",
-                F.length("content").alias("n_bytes"),
-                F.unhex(F.sha2("content", 256)).alias("digest"),
-                anchors("content").alias("anchors"),
-                F.monotonically_increasing_id().alias("piece"),
-            )
-        )
-        twins = surveyed.groupBy("digest").agg(F.min("piece").alias("first"), F.count("*").alias("n"))
-        twins = self.store(twins.where("n > 1").drop("n"))
-        marked = lookup_join(surveyed, twins, ["digest"])
-        copies = _span(marked.where(F.isnotnull("first")), F.col("start"), F.col("n_bytes"))
-        distinct = marked.where(F.coalesce("first", "piece") == F.col("piece"))
-        return copies, self.store(distinct.select("doc_id", "start", F.inline("anchors")))
+        n_bytes = F.length("content").alias("n_bytes")
+        digest = F.unhex(F.sha2("content", 256)).alias("digest")
+        listed = anchors("content").alias("anchors")
+        return self.store(pieces.select(*_PIECE, n_bytes, digest, listed))
+
+
+def _twins(surveyed: DataFrame) -> DataFrame:
+    """The pieces that are identical to another. Only the first of a kind need be searched."""
+    pieces = surveyed.drop("anchors").withColumn("piece", F.struct(*_PIECE))
+    kinds = pieces.groupBy("digest").agg(F.min("piece").alias("first"), F.count("*").alias("n"))
+    twins = lookup_join(pieces, kinds.where("n > 1"), ["digest"], "inner")
+    return twins.select(*_PIECE, "n_bytes", (F.col("piece") != F.col("first")).alias("is_later"))
+
+
+def _shared(anchors: DataFrame) -> DataFrame:
+    """The anchors whose gram also stands elsewhere than at the same place of a twin."""
+    place = F.xxhash64("digest", "offset")
+    grams = anchors.groupBy("gram").agg((F.min(place) != F.max(place)).alias("is_shared"))
+    return lookup_join(anchors.drop("digest", "echo"), grams.where("is_shared"), ["gram"], "semi")
 
 
 def _contexts(pieces: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The anchors' contexts: pieces themselves, with ``gram`` and ``lead`` besides."""
-    listed = F.collect_list(F.struct("gram", "offset", "length", "lead")).alias("anchors")
-    wanted = pieces.join(anchors.groupBy("doc_id", "start").agg(listed), ["doc_id", "start"])
-    return wanted.select("doc_id", "start", "content", F.inline("anchors")).select(
+    """The anchors' contexts: pieces themselves, with ``gram``, ``lead`` and ``crowded`` besides."""
+    crowded = F.isnotnull("count").alias("crowded")
+    listed = F.collect_list(F.struct("gram", "offset", "length", "lead", crowded)).alias("anchors")
+    wanted = pieces.join(anchors.groupBy(*_PIECE).agg(listed), _PIECE)
+    return wanted.select(*_PIECE, "content", F.inline("anchors")).select(
         "doc_id",
         (F.col("start") + F.col("offset")).alias("start"),
         _bytes(F.col("offset"), F.col("length")).alias("content"),
         "gram",
         "lead",
+        "crowded",
     )
 
 
