@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.documents import decodable
 from cupel.llm.ragged import Ragged, portions
-from cupel.llm.training import SampleBound, fit_and_calibration
+from cupel.llm.training import SampleBound, fit_and_calibration, rising_shares
 from cupel.llm.words import MULTIPLIER, letter_codes, split_words
 
 UNDETERMINED = "und"
@@ -164,18 +164,7 @@ def _reliability(model: LanguageModel, unseen: DataFrame) -> np.ndarray:
     for at, texts, hits in verdicts.groupBy(level).agg(F.count("*"), right).collect():
         n_texts[at] += texts
         n_right[at] += hits
-    return _rising_shares(n_right, n_texts)
-
-
-def _rising_shares(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Isotonic regression: ``hits / trials``, with neighbours pooled wherever it would fall."""
-    pools: list[np.ndarray] = []
-    for pool in np.column_stack([hits, trials, np.ones(len(hits))]):
-        while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
-            pool = pool + pools.pop()
-        pools.append(pool)
-    pooled_hits, pooled_trials, widths = np.array(pools).T
-    return np.repeat(pooled_hits / pooled_trials, widths.astype(int))
+    return rising_shares(n_right, n_texts)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

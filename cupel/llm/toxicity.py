@@ -17,32 +17,34 @@ from pyspark.sql import functions as F
 from cupel.execution import stored
 from cupel.llm.documents import decodable
 from cupel.llm.text_cnn import TextCnn, fit_text_cnn, sigmoid
-from cupel.llm.training import SampleBound, fit_and_calibration
+from cupel.llm.training import SampleBound, fit_and_calibration, rising_shares
 from cupel.operators.joins import lookup_join
 
 SAMPLE_BOUND = SampleBound(n_rows=20_000, n_bytes=24 << 20)
 DEFAULT_THRESHOLD = 0.5
 # A language's threshold is one of these.
 THRESHOLDS = [step / 100 for step in range(1, 100)]
-# Moving a threshold all the way to 0 or 1 must save this many mistakes, so few texts move it little.
+# Moving a threshold right to 0 or 1 must save this many mistakes, so few texts move it little.
 MISTAKES_TO_MOVE = 3
-
-_LOGIT_STEP = 0.05
-_LOGIT_LIMIT = 50.0
+LOGIT_LEVELS = np.linspace(-20, 20, 161)
+# In calibration, the network's own chance weighs as much as this many texts per level.
+PRIOR_TEXTS = 1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, the line that calibrates its logits, and ``lang`` with its ``threshold``."""
+    """``chances`` is the share of toxic texts at each of the ``LOGIT_LEVELS``.
+
+    ``thresholds`` has ``lang`` and its ``threshold``.
+    """
 
     network: TextCnn
-    slope: float
-    intercept: float
+    chances: np.ndarray
     thresholds: DataFrame
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text is toxic. Nothing but the whole text enters it."""
-        return _chance(_logit(self.network, text), self.slope, self.intercept)
+        return _of_logit(self.network, text, self.chances)
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score``, the ``threshold`` of its ``lang``, and whether it is ``flagged``.
@@ -75,45 +77,33 @@ def train_toxicity_model(
     sample, unseen = fit_and_calibration(labelled, bound)
     network = fit_text_cnn(sample["text"], sample["label"].to_numpy(), seed)
 
-    limited = F.greatest(F.least(_logit(network, "text"), F.lit(_LOGIT_LIMIT)), F.lit(-_LOGIT_LIMIT))
-    logit = (F.round(limited / _LOGIT_STEP) * _LOGIT_STEP).alias("logit")
-    scored = unseen.select("lang", "label", logit)
-    counts = stored(scored.groupBy("lang", "label", "logit").count(), "calibration")
-    slope, intercept = _platt_scaling(counts)
-    thresholds = _thresholds(counts.withColumn("score", _chance(F.col("logit"), slope, intercept)))
-    return ToxicityModel(network, slope, intercept, stored(thresholds, "thresholds"))
-
+    place = _of_logit(network, "text", np.arange(len(LOGIT_LEVELS))).alias("place")
+    unseen = unseen.select("lang", "label", place)
+    # Rounded towards the other label, so what a threshold gets right here it really gets right.
+    level = F.when(F.col("label") == 1, F.floor("place")).otherwise(F.ceil("place")).alias("level")
+    counts = stored(unseen.groupBy("lang", "label", level).count(), "levels")
+    chances = _chances(counts)
+    scored = counts.withColumn("score", F.get(F.lit(chances.tolist()), F.col("level").cast("int")))
+    return ToxicityModel(network, chances, stored(_thresholds(scored), "thresholds"))
 
-def _logit(network: TextCnn, text: Column | str) -> Column:
-    @F.arrow_udf("double")
-    def logits(texts: pa.Array) -> pa.Array:
-        return pa.array(network.logits(texts))
-
-    return logits(decodable(text))
 
+def _of_logit(network: TextCnn, text: Column | str, at_levels: np.ndarray) -> Column:
+    """The value at the text's logit, given the values ``at_levels``."""
 
-def _chance(logit: Column, slope: float, intercept: float) -> Column:
-    return 0.5 + 0.5 * F.tanh((logit * slope + intercept) / 2)
-
+    @F.arrow_udf("double")
+    def interpolated(texts: pa.Array) -> pa.Array:
+        return pa.array(np.interp(network.logits(texts), LOGIT_LEVELS, at_levels))
 
-def _platt_scaling(counts: DataFrame) -> tuple[float, float]:
-    """Logistic regression of the label on the logit, drawn towards leaving the logit as it is."""
-    totals = counts.groupBy("logit", "label").agg(F.sum("count")).collect()
-    logits, labels, n_texts = np.array(sorted(totals), float).reshape(-1, 3).T
-    inputs, unchanged = np.column_stack([logits, np.ones_like(logits)]), np.array([1.0, 0.0])
+    return interpolated(decodable(text))
 
-    def loss(line: np.ndarray) -> float:
-        misfit = np.logaddexp(0, inputs @ line) - labels * (inputs @ line)
-        return n_texts @ misfit + np.sum((line - unchanged) ** 2) / 2
 
-    line = unchanged
-    for _ in range(50):
-        chances = sigmoid(inputs @ line)
-        gradient = inputs.T @ (n_texts * (chances - labels)) + line - unchanged
-        curvature = inputs.T * (n_texts * chances * (1 - chances)) @ inputs + np.eye(2)
-        newton_step = np.linalg.solve(curvature, gradient)
-        line = min((line - newton_step / 2**halvings for halvings in range(12)), key=loss)
-    return float(line[0]), float(line[1])
+def _chances(counts: DataFrame) -> np.ndarray:
+    n_texts = np.full(len(LOGIT_LEVELS), float(PRIOR_TEXTS))
+    n_toxic = n_texts * sigmoid(LOGIT_LEVELS)
+    for level, label, count in counts.groupBy("level", "label").agg(F.sum("count")).collect():
+        n_texts[level] += count
+        n_toxic[level] += count * label
+    return rising_shares(n_toxic, n_texts)
 
 
 def _thresholds(counts: DataFrame) -> DataFrame:

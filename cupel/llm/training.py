@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def fit_and_calibration(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Tab
     return _balanced_sample(usable.where(~calibrates), bound), usable.where(calibrates)
 
 
+def rising_shares(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Isotonic regression: ``hits / trials``, with neighbours pooled wherever it would fall."""
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([hits, trials, np.ones(len(hits))]):
+        while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    pooled_hits, pooled_trials, widths = np.array(pools).T
+    return np.repeat(pooled_hits / pooled_trials, widths.astype(int))
+
+
 def _balanced_sample(labelled: DataFrame, bound: SampleBound) -> pa.Table:
     """Distinct whole texts within the bound, drawn from all labels at about the same pace."""
     keyed = labelled.select("text", "label", F.xxhash64("text", "label").alias("key"))
