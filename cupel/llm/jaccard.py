@@ -28,7 +28,7 @@ from cupel.operators.joins import lookup_join
 
 # A shingle is crowded when more documents than this hold it outside their largest component.
 CROWD = 8
-# Pivots are tried again while each round leaves less than this share of the crowds' pairs.
+# Pivots are tried again while each try leaves less than this share of the crowds' pairs.
 PROGRESS = 0.7
 
 

@@ -78,9 +78,9 @@ class _Search:
     def spans(self, pieces: DataFrame, slack: int) -> list[DataFrame]:
         """Tables of ``SPANS`` that cover the repeated windows; grams are ``slack`` shorter."""
         window, bucket_size = self.settings.min_bytes, self.settings.bucket_suffixes
-        surveyed = self._survey(pieces, window - slack)
-        twins = self.store(_twins(surveyed))
-        anchors = surveyed.select(*_PIECE, "digest", F.inline("anchors"))
+        outlines = self._outlines(pieces, window - slack)
+        twins = self.store(_twins(outlines))
+        anchors = outlines.select(*_PIECE, "digest", F.inline("anchors"))
         found = [
             _span(twins, F.col("start"), F.col("n_bytes")),
             _span(anchors.where("echo > 0"), F.col("start") + F.col("offset"), F.col("echo")),
@@ -98,7 +98,7 @@ class _Search:
         buckets = contexts.where("not crowded").withColumn("bucket", bucket).groupBy("bucket")
         return [*found, buckets.applyInArrow(lambda rows: repeated_spans(rows, window), SPANS)]
 
-    def _survey(self, pieces: DataFrame, gram: int) -> DataFrame:
+    def _outlines(self, pieces: DataFrame, gram: int) -> DataFrame:
         """Each piece's size, digest and anchors, which is all that is needed of most pieces."""
         window = self.settings.min_bytes
 
@@ -112,9 +112,9 @@ class _Search:
         return self.store(pieces.select(*_PIECE, n_bytes, digest, listed))
 
 
-def _twins(surveyed: DataFrame) -> DataFrame:
+def _twins(outlines: DataFrame) -> DataFrame:
     """The pieces that are identical to another. Only the first of a kind need be searched."""
-    pieces = surveyed.drop("anchors").withColumn("piece", F.struct(*_PIECE))
+    pieces = outlines.drop("anchors").withColumn("piece", F.struct(*_PIECE))
     kinds = pieces.groupBy("digest").agg(F.min("piece").alias("first"), F.count("*").alias("n"))
     twins = lookup_join(pieces, kinds.where("n > 1"), ["digest"], "inner")
     return twins.select(*_PIECE, "n_bytes", (F.col("piece") != F.col("first")).alias("is_later"))
