@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from cupel.llm.documents import decodable
 from cupel.llm.ragged import Ragged, portions
-from cupel.llm.training import SampleBound, fit_and_calibration, rising_shares
+from cupel.llm.training import (
+    SampleBound,
+    balanced_sample,
+    calibration_fold,
+    rising_shares,
+    text_ticket,
+)
 from cupel.llm.words import MULTIPLIER, letter_codes, split_words
 
 UNDETERMINED = "und"
@@ -99,10 +105,11 @@ def train_language_model(
     The fit sees each distinct text once and stays within ``bound``. The model depends on the rows
     and ``seed`` alone, not on their order.
     """
-    labelled = documents.select("text", F.col("lang").cast("string").alias("label"))
-    sample, unseen = fit_and_calibration(labelled, bound)
+    label = F.col("lang").cast("string").alias("label")
+    labelled = documents.where(F.isnotnull("lang")).select("text", label)
+    sample = balanced_sample(labelled, labelled.select(text_ticket(), "label"), bound)
     model = _fit(sample.filter(_has_letter(sample["text"])), np.random.default_rng(seed))
-    return replace(model, reliability=_reliability(model, unseen))
+    return replace(model, reliability=_reliability(model, calibration_fold(labelled)))
 
 
 def _subwords(words: pa.Array) -> Ragged:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import scratch, spread
+from cupel.execution import spread
 from cupel.llm import exact_dedup, jaccard, licenses, mixing, neighbours, packing, repeats, sharding
 from cupel.llm.language_id import train_language_model
 from cupel.llm.license_templates import BASE_NAMES, TEMPLATES
@@ -41,7 +41,7 @@ def production_mix(sizes: DataFrame) -> mixing.Mix:
 
 
 def production_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Sequences of 2048 tokens; the tokenizer lies in ``TOKENIZER_DIR`` unless a folder is given."""
+    """Sequences of 2048 tokens. The tokenizer's folder is ``$TOKENIZER_DIR`` by default."""
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return packing.pack_documents(spread(documents), file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
 
@@ -62,7 +62,9 @@ def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences filled with lexical neighbours."""
     pieces = production_pieces(read_table(spark, folder, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +130,8 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity by a model that has not seen the labels of the held-out fifth."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    labels = read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", "toxic")
-    with scratch(spark, "labelled") as store:
-        model = train_toxicity_model(store(documents.join(labels, "doc_id")))
+    documents = read_table(spark, folder, "documents")
+    model = train_toxicity_model(documents, read_table(spark, folder, "labels").where(~_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     verdicts = model.classify(spread(documents))
     return verdicts.select("doc_id", _held_out(), "score", predicted, "threshold", "flagged")

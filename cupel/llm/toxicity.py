@@ -2,7 +2,8 @@
 
 The network is fitted on a bounded sample. Spark then scores labelled texts that the fit did not
 see and counts them by language, label and logit. Those counts turn logits into chances, and give
-each language the threshold that makes the fewest mistakes in it. Scoring shuffles no text.
+each language the threshold that makes the fewest mistakes in it. Texts and labels meet by id and
+hash, so the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from cupel.execution import stored
 from cupel.llm.documents import decodable
 from cupel.llm.text_cnn import TextCnn, fit_text_cnn, sigmoid
-from cupel.llm.training import SampleBound, fit_and_calibration, rising_shares
+from cupel.llm.training import (
+    SampleBound,
+    balanced_sample,
+    calibration_fold,
+    rising_shares,
+    text_ticket,
+)
 from cupel.operators.joins import lookup_join
 
 SAMPLE_BOUND = SampleBound(n_rows=20_000, n_bytes=24 << 20)
@@ -65,23 +72,25 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame, bound: SampleBound = SAMPLE_BOUND, seed: int = 0
+    documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, seed: int = 0
 ) -> ToxicityModel:
-    """Learn from ``text``, ``lang`` and ``toxic`` (0 or 1); rows without a label teach nothing.
+    """Learn from the ``text`` of the documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    The fit sees each distinct text once and stays within ``bound``. The model depends on the rows
-    and ``seed`` alone, not on their order. With no labelled rows, every text scores 0.5.
+    The fit sees each distinct text once and stays within ``bound``; ``lang`` serves only for the
+    thresholds. The model depends on the rows and ``seed`` alone, not on their order. A null id or
+    label teaches nothing, and with no labelled rows every text scores 0.5.
     """
     label = F.col("toxic").cast("boolean").cast("int").alias("label")
-    labelled = documents.select("text", F.col("lang").cast("string"), label)
-    sample, unseen = fit_and_calibration(labelled, bound)
+    known = labels.select("doc_id", label).dropna()
+    tickets = documents.select("doc_id", text_ticket()).join(known, "doc_id")
+    sample = balanced_sample(documents, tickets, bound)
     network = fit_text_cnn(sample["text"], sample["label"].to_numpy(), seed)
 
     place = _of_logit(network, "text", np.arange(len(LOGIT_LEVELS))).alias("place")
-    unseen = unseen.select("lang", "label", place)
+    unseen = calibration_fold(documents).select("doc_id", F.col("lang").cast("string"), place)
     # Rounded towards the other label, so what a threshold gets right here it really gets right.
     level = F.when(F.col("label") == 1, F.floor("place")).otherwise(F.ceil("place")).alias("level")
-    counts = stored(unseen.groupBy("lang", "label", level).count(), "levels")
+    counts = stored(unseen.join(known, "doc_id").groupBy("lang", "label", level).count(), "levels")
     chances = _chances(counts)
     scored = counts.withColumn("score", F.get(F.lit(chances.tolist()), F.col("level").cast("int")))
     return ToxicityModel(network, chances, stored(_thresholds(scored), "thresholds"))

@@ -1,4 +1,8 @@
-"""Divide labelled texts into a bounded sample to fit on and a fold to calibrate on."""
+"""Divide labelled texts into a bounded sample to fit on and a fold to calibrate on.
+
+A fifth of the texts, however many, stay on the cluster for calibration. The text decides the fold,
+so a copy cannot carry a label across. The sample is drawn from the other four fifths.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.documents import decodable
@@ -22,15 +27,38 @@ class SampleBound(NamedTuple):
     n_bytes: int
 
 
-def fit_and_calibration(labelled: DataFrame, bound: SampleBound) -> tuple[pa.Table, DataFrame]:
-    """Split rows with ``text`` and ``label``; those without a label are left out.
+def calibration_fold(documents: DataFrame) -> DataFrame:
+    """The rows whose ``text`` is never fitted on."""
+    return documents.where(_calibrates(_text_key()))
+
+
+def text_ticket() -> Column:
+    """A small column that stands in for ``text`` while labels are joined and a sample is drawn."""
+    n_bytes = F.octet_length(decodable("text")).alias("n_bytes")
+    return F.struct(_text_key().alias("key"), n_bytes).alias("ticket")
+
 
-    A fifth of the texts, however many, stay on the cluster for calibration. The text decides the
-    fold, so a copy cannot carry a label across. The sample is drawn from the other four fifths.
+def balanced_sample(documents: DataFrame, tickets: DataFrame, bound: SampleBound) -> pa.Table:
+    """``text`` and ``label`` of distinct whole texts, drawn from all labels at about the same pace.
+
+    ``tickets`` has the ``text_ticket`` and the ``label`` of some of the ``documents``; those
+    without a label are left out. Only the texts that are drawn are ever moved.
     """
-    usable = labelled.where(F.col("label").isNotNull()).withColumn("text", decodable("text"))
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == 0
-    return _balanced_sample(usable.where(~calibrates), bound), usable.where(calibrates)
+    lots = tickets.select("ticket.*", "label").dropna().where(~_calibrates(F.col("key"))).distinct()
+    turn = (F.xxhash64("key", "label") / 2.0**64 + 0.5) * F.col("count")
+    counted = lookup_join(lots, lots.groupBy("label").count(), ["label"])
+    drawn = counted.orderBy(turn, "key", "label").limit(bound.n_rows).toArrow()
+
+    fits, room = [], bound.n_bytes
+    for n_bytes in drawn["n_bytes"].to_pylist():
+        fits.append(n_bytes <= room)
+        room -= n_bytes * fits[-1]
+    chosen = drawn.filter(pa.array(fits, pa.bool_()))
+    keys = documents.sparkSession.createDataFrame(chosen.select(["key"]))
+    texts = documents.select(_text_key().alias("key"), decodable("text").alias("text"))
+    fetched = texts.join(F.broadcast(keys), "key", "semi").distinct().toArrow()
+    in_turn = fetched["text"].take(pc.index_in(chosen["key"], fetched["key"]))
+    return pa.table({"text": in_turn, "label": chosen["label"]})
 
 
 def rising_shares(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -44,17 +72,9 @@ def rising_shares(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
     return np.repeat(pooled_hits / pooled_trials, widths.astype(int))
 
 
-def _balanced_sample(labelled: DataFrame, bound: SampleBound) -> pa.Table:
-    """Distinct whole texts within the bound, drawn from all labels at about the same pace."""
-    keyed = labelled.select("text", "label", F.xxhash64("text", "label").alias("key"))
-    lots = keyed.select("key", "label", F.octet_length("text").alias("n_bytes")).distinct()
-    turn = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
-    queue = lookup_join(lots, lots.groupBy("label").count(), ["label"]).orderBy(turn, "key")
-
-    chosen, room = [], bound.n_bytes
-    for key, n_bytes in queue.select("key", "n_bytes").take(bound.n_rows):
-        if n_bytes <= room:
-            chosen.append(key)
-            room -= n_bytes
-    keys = labelled.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
-    return keyed.join(F.broadcast(keys), "key").distinct().toArrow().sort_by("key")
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _calibrates(key: Column) -> Column:
+    return F.pmod(key, F.lit(FOLDS)) == 0

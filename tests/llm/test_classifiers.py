@@ -15,12 +15,11 @@ from cupel.llm.language_id import train_language_model
 from cupel.llm.queries import document_languages, toxicity_scores
 from cupel.llm.ragged import Ragged
 from cupel.llm.toxicity import train_toxicity_model
-from cupel.llm.training import SampleBound, fit_and_calibration
+from cupel.llm.training import SampleBound, balanced_sample, calibration_fold, text_ticket
 from tests.llm.corpus import documents, numbered, prose, sample_rows
 from tests.support import fetch, frame
 
 ALPHABETS = {"aa": "aeilnrs", "bb": "aoukmtp", "cc": "абвгдео"}
-LABELLED = "text string, lang string, toxic int"
 
 
 def verdicts(model, rows):
@@ -38,11 +37,12 @@ def languages(spark):
 def test_the_sample_is_bounded_balanced_and_apart_from_the_calibration_fold(spark):
     rows = [(prose(i, 20), "rare" if i % 20 == 0 else "common") for i in range(600)]
     labelled = frame(spark, "text string, label string", [*rows, *rows, ("x" * 10_000, "rare")])
-    sample, unseen = fit_and_calibration(labelled, SampleBound(40, 4_000))
+    tickets = labelled.select(text_ticket(), "label")
+    sample = balanced_sample(labelled, tickets, SampleBound(40, 4_000))
     texts = sample["text"].to_pylist()
     assert 30 <= len(set(texts)) == len(texts) <= 40 and sum(map(len, texts)) <= 4_000
     assert sample["label"].to_pylist().count("rare") >= 10
-    assert not set(texts) & {text for text, _ in fetch(unseen)}
+    assert not set(texts) & {text for text, _ in fetch(calibration_fold(labelled))}
 
 
 def test_unseen_texts_get_their_language(spark, languages):
@@ -90,16 +90,23 @@ def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     assert np.mean([row.rejected for row in report]) < 0.02
 
 
+def toxicity_model(spark, rows):
+    identified = [(number, *row) for number, row in enumerate(rows)]
+    labelled = frame(spark, "doc_id long, text string, lang string, toxic int", identified)
+    return train_toxicity_model(labelled, labelled)
+
+
 def with_phrase(seed: int, phrase: str) -> str:
     return f"{prose(seed, seed % 17, 'aeln')} {phrase} {prose(seed + 10**6, 10, 'aeln')}"
 
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
-    # The insult is made up for the test; the same two words in the other order are harmless.
-    phrases = [("zork blarg", 1), ("blarg zork", 0), ("", 0)] * 300
+    # The insult is made up for the test; its words are harmless alone or in the other order.
+    harmless = [(phrase, 0) for phrase in ("blarg zork", "zork", "blarg", "")]
+    phrases = [("zork blarg", 1), ("zork blarg", 1), *harmless] * 200
     rows = [(with_phrase(i, phrase), "aa", toxic) for i, (phrase, toxic) in enumerate(phrases)]
-    return train_toxicity_model(frame(spark, LABELLED, [*rows, (None, None, 0), ("x", "aa", None)]))
+    return toxicity_model(spark, [*rows, (None, None, 0), ("x", "aa", None)])
 
 
 def test_the_filters_see_word_order(spark, toxicity):
@@ -124,14 +131,14 @@ def test_each_language_gets_its_own_threshold(spark):
     # A made-up word that offends in one language and is harmless in the other.
     kinds = [("zork", "strict", 1), ("zork", "lax", 0), ("", "strict", 0), ("", "lax", 0)] * 150
     rows = [(f"{i} some {word} text", lang, toxic) for i, (word, lang, toxic) in enumerate(kinds)]
-    model = train_toxicity_model(frame(spark, LABELLED, rows))
+    model = toxicity_model(spark, rows)
     asked = documents(spark, [(0, "some zork text", "strict"), (1, "some zork text", "lax")])
     strict, lax = sorted(model.classify(asked).collect())
     assert strict.score == lax.score and strict.flagged and not lax.flagged
 
 
 def test_without_labels_every_text_scores_one_half(spark):
-    model = train_toxicity_model(frame(spark, LABELLED, []))
+    model = toxicity_model(spark, [])
     assert model.classify(numbered(spark, ["any text"])).first().score == 0.5
     assert model.classify(numbered(spark, [])).collect() == []
 
@@ -143,7 +150,7 @@ def test_the_gradients_are_those_of_the_loss():
     known = np.unique(hashes.values)
     network = text_cnn._initial_network(known, chance.normal(size=len(known)), chance)
     network.embeddings[:-1] = chance.normal(size=(len(known), text_cnn.DIMENSIONS))
-    network.output[:] = chance.normal(0, 0.1, len(network.output))
+    network.output[:] = chance.normal(0, 0.1, network.output.shape)
     dense, touched, changes = text_cnn._gradients(network, network.rows(hashes), labels)
     of_embeddings = np.zeros(network.embeddings.shape)
     np.add.at(of_embeddings, touched, changes)
