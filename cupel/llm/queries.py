@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.execution import spread
 from cupel.llm import exact_dedup, jaccard, licenses, mixing, neighbours, packing, repeats, sharding
+from cupel.llm.documents import identified, texts_by_id
 from cupel.llm.language_id import train_language_model
 from cupel.llm.license_templates import BASE_NAMES, TEMPLATES
 from cupel.llm.toxicity import train_toxicity_model
@@ -48,8 +49,7 @@ def production_pieces(documents: DataFrame, tokenizer_folder: str | None = None)
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, with equal texts together."""
-    text = F.coalesce("text", F.lit(""))
-    documents = read_table(spark, folder, "documents")
+    documents, text = texts_by_id(read_table(spark, folder, "documents")), F.col("text")
     placed = sharding.assign_shards(documents, N_SHARDS, F.octet_length(text) + 1, F.xxhash64(text))
     checksums = documents.select("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
@@ -81,7 +81,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    sizes = mixing.word_sizes(spread(read_table(spark, folder, "documents")))
+    sizes = identified(mixing.word_sizes(spread(read_table(spark, folder, "documents"))))
     mix = production_mix(sizes)
     taken = mix.schedule.groupBy("doc_id").agg(F.sum("size").alias("taken"))
     report = lookup_join(sizes, mix.targets, ["source"]).join(taken, "doc_id", "left")
