@@ -44,3 +44,14 @@ def test_a_failing_action_lets_the_others_finish(spark):
         execution.concurrently(spark, Mock(side_effect=Stop), other)
     other.assert_called_once()
     assert execution.concurrently(spark, lambda: 1, lambda: 2) == [1, 2]
+
+
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    folder, settings = execution.shared_folder(spark), spark.conf.getAll
+    before = files_under(folder)
+    with pytest.raises(Stop), execution.scratch(spark, "steps") as store:
+        result = execution.stored(store(spark.range(3)).where("id > 0"), "result")
+        raise Stop
+    assert result.count() == 2
+    assert all(file.startswith("cupel/result-") for file in files_under(folder).keys() - before)
+    assert "true" not in {value for _, value in spark.conf.getAll.items() - settings.items()}
