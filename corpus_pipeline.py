@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import spread, stored
-from cupel.llm.documents import identified
+from cupel.llm.documents import identified, without_ids
 from cupel.llm.exact_dedup import deduplicate
 from cupel.llm.jaccard import JoinSettings, similarity_groups
 from cupel.llm.language_id import train_language_model
@@ -34,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows without an id go, and of rows that share an id only one is considered.
     """
-    return _rows_of(docs, deduplicate(docs).where("kept"))
+    return without_ids(docs, deduplicate(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts without words all stay. Ids are treated as by ``drop_exact_copies``.
     """
     groups = similarity_groups(docs, JoinSettings(shingle_words=5, threshold=0.8))
-    return _rows_of(docs, groups.where("doc_id = component_id"))
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null is a source like any other. Ids are treated as by ``drop_exact_copies``.
     """
-    return _rows_of(docs, production_mix(word_sizes(identified(docs, "text"))).schedule)
+    rows = identified(docs, "text")
+    return production_mix(word_sizes(rows)).rows_of(rows)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +76,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
-
-
-def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The row of each ``doc_id`` in ``chosen``, as often as it is listed there."""
-    listed = chosen.select("doc_id").alias("chosen")
-    rows = identified(docs, "text").alias("docs")
-    return rows.join(listed, F.col("docs.doc_id") == F.col("chosen.doc_id")).select("docs.*")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cupel.operators.ranking import top_per_group
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A hash table of this many ids takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def identified(rows: DataFrame, *order: str, key: str = "doc_id") -> DataFrame:
@@ -26,6 +28,18 @@ def identified(rows: DataFrame, *order: str, key: str = "doc_id") -> DataFrame:
     return top_per_group(named, [key], [*order, whole_row], 1, rank).drop(rank)
 
 
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``identified`` documents but those whose ``doc_id`` is in ``dropped``.
+
+    Up to ``MAX_BROADCAST_IDS`` ids travel to the texts; for more, the texts are shuffled by id.
+    """
+    ids = dropped.select("doc_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    rows = identified(documents, "text")
+    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def texts_by_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the ``identified`` documents, a null text being empty."""
     text = F.coalesce("text", F.lit("")).alias("text")

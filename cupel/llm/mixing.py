@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import Store, scratch, stored
@@ -33,6 +33,22 @@ class Mix:
 
     targets: DataFrame
     schedule: DataFrame
+    seed: int
+
+    def rows_of(self, documents: DataFrame) -> DataFrame:
+        """The mixed documents' own rows, each as often as the schedule takes it, in no order.
+
+        What is taken of a queue is a prefix. So a row needs only its source's last entry to know
+        its fate, and with few sources no text is shuffled.
+        """
+        entry = F.struct("epoch", _lot(F.col("doc_id"), F.col("epoch"), self.seed), "doc_id")
+        ends = stored(self.schedule.groupBy("source").agg(F.max(entry).alias("last")), "queue-ends")
+        doc_id, last = documents["doc_id"], ends["last"]
+        own = F.struct(last["epoch"].alias("epoch"), _lot(doc_id, last["epoch"], self.seed), doc_id)
+        n_copies = last["epoch"] + (own <= last).cast("int")
+        copies = F.array_repeat(F.struct(documents["*"]), n_copies)
+        same_source = documents["source"].eqNullSafe(ends["source"])
+        return documents.join(ends, same_source).select(F.inline(copies))
 
 
 def word_sizes(documents: DataFrame) -> DataFrame:
@@ -80,7 +96,12 @@ def mix_sources(
         order = ["finish", "doc_id", "epoch"]
         merged = running_totals(queued, order, {"position": F.col("size")}, store)
         taken = merged.where(F.col("position") + F.col("size") <= budget)
-        return Mix(targets, stored(taken.drop("finish"), "schedule"))
+        return Mix(targets, stored(taken.drop("finish"), "schedule"), seed)
+
+
+def _lot(doc_id: Column, epoch: Column, seed: int) -> Column:
+    """A document's place in the shuffle of one epoch."""
+    return F.xxhash64(doc_id, epoch, F.lit(seed)).alias("lot")
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -105,7 +126,7 @@ def _finish_times(
 ) -> DataFrame:
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     entries = documents.withColumn("epoch", epochs)
-    shuffled = entries.withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(seed)))
+    shuffled = entries.select("*", _lot(F.col("doc_id"), F.col("epoch"), seed))
     ahead = {"ahead": F.col("size")}
     queues = running_totals(shuffled, ["epoch", "lot", "doc_id"], ahead, store, keys=["source"])
     served = lookup_join(queues, targets.where("target > 0"), ["source"], "inner")

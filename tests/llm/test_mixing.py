@@ -32,7 +32,9 @@ def test_what_a_source_cannot_supply_goes_to_the_others(spark):
 def test_every_prefix_of_the_mix_is_fair(spark):
     rows = [(i, "hot" if i % 4 else "cold", 1 + i % 9) for i in range(600)]
     weights = frame(spark, WEIGHTS, [("hot", 2.0), ("cold", 1.0)])
-    schedule = mix_sources(frame(spark, SIZES, rows), weights, 1.0, 2).schedule
+    mix = mix_sources(frame(spark, SIZES, rows), weights, 1.0, 2)
+    schedule = mix.schedule
+    assert_rows(mix.rows_of(frame(spark, SIZES, rows)), schedule.select("doc_id", "source", "size"))
     reordered = frame(spark, SIZES, rows[::-1]).repartition(7)
     assert_rows(mix_sources(reordered, weights, 1.0, 2).schedule, schedule)
 

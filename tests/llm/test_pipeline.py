@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cupel.execution import stored
+from cupel.llm.documents import without_ids
 from tests.llm.corpus import documents, edited, numbered, prose
 from tests.support import fetch
 
@@ -35,6 +38,15 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert packed == mixed
 
 
+@pytest.mark.parametrize("bound", [1, 2])
+def test_dropped_ids_are_broadcast_only_within_their_bound(spark, settings, monkeypatch, bound):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cupel.llm.documents.MAX_BROADCAST_IDS", bound)
+    kept = without_ids(numbered(spark, "abc"), numbered(spark, "xy")).select("text")
+    assert fetch(kept) == [("c",)]
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == (bound == 2)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     numbered(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert fetch(corpus_pipeline.run(spark, str(tmp_path))) == []
