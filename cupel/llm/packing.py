@@ -12,18 +12,19 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.execution import stored
 from cupel.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
 from cupel.llm.documents import decodable
-from cupel.llm.ragged import Ragged, portions
+from cupel.llm.ragged import Ragged, portions, release_memory
 from cupel.llm.tokenizing import CachingTokenizer
 
 SHARD_TOKENS = 1 << 21
@@ -35,7 +36,7 @@ PIECES = (
     "sequence_id long, offset long, ids binary"
 )
 _TOKENS = "doc_id long, ids binary, n_tokens long, rarest int"
-_PORTION_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def pack_documents(
@@ -61,7 +62,8 @@ def pack_documents(
     tokenizer = CachingTokenizer(definition)
     if not 0 <= end_id < tokenizer.vocabulary_size:
         raise ValueError(f"The tokenizer has no id {end_id}")
-    tokens = stored(_tokenize(documents, definition, end_id), "tokens")
+    with _small_batches(documents.sparkSession):
+        tokens = stored(_tokenize(documents, definition, end_id), "tokens")
     statistics = _statistics(tokens, tokenizer.vocabulary_size, tokenizer.id_type)
     packer = _ShardPacker(statistics, tokenizer.id_type, window)
     shards = _dealt_into_shards(tokens, shard_tokens).groupBy("shard")
@@ -76,6 +78,18 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Tokenizing takes many times a batch's size, beside the words that a worker remembers."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     # A Python worker keeps a broadcast from task to task, and with it the words it has tokenized.
     per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -86,17 +100,14 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
             per_worker.value["tokenizer"] = CachingTokenizer(per_worker.value["definition"])
         tokenizer = per_worker.value["tokenizer"]
         for batch in batches:
-            done = 0
-            for texts in portions(batch["text"], _PORTION_BYTES):
-                ids = tokenizer.encode(texts)
-                values = np.insert(ids.values, ids.offsets[1:], end_id)
-                ended = Ragged.of_lengths(values, ids.lengths + 1)
-                # Vocabularies number their tokens from the commonest to the rarest.
-                rarest = ids.reduce(np.maximum).astype(np.int32)
-                doc_ids = batch["doc_id"].slice(done, len(texts))
-                columns = [doc_ids, ended.to_binary(), ended.lengths, rarest]
-                yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "rarest"])
-                done += len(texts)
+            ids = tokenizer.encode(batch["text"])
+            values = np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = Ragged.of_lengths(values, ids.lengths + 1)
+            # Vocabularies number their tokens from the commonest to the rarest.
+            rarest = ids.reduce(np.maximum).astype(np.int32)
+            columns = [batch["doc_id"], ended.to_binary(), ended.lengths, rarest]
+            release_memory()
+            yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "rarest"])
 
     texts = documents.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
     return texts.mapInArrow(tokenize, _TOKENS).withColumn("row_id", F.monotonically_increasing_id())

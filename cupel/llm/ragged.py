@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -126,3 +128,11 @@ def portions(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Ar
     borders = [0, *(np.flatnonzero(np.diff(ends // n_bytes)) + 1), len(array)]
     for start, end in zip(borders, borders[1:]):
         yield array[start:end]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a reused Python worker would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -67,7 +67,10 @@ class CachingTokenizer:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
         distinct, words = split_words(_punctuation_apart(pc.ascii_lower(texts)))
-        rows = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        # This way round, the hash table is that of the few words at hand, not of all known ones.
+        at_hand = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[at_hand.drop_null()] = np.flatnonzero(at_hand.is_valid())
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
