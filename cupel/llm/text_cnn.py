@@ -95,19 +95,21 @@ class TextCnn:
 def fit_text_cnn(texts: pa.ChunkedArray, labels: np.ndarray, seed: int) -> TextCnn:
     """Train on texts with labels 0 and 1. Without texts, every logit is 0."""
     random = np.random.default_rng(seed)
-    parts = [split_words(part) for part in portions(texts, _PORTION_BYTES)]
-    parts = [(words, _word_hashes(distinct)) for distinct, words in parts]
-    repeated, held = _repeated_hashes(parts)
-    network = _initial_network(repeated, _blame(held, labels, len(repeated)), random)
+    split = map(split_words, portions(texts, _PORTION_BYTES))
+    parts = [(words, _word_hashes(distinct)) for distinct, words in split]
+    network = _initial_network(*_blame(parts, labels), random)
     if not len(labels):
         return network
 
-    rows = Ragged.stacked([words.expand(network.rows(hashes)) for words, hashes in parts])
+    parts = [(words, network.rows(hashes)) for words, hashes in parts]
+    samples = [(words[text], rows) for words, rows in parts for text in range(len(words))]
     dense = _Adam([network.filters, network.filter_biases, network.output, network.output_bias])
     n_steps = max(MIN_STEPS, EPOCHS * len(labels) // TEXTS_PER_STEP)
     for pace in np.linspace(1, 0, n_steps):
         batch = random.choice(len(labels), min(TEXTS_PER_STEP, len(labels)), replace=False)
-        gradients, touched, changes = _gradients(network, rows.take(batch), labels[batch])
+        drawn = [rows.take(words).values for words, rows in (samples[text] for text in batch)]
+        joined = Ragged.of_lengths(np.concatenate(drawn), list(map(len, drawn)))
+        gradients, touched, changes = _gradients(network, joined, labels[batch])
         dense.step(gradients, pace * LEARNING_RATE)
         np.subtract.at(network.embeddings, touched, pace * EMBEDDING_LEARNING_RATE * changes)
         network.embeddings[-1] = 0
@@ -132,32 +134,45 @@ def _word_hashes(chunks: pa.Array) -> Ragged:
     return Ragged(hashes.astype(np.uint32), np.searchsorted(starts, letters.offsets))
 
 
-def _repeated_hashes(parts: list[tuple[Ragged, Ragged]]) -> tuple[np.ndarray, Ragged]:
-    """The hashes that occur in several texts, and each text's distinct ones as positions there."""
-    texts = (words.expand(hashes) for words, hashes in parts)
-    rows = (np.sort(part[row], axis=None) for part in texts for row in range(len(part)))
-    held = Ragged.of_rows([row[run_starts(row)] for row in rows], np.uint32)
-    hashes, n_texts = np.unique(held.values, return_counts=True)
-    positions = _positions(hashes[n_texts > 1], held.values)
-    return hashes[n_texts > 1], held.holding(positions).where(positions < np.sum(n_texts > 1))
+def _distinct_hashes(words: Ragged, hashes: Ragged) -> Ragged:
+    texts = words.expand(hashes)
+    rows = (np.sort(texts[text], axis=None) for text in range(len(texts)))
+    return Ragged.of_rows([row[run_starts(row)] for row in rows], np.uint32)
 
 
-def _blame(held: Ragged, labels: np.ndarray, n_hashes: int) -> np.ndarray:
-    """For each hash, the chance that it alone makes a text's label 1, fitted as a noisy OR.
+def _repeated_hashes(parts: list[tuple[Ragged, Ragged]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that occur in several texts, and in how many."""
+    held = np.concatenate([_distinct_hashes(*part).values for part in parts])
+    held.sort()
+    edges = np.flatnonzero(np.diff(held[1:] == held[:-1], prepend=False, append=False))
+    return held[edges[::2]], edges[1::2] - edges[::2] + 1
+
+
+def _blame(parts: list[tuple[Ragged, Ragged]], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The repeated hashes, and for each the chance that it alone makes a label 1: a noisy OR.
 
     Max pooling passes a gradient to only a few words of a text, so from a random start it finds a
     rare telling word very slowly and learns the texts by heart instead. Starting one dimension of
     the embeddings from these chances points it to the few words that explain many labels.
     """
-    n_texts = np.bincount(held.values, minlength=n_hashes)
-    positives = held.take(np.flatnonzero(labels))
-    chances = np.full(n_hashes, 1e-3)
+    hashes, n_texts = _repeated_hashes(parts)
+    positives, first = [], 0
+    for part in parts:
+        held = _distinct_hashes(*part)
+        positive = held.take(np.flatnonzero(labels[first : first + len(held)]))
+        at = _positions(hashes, positive.values)
+        positives.append(positive.holding(at).where(at < len(hashes)))
+        first += len(held)
+
+    chances = np.full(len(hashes), 1e-3)
     for _ in range(BLAME_PASSES):
-        positives = positives.where(chances[positives.values] > 1e-9)
-        spared = positives.holding(np.log1p(-chances)[positives.values]).reduce(np.add)
-        surprise = np.repeat(1 / np.maximum(-np.expm1(spared), 1e-9), positives.lengths)
-        chances *= np.bincount(positives.values, surprise, n_hashes) / (n_texts + PRIOR_TEXTS)
-    return chances
+        harmless, blame = np.log1p(-chances), np.zeros(len(hashes))
+        for texts in positives:
+            explained = -np.expm1(texts.holding(harmless[texts.values]).reduce(np.add))
+            surprise = np.repeat(1 / np.maximum(explained, 1e-9), texts.lengths)
+            np.add.at(blame, texts.values, surprise)
+        chances *= blame / (n_texts + PRIOR_TEXTS)
+    return hashes, chances
 
 
 def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
