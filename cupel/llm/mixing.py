@@ -1,9 +1,9 @@
 """Mix sources to target weights by weighted fair queueing.
 
-Every source is a queue of its documents, shuffled anew for each epoch. A document's virtual finish
-time is the size of its queue up to and including it, divided by the source's target. Sorting all
-queues together by that time interleaves them, so every prefix of the mix is close to the target
-proportions, and the mix is the prefix that fits the budget.
+Every source is a queue of its documents, shuffled anew for each epoch, that ends once it reaches
+the source's target. A document's virtual finish time is the size of its queue up to and including
+it, divided by that target. Sorting all queues together by that time interleaves them, so every
+prefix of the mix is close to the target proportions. The mix is the prefix that fits the budget.
 
 Nothing is gathered per source: there may be millions of them, or one that holds most documents.
 """
@@ -73,8 +73,9 @@ def mix_sources(
 
     ``sizes`` has ``doc_id``, ``source`` and ``size`` in any unit; ``weights`` has ``source`` and
     ``weight``. No document is taken more than ``max_epochs`` times, and what a source cannot supply
-    is shared among the others. Documents are taken whole, however long, so a source falls short
-    of its target by less than one document. The mix depends on ids and ``seed`` alone.
+    is shared among the others. Documents are taken whole, however long, so a source misses its
+    target, either way, by less than one of its own documents. The mix depends on ids and ``seed``
+    alone.
 
     Null is a source like any other. One without a positive weight is not taken, and weights given
     twice add up. A null or negative size counts as 0. Ties in time go to the smaller id. No
@@ -131,4 +132,6 @@ def _finish_times(
     queues = running_totals(shuffled, ["epoch", "lot", "doc_id"], ahead, store, keys=["source"])
     served = lookup_join(queues, targets.where("target > 0"), ["source"], "inner")
     finish = (F.col("ahead") + F.col("size")) / F.col("target")
-    return served.select("doc_id", "source", "size", "epoch", finish.alias("finish"))
+    # A queue that went on would fill all the room that a long document of another one leaves.
+    wanted = served.where((F.col("ahead") < F.col("target")) | (finish <= 1))
+    return wanted.select("doc_id", "source", "size", "epoch", finish.alias("finish"))

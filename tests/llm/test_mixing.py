@@ -73,3 +73,17 @@ def test_the_sample_sources_come_near_their_targets(spark, sample_dir):
         targets[source], largest[source] = row.target, max(largest[source], size)
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row["size"] for row in report))
     assert all(abs(taken[source] - targets[source]) < largest[source] for source in targets)
+
+
+def test_the_room_left_by_a_long_document_does_not_inflate_another_source(spark):
+    rows = [(-1, "books", 1000), *((i, "web", 1) for i in range(1000))]
+    sizes = frame(spark, SIZES, rows)
+    mix = mix_sources(sizes, cyclic_weights(sizes, [1]), budget_share=0.6, max_epochs=1)
+    assert fetch(mix.schedule.groupBy("source").sum("size")) == [("web", 600)]
+
+
+def test_an_empty_document_does_not_pull_in_the_long_one_before_it(spark):
+    rows = [(99, "books", 1000), *((i, "books", 0) for i in range(20))]
+    sizes = frame(spark, SIZES, rows)
+    mix = mix_sources(sizes, cyclic_weights(sizes, [1]), budget_share=0.5, max_epochs=1)
+    assert_rows(mix.rows_of(sizes).select("doc_id"), mix.schedule.select("doc_id"))
