@@ -59,12 +59,13 @@ def assign_shards(
 def write_shards(documents: DataFrame, placement: DataFrame, folder: str) -> None:
     """Write each shard of ``assign_shards`` as ``folder/shard=N``, in slot order.
 
-    The rows are ``slot`` and ``document``, a struct of all the document's columns.
+    The rows are ``slot`` and ``document``, a struct of all the document's columns. A large shard
+    is written by many tasks, each file holding one range of its slots.
     """
     whole = identified(documents).select("doc_id", F.struct("*").alias("document"))
     placed = whole.join(placement, "doc_id").select("shard", "slot", "document")
-    by_shard = placed.repartition("shard").sortWithinPartitions("shard", "slot")
-    by_shard.write.partitionBy("shard").parquet(folder)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
 
 
 def _extents(laid_out: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,16 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert fetch(second.select("slot", "document.text")) == [(0, "c"), (1, "d")]
 
 
+def test_a_large_shard_is_written_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    corpus = numbered(spark, ["the same text"] * 300)
+    placement = assign_shards(corpus, 2, F.octet_length("text"), F.col("text"))
+    write_shards(corpus, placement, str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards" / "shard=0").glob("part-*"))
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert max(map(len, slots)) < 150 and sum(slots, []) == list(range(300))
+
+
 def test_running_totals_span_slices_and_restart_for_each_key(spark):
     rows = documents(spark, [(i, None, None, "hot" if i % 10 else None) for i in range(200)])
     with scratch(spark, "totals") as store:
