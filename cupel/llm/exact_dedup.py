@@ -26,6 +26,8 @@ from cupel.sources import filesystem
 DIGESTS_PER_BUCKET = 4_000_000
 MIN_BUCKETS = 8
 
+_BUCKETS_FILE = "_buckets"
+
 
 @dataclass(frozen=True)
 class DigestIndex:
@@ -56,7 +58,7 @@ def open_index(spark: SparkSession, folder: str, n_buckets: int) -> Iterator[Dig
 
     Spark knows buckets only through its catalog, so the folder is a table while the block lasts.
     """
-    marker = f"{folder}/_buckets"
+    marker = f"{folder}/{_BUCKETS_FILE}"
     if not filesystem.exists(spark, marker):
         filesystem.write_line(spark, marker, str(n_buckets))
     table, n_buckets = f"digests_{uuid.uuid4().hex}", int(filesystem.first_line(spark, marker))
@@ -71,6 +73,19 @@ def open_index(spark: SparkSession, folder: str, n_buckets: int) -> Iterator[Dig
         spark.sql(f"DROP TABLE {table}")
 
 
+def compact_index(spark: SparkSession, folder: str, target: str, n_buckets: int) -> None:
+    """Copy the index in ``folder`` to a new one in ``target``, with one file in each bucket.
+
+    Every delivery adds a file to each bucket, and the buckets grow with the corpus. Compact from
+    time to time, into more buckets if need be, and go on with ``target``. The old index stays as it
+    is. A copy that was stopped can be run again.
+    """
+    if not filesystem.exists(spark, f"{folder}/{_BUCKETS_FILE}"):
+        raise FileNotFoundError(f"There is no digest index in {folder}")
+    with open_index(spark, folder, n_buckets) as old, open_index(spark, target, n_buckets) as new:
+        new.admit(old.entries().withColumnRenamed("keep_id", "doc_id"))
+
+
 def deduplicate(
     documents: DataFrame,
     index_folder: str | None = None,

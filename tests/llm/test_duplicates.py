@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.llm import jaccard, sql
-from cupel.llm.exact_dedup import deduplicate, open_index
+from cupel.llm.exact_dedup import compact_index, deduplicate, open_index
 from cupel.llm.jaccard import JoinSettings, similar_pairs, similarity_groups
 from cupel.llm.queries import exact_duplicates, near_duplicates
 from tests.llm.corpus import documents, edited, numbered, prose
@@ -61,6 +61,19 @@ def test_a_later_delivery_is_held_against_the_index(spark, tmp_path):
     assert "Exchange" not in plan[plan.rindex("Sort [") :]
 
 
+def test_a_compacted_index_has_a_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    old, new = tmp_path / "old", tmp_path / "new"
+    with pytest.raises(FileNotFoundError):
+        compact_index(spark, str(old), str(new), 3)
+    deduplicate(numbered(spark, map(str, range(60))), str(old), n_buckets=2, n_steps=3)
+    for _ in range(2):
+        compact_index(spark, str(old), str(new), 3)
+    assert [len(list(folder.glob("part-*"))) for folder in (old, new)] == [6, 3]
+    verdicts = deduplicate(documents(spark, [(100 + i, str(i)) for i in range(61)]), str(new))
+    expected = [*((100 + i, i) for i in range(60)), (160, 160)]
+    assert_rows(verdicts.select("doc_id", "keep_id"), expected)
+
+
 def test_no_documents_have_no_duplicates(spark):
     assert fetch(deduplicate(numbered(spark, []))) == []
     assert fetch(similarity_groups(numbered(spark, []))) == []
