@@ -13,10 +13,11 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.documents import decodable
+from cupel.llm.model_files import read_arrays, write_arrays
 from cupel.llm.ragged import Ragged, portions
 from cupel.llm.training import (
     SampleBound,
@@ -112,6 +113,18 @@ def train_language_model(
     return replace(model, reliability=_reliability(model, calibration_fold(labelled)))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model into a new folder, so that later deliveries are judged alike."""
+    write_arrays(spark, folder, vars(model))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote."""
+    arrays = read_arrays(spark, folder)
+    languages = tuple(arrays.pop("languages").tolist())
+    return LanguageModel(languages, **arrays)
+
+
 def _subwords(words: pa.Array) -> Ragged:
     """The hash buckets of each word's character n-grams, its two ends counting as characters."""
     letters = letter_codes(words)

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.execution import stored
 from cupel.llm.documents import decodable
+from cupel.llm.model_files import read_arrays, write_arrays
 from cupel.llm.text_cnn import TextCnn, fit_text_cnn, sigmoid
 from cupel.llm.training import (
     SampleBound,
@@ -26,6 +27,7 @@ from cupel.llm.training import (
     text_ticket,
 )
 from cupel.operators.joins import lookup_join
+from cupel.sources import filesystem
 
 SAMPLE_BOUND = SampleBound(n_rows=20_000, n_bytes=24 << 20)
 DEFAULT_THRESHOLD = 0.5
@@ -96,6 +98,20 @@ def train_toxicity_model(
     return ToxicityModel(network, chances, stored(_thresholds(scored), "thresholds"))
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write a model into a new folder, so that later deliveries are judged alike."""
+    write_arrays(spark, f"{folder}/weights", {**vars(model.network), "chances": model.chances})
+    model.thresholds.write.parquet(f"{folder}/thresholds")
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``save_toxicity_model`` wrote."""
+    arrays = read_arrays(spark, f"{folder}/weights")
+    chances = arrays.pop("chances")
+    thresholds = spark.read.parquet(filesystem.literal(f"{folder}/thresholds"))
+    return ToxicityModel(TextCnn(**arrays), chances, thresholds)
+
+
 def _of_logit(network: TextCnn, text: Column | str, at_levels: np.ndarray) -> Column:
     """The value at the text's logit, given the values ``at_levels``."""
 

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.llm import text_cnn
-from cupel.llm.language_id import train_language_model
+from cupel.llm.language_id import load_language_model, save_language_model, train_language_model
 from cupel.llm.queries import document_languages, toxicity_scores
 from cupel.llm.ragged import Ragged
-from cupel.llm.toxicity import train_toxicity_model
+from cupel.llm.toxicity import load_toxicity_model, save_toxicity_model, train_toxicity_model
 from cupel.llm.training import SampleBound, balanced_sample, calibration_fold, text_ticket
 from tests.llm.corpus import documents, numbered, prose, sample_rows
 from tests.support import fetch, frame
@@ -52,6 +52,13 @@ def test_unseen_texts_get_their_language(spark, languages):
     assert all(0.8 < score <= 1 for _, score, _ in found)
 
 
+def test_a_saved_language_model_gives_the_same_verdicts(spark, languages, tmp_path):
+    folder = str(tmp_path / "model [1]")
+    save_language_model(spark, languages, folder)
+    texts = numbered(spark, [None, *(prose(-7, 3, letters) for letters in ALPHABETS.values())])
+    assert verdicts(load_language_model(spark, folder), texts) == verdicts(languages, texts)
+
+
 def test_the_whole_of_a_long_text_counts(spark, languages):
     text = prose(1, 5_000, ALPHABETS["aa"]) + " " + prose(2, 400_000, ALPHABETS["bb"])
     assert verdicts(languages, numbered(spark, [text]))[0][0] == "bb"
@@ -118,6 +125,15 @@ def test_the_filters_see_word_order(spark, toxicity):
     ]
 
 
+def test_a_saved_toxicity_model_gives_the_same_scores(spark, toxicity, tmp_path):
+    folder = str(tmp_path / "model [1]")
+    save_toxicity_model(spark, toxicity, folder)
+    loaded = load_toxicity_model(spark, folder)
+    texts = documents(spark, [(0, None), (1, "zork blarg", "aa"), (2, "blarg zork", "aa")])
+    assert sorted(fetch(loaded.classify(texts))) == sorted(fetch(toxicity.classify(texts)))
+    assert set(fetch(loaded.thresholds)) == set(fetch(toxicity.thresholds))
+
+
 def test_odd_rows_are_scored_by_their_own_whole_text(spark, toxicity):
     long = prose(1, 300_000, "aeln") + " zork blarg"
     rows = [(0, None), (1, "", "zz"), (2, "ale zork"), (3, "blarg ale"), (4, long), (4, long)]
