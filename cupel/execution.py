@@ -66,18 +66,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later steps read only the columns they need."""
-    return _written(rows, new_folder(rows.sparkSession, label))
+    return write_parquet(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function like ``stored`` whose tables last only until the block ends."""
     with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/cupel", label) as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: write_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` and read them back.
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new ``path`` and read them back.
 
     Nothing needs the shuffle files behind a written table, so they are freed at once. Left to the
     garbage collector, those of all steps of a long job would pile up on the executors' disks.
