@@ -7,16 +7,22 @@ all turn an empty table into an empty table. Texts of any length are treated who
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import spread, stored
+from cupel.execution import spread, stored, write_parquet
 from cupel.llm.documents import identified, without_ids
 from cupel.llm.exact_dedup import deduplicate
 from cupel.llm.jaccard import JoinSettings, similarity_groups
 from cupel.llm.language_id import train_language_model
 from cupel.llm.mixing import word_sizes
 from cupel.llm.queries import production_mix, production_pieces, read_table
+from cupel.session import build_session, local_session
+from cupel.sources import filesystem
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +82,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Run the stages that have no result in ``folder`` yet, and return every stage's result.
+
+    Each attempt at a stage writes a folder of its own, and names it in ``<stage>.done`` once it is
+    whole. So a run that was stopped loses only the stage that it was in, and nothing is replaced.
+    Finished stages do not see later changes to ``documents``; give a new corpus a new folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        marker = f"{folder}/{name}.done"
+        if not (attempt := filesystem.read_marker(spark, marker)):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            write_parquet(stage(spark, docs, sf_dir), f"{folder}/{attempt}")
+            filesystem.write_line(spark, marker, attempt)
+        docs = results[name] = spark.read.parquet(filesystem.literal(f"{folder}/{attempt}"))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="for the stages' results")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run in this one process")
+    options = parser.parse_args(arguments)
+    spark = local_session(options.local) if options.local else build_session()
+    for name, rows in resume(spark, options.data, options.output).items():
+        print(f"{name:16}{rows.count():>16,}")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cupel.execution import stored
@@ -47,6 +48,30 @@ def test_dropped_ids_are_broadcast_only_within_their_bound(spark, settings, monk
     assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == (bound == 2)
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_it_was_in(spark, monkeypatch, tmp_path):
+    numbered(spark, "abcd").write.parquet(str(tmp_path / "documents.parquet"))
+    begun = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = keeping("first", "doc_id > 0")
+    failing = keeping("second", F.raise_error("made to fail").cast("boolean"))
+    folders = str(tmp_path), str(tmp_path / "run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.resume(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < 3")])
+    for _ in range(2):
+        results = corpus_pipeline.resume(spark, *folders)
+        assert sorted(fetch(results["second"].select("text"))) == [("b",), ("c",)]
+    assert begun == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     numbered(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert fetch(corpus_pipeline.run(spark, str(tmp_path))) == []
