@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cupel.operators import components, profiling, statistics
 from cupel.operators.nearest import nearest_site
 from cupel.operators.quantiles import exact_quantiles, value_counts
+from cupel.operators.shaping import union_widening
 from cupel.operators.sketches import frequent_values
 from tests.support import assert_rows, fetch, frame
 
@@ -121,6 +122,25 @@ def test_nearest_sites_in_a_town_at_the_pole_and_on_the_date_line(spark, sites_p
     assert_rows(found, expected)
 
 
+def test_the_distances_measured_grow_in_step_with_a_crowded_town(spark, monkeypatch):
+    draw, n_pairs = random.Random(7), []
+
+    def counted(levels):
+        pairs = union_widening(levels)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    def town(key: str, count: int):
+        rows = [(index, draw.gauss(48, 0.02), draw.gauss(2, 0.02)) for index in range(count)]
+        return frame(spark, f"{key} long, lat double, lon double", rows)
+
+    monkeypatch.setattr("cupel.operators.nearest.union_widening", counted)
+    for count in (1_000, 16_000):
+        nearest_site(town("point", count), town("site_id", count), 25_000)
+        assert n_pairs[-1] < 100 * count
+    assert n_pairs[1] < 1.5 * 16 * n_pairs[0]
+
+
 def test_least_squares_matches_numpy_and_knows_when_there_is_no_answer(spark):
     draw = np.random.default_rng(6)
     x = draw.normal([1e6, 50, 3], [5, 20, 0.01], (200, 3))
