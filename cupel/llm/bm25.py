@@ -36,18 +36,26 @@ def term_counts(documents: Ragged, n_terms: int) -> tuple[Ragged, np.ndarray]:
     return Ragged(terms, np.searchsorted(firsts, documents.offsets)), keys.lengths
 
 
+def term_weights(documents: Ragged, statistics: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
+    """The distinct terms of each document, and what each adds to its score.
+
+    Weights have single precision and are summed in double, so that equal texts score alike.
+    """
+    rarities = statistics.rarities()
+    terms, counts = term_counts(documents, len(rarities))
+    damping = K1 * (1 - B + B * documents.lengths / statistics.mean_length)
+    weights = rarities[terms.values] * counts * (K1 + 1) / (counts + damping[terms.owners()])
+    return terms, weights.astype(np.float32)
+
+
 class Bm25Index:
     """For each term, the shard's documents that hold it and its weight in each."""
 
     def __init__(self, documents: Ragged, statistics: CorpusStatistics) -> None:
-        rarities = statistics.rarities()
-        self._terms, counts = term_counts(documents, len(rarities))
+        self._terms, weights = term_weights(documents, statistics)
         terms, owners = self._terms.values, self._terms.owners()
-        damping = K1 * (1 - B + B * documents.lengths / statistics.mean_length)
-        weights = rarities[terms] * counts * (K1 + 1) / (counts + damping[owners])
-
         by_term = np.argsort(terms, kind="stable")
-        self._n_postings = np.bincount(terms, minlength=len(rarities))
+        self._n_postings = np.bincount(terms, minlength=len(statistics.document_frequencies))
         self._postings = Ragged.of_lengths(owners[by_term], self._n_postings)
         self._posting_weights = weights[by_term]
         self._appeal = self._terms.holding(weights * (self._n_postings > 1)[terms])

@@ -1,10 +1,9 @@
 """Pack documents into training sequences together with their lexical neighbours.
 
-The corpus is tokenized once and dealt into shards of bounded size, documents with the same rarest
-token side by side. Each shard holds a BM25 inverted index, weighted by statistics of the whole
-corpus. A sequence opens with a seed document, the index ranks the shard's unused documents against
-it, and the best ones fill the window. The one that overflows is cut, and its rest seeds the next
-window, so only the last sequence of a shard needs padding.
+The corpus is tokenized once. A sequence opens with a seed document, the unused documents of the
+whole corpus are ranked against it by BM25, and the best ones fill the window. The one that
+overflows is cut, and its rest seeds the next window of the same strand, so only the last sequence
+of a strand needs padding. Placing keeps a few numbers per document in the calling process.
 """
 
 from __future__ import annotations
@@ -13,29 +12,33 @@ import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import stored
-from cupel.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from cupel.execution import scratch, stored
+from cupel.llm.bm25 import CorpusStatistics, term_counts
+from cupel.llm.corpus_search import search_in_memory, search_on_cluster
 from cupel.llm.documents import decodable
-from cupel.llm.ragged import Ragged, portions, release_memory
+from cupel.llm.ragged import Ragged, batch_portions, portions, ranges, release_memory
+from cupel.llm.strands import Layout
 from cupel.llm.tokenizing import CachingTokenizer
 
 SHARD_TOKENS = 1 << 21
 # A shorter document fills a shard as if it were this long, which bounds a shard's documents.
 MIN_LOAD = 128
+# Longer strands need less padding, but more passes over a corpus of several shards.
+STRAND_WINDOWS = 64
+MAX_STRANDS = 2048
 
 PIECES = (
     "doc_id long, row_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
-_TOKENS = "doc_id long, ids binary, n_tokens long, rarest int"
+_TOKENS = "doc_id long, ids binary, n_tokens long"
 _BATCH_BYTES = 3 << 20
 
 
@@ -57,6 +60,10 @@ def pack_documents(
     ``row_id`` tells the copies apart. They share a window only when nothing else is left. A null
     or empty text is ``end_id`` alone, and a long one spans as many sequences as it needs. Equal
     scores go to the smaller id. No documents give no pieces.
+
+    A corpus of up to ``shard_tokens`` is searched in this process and a larger one on the cluster.
+    Every seed is scored against every unused document, so the work grows with the square of their
+    number. Which of two seeds gets a document that both want can depend on the number of cores.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = CachingTokenizer(definition)
@@ -65,9 +72,10 @@ def pack_documents(
     with _small_batches(documents.sparkSession):
         tokens = stored(_tokenize(documents, definition, end_id), "tokens")
     statistics = _statistics(tokens, tokenizer.vocabulary_size, tokenizer.id_type)
-    packer = _ShardPacker(statistics, tokenizer.id_type, window)
-    shards = _dealt_into_shards(tokens, shard_tokens).groupBy("shard")
-    return shards.applyInArrow(lambda shard: packer.pack(shard), PIECES)
+    if not statistics.n_documents:
+        return documents.sparkSession.createDataFrame([], PIECES)
+    places = _places(tokens, tokenizer.id_type, statistics, window, shard_tokens)
+    return _pieces(tokens.join(places, "row_id"), tokenizer.id_type, window)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -103,11 +111,9 @@ def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
             ids = tokenizer.encode(batch["text"])
             values = np.insert(ids.values, ids.offsets[1:], end_id)
             ended = Ragged.of_lengths(values, ids.lengths + 1)
-            # Vocabularies number their tokens from the commonest to the rarest.
-            rarest = ids.reduce(np.maximum).astype(np.int32)
-            columns = [batch["doc_id"], ended.to_binary(), ended.lengths, rarest]
+            columns = [batch["doc_id"], ended.to_binary(), ended.lengths]
             release_memory()
-            yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens", "rarest"])
+            yield pa.record_batch(columns, ["doc_id", "ids", "n_tokens"])
 
     texts = documents.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
     return texts.mapInArrow(tokenize, _TOKENS).withColumn("row_id", F.monotonically_increasing_id())
@@ -132,69 +138,57 @@ def _statistics(tokens: DataFrame, n_terms: int, id_type: np.dtype) -> CorpusSta
     return CorpusStatistics(n_documents, mean_length, frequencies)
 
 
-def _dealt_into_shards(tokens: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the documents out by rarest token and cut that line into equal shards.
-
-    A token's documents are strewn over its stretch of the line, so a hot one spans many shards.
-    What is broadcast has at most a row per token id.
-    """
-    load = F.greatest("n_tokens", F.lit(MIN_LOAD))
-    total = tokens.agg(F.sum(load)).first()[0] or 1
-    shard_load = math.ceil(total / math.ceil(total / shard_tokens))
-    loads = tokens.groupBy("rarest").agg(F.sum(load).alias("load"))
-    through = F.sum("load").over(Window.partitionBy(F.lit(0)).orderBy("rarest"))
-    stretches = loads.withColumn("base", through - F.col("load"))
-    place = F.col("base") + F.pmod(F.xxhash64("row_id"), "load")
-    shard = F.floor(place / shard_load).alias("shard")
-    return tokens.join(F.broadcast(stretches), "rarest").select(shard, "doc_id", "row_id", "ids")
-
-
-@dataclass(frozen=True)
-class _ShardPacker:
-    statistics: CorpusStatistics
-    id_type: np.dtype
-    window: int
-
-    def pack(self, shard: pa.Table) -> pa.Table:
-        """The pieces of one shard."""
-        shard = shard.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
-        documents = Ragged.of_binary(shard["ids"], self.id_type)
-        originals = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-        order = self._retrieval_order(documents, originals)
-
-        stream = documents.take(order)
-        cuts = np.union1d(stream.offsets, np.arange(0, len(stream.values), self.window))
-        starts = cuts[:-1]
-        turns = np.searchsorted(stream.offsets, starts, "right") - 1
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(order[turns]),
-                "row_id": shard["row_id"].take(order[turns]),
-                "start": starts - stream.offsets[turns],
-                "length": np.diff(cuts),
-                "doc_tokens": stream.lengths[turns],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + starts // self.window,
-                "offset": starts % self.window,
-                "ids": Ragged(stream.values.astype("<u4"), cuts).to_binary(),
-            }
-        )
-
-    def _retrieval_order(self, documents: Ragged, originals: np.ndarray) -> np.ndarray:
-        """The documents in the order in which seeds and their neighbours fill the windows."""
-        index, lengths = Bm25Index(documents, self.statistics), documents.lengths.tolist()
-        used = np.zeros(len(documents), bool)
-        order: list[int] = []
-        room = 0
-        while len(order) < len(documents):
-            if room == 0:
-                order.append(int(used.argmin()))
-                used[order[-1]] = True
-                room = -lengths[order[-1]] % self.window
-            scores = np.where(used, -np.inf, index.scores(order[-1]))
-            while room > 0 and len(order) < len(documents):
-                np.minimum(scores, -1, out=scores, where=originals == originals[order[-1]])
-                order.append(int(scores.argmax()))
-                used[order[-1]], scores[order[-1]] = True, -np.inf
-                room -= lengths[order[-1]]
-            room %= self.window
-        return np.array(order)
+def _places(
+    tokens: DataFrame,
+    id_type: np.dtype,
+    statistics: CorpusStatistics,
+    window: int,
+    shard_tokens: int,
+) -> DataFrame:
+    """The ``strand`` of each ``row_id``, and its ``position`` there."""
+    spark, order = tokens.sparkSession, [("doc_id", "ascending"), ("row_id", "ascending")]
+    rows = tokens.select("doc_id", "row_id", "n_tokens").toArrow().sort_by(order)
+    lengths = rows["n_tokens"].to_numpy()
+    originals = rows["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    layout = Layout(lengths, originals, window)
+    n_shards = math.ceil(np.maximum(lengths, MIN_LOAD).sum() / shard_tokens)
+    if n_shards == 1:
+        ids = Ragged.of_binary(tokens.toArrow().sort_by(order)["ids"], id_type)
+        layout.grow(1, search_in_memory(ids, statistics))
+    else:
+        numbers = pa.table({"row_id": rows["row_id"], "number": np.arange(len(rows))})
+        numbered = tokens.join(spark.createDataFrame(numbers), "row_id").select("number", "ids")
+        n_tasks = min(n_shards, spark.sparkContext.defaultParallelism)
+        n_seeds = min(len(rows), lengths.sum() / window)
+        n_strands = min(MAX_STRANDS, math.ceil(n_seeds / STRAND_WINDOWS))
+        with scratch(spark, "bm25") as store, _small_batches(spark):
+            layout.grow(n_strands, search_on_cluster(numbered, id_type, statistics, n_tasks, store))
+    places = {"row_id": rows["row_id"], "strand": layout.strands, "position": layout.positions}
+    return stored(spark.createDataFrame(pa.table(places)), "places")
+
+
+def _pieces(placed: DataFrame, id_type: np.dtype, window: int) -> DataFrame:
+    """Cut each document wherever it crosses from one window of its strand into the next."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_portions(batches, "ids", _BATCH_BYTES):
+            ids, positions = Ragged.of_binary(batch["ids"], id_type), batch["position"].to_numpy()
+            n_pieces = (positions % window + ids.lengths - 1) // window + 1
+            rows = np.repeat(np.arange(len(ids)), n_pieces)
+            windows = ranges(positions // window, n_pieces)
+            starts = np.maximum(windows * window - positions[rows], 0)
+            cuts = np.append(ids.offsets[rows] + starts, len(ids.values))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "row_id": batch["row_id"].take(rows),
+                    "start": starts,
+                    "length": np.diff(cuts),
+                    "doc_tokens": ids.lengths[rows],
+                    "sequence_id": (batch["strand"].to_numpy()[rows] << 32) + windows,
+                    "offset": (positions[rows] + starts) % window,
+                    "ids": Ragged(ids.values.astype("<u4"), cuts).to_binary(),
+                }
+            )
+
+    return placed.mapInArrow(cut, PIECES)

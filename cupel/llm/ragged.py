@@ -131,6 +131,17 @@ def portions(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Ar
     release_memory()
 
 
+def batch_portions(
+    batches: Iterator[pa.RecordBatch], name: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``n_bytes`` in that column, none of them empty."""
+    for batch in filter(len, batches):
+        start = 0
+        for portion in portions(batch[name], n_bytes):
+            yield batch.slice(start, len(portion))
+            start += len(portion)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, or a reused Python worker would keep its peak size."""
     pa.default_memory_pool().release_unused()

@@ -17,10 +17,13 @@ from hypothesis import settings as effort
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cupel.execution import scratch
 from cupel.llm.bm25 import Bm25Index, CorpusStatistics
+from cupel.llm.corpus_search import Request, search_on_cluster
 from cupel.llm.packing import assemble_sequences, pack_documents
 from cupel.llm.queries import TOKENIZER_FILE, retrieval_packing
 from cupel.llm.ragged import Ragged
+from cupel.llm.strands import Layout
 from cupel.llm.tokenizing import CachingTokenizer
 from tests.llm.corpus import documents, numbered, prose, sample_rows
 
@@ -100,6 +103,47 @@ def test_windows_are_filled_from_one_topic(spark):
     assert [len({piece.doc_id % 3 for piece in parts}) for parts in sequences.values()] == [1] * 12
 
 
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
+    words = [word for word in sorted(PLAIN.get_vocab()) if word.isascii() and word.isalpha()]
+    words = random.Random(0).sample([word for word in words if len(ids_of(word)) == 2], 1200)
+    # Documents i and i + 70 share three words, and no others share any.
+    texts = [" ".join(words[i % 70 * 3 :][:3] + words[210 + 4 * i :][:4]) for i in range(140)]
+    pieces = pack_documents(numbered(spark, texts), FILE, 1, 16, shard_tokens=6000).collect()
+    pairs = [sorted(piece.doc_id for piece in parts) for parts in sequences_of(pieces, 16).values()]
+    assert sorted(pairs) == [[i, i + 70] for i in range(70)]
+
+
+def test_merged_rankings_are_the_heads_of_the_full_rankings(spark):
+    chance = np.random.default_rng(0)
+    rows = [(chance.random(chance.integers(1, 120)) ** 3 * 900).astype("u2") for _ in range(280)]
+    rows += rows[:20]
+    counts = np.array([np.bincount(row, minlength=900) for row in rows])
+    lengths, holders = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=0)
+    saturated = counts * 2.2 / (counts + 0.3 + 0.9 * lengths / lengths.mean())
+    scores = ((counts > 0) @ (np.log(301 / (holders + 0.5)) * saturated).T).round(9)
+
+    table = spark.createDataFrame(enumerate(map(bytes, rows)), "number long, ids binary")
+    statistics, unused = CorpusStatistics(300, lengths.mean(), holders), np.arange(300) % 7 > 0
+    with scratch(spark, "index") as store:
+        search = search_on_cluster(table, np.dtype("u2"), statistics, 3, store)
+        rankings = search(Request(np.arange(300), np.array([[290, 5, 200]]), unused, 30))
+    for seed, ranking in enumerate(rankings):
+        full = np.argsort(-scores[seed], kind="stable")
+        allowed = [i for i in full if unused[i] and not (seed == 290 and 5 <= i < 200)]
+        assert len(ranking) >= 10 and list(ranking) == allowed[: len(ranking)]
+
+
+def test_a_seed_whose_ranking_is_used_up_asks_again():
+    def only_the_last(request):
+        return [np.flatnonzero(request.unused)[-1:]] * len(request.seeds)
+
+    layout = Layout(np.array([2, 2, 2, 2, 2]), np.arange(5), 4)
+    asked = []
+    layout.grow(2, lambda request: asked.append(list(request.seeds)) or only_the_last(request))
+    assert asked == [[0, 1], [2, 1]]
+    assert list(zip(layout.strands, layout.positions)) == [(0, 0), (1, 0), (0, 4), (0, 6), (0, 2)]
+
+
 def test_copies_of_a_document_get_different_windows(spark):
     rows = 2 * [(i, f"red green {word}") for i, word in enumerate("cat dog cow hen".split())]
     sequences = sequences_of(pack_documents(documents(spark, rows), FILE, 1, 8).collect(), 8)
