@@ -10,8 +10,6 @@ from cupel.llm.ragged import Ragged, ranges, runs
 
 # The usual saturation and length normalisation (Robertson and Zaragoza, 2009).
 K1, B = 1.2, 0.75
-# A document is asked for by this many of its terms, those of the greatest weight.
-QUERY_TERMS = 32
 
 
 class CorpusStatistics(NamedTuple):
@@ -58,12 +56,9 @@ class Bm25Index:
         self._n_postings = np.bincount(terms, minlength=len(statistics.document_frequencies))
         self._postings = Ragged.of_lengths(owners[by_term], self._n_postings)
         self._posting_weights = weights[by_term]
-        self._appeal = self._terms.holding(weights * (self._n_postings > 1)[terms])
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms that ``seed`` shares with any."""
+        """Every document's BM25 score for all the terms of ``seed``."""
         terms = self._terms[seed]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[self._appeal[seed].argpartition(-QUERY_TERMS)[-QUERY_TERMS:]]
         at = ranges(self._postings.offsets[terms], self._n_postings[terms])
         return np.bincount(self._postings.values[at], self._posting_weights[at], len(self._terms))

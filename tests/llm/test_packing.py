@@ -72,6 +72,13 @@ def test_the_index_scores_by_bm25():
     assert scores == pytest.approx([weight(0, row) + weight(1, row) for row in rows])
 
 
+def test_every_term_of_a_long_seed_counts():
+    rows = [np.arange(100), *np.arange(100)[:, None]]
+    shard = Ragged.of_rows([row.astype(np.uint16) for row in rows], np.uint16)
+    scores = Bm25Index(shard, CorpusStatistics(101, 200 / 101, np.full(100, 2))).scores(0)
+    assert scores[1:] == pytest.approx([math.log(102 / 2.5) * 2.2 / (1.3 + 0.9 * 101 / 200)] * 100)
+
+
 def test_every_row_comes_back_whole_from_its_pieces(spark):
     rows = [(i, prose(i, i % 40)) for i in range(60)] + [(7, "the same again")] * 40
     rows += [(None, "no id"), (60, None), (61, prose(0, 30_000)), (62, "a <|endoftext|> b")]
