@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.llm.bm25 import term_counts
 from cupel.llm.documents import decodable
 from cupel.llm.model_files import read_arrays, write_arrays
 from cupel.llm.ragged import Ragged, portions
@@ -34,12 +35,12 @@ SAMPLE_BOUND = SampleBound(n_rows=20_000, n_bytes=16 << 20)
 BUCKET_BITS = 18
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
-# A training step sees this many subwords of a text, evenly spaced over all of it.
-DRAWS_PER_TEXT = 256
 TEXTS_PER_STEP = 32
 MIN_STEPS = 300
 EPOCHS = 3
 LEARNING_RATE = 0.1
+# A text's gradient is shared among all its subwords, so embeddings take steps this much larger.
+EMBEDDING_PACE = 256
 CONFIDENCE_LEVELS = np.linspace(0, 1, 51)
 # In calibration, the softmax's own confidence weighs as much as this many texts per level.
 PRIOR_TEXTS = 2
@@ -144,30 +145,35 @@ def _subwords(words: pa.Array) -> Ragged:
     return Ragged(buckets.ravel(), letters.offsets * LONGEST_SUBWORD).where(is_subword.ravel())
 
 
-def _draws(texts: pa.Array) -> np.ndarray:
+def _subword_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct buckets and the share of all its subwords that each holds."""
     distinct, words = split_words(texts)
-    subwords = words.expand(_subwords(distinct))
-    steps = subwords.lengths[:, None] * np.arange(DRAWS_PER_TEXT) // DRAWS_PER_TEXT
-    return subwords.values[subwords.offsets[:-1, None] + steps]
+    per_word = _subwords(distinct)
+    subwords = words.expand(per_word.holding(per_word.values.astype(np.uint32)))
+    buckets, counts = term_counts(subwords, 1 << BUCKET_BITS)
+    shares = buckets.holding((counts / subwords.lengths[buckets.owners()]).astype(np.float32))
+    return [(buckets[text], shares[text]) for text in range(len(texts))]
 
 
 def _fit(sample: pa.Table, random: np.random.Generator) -> LanguageModel:
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << BUCKET_BITS)), np.zeros((1, 1)))
     languages, labels = np.unique(np.array(sample["label"], object), return_inverse=True)
-    draws = np.concatenate([_draws(part) for part in portions(sample["text"], 1 << 19)])
+    texts = [text for part in portions(sample["text"], 1 << 17) for text in _subword_shares(part)]
     embeddings = np.zeros((DIMENSIONS, 1 << BUCKET_BITS), np.float32)
     softmax = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages))).astype(np.float32)
 
     n_steps = max(MIN_STEPS, EPOCHS * len(labels) // TEXTS_PER_STEP)
     for rate in np.linspace(LEARNING_RATE, 0, n_steps, dtype=np.float32):
         batch = random.integers(len(labels), size=TEXTS_PER_STEP)
-        buckets = draws[batch].astype(np.int64)
-        averages = embeddings.take(buckets, axis=1).mean(axis=2)
+        chosen = [texts[text] for text in batch]
+        averages = np.column_stack([embeddings.take(at, axis=1) @ shares for at, shares in chosen])
         errors = _softmax(averages.T @ softmax)
         errors[np.arange(TEXTS_PER_STEP), labels[batch]] -= 1
+        buckets = Ragged.of_rows([at for at, _ in chosen], np.int64)
+        steps = rate * EMBEDDING_PACE * np.concatenate([shares for _, shares in chosen])
         for dimension, gradient in zip(embeddings, softmax @ errors.T):
-            np.subtract.at(dimension, buckets.ravel(), np.repeat(rate * gradient, DRAWS_PER_TEXT))
+            np.subtract.at(dimension, buckets.values, steps * np.repeat(gradient, buckets.lengths))
         softmax -= rate * averages @ errors / TEXTS_PER_STEP
 
     # The softmax sees at most one direction per language; the others need not be shipped.

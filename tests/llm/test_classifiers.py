@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.llm import text_cnn
+from cupel.llm import language_id, text_cnn
 from cupel.llm.language_id import load_language_model, save_language_model, train_language_model
 from cupel.llm.queries import document_languages, toxicity_scores
 from cupel.llm.ragged import Ragged
@@ -64,6 +64,15 @@ def test_the_whole_of_a_long_text_counts(spark, languages):
     assert verdicts(languages, numbered(spark, [text]))[0][0] == "bb"
 
 
+def test_every_subword_of_a_sampled_text_is_learned(spark):
+    rows = [(i, prose(i, 600, ALPHABETS[name]), name) for i, name in enumerate([*ALPHABETS] * 3)]
+    labelled = documents(spark, rows)
+    unseen = {text for (text,) in fetch(calibration_fold(labelled).select("text"))}
+    words = [word for _, text, _ in rows if text not in unseen for word in text.split()]
+    learned = np.flatnonzero(train_language_model(labelled).embeddings.any(axis=0))
+    assert np.array_equal(learned, np.unique(language_id._subwords(pa.array(words)).values))
+
+
 def test_letterless_and_foreign_texts_are_rejected(spark, languages):
     *letterless, foreign = verdicts(languages, numbered(spark, [None, "", " 1 + 2 ", "中文 字"]))
     assert letterless == [("und", 0.0, True)] * 3
