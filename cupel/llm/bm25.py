@@ -23,6 +23,10 @@ class CorpusStatistics(NamedTuple):
         """The inverse document frequency of each term."""
         return np.log((self.n_documents + 1) / (self.document_frequencies + 0.5))
 
+    def dampings(self, lengths: np.ndarray) -> np.ndarray:
+        """The count at which a term has half its greatest weight, in documents of these lengths."""
+        return K1 * (1 - B + B * lengths / self.mean_length)
+
 
 def term_counts(documents: Ragged, n_terms: int) -> tuple[Ragged, np.ndarray]:
     """The distinct terms of each document, and how often it holds each."""
@@ -34,16 +38,19 @@ def term_counts(documents: Ragged, n_terms: int) -> tuple[Ragged, np.ndarray]:
     return Ragged(terms, np.searchsorted(firsts, documents.offsets)), keys.lengths
 
 
-def term_weights(documents: Ragged, statistics: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
-    """The distinct terms of each document, and what each adds to its score.
+def weights_of(counts: np.ndarray, rarities: np.ndarray, dampings: np.ndarray) -> np.ndarray:
+    """What terms with these counts add to the scores of their documents.
 
     Weights have single precision and are summed in double, so that equal texts score alike.
     """
-    rarities = statistics.rarities()
+    return (rarities * counts * (K1 + 1) / (counts + dampings)).astype(np.float32)
+
+
+def term_weights(documents: Ragged, statistics: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
+    """The distinct terms of each document, and what each adds to its score."""
+    rarities, dampings = statistics.rarities(), statistics.dampings(documents.lengths)
     terms, counts = term_counts(documents, len(rarities))
-    damping = K1 * (1 - B + B * documents.lengths / statistics.mean_length)
-    weights = rarities[terms.values] * counts * (K1 + 1) / (counts + damping[terms.owners()])
-    return terms, weights.astype(np.float32)
+    return terms, weights_of(counts, rarities[terms.values], dampings[terms.owners()])
 
 
 class Bm25Index:

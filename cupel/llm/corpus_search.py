@@ -1,8 +1,10 @@
 """Rank the unused documents of a whole corpus against many seeds at once, exactly, by BM25.
 
-Documents are numbered from 0. Every task scores all seeds against its share of them, and the tasks'
-best are merged. A ranking ends where a task might hold a better document than the next one, so it
-is always the true head of the full ranking. The work grows with seeds times documents.
+Documents are numbered from 0. A seed is first scored against its own block of the index, which
+gives a score that its best neighbours must reach. Then every task searches its share of the corpus,
+passing over the documents whose upper bound lies below that, and the tasks' best are merged. A
+ranking ends where a task might hold a better document than the next one, so it is always the true
+head of the full ranking. The work still grows with seeds times documents of similar vocabulary.
 """
 
 from __future__ import annotations
@@ -16,13 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cupel.execution import Store
-from cupel.llm.bm25 import Bm25Index, CorpusStatistics, term_weights
-from cupel.llm.ragged import Ragged, batch_portions, ranges
-
-# The commonest terms are scored by a matrix product, which is faster than their long postings.
-_DENSE_TERMS, _DENSE_SHARE = 1024, 1 / 14
-_SEEDS_AT_ONCE = 256
-_POSTINGS_AT_ONCE = 1 << 18
+from cupel.llm.block_index import Block, BlockIndex, commonest, positions_among
+from cupel.llm.bm25 import Bm25Index, CorpusStatistics, weights_of
+from cupel.llm.ragged import Ragged, ranges, runs
+
+_MIN_STEP, _MAX_STEP = 64, 512
+# A seed's first floor comes from this many documents. A lower floor only makes the search slower.
+_FLOOR_DOCUMENTS = 768
+_PAIRS_AT_ONCE = 256
+# Scoring a pair by itself costs about as much as this many cells of a matrix product.
+_PAIR_COST = 24
+# Adding one shared term to one score costs about as much as this many products in a matrix.
+_MATCH_COST = 400
+_MATCHES_AT_ONCE = 1 << 18
 _MIN_TASK_DEPTH = 8
 _LAST_NUMBER = np.uint64(0xFFFFFFFF)
 
@@ -47,9 +55,9 @@ def search_in_memory(documents: Ragged, statistics: CorpusStatistics) -> Search:
     index, numbers = Bm25Index(documents, statistics), np.arange(len(documents))
 
     def search(request: Request) -> list[np.ndarray]:
-        scores = np.array([index.scores(seed) for seed in request.seeds])
-        keys = _keys(scores, numbers, request.barred)[:, request.unused]
-        return _rankings([_best(keys, request.depth)])
+        keys = _keys(np.array([index.scores(seed) for seed in request.seeds]), numbers)
+        keys[_barred_cells(request.barred, np.arange(len(keys)), numbers)] = 0
+        return _rankings([_best(keys[:, request.unused], request.depth)])
 
     return search
 
@@ -61,107 +69,190 @@ def search_on_cluster(
     n_tasks: int,
     store: Store,
 ) -> Search:
-    """Search documents of ``number`` and ``ids``, whose terms are weighed and stored once."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batch_portions(batches, "ids", 1 << 19):
-            terms, weights = term_weights(Ragged.of_binary(part["ids"], id_type), statistics)
-            columns = [part["number"], terms.to_binary(), terms.holding(weights).to_binary()]
-            yield pa.record_batch(columns, ["number", "terms", "weights"])
-
-    weighed = documents.mapInArrow(weigh, "number long, terms binary, weights binary")
-    index = store(weighed.repartition(n_tasks, "number")).coalesce(n_tasks)
-
-    def search(request: Request) -> list[np.ndarray]:
-        wanted = index.where(f"number in ({','.join(map(str, request.seeds))})")
-        found = wanted.select("number", "terms").toArrow().sort_by("number")
-        in_turn = np.searchsorted(found["number"].to_numpy(), request.seeds)
-        queries = Ragged.of_binary(found["terms"], id_type).take(in_turn)
-        depth = max(_MIN_TASK_DEPTH, math.ceil(request.depth / n_tasks))
-        asked = index.sparkSession.sparkContext.broadcast((request._replace(depth=depth), queries))
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys = _best_of_task(batches, statistics, *asked.value)
-            yield pa.record_batch({"keys": [keys.tobytes()]})
+    """Search documents of ``number`` and ``ids``, which are indexed and stored once."""
+    index = BlockIndex(documents, id_type, statistics, n_tasks, store)
+    context, n_terms = documents.sparkSession.sparkContext, len(statistics.document_frequencies)
 
+    def ask(wanted: np.ndarray, task: Callable, schema: str, *arguments: object) -> pa.Table:
+        asked = context.broadcast(arguments)
         try:
-            answers = Ragged.of_binary(
-                index.mapInArrow(answer, "keys binary").toArrow()["keys"], np.uint64
-            )
+            return index.scan(wanted, lambda blocks: task(blocks, *asked.value), schema)
         finally:
             asked.destroy()
-        return _rankings(list(answers.values.reshape(-1, len(queries), depth)))
+
+    def search(request: Request) -> list[np.ndarray]:
+        request = request._replace(depth=max(_MIN_TASK_DEPTH, math.ceil(request.depth / n_tasks)))
+        seeds = ask(request.seeds, _look_up_seeds, "turn long, terms binary, floor float", request)
+        seeds = seeds.sort_by("turn")
+        queries, floors = Ragged.of_binary(seeds["terms"], np.uint32), seeds["floor"].to_numpy()
+        arguments = n_terms, request, queries, floors
+        answers = ask(request.unused, _best_of_task, "keys binary", *arguments)
+        keys = Ragged.of_binary(answers["keys"], np.uint64).values
+        return _rankings(list(keys.reshape(-1, len(queries), request.depth)))
 
     return search
 
 
-class _Scorer:
-    """Scores documents for all terms of some queries."""
-
-    def __init__(self, queries: Ragged, statistics: CorpusStatistics) -> None:
-        frequencies = statistics.document_frequencies
-        dense = np.argsort(-frequencies, kind="stable")[:_DENSE_TERMS]
-        self._dense = dense[frequencies[dense] >= _DENSE_SHARE * statistics.n_documents]
-        self._columns = np.full(len(frequencies), -1)
-        self._columns[self._dense] = np.arange(len(self._dense))
-        self._matrix, rare = self._split(queries, np.ones(len(queries.values)))
-        self._rare = queries.where(rare)
-
-    def scores(self, terms: Ragged, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each run of queries, the first one's position and a row of scores for each."""
-        matrix, rare = self._split(terms, weights)
-        by_term = np.flatnonzero(rare)[np.argsort(terms.values[rare], kind="stable")]
-        n_postings = np.bincount(terms.values[rare], minlength=len(self._columns))
-        postings = Ragged.of_lengths(terms.owners()[by_term], n_postings)
-        posting_weights = weights[by_term].astype(np.float64)
-        for first in range(0, len(self._rare), _SEEDS_AT_ONCE):
-            scores = self._matrix[first : first + _SEEDS_AT_ONCE] @ matrix.T
-            asked = self._rare.take(first + np.arange(len(scores)))
-            rows, lengths = asked.owners() * len(terms), n_postings[asked.values]
-            borders = np.flatnonzero(np.diff(np.cumsum(lengths) // _POSTINGS_AT_ONCE)) + 1
-            for some in np.split(np.arange(len(lengths)), borders):
-                at = ranges(postings.offsets[asked.values[some]], lengths[some])
-                cells = np.repeat(rows[some], lengths[some]) + postings.values[at]
-                np.add.at(scores.reshape(-1), cells, posting_weights[at])
-            yield first, scores
-
-    def _split(self, terms: Ragged, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weights of the commonest terms as a matrix, and a mark on each other term."""
-        columns = self._columns[terms.values]
-        common = columns >= 0
-        matrix = np.zeros((len(terms), len(self._dense)))
-        matrix[terms.owners()[common], columns[common]] = weights[common]
-        return matrix, ~common
+def _look_up_seeds(blocks: Iterator[Block], request: Request) -> Iterator[pa.RecordBatch]:
+    """Each seed's terms, and a score that ``depth`` unused documents of its block reach, or 0."""
+    for block in blocks:
+        turns = np.flatnonzero(np.isin(request.seeds, block.numbers))
+        by_number = np.argsort(block.numbers)
+        seeds = by_number[np.searchsorted(block.numbers[by_number], request.seeds[turns])]
+        rows = np.flatnonzero(request.unused[block.numbers])[: _FLOOR_DOCUMENTS + request.depth]
+        floors = np.zeros(len(turns), np.float32)
+        if len(rows) >= request.depth:
+            scores = block.rough_scores(block.counts_of(seeds) > 0, rows)
+            scores[_barred_cells(request.barred, turns, block.numbers[rows])] = 0
+            floors = _best(scores, request.depth).min(axis=1) / block.margin()
+        terms = block.terms_of(seeds).to_binary()
+        yield pa.record_batch({"turn": turns, "terms": terms, "floor": floors})
 
 
 def _best_of_task(
-    batches: Iterator[pa.RecordBatch],
-    statistics: CorpusStatistics,
-    request: Request,
-    queries: Ragged,
+    blocks: Iterator[Block], n_terms: int, request: Request, queries: Ragged, floors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    leaders = _Leaders(n_terms, request, queries, floors)
+    for block in blocks:
+        leaders.consider(block)
+    yield pa.record_batch({"keys": [leaders.keys.tobytes()]})
+
+
+class _Leaders:
+    """The ``keys`` of each query's best documents so far, and the ``floors`` for further ones."""
+
+    def __init__(self, n_terms: int, request: Request, queries: Ragged, floors: np.ndarray) -> None:
+        self.keys, self.floors = np.zeros((len(queries), request.depth), np.uint64), floors.copy()
+        self._request, owners, width = request, queries.owners(), math.ceil(len(queries) / 8)
+        self._holders = np.zeros((n_terms, width), np.uint8)
+        cells = queries.values.astype(np.int64) * width + (owners >> 3)
+        np.add.at(self._holders.reshape(-1), cells, (128 >> (owners & 7)).astype(np.uint8))
+
+    def consider(self, block: Block) -> None:
+        """Take in the block's unused documents.
+
+        A score is at most the document's total weight. It is also at most that of its rare terms
+        plus the peaks of the query's common ones. Each query goes through the documents in the
+        order of the bound that leaves it fewer, until that bound falls below its floor.
+        """
+        unused, margin = np.flatnonzero(self._request.unused[block.numbers]), block.margin()
+        holds = np.ascontiguousarray(self._holding(block.common).T)
+        bounds = [(block.totals, np.zeros(len(holds))), (block.rare_totals, holds @ block.peaks)]
+        orders = [unused[np.argsort(-totals[unused])] for totals, _ in bounds]
+
+        def reach(bound: int, queries: np.ndarray) -> np.ndarray:
+            totals, extra = bounds[bound]
+            lacking = self.floors[queries] / margin - extra[queries]
+            return np.searchsorted(-totals[orders[bound]], -lacking, "right")
+
+        choices = np.argmin([reach(bound, np.arange(len(holds))) for bound in (0, 1)], axis=0)
+        for bound, order in enumerate(orders):
+            queries, start = np.flatnonzero(choices == bound), 0
+            while (left := reach(bound, queries) - start).max(initial=0) > 0:
+                queries = queries[left > 0]
+                step = int(min(max(2 * left[left > 0].mean(), _MIN_STEP), _MAX_STEP, left.max()))
+                self._score(block, order[start : start + step], queries, holds[queries], margin)
+                start += step
+
+    def _score(
+        self, block: Block, rows: np.ndarray, queries: np.ndarray, holds: np.ndarray, margin: float
+    ) -> None:
+        """Score common terms, then rare ones, then both exactly, while a pair may still lead."""
+        scores, floors = block.rough_scores(holds, rows), self.floors[queries, None] / margin
+        near = (scores - floors).max(axis=0) + block.rare_totals[rows] >= 0
+        if not near.any():
+            return
+        rows, scores = rows[near], scores.compress(near, axis=1)
+        rare_scores = self._rare_scores(block, rows, queries)
+        scores += rare_scores
+        scores[_barred_cells(self._request.barred, queries, block.numbers[rows])] = -1
+        hopeful = _hopeful(scores, floors, self._request.depth, margin)
+        if not len(found := np.flatnonzero(hopeful)):
+            return
+        askers, documents = np.divmod(found, len(rows))
+        needed = np.bincount(documents, minlength=len(rows)) > 0
+        counts, dampings = block.counts_of(rows[needed]), block.dampings[rows[needed], None]
+        weights = weights_of(counts, block.rarities, dampings)
+        exact = _products(holds, askers, weights, (np.cumsum(needed) - 1)[documents])
+        exact += rare_scores[askers, documents]
+        self._admit(runs(queries[askers]), _keys(exact, block.numbers[rows][documents]))
+
+    def _holding(self, terms: np.ndarray) -> np.ndarray:
+        """For each of these terms, a mark on the queries that hold it."""
+        return np.unpackbits(self._holders[terms], axis=1, count=len(self.keys)).view(bool)
+
+    def _rare_scores(self, block: Block, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """What the rare terms of these documents add for each query, in double precision.
+
+        Terms that many of these pairs share are scored by a matrix product, the rest one by one.
+        """
+        terms, weights = block.rare_of(rows)
+        distinct, which = np.unique(terms.values, return_inverse=True)
+        holding, owners = self._holding(distinct).take(queries, axis=1), terms.owners()
+        scores = np.zeros((len(queries), len(rows)))
+        n_matches = holding.sum(axis=1, dtype=np.uint32) * np.bincount(which)
+        busy = commonest(n_matches, len(queries) * (len(rows) + _MIN_STEP) / _MATCH_COST)
+        matrix = np.zeros((len(busy) + 1, len(rows)))
+        matrix[positions_among(busy, len(distinct))[which], owners] = weights
+        np.matmul(holding[busy].astype(np.float64).T, matrix[:-1], out=scores)
+        holding[busy] = False
+        marks = np.flatnonzero(holding)
+        borders = np.searchsorted(marks, np.arange(len(distinct) + 1) * len(queries))
+        askers = Ragged(marks % len(queries) * len(rows), borders)
+        ends = np.flatnonzero(np.diff(np.cumsum(askers.lengths[which]) // _MATCHES_AT_ONCE)) + 1
+        for some in np.split(np.arange(len(which)), ends):
+            cells = askers.take(which[some])
+            added = np.repeat(weights[some].astype(np.float64), cells.lengths)
+            np.add.at(scores.ravel(), cells.values + np.repeat(owners[some], cells.lengths), added)
+        return scores
+
+    def _admit(self, askers: Ragged, keys: np.ndarray) -> None:
+        queries, lengths = askers.values[askers.offsets[:-1]], askers.lengths
+        offered = np.zeros((len(queries), lengths.max()), np.uint64)
+        offered[np.arange(lengths.max()) < lengths[:, None]] = keys
+        self.keys[queries] = _best(np.hstack([self.keys[queries], offered]), self._request.depth)
+        lowest = (self.keys[queries].min(axis=1) >> np.uint64(32)).astype(np.uint32)
+        self.floors[queries] = np.maximum(self.floors[queries], lowest.view(np.float32))
+
+
+def _hopeful(scores: np.ndarray, floors: np.ndarray, depth: int, margin: float) -> np.ndarray:
+    """Mark the scores that reach their row's floor and, but for rounding, its ``depth`` best."""
+    hopeful = scores >= floors
+    crowded = np.flatnonzero(hopeful.sum(axis=1, dtype=np.uint16) > depth)
+    if len(crowded):
+        cuts = np.partition(scores[crowded], -depth, axis=1)[:, -depth, None]
+        hopeful[crowded] &= scores[crowded] >= cuts / margin
+    return hopeful
+
+
+def _products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    scorer = _Scorer(queries, statistics)
-    best = np.zeros((len(queries), request.depth), np.uint64)
-    unused = (batch.filter(request.unused[batch["number"].to_numpy()]) for batch in batches)
-    for part in batch_portions(unused, "weights", 1 << 20):
-        part = part.sort_by("number")
-        terms = Ragged.of_binary(part["terms"], queries.values.dtype)
-        weights = Ragged.of_binary(part["weights"], np.float32).values
-        for first, scores in scorer.scores(terms, weights):
-            keys = _keys(scores, part["number"].to_numpy(), request.barred - [first, 0, 0])
-            so_far = best[first : first + len(keys)]
-            so_far[:] = _best(np.hstack([so_far, keys]), request.depth)
-    return best
-
-
-def _keys(scores: np.ndarray, numbers: np.ndarray, barred: np.ndarray) -> np.ndarray:
-    """Integers that rise with the score and fall with the (ascending) numbers; 0 where barred."""
+    """``(left @ right.T)[rows, columns]``, summed in double precision."""
+    if len(rows) * _PAIR_COST > len(left) * len(right):
+        return (left.astype(np.float64) @ right.astype(np.float64).T)[rows, columns]
+    sums = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(start, start + _PAIRS_AT_ONCE)
+        sums[some] = (left[rows[some]] * right[columns[some]]).sum(axis=1, dtype=np.float64)
+    return sums
+
+
+def _barred_cells(
+    barred: np.ndarray, queries: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells to leave out of a matrix of these (ascending) queries by these documents."""
+    rows, order = np.searchsorted(queries[:-1], barred[:, 0]), np.argsort(numbers)
+    own = queries[rows] == barred[:, 0]
+    starts, ends = np.searchsorted(numbers[order], barred[own, 1:]).T
+    return np.repeat(rows[own], ends - starts), order[ranges(starts, ends - starts)]
+
+
+def _keys(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Positive integers that rise with the score and fall with the number."""
     keys = scores.astype(np.float32).view(np.uint32).astype(np.uint64)
     keys <<= np.uint64(32)
     keys |= _LAST_NUMBER - numbers.astype(np.uint64)
-    barred = barred[(barred[:, 0] >= 0) & (barred[:, 0] < len(keys))]
-    starts, ends = np.searchsorted(numbers, barred[:, 1:]).T
-    keys[np.repeat(barred[:, 0], ends - starts), ranges(starts, ends - starts)] = 0
     return keys
 
 

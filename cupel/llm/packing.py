@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import scratch, stored
+from cupel.execution import configured, scratch, stored
 from cupel.llm.bm25 import CorpusStatistics, term_counts
 from cupel.llm.corpus_search import search_in_memory, search_on_cluster
 from cupel.llm.documents import decodable
@@ -86,16 +86,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
+def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Tokenizing takes many times a batch's size, beside the words that a worker remembers."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, _BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
 
 
 def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:

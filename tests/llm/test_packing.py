@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -18,8 +19,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cupel.execution import scratch
+from cupel.llm import corpus_search
+from cupel.llm.block_index import Block, BlockIndex
 from cupel.llm.bm25 import Bm25Index, CorpusStatistics
-from cupel.llm.corpus_search import Request, search_on_cluster
+from cupel.llm.corpus_search import Request, search_in_memory, search_on_cluster
 from cupel.llm.packing import assemble_sequences, pack_documents
 from cupel.llm.queries import TOKENIZER_FILE, retrieval_packing
 from cupel.llm.ragged import Ragged
@@ -140,6 +143,66 @@ def test_merged_rankings_are_the_heads_of_the_full_rankings(spark):
         assert len(ranking) >= 10 and list(ranking) == allowed[: len(ranking)]
 
 
+def four_languages(n_documents: int) -> list[np.ndarray]:
+    """Made-up token ids of many lengths, from four vocabularies that share only the end id."""
+    chance = np.random.default_rng(1)
+    drawn = (chance.random(int(chance.lognormal(4.5, 0.8))) ** 4 * 999 for _ in range(n_documents))
+    return [np.append(ids + 2 + i % 4 * 999, 1).astype("u2") for i, ids in enumerate(drawn)]
+
+
+def table_and_statistics(spark, rows):
+    holders = np.bincount(np.concatenate(list(map(np.unique, rows))), minlength=4000)
+    table = spark.createDataFrame(enumerate(map(bytes, rows)), "number long, ids binary")
+    return table, CorpusStatistics(len(rows), np.mean(list(map(len, rows))), holders)
+
+
+def test_passing_documents_over_changes_no_ranking(spark):
+    rows, chance = four_languages(9000), np.random.default_rng(2)
+    rows += [np.concatenate(rows[i : i + 2]) for i in range(100)] + [rows[0]] * 700
+    rows += [np.tile(rows[i], 300) for i in range(10)] + [np.ones(1, "u2")] * 190
+    table, statistics = table_and_statistics(spark, rows)
+    brute_force = search_in_memory(Ragged.of_rows(rows, "u2"), statistics)
+    seeds = np.append(chance.choice(np.arange(2, 9800), 300, replace=False), [0, 1, 9800, 9999])
+    barred = np.array([[turn, turn, 30 * turn + 400] for turn in range(0, 304, 3)])
+    with scratch(spark, "index") as store:
+        search = search_on_cluster(table, np.dtype("u2"), statistics, 2, store)
+        for share, depth in [(0.9, 16), (0.5, 600), (0.001, 64)]:
+            request = Request(seeds, barred, chance.random(len(rows)) < share, depth)
+            full_rankings = brute_force(request._replace(depth=len(rows)))
+            for ranking, full in zip(search(request), full_rankings, strict=True):
+                assert len(ranking) >= min(depth // 2, len(full))
+                assert list(ranking) == list(full[: len(ranking)])
+
+
+def test_most_pairs_of_a_mixed_corpus_are_never_scored(spark, monkeypatch):
+    rows = four_languages(8000)
+    table, statistics = table_and_statistics(spark, rows)
+
+    def pickled(blocks):
+        return (pa.record_batch({"fields": [pickle.dumps(tuple(block))]}) for block in blocks)
+
+    settings = spark.conf.getAll
+    with scratch(spark, "index") as store:
+        index = BlockIndex(table, np.dtype("u2"), statistics, 1, store)
+        assert len(index.scan(np.array([5]), pickled, "fields binary")) == 1
+        found = index.scan(np.arange(8000), pickled, "fields binary")["fields"].to_pylist()
+    assert spark.conf.getAll.items() >= settings.items()
+    assert not any(name.startswith("parquet.") for name in spark.conf.getAll)
+    blocks, scored, score = [Block(*pickle.loads(row)) for row in found], [], Block.rough_scores
+
+    def counting(block, holds, rows):
+        scored.append(len(holds) * len(rows))
+        return score(block, holds, rows)
+
+    monkeypatch.setattr(Block, "rough_scores", counting)
+    request = Request(np.arange(200), np.empty((0, 3), int), np.arange(8000) >= 200, 8)
+    seeds = pa.Table.from_batches(corpus_search._look_up_seeds(blocks, request)).sort_by("turn")
+    queries, floors = Ragged.of_binary(seeds["terms"], "u4"), seeds["floor"].to_numpy()
+    assert [sorted(queries[i]) for i in range(200)] == [sorted(set(row)) for row in rows[:200]]
+    list(corpus_search._best_of_task(blocks, 4000, request, queries, floors))
+    assert 0 < sum(scored) < 200 * 7800 / 2
+
+
 def test_a_seed_whose_ranking_is_used_up_asks_again():
     def only_the_last(request):
         return [np.flatnonzero(request.unused)[-1:]] * len(request.seeds)
