@@ -130,12 +130,8 @@ class BlockIndex:
         """Let each task ``visit`` those of its blocks that hold any of ``documents``."""
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            columns = (map(Ragged.of_binary, batch.columns[1:], _TYPES) for batch in batches)
-            yield from visit(
-                Block(*(field[row] for field in fields))
-                for fields in map(list, columns)
-                for row in range(len(fields[0]))
-            )
+            yield from visit(_decoded(batches))
+            release_memory()
 
         wanted = ",".join(map(str, np.unique(self._block_of[documents])))
         with configured(self._spark, _READING):
@@ -236,6 +232,13 @@ def positions_among(chosen: np.ndarray, n_terms: int) -> np.ndarray:
     return positions
 
 
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        fields = list(map(Ragged.of_binary, batch.select(Block._fields).columns, _TYPES))
+        for row in range(len(batch)):
+            yield Block(*(field[row] for field in fields))
+
+
 def _with_topics(counted: DataFrame, builder: _Builder, n_topics: int) -> DataFrame:
     """Add the number of the ``topic`` that is nearest to each document."""
     step = math.ceil(builder.statistics.n_documents / _TOPIC_SAMPLE)

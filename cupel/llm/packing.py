@@ -62,8 +62,9 @@ def pack_documents(
     scores go to the smaller id. No documents give no pieces.
 
     A corpus of up to ``shard_tokens`` is searched in this process and a larger one on the cluster.
-    Every seed is scored against every unused document, so the work grows with the square of their
-    number. Which of two seeds gets a document that both want can depend on the number of cores.
+    Every unused document is ranked for every seed. Exact bounds spare most of the scoring, but the
+    work still grows with the square of their number. Which of two seeds gets a document that both
+    want can depend on the number of cores.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = CachingTokenizer(definition)

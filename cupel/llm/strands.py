@@ -3,6 +3,7 @@
 A strand is a line of documents that is cut into windows. Many grow side by side, so that one pass
 over the corpus serves all their seeds. They choose in turn, and each gets the best document that is
 unused at that moment. One whose ranking the others have used up asks again in the next pass.
+Rankings are short until that happens to many, since long ones are costly to find and to merge.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ class Layout:
         """Place every document."""
         strands = [_Strand(number) for number in range(n_strands)]
         demand = n_strands * math.ceil(1 + self._window / self._lengths.mean())
-        depth = max(_MIN_DEPTH, min(2 * demand, _CANDIDATES_AT_ONCE // n_strands))
+        max_depth = max(_MIN_DEPTH, min(2 * demand, _CANDIDATES_AT_ONCE // n_strands))
+        depth = _MIN_DEPTH
         while True:
             for strand in strands:
                 while self._n_unused and strand.n_tokens % self._window == 0:
@@ -61,19 +63,24 @@ class Layout:
             ]
             seeds = np.array([strand.seed for strand in strands])
             request = Request(seeds, np.array(barred, np.int64).reshape(-1, 3), self._unused, depth)
-            for strand, ranking in zip(strands, search(request)):
-                self._fill(strand, ranking)
+            n_short = n_strands - sum(map(self._fill, strands, search(request)))
+            if n_short > n_strands / 8:
+                depth = min(4 * depth, max_depth)
+            elif n_short < n_strands / 32:
+                depth = max(3 * depth // 4, _MIN_DEPTH)
 
-    def _fill(self, strand: _Strand, ranking: np.ndarray) -> None:
+    def _fill(self, strand: _Strand, ranking: np.ndarray) -> bool:
+        """Append the best of ``ranking``, and tell whether they filled the open window."""
         end = strand.n_tokens + -strand.n_tokens % self._window
         for document in map(int, ranking[self._unused[ranking]]):
             if self._originals[document] not in strand.originals_in_window:
                 self._append(strand, document)
                 if strand.n_tokens >= end:
-                    return
+                    return True
         if self._n_unused == self._unused_copies[list(strand.originals_in_window)].sum():
             while self._n_unused and strand.n_tokens < end:
                 self._append(strand, int(self._unused.argmax()))
+        return strand.n_tokens >= end
 
     def _append(self, strand: _Strand, document: int) -> None:
         start, original = strand.n_tokens, int(self._originals[document])

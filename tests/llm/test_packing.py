@@ -203,6 +203,22 @@ def test_most_pairs_of_a_mixed_corpus_are_never_scored(spark, monkeypatch):
     assert 0 < sum(scored) < 200 * 7800 / 2
 
 
+def test_rankings_are_long_only_while_seeds_want_the_same_documents():
+    def depths_asked(spread):
+        def search(request):
+            depths.append(request.depth)
+            unused = np.flatnonzero(request.unused)
+            return [np.roll(unused, -spread * turn)[: request.depth] for turn in range(400)]
+
+        depths = []
+        Layout(np.full(8000, 2), np.arange(8000), 4).grow(400, search)
+        return depths
+
+    assert depths_asked(spread=1) == [256] * 10
+    contended = depths_asked(spread=0)
+    assert contended[:2] == [256, 1024] and len(contended) <= 12
+
+
 def test_a_seed_whose_ranking_is_used_up_asks_again():
     def only_the_last(request):
         return [np.flatnonzero(request.unused)[-1:]] * len(request.seeds)
