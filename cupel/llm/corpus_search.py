@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from cupel.execution import Store
 from cupel.llm.block_index import Block, BlockIndex, commonest, positions_among
 from cupel.llm.bm25 import Bm25Index, CorpusStatistics, weights_of
-from cupel.llm.ragged import Ragged, ranges, runs
+from cupel.llm.ragged import Ragged, ranges, release_memory, runs
 
 _MIN_STEP, _MAX_STEP = 64, 512
 # A seed's first floor comes from this many documents. A lower floor only makes the search slower.
@@ -79,6 +79,7 @@ def search_on_cluster(
             return index.scan(wanted, lambda blocks: task(blocks, *asked.value), schema)
         finally:
             asked.destroy()
+            release_memory()
 
     def search(request: Request) -> list[np.ndarray]:
         request = request._replace(depth=max(_MIN_TASK_DEPTH, math.ceil(request.depth / n_tasks)))
@@ -87,8 +88,8 @@ def search_on_cluster(
         queries, floors = Ragged.of_binary(seeds["terms"], np.uint32), seeds["floor"].to_numpy()
         arguments = n_terms, request, queries, floors
         answers = ask(request.unused, _best_of_task, "keys binary", *arguments)
-        keys = Ragged.of_binary(answers["keys"], np.uint64).values
-        return _rankings(list(keys.reshape(-1, len(queries), request.depth)))
+        of_tasks = (np.frombuffer(keys.as_buffer(), np.uint64) for keys in answers["keys"])
+        return _rankings([keys.reshape(len(queries), request.depth) for keys in of_tasks])
 
     return search
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cupel.llm.bm25 import term_counts
 from cupel.llm.documents import decodable
 from cupel.llm.model_files import read_arrays, write_arrays
-from cupel.llm.ragged import Ragged, portions
+from cupel.llm.ragged import Ragged, portions, release_memory, slices
 from cupel.llm.training import (
     SampleBound,
     balanced_sample,
@@ -110,7 +110,11 @@ def train_language_model(
     label = F.col("lang").cast("string").alias("label")
     labelled = documents.where(F.isnotnull("lang")).select("text", label)
     sample = balanced_sample(labelled, labelled.select(text_ticket(), "label"), bound)
-    model = _fit(sample.filter(_has_letter(sample["text"])), np.random.default_rng(seed))
+    sample = sample.filter(_has_letter(sample["text"]))
+    release_memory()
+    model = _fit(sample, np.random.default_rng(seed))
+    del sample
+    release_memory()
     return replace(model, reliability=_reliability(model, calibration_fold(labelled)))
 
 
@@ -156,29 +160,32 @@ def _subword_shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _fit(sample: pa.Table, random: np.random.Generator) -> LanguageModel:
+    """Subwords take many times the room of their text, so each step finds those of its own."""
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1 << BUCKET_BITS)), np.zeros((1, 1)))
     languages, labels = np.unique(np.array(sample["label"], object), return_inverse=True)
-    texts = [text for part in portions(sample["text"], 1 << 17) for text in _subword_shares(part)]
-    embeddings = np.zeros((DIMENSIONS, 1 << BUCKET_BITS), np.float32)
+    texts = sample.combine_chunks()["text"].chunk(0)
+    embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     softmax = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(languages))).astype(np.float32)
 
     n_steps = max(MIN_STEPS, EPOCHS * len(labels) // TEXTS_PER_STEP)
     for rate in np.linspace(LEARNING_RATE, 0, n_steps, dtype=np.float32):
         batch = random.integers(len(labels), size=TEXTS_PER_STEP)
-        chosen = [texts[text] for text in batch]
-        averages = np.column_stack([embeddings.take(at, axis=1) @ shares for at, shares in chosen])
+        parts = slices(texts.take(batch), 1 << 17)
+        chosen = [text for part in parts for text in _subword_shares(part)]
+        averages = np.column_stack(
+            [embeddings.take(at, axis=0).T.copy() @ shares for at, shares in chosen]
+        )
         errors = _softmax(averages.T @ softmax)
         errors[np.arange(TEXTS_PER_STEP), labels[batch]] -= 1
-        buckets = Ragged.of_rows([at for at, _ in chosen], np.int64)
-        steps = rate * EMBEDDING_PACE * np.concatenate([shares for _, shares in chosen])
-        for dimension, gradient in zip(embeddings, softmax @ errors.T):
-            np.subtract.at(dimension, buckets.values, steps * np.repeat(gradient, buckets.lengths))
+        for (at, shares), gradient in zip(chosen, (softmax @ errors.T).T):
+            steps = np.dot((rate * EMBEDDING_PACE * shares)[:, None], gradient[None])
+            embeddings[at] = embeddings.take(at, axis=0) - steps
         softmax -= rate * averages @ errors / TEXTS_PER_STEP
 
     # The softmax sees at most one direction per language; the others need not be shipped.
     directions, reduced = np.linalg.qr(softmax)
-    return LanguageModel(tuple(languages), directions.T @ embeddings, reduced)
+    return LanguageModel(tuple(languages), directions.T @ embeddings.T, reduced)
 
 
 def _reliability(model: LanguageModel, unseen: DataFrame) -> np.ndarray:

@@ -68,15 +68,18 @@ def pack_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = CachingTokenizer(definition)
-    if not 0 <= end_id < tokenizer.vocabulary_size:
+    n_terms, id_type = tokenizer.vocabulary_size, tokenizer.id_type
+    del tokenizer
+    if not 0 <= end_id < n_terms:
         raise ValueError(f"The tokenizer has no id {end_id}")
     with _small_batches(documents.sparkSession):
         tokens = stored(_tokenize(documents, definition, end_id), "tokens")
-    statistics = _statistics(tokens, tokenizer.vocabulary_size, tokenizer.id_type)
+    statistics = _statistics(tokens, n_terms, id_type)
     if not statistics.n_documents:
         return documents.sparkSession.createDataFrame([], PIECES)
-    places = _places(tokens, tokenizer.id_type, statistics, window, shard_tokens)
-    return _pieces(tokens.join(places, "row_id"), tokenizer.id_type, window)
+    places = _places(tokens, id_type, statistics, window, shard_tokens)
+    release_memory()
+    return _pieces(tokens.join(places, "row_id"), id_type, window)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -151,14 +154,20 @@ def _places(
         layout.grow(1, search_in_memory(ids, statistics))
     else:
         numbers = pa.table({"row_id": rows["row_id"], "number": np.arange(len(rows))})
-        numbered = tokens.join(spark.createDataFrame(numbers), "row_id").select("number", "ids")
         n_tasks = min(n_shards, spark.sparkContext.defaultParallelism)
         n_seeds = min(len(rows), lengths.sum() / window)
         n_strands = min(MAX_STRANDS, math.ceil(n_seeds / STRAND_WINDOWS))
         with scratch(spark, "bm25") as store, _small_batches(spark):
+            numbered = tokens.join(store(_frame(spark, numbers)), "row_id").select("number", "ids")
             layout.grow(n_strands, search_on_cluster(numbered, id_type, statistics, n_tasks, store))
     places = {"row_id": rows["row_id"], "strand": layout.strands, "position": layout.positions}
-    return stored(spark.createDataFrame(pa.table(places)), "places")
+    return stored(_frame(spark, pa.table(places)), "places")
+
+
+def _frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """Leave the rows in Arrow batches; a plan that holds them itself needs objects for each."""
+    with configured(spark, {"spark.sql.execution.arrow.localRelationThreshold": 0}):
+        return spark.createDataFrame(table)
 
 
 def _pieces(placed: DataFrame, id_type: np.dtype, window: int) -> DataFrame:

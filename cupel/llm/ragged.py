@@ -118,7 +118,7 @@ def runs(values: np.ndarray) -> Ragged:
     return Ragged(values, np.append(np.flatnonzero(run_starts(values)), len(values)))
 
 
-def portions(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Array]:
+def slices(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of about ``n_bytes``, to bound the temporary arrays made from each.
 
     There is always at least one slice, and no value is cut.
@@ -128,6 +128,11 @@ def portions(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Ar
     borders = [0, *(np.flatnonzero(np.diff(ends // n_bytes)) + 1), len(array)]
     for start, end in zip(borders, borders[1:]):
         yield array[start:end]
+
+
+def portions(column: pa.Array | pa.ChunkedArray, n_bytes: int) -> Iterator[pa.Array]:
+    """Like ``slices``, but hands the memory of the temporary arrays back after the last one."""
+    yield from slices(column, n_bytes)
     release_memory()
 
 

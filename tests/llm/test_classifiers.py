@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -34,6 +35,21 @@ def languages(spark):
     return train_language_model(documents(spark, rows))
 
 
+def test_the_language_fit_does_not_hold_the_subwords_of_its_whole_sample():
+    names = [*ALPHABETS] * 1000
+    texts = [prose(i, 200, ALPHABETS[name]) for i, name in enumerate(names)]
+    sample = pa.table({"text": texts, "label": names})
+    tracemalloc.start()
+    try:
+        model = language_id._fit(sample, np.random.default_rng(0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    embedding_bytes = 4 * language_id.DIMENSIONS * 2**language_id.BUCKET_BITS
+    assert peak < 2 * embedding_bytes
+    assert model._verdicts(pa.array(texts[:30]), 0.5).field("lang").to_pylist() == names[:30]
+
+
 def test_the_sample_is_bounded_balanced_and_apart_from_the_calibration_fold(spark):
     rows = [(prose(i, 20), "rare" if i % 20 == 0 else "common") for i in range(600)]
     labelled = frame(spark, "text string, label string", [*rows, *rows, ("x" * 10_000, "rare")])

@@ -18,7 +18,7 @@ from hypothesis import settings as effort
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cupel.execution import scratch
+from cupel.execution import scratch, write_parquet
 from cupel.llm import corpus_search
 from cupel.llm.block_index import Block, BlockIndex
 from cupel.llm.bm25 import Bm25Index, CorpusStatistics
@@ -244,6 +244,17 @@ def test_sequences_are_assembled_and_padded(spark):
     assert list(np.frombuffer(sequence.ids, "<u4")) == expected
 
 
+def test_no_plan_holds_a_row_for_each_document(spark, monkeypatch):
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return write_parquet(rows, path)
+
+    plans, rows = [], spark.range(6).selectExpr("id as doc_id", "'red cat' as text")
+    monkeypatch.setattr("cupel.execution.write_parquet", recording)
+    assert pack_documents(rows, FILE, 1, 9, shard_tokens=500).count() == 6
+    assert plans and not any("LocalRelation" in plan for plan in plans)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(numbered(spark, []), FILE, 1).collect() == []
 
