@@ -137,7 +137,7 @@ class _Leaders:
         order of the bound that leaves it fewer, until that bound falls below its floor.
         """
         unused, margin = np.flatnonzero(self._request.unused[block.numbers]), block.margin()
-        holds = np.ascontiguousarray(self._holding(block.common).T)
+        holds = self._held(block.common)
         bounds = [(block.totals, np.zeros(len(holds))), (block.rare_totals, holds @ block.peaks)]
         orders = [unused[np.argsort(-totals[unused])] for totals, _ in bounds]
 
@@ -160,10 +160,12 @@ class _Leaders:
     ) -> None:
         """Score common terms, then rare ones, then both exactly, while a pair may still lead."""
         scores, floors = block.rough_scores(holds, rows), self.floors[queries, None] / margin
-        near = (scores - floors).max(axis=0) + block.rare_totals[rows] >= 0
-        if not near.any():
+        within_reach = floors - scores <= block.rare_totals[rows].astype(np.float32)
+        near, asking = within_reach.any(axis=0), np.flatnonzero(within_reach.any(axis=1))
+        if not len(asking):
             return
-        rows, scores = rows[near], scores.compress(near, axis=1)
+        rows, scores = rows[near], scores[asking].compress(near, axis=1)
+        queries, holds, floors = queries[asking], holds[asking], floors[asking]
         rare_scores = self._rare_scores(block, rows, queries)
         scores += rare_scores
         scores[_barred_cells(self._request.barred, queries, block.numbers[rows])] = -1
@@ -182,6 +184,12 @@ class _Leaders:
         """For each of these terms, a mark on the queries that hold it."""
         return np.unpackbits(self._holders[terms], axis=1, count=len(self.keys)).view(bool)
 
+    def _held(self, terms: np.ndarray) -> np.ndarray:
+        """The transpose of ``_holding``, turned while the marks are still packed."""
+        packed, bits = self._holders[terms].T.copy(), np.uint8(128) >> np.arange(8, dtype=np.uint8)
+        marks = packed[:, None] & bits[:, None] != 0
+        return marks.reshape(8 * len(packed), len(terms))[: len(self.keys)]
+
     def _rare_scores(self, block: Block, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """What the rare terms of these documents add for each query, in double precision.
 

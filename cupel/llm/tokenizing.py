@@ -17,6 +17,7 @@ from cupel.llm.words import split_words
 REMEMBERED_WORDS = 1_000_000
 
 _CALL_SIZE = 256
+_WORDS_PER_LINE = 64
 # Shows whether a tokenizer keeps case or white space, or merges letters with punctuation.
 _PROBE = "It's THE  end,of\tsnake_case (A/B) e.g.\n\n Été: x=1!? Don't. "
 _LETTER, _PUNCTUATION = 1, 2
@@ -38,6 +39,8 @@ class CachingTokenizer:
         self.id_type = np.min_scalar_type(self.vocabulary_size)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = "|".join(rf"\Q{token.content}\E" for token in added)
+        cutting = (token.content for token in added if not (token.normalized or token.single_word))
+        self._separator = min(cutting, key=len, default=None)
         self._forget()
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._looked_up(probe).values, self._whole(probe).values)
@@ -63,6 +66,24 @@ class CachingTokenizer:
         flat = np.fromiter(chain.from_iterable(ids), self.id_type)
         return Ragged.of_lengths(flat, list(map(len, ids)))
 
+    def _each(self, words: pa.Array) -> Ragged:
+        """Like ``_whole``, but with many words to a line, since each input has a high fixed cost.
+
+        The tokenizer cuts a line at a special token before it does anything else, so each word is
+        still tokenized by itself.
+        """
+        if not (self._separator and len(words)):
+            return self._whole(words)
+        borders = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        groups = pa.ListArray.from_arrays(borders.astype(np.int32), words)
+        lines = self._whole(pc.binary_join(groups, pa.scalar(self._separator, words.type)))
+        separator = self._tokenizer.token_to_id(self._separator)
+        ids = np.insert(lines.values, lines.offsets[1:], separator)
+        ends = np.flatnonzero(ids == separator)
+        if len(ends) != len(words):
+            return self._whole(words)
+        return Ragged(ids, np.append(0, ends + 1)).where(ids != separator)
+
     def _looked_up(self, texts: pa.Array) -> Ragged:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
@@ -74,7 +95,7 @@ class CachingTokenizer:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = Ragged.stacked([self._ids, self._whole(new)])
+        self._ids = Ragged.stacked([self._ids, self._each(new)])
         return words.expand(self._ids.take(rows))
 
     def _forget(self) -> None:

@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,20 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     assert list(ids[0]) == Tokenizer.from_file(str(file)).encode(text).ids
 
 
+def test_new_words_reach_the_tokenizer_many_to_a_line():
+    tokenizer, text = CachingTokenizer(Path(FILE).read_text("utf-8")), prose(0, 3000) + " \xa0 é1"
+    tokenizer._tokenizer = Mock(wraps=tokenizer._tokenizer)
+    assert [*tokenizer.encode(pa.array([text]))[0], 1] == ids_of(text)
+    calls = tokenizer._tokenizer.encode_batch_fast.call_args_list
+    assert 0 < sum(len(call.args[0]) for call in calls) < len(set(text.split())) / 20
+
+
+def test_a_word_that_spells_the_separator_shifts_no_other_word():
+    words = ["red", "a<|endoftext|>b", "\xa0", "cat"]
+    ids = CACHING._each(pa.array(words))
+    assert [[*ids[row], 1] for row in range(len(ids))] == list(map(ids_of, words))
+
+
 def test_the_index_scores_by_bm25():
     rows = [[0, 0, 1], [0, 2, 2, 2], [3], [1, 1, 0, 4]]
     holders = np.array([3, 2, 1, 1, 1])
