@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -27,6 +27,10 @@ _UNDIVIDED_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
 # Enough to occupy a few thousand cores several times over.
 _MAX_SUMMARISING_TASKS = 16_384
+# Each thread of a vectored read keeps a buffer as large as a column chunk, outside the heap.
+_PLAIN_READS = {"parquet.hadoop.vectored.io.enabled": "false"}
+# A batch ends with the row that passes this size, and Arrow rounds its buffer up to a power of two.
+BATCH_BYTES = 2_000_000
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -91,7 +95,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     finally:
         if was_off:
             spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
+    return spark.read.schema(rows.schema).options(**_PLAIN_READS).parquet(filesystem.literal(path))
 
 
 @contextmanager
@@ -120,6 +124,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def small_buffers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read Parquet, and hand rows to Python, a little at a time until the block ends.
+
+    Spark's own sizes suit short rows. With whole texts they lead to buffers of tens of megabytes
+    outside an executor's heap, and the process keeps that memory long after the task.
+    """
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
+    return configured(spark, _PLAIN_READS | batches)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out over the cores, ahead of costly work on each row.
 

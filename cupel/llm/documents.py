@@ -7,11 +7,14 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.execution import small_buffers, stored
 from cupel.operators.ranking import top_per_group
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A hash table of this many ids takes about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
+# So does one of this many digests.
+MAX_BROADCAST_DIGESTS = 700_000
 
 
 def identified(rows: DataFrame, *order: str, key: str = "doc_id") -> DataFrame:
@@ -40,6 +43,21 @@ def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def without_texts(documents: DataFrame, unwanted: Column) -> DataFrame:
+    """All rows but those whose text is ``unwanted``, a condition on ``text`` alone; null is empty.
+
+    The condition is evaluated now, in small batches, and only the digests of the unwanted texts are
+    kept. Up to ``MAX_BROADCAST_DIGESTS`` travel to the texts; for more, the texts are shuffled.
+    """
+    digest = F.unhex(F.sha2(F.coalesce(documents["text"], F.lit("")), 256))
+    with small_buffers(documents.sparkSession):
+        found = documents.where(unwanted).select(digest.alias("digest"))
+        digests = stored(found.distinct(), "unwanted-texts")
+    if digests.count() <= MAX_BROADCAST_DIGESTS:
+        digests = F.broadcast(digests)
+    return documents.join(digests, digest == digests["digest"], "left_anti")
+
+
 def texts_by_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the ``identified`` documents, a null text being empty."""
     text = F.coalesce("text", F.lit("")).alias("text")

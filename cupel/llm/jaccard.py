@@ -20,11 +20,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.execution import Store, scratch, stored
+from cupel.execution import Store, scratch, small_buffers, stored
 from cupel.llm.documents import texts_by_id
 from cupel.llm.shingles import BLOCK_BYTES, SIGNATURE_WORDS, ordered_sets
 from cupel.operators.components import connected_components
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import id_join, lookup_join
 
 # A shingle is crowded when more documents than this hold it outside their largest component.
 CROWD = 8
@@ -60,7 +60,7 @@ def similarity_groups(documents: DataFrame, settings: JoinSettings = JoinSetting
     with _prepared(documents, settings) as join:
         roots = join.components().toDF("representative", "root")
         component = F.coalesce("root", "representative").alias("component_id")
-        members = lookup_join(join.members(), roots, ["representative"])
+        members = id_join(join.members(), roots, "representative")
         return stored(members.select("doc_id", "n_shingles", component), "similarity-groups")
 
 
@@ -82,8 +82,8 @@ def _prepared(documents: DataFrame, settings: JoinSettings) -> Iterator[_PrefixJ
     threshold = Fraction(str(settings.threshold)).limit_denominator(1_000_000)
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    texts = texts_by_id(documents)
-    with scratch(documents.sparkSession, "jaccard") as store:
+    spark, texts = documents.sparkSession, texts_by_id(documents)
+    with scratch(spark, "jaccard") as store, small_buffers(spark):
         digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
         digests = store(texts.select("doc_id", digest.alias("digest"), size.alias("n_bytes")))
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -114,7 +114,7 @@ class _PrefixJoin:
         """Each document's set size and representative; an empty set stands only for itself."""
         sizes = self._sets.select(F.col("doc_id").alias("representative"), "n_shingles")
         own = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-        return lookup_join(self._members, sizes, ["representative"]).select(
+        return id_join(self._members, sizes, "representative").select(
             "doc_id", "n_shingles", F.coalesce(own, "representative").alias("representative")
         )
 
@@ -178,7 +178,7 @@ class _PrefixJoin:
         The first pivot is the holder with the fewest rarer shingles, most likely the original that
         the others were copied from. Later ones are drawn by lot.
         """
-        holders = self._store(lookup_join(postings, crowded, ["shingle"], "semi"))
+        holders = self._store(id_join(postings, crowded, "shingle", "semi"))
         lot = F.xxhash64("doc_id", F.lit(attempt))
         order = F.struct(F.lit(0) if attempt else "position", lot, "doc_id")
         pivots = holders.groupBy("shingle").agg(F.min_by(F.struct("*"), order).alias("pivot"))
@@ -190,7 +190,7 @@ class _PrefixJoin:
         The holders of a frequent shingle are dealt over salts, and the outsiders visit each salt.
         """
         n_salts = F.ceil(F.col("n") / self._per_salt)
-        holders = lookup_join(postings, shingles, ["shingle"], "inner")
+        holders = id_join(postings, shingles, "shingle", "inner")
         holders = self._store(holders.withColumn("outside", F.col("component") != F.col("largest")))
         dealt = holders.withColumn("salt", F.pmod(F.xxhash64("doc_id"), n_salts))
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
@@ -230,7 +230,7 @@ class _PrefixJoin:
             return
         sets = self._sets.where(F.size("shared") > 0).select("doc_id", "n_shingles", "shared")
         for side in ("right", "left"):
-            pairs = lookup_join(pairs, sets.toDF(side, f"n_{side}", f"{side}_set"), [side], "inner")
+            pairs = id_join(pairs, sets.toDF(side, f"n_{side}", f"{side}_set"), side, "inner")
         common = F.size(F.array_intersect("left_set", "right_set")).cast("long")
         n_union = (F.col("n_left") + F.col("n_right") - F.col("n_common")).alias("n_union")
         measured = pairs.withColumn("n_common", common).select("left", "right", "n_common", n_union)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.execution import configured, scratch, stored
+from cupel.execution import configured, scratch, small_buffers, stored
 from cupel.llm.bm25 import CorpusStatistics, term_counts
 from cupel.llm.corpus_search import search_in_memory, search_on_cluster
 from cupel.llm.documents import decodable
@@ -39,7 +38,7 @@ PIECES = (
     "sequence_id long, offset long, ids binary"
 )
 _TOKENS = "doc_id long, ids binary, n_tokens long"
-_BATCH_BYTES = 3 << 20
+_PORTION_BYTES = 1 << 19
 
 
 def pack_documents(
@@ -72,12 +71,12 @@ def pack_documents(
     del tokenizer
     if not 0 <= end_id < n_terms:
         raise ValueError(f"The tokenizer has no id {end_id}")
-    with _small_batches(documents.sparkSession):
+    with small_buffers(documents.sparkSession):
         tokens = stored(_tokenize(documents, definition, end_id), "tokens")
-    statistics = _statistics(tokens, n_terms, id_type)
-    if not statistics.n_documents:
-        return documents.sparkSession.createDataFrame([], PIECES)
-    places = _places(tokens, id_type, statistics, window, shard_tokens)
+        statistics = _statistics(tokens, n_terms, id_type)
+        if not statistics.n_documents:
+            return documents.sparkSession.createDataFrame([], PIECES)
+        places = _places(tokens, id_type, statistics, window, shard_tokens)
     release_memory()
     return _pieces(tokens.join(places, "row_id"), id_type, window)
 
@@ -90,11 +89,6 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
-def _small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Tokenizing takes many times a batch's size, beside the words that a worker remembers."""
-    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
-
-
 def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
     # A Python worker keeps a broadcast from task to task, and with it the words it has tokenized.
     per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -157,7 +151,7 @@ def _places(
         n_tasks = min(n_shards, spark.sparkContext.defaultParallelism)
         n_seeds = min(len(rows), lengths.sum() / window)
         n_strands = min(MAX_STRANDS, math.ceil(n_seeds / STRAND_WINDOWS))
-        with scratch(spark, "bm25") as store, _small_batches(spark):
+        with scratch(spark, "bm25") as store:
             numbered = tokens.join(store(_frame(spark, numbers)), "row_id").select("number", "ids")
             layout.grow(n_strands, search_on_cluster(numbered, id_type, statistics, n_tasks, store))
     places = {"row_id": rows["row_id"], "strand": layout.strands, "position": layout.positions}
@@ -174,7 +168,7 @@ def _pieces(placed: DataFrame, id_type: np.dtype, window: int) -> DataFrame:
     """Cut each document wherever it crosses from one window of its strand into the next."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_portions(batches, "ids", _BATCH_BYTES):
+        for batch in batch_portions(batches, "ids", _PORTION_BYTES):
             ids, positions = Ragged.of_binary(batch["ids"], id_type), batch["position"].to_numpy()
             n_pieces = (positions % window + ids.lengths - 1) // window + 1
             rows = np.repeat(np.arange(len(ids)), n_pieces)

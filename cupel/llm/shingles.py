@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.ragged import Ragged, portions, ranges, run_starts, runs
+from cupel.llm.ragged import Ragged, portions, ranges, release_memory, run_starts, runs
 from cupel.llm.words import mixed, split_words
 
 BLOCK_BYTES = 4 << 20
@@ -29,6 +29,7 @@ SIGNATURE_WORDS = 4
 _COUNTS = "tally long, block long, keys binary, counts binary"
 _TOTALS = "tally long, block long, totals binary"
 _SETS = "doc_id long, n_shingles long, shared array<long>, signatures array<long>"
+_RESULT_BYTES = 1 << 20
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -54,10 +55,10 @@ def ordered_sets(
     rows = texts.unionByName(left_out.select("doc_id"), allowMissingColumns=True)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
     blocks = dealt.groupBy("block")
-    counts = blocks.applyInArrow(lambda block: shingler.count(block), _COUNTS)
+    counts = blocks.applyInArrow(lambda block: _handed_back(shingler.count(block)), _COUNTS)
     totals = counts.groupBy("tally").applyInArrow(_add_up, _TOTALS)
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, answers: shingler.order(block, answers), _SETS
+        lambda block, answers: _handed_back(shingler.order(block, answers)), _SETS
     )
 
 
@@ -141,6 +142,13 @@ class _Shingler:
         return tallies & ~_LOW_HALF | sets.values & _LOW_HALF
 
 
+def _handed_back(result: pa.Table) -> pa.Table:
+    """Cut a block's result into small batches, and free the memory that it took to make."""
+    release_memory()
+    n_rows = len(result) // (result.nbytes // _RESULT_BYTES + 1) + 1
+    return pa.Table.from_batches(result.to_batches(n_rows), result.schema)
+
+
 def _add_up(requests: pa.Table) -> pa.Table:
     keys = Ragged.of_binary(requests["keys"], np.uint32)
     _, kinds = np.unique(keys.values, return_inverse=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.execution import checkpoint
-from cupel.operators.joins import lookup_join
+from cupel.operators.joins import id_join
 from cupel.operators.shaping import as_rows
 
 
@@ -29,13 +29,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from a parent on to that parent's own least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup_join(links, above, ["parent"])
+    moved = id_join(links, above, "parent")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node, and all its other parents, to its least parent."""
-    paired = lookup_join(links, _least_parents(links), ["node"])
+    paired = id_join(links, _least_parents(links), "node")
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return paired.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 

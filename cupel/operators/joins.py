@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cupel.execution import checkpoint
 from cupel.operators.cleaning import all_present
@@ -31,6 +32,20 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(partners), same_key, how).drop(*partners.values())
 
 
+def id_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A ``lookup_join`` on one key that is never null, for jobs that make many small joins.
+
+    However few its rows, a lookup that is broadcast under a null-safe key takes a whole memory
+    page, up to 64 MB, on every executor. One under a single integer takes only the room it needs.
+    Comparing the complements of the integers still gives the join shuffles of its own.
+    """
+    if not all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, lookup)):
+        return lookup_join(rows, lookup, [key], how)
+    partner = f"_lookup_{key}"
+    same_key = F.bitwise_not(key) == F.bitwise_not(partner)
+    return rows.join(lookup.withColumnRenamed(key, partner), same_key, how).drop(partner)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
