@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from itertools import chain
 
@@ -9,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from cupel.llm.ragged import Ragged
-from cupel.llm.words import split_words
+from cupel.llm.word_cache import WordCache
 
 # The words that have been tokenized are forgotten once there are this many.
 REMEMBERED_WORDS = 1_000_000
@@ -21,6 +23,18 @@ _WORDS_PER_LINE = 64
 # Shows whether a tokenizer keeps case or white space, or merges letters with punctuation.
 _PROBE = "It's THE  end,of\tsnake_case (A/B) e.g.\n\n Été: x=1!? Don't. "
 _LETTER, _PUNCTUATION = 1, 2
+_FOLDING = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace)).lower()
+_RUNS_OF_A_KIND = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Within a word of letters, these steps treat each letter without regard to the others.
+_LETTERWISE_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}},
+    {"type": "Split", "pattern": {"Regex": _RUNS_OF_A_KIND}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False},
+)
+# Below U+10000, the only letters that NFC joins to a letter before them.
+_HANGUL_JAMO = range(0x1100, 0x1200)
 
 
 class CachingTokenizer:
@@ -41,7 +55,9 @@ class CachingTokenizer:
         self._special = "|".join(rf"\Q{token.content}\E" for token in added)
         cutting = (token.content for token in added if not (token.normalized or token.single_word))
         self._separator = min(cutting, key=len, default=None)
-        self._forget()
+        suited = _BareModel.suits(self._tokenizer)
+        self._model = _BareModel(self._tokenizer, self.id_type) if suited else None
+        self._known = WordCache(self.id_type)
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._looked_up(probe).values, self._whole(probe).values)
 
@@ -58,15 +74,19 @@ class CachingTokenizer:
         return Ragged.stacked([ids, self._whole(texts.filter(spelled))]).take(rows)
 
     def _whole(self, texts: pa.Array) -> Ragged:
-        ids = []
-        for start in range(0, len(texts), _CALL_SIZE):
-            batch = texts[start : start + _CALL_SIZE].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids += [text.ids for text in encoded]
-        flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-        return Ragged.of_lengths(flat, list(map(len, ids)))
+        return _encoded(self._tokenizer, texts, self.id_type)
 
     def _each(self, words: pa.Array) -> Ragged:
+        """Like ``_whole``, but words of plain letters go straight to the tokenizer's model."""
+        if self._model is None:
+            return self._in_lines(words)
+        spelled = self._model.spell(words)
+        odd = np.array(pc.match_substring(spelled, " "), bool)
+        plain = ~odd & (pc.binary_length(spelled).to_numpy() > 0)
+        parts = [self._model.encode(spelled.filter(plain)), self._in_lines(words.filter(~plain))]
+        return Ragged.stacked(parts).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _in_lines(self, words: pa.Array) -> Ragged:
         """Like ``_whole``, but with many words to a line, since each input has a high fixed cost.
 
         The tokenizer cuts a line at a special token before it does anything else, so each word is
@@ -74,9 +94,7 @@ class CachingTokenizer:
         """
         if not (self._separator and len(words)):
             return self._whole(words)
-        borders = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
-        groups = pa.ListArray.from_arrays(borders.astype(np.int32), words)
-        lines = self._whole(pc.binary_join(groups, pa.scalar(self._separator, words.type)))
+        lines = self._whole(_lines(words, self._separator))
         separator = self._tokenizer.token_to_id(self._separator)
         ids = np.insert(lines.values, lines.offsets[1:], separator)
         ends = np.flatnonzero(ids == separator)
@@ -85,31 +103,96 @@ class CachingTokenizer:
         return Ragged(ids, np.append(0, ends + 1)).where(ids != separator)
 
     def _looked_up(self, texts: pa.Array) -> Ragged:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        distinct, words = split_words(_punctuation_apart(pc.ascii_lower(texts)))
-        # This way round, the hash table is that of the few words at hand, not of all known ones.
-        at_hand = pc.index_in(self._words, distinct)
-        rows = np.full(len(distinct), -1)
-        rows[at_hand.drop_null()] = np.flatnonzero(at_hand.is_valid())
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = Ragged.stacked([self._ids, self._each(new)])
-        return words.expand(self._ids.take(rows))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged.of_rows([], self.id_type)
-
-
-def _punctuation_apart(texts: pa.Array) -> pa.Array:
-    """Put a blank between each letter a to z and the ASCII punctuation that follows it."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = WordCache(self.id_type)
+        content = Ragged.of_binary(texts)
+        words = _words(content)
+        borders = np.searchsorted(words.offsets, content.offsets)
+        return self._known.expand(words, borders, lambda new: self._each(pc.ascii_ltrim(new, " ")))
+
+
+class _BareModel:
+    """A tokenizer's model without the steps ahead of it, which take longer than the model does."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
+        self._spellings, self._id_type = _Spellings(tokenizer), id_type
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = CharDelimiterSplit(" ")
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether the model marks the ends of words, and only ``_LETTERWISE_STEPS`` precede it."""
+        parts = {"normalizers": tokenizer.normalizer, "pretokenizers": tokenizer.pre_tokenizer}
+        if getattr(tokenizer.model, "end_of_word_suffix", None) != "</w>" or None in parts.values():
+            return False
+        states = {name: json.loads(part.__getstate__()) for name, part in parts.items()}
+        steps = (step.items() for name, part in states.items() for step in part.get(name, [part]))
+        return all(any(step >= known.items() for known in _LETTERWISE_STEPS) for step in steps)
+
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The words as the model takes them, with a blank for all but plain letters."""
+        lines = "\n".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings)
+        return pc.split_pattern(pa.scalar(lines, pa.string()), "\n").values[: len(words)]
+
+    def encode(self, spelled: pa.Array) -> Ragged:
+        """The ids of each spelled word of plain letters."""
+        ids = _encoded(self._tokenizer, _lines(spelled, " "), self._id_type).values
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(spelled):
+            return _encoded(self._tokenizer, spelled, self._id_type)
+        return Ragged(ids, np.append(0, ends + 1))
+
+
+class _Spellings(dict):
+    """By code point, how a plain letter reaches the model; a blank for any other character.
+
+    A plain letter is left as it is and stays in its word, whatever letters stand beside it.
+    Line breaks, which stand between words, are kept.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__({ord("\n"): "\n"})
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter, self[code] = chr(code), " "
+        composes = code in _HANGUL_JAMO or code > 0xFFFF
+        if letter.isalpha() and not composes and self._normalizer.normalize_str(letter) == letter:
+            pieces = self._splitter.pre_tokenize_str(f"a{letter}")
+            if len(pieces) == 1:
+                self[code] = pieces[0][0][1:]
+        return self[code]
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype) -> Ragged:
+    ids = []
+    for start in range(0, len(texts), _CALL_SIZE):
+        batch = texts[start : start + _CALL_SIZE].to_pylist()
+        ids += [text.ids for text in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+    return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), id_type), list(map(len, ids)))
+
+
+def _lines(words: pa.Array, separator: str) -> pa.Array:
+    borders = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+    groups = pa.ListArray.from_arrays(borders.astype(np.int32), words)
+    return pc.binary_join(groups, pa.scalar(separator, words.type))
+
+
+def _words(texts: Ragged) -> Ragged:
+    """Cut between texts, before ASCII white space, and between a letter a to z and punctuation.
+
+    A to Z are lower-cased. A word keeps a blank before it, so that no byte has to be moved.
+    """
     kinds = np.zeros(256, np.uint8)
     kinds[list(string.ascii_lowercase.encode())] = _LETTER
     kinds[list(string.punctuation.encode())] = _PUNCTUATION
-    content = Ragged.of_binary(texts)
-    kind = np.frombuffer(content.values.tobytes().translate(kinds.tobytes()), np.uint8)
-    gaps = np.flatnonzero((kind[:-1] == _LETTER) & (kind[1:] == _PUNCTUATION)) + 1
-    offsets = content.offsets + np.searchsorted(gaps, content.offsets)
-    return Ragged(np.insert(content.values, gaps, ord(" ")), offsets).to_binary().view(pa.string())
+    folded = texts.values.tobytes().translate(_FOLDING)
+    values = np.frombuffer(folded, np.uint8)
+    kind = np.frombuffer(folded.translate(kinds.tobytes()), np.uint8)
+    cuts = np.append(values == ord(" "), True)
+    cuts[1:-1] |= (kind[:-1] == _LETTER) & (kind[1:] == _PUNCTUATION)
+    cuts[texts.offsets] = True
+    return Ragged(values, np.flatnonzero(cuts))
