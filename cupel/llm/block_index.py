@@ -69,11 +69,15 @@ class Block(NamedTuple):
         """For each of these documents, how often it holds each common term."""
         return self.counts.reshape(len(self.numbers), len(self.common))[rows]
 
-    def rough_scores(self, holds: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """What these documents score for each row of marks on common terms, in single precision."""
+    def weighted(self, holds: np.ndarray) -> np.ndarray:
+        """Replace each mark on a common term by the most that this term can add to a score."""
+        return holds * (self.rarities * (K1 + 1)).astype(np.float32)
+
+    def rough_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What these documents' common terms add for ``weighted`` queries, in single precision."""
         saturated = self.counts_of(rows).astype(np.float32)
         saturated /= saturated + self.dampings[rows, None].astype(np.float32)
-        return (holds * (self.rarities * (K1 + 1)).astype(np.float32)) @ saturated.T
+        return queries @ saturated.T
 
     def margin(self) -> np.float32:
         """A factor above twice the error of any sum of a document's weights in single precision."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,19 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cupel.execution import Store
-from cupel.llm.block_index import Block, BlockIndex, commonest, positions_among
-from cupel.llm.bm25 import Bm25Index, CorpusStatistics, weights_of
-from cupel.llm.ragged import Ragged, ranges, release_memory, runs
+from cupel.llm.block_index import Block, BlockIndex, positions_among
+from cupel.llm.block_scores import QueryTerms, Scorer
+from cupel.llm.bm25 import Bm25Index, CorpusStatistics
+from cupel.llm.ragged import Ragged, ranges, release_memory, renumbered, runs
 
 _MIN_STEP, _MAX_STEP = 64, 512
+# Fewer scores than this take less time than setting up their step does.
+_MIN_SCORES = 1 << 15
 # A seed's first floor comes from this many documents. A lower floor only makes the search slower.
 _FLOOR_DOCUMENTS = 768
-_PAIRS_AT_ONCE = 256
-# Scoring a pair by itself costs about as much as this many cells of a matrix product.
-_PAIR_COST = 24
-# Adding one shared term to one score costs about as much as this many products in a matrix.
-_MATCH_COST = 400
-_MATCHES_AT_ONCE = 1 << 18
+# Pairs that may lead wait for their exact scores until there are this many.
+_WAITING_PAIRS = 1 << 18
+# The documents with the most rare terms cost about this many times as much to score as others.
+_RARE_ORDER_COST = 4
 _MIN_TASK_DEPTH = 8
 _LAST_NUMBER = np.uint64(0xFFFFFFFF)
 
@@ -95,19 +97,39 @@ def search_on_cluster(
 
 
 def _look_up_seeds(blocks: Iterator[Block], request: Request) -> Iterator[pa.RecordBatch]:
-    """Each seed's terms, and a score that ``depth`` unused documents of its block reach, or 0."""
+    """Each seed's terms, and a score that ``depth`` unused documents of one block reach, or 0.
+
+    That is the seed's own block, or one of the next where its own is nearly used up.
+    """
+    turns, terms = none = np.empty(0, np.int64), Ragged.of_rows([], np.uint32)
+    floors = np.zeros(len(request.seeds), np.float32)
+
+    def answer() -> pa.RecordBatch:
+        return pa.record_batch({"turn": turns, "terms": terms.to_binary(), "floor": floors[turns]})
+
     for block in blocks:
-        turns = np.flatnonzero(np.isin(request.seeds, block.numbers))
-        by_number = np.argsort(block.numbers)
-        seeds = by_number[np.searchsorted(block.numbers[by_number], request.seeds[turns])]
+        own, by_number = np.isin(request.seeds, block.numbers), np.argsort(block.numbers)
+        seeds = by_number[np.searchsorted(block.numbers[by_number], request.seeds[own])]
+        turns = np.append(turns, np.flatnonzero(own))
+        terms = Ragged.stacked([terms, block.terms_of(seeds)])
         rows = np.flatnonzero(request.unused[block.numbers])[: _FLOOR_DOCUMENTS + request.depth]
-        floors = np.zeros(len(turns), np.float32)
-        if len(rows) >= request.depth:
-            scores = block.rough_scores(block.counts_of(seeds) > 0, rows)
+        if len(turns) and len(rows) >= request.depth:
+            scores = block.rough_scores(block.weighted(_marks(terms, block.common)), rows)
             scores[_barred_cells(request.barred, turns, block.numbers[rows])] = 0
-            floors = _best(scores, request.depth).min(axis=1) / block.margin()
-        terms = block.terms_of(seeds).to_binary()
-        yield pa.record_batch({"turn": turns, "terms": terms, "floor": floors})
+            reached = _best(scores, request.depth)[:, 0] / block.margin()
+            floors[turns] = np.maximum(floors[turns], reached)
+        if len(rows) >= min(4 * request.depth, _FLOOR_DOCUMENTS + request.depth):
+            yield answer()
+            turns, terms = none
+    yield answer()
+
+
+def _marks(queries: Ragged, terms: np.ndarray) -> np.ndarray:
+    """For each query, a mark on those of ``terms`` that it holds."""
+    columns = positions_among(terms, max(queries.values.max(initial=0), terms.max(initial=0)) + 1)
+    marks = np.zeros((len(queries), len(terms) + 1), bool)
+    marks[queries.owners(), columns[queries.values]] = True
+    return marks[:, :-1]
 
 
 def _best_of_task(
@@ -124,134 +146,112 @@ class _Leaders:
 
     def __init__(self, n_terms: int, request: Request, queries: Ragged, floors: np.ndarray) -> None:
         self.keys, self.floors = np.zeros((len(queries), request.depth), np.uint64), floors.copy()
-        self._request, owners, width = request, queries.owners(), math.ceil(len(queries) / 8)
-        self._holders = np.zeros((n_terms, width), np.uint8)
-        cells = queries.values.astype(np.int64) * width + (owners >> 3)
-        np.add.at(self._holders.reshape(-1), cells, (128 >> (owners & 7)).astype(np.uint8))
+        self._request, self._terms = request, QueryTerms(queries, n_terms)
 
     def consider(self, block: Block) -> None:
         """Take in the block's unused documents.
 
         A score is at most the document's total weight. It is also at most that of its rare terms
         plus the peaks of the query's common ones. Each query goes through the documents in the
-        order of the bound that leaves it fewer, until that bound falls below its floor.
+        order of the bound that leaves it less work, until that bound falls below its floor.
         """
         unused, margin = np.flatnonzero(self._request.unused[block.numbers]), block.margin()
-        holds = self._held(block.common)
-        bounds = [(block.totals, np.zeros(len(holds))), (block.rare_totals, holds @ block.peaks)]
+        queries = np.flatnonzero(self.floors / margin <= block.totals[unused].max(initial=-1))
+        if not len(queries):
+            return
+        holds = self._terms.held(block.common)[queries]
+        peaks = np.einsum("qt,t->q", holds, block.peaks)
+        bounds = [(block.totals, np.zeros(len(holds))), (block.rare_totals, peaks)]
         orders = [unused[np.argsort(-totals[unused])] for totals, _ in bounds]
 
-        def reach(bound: int, queries: np.ndarray) -> np.ndarray:
+        def reach(bound: int, chosen: np.ndarray) -> np.ndarray:
             totals, extra = bounds[bound]
-            lacking = self.floors[queries] / margin - extra[queries]
+            lacking = self.floors[queries[chosen]] / margin - extra[chosen]
             return np.searchsorted(-totals[orders[bound]], -lacking, "right")
 
-        choices = np.argmin([reach(bound, np.arange(len(holds))) for bound in (0, 1)], axis=0)
+        reaches = np.array([reach(bound, np.arange(len(queries))) for bound in (0, 1)])
+        choices = _RARE_ORDER_COST * reaches[1] < reaches[0]
         for bound, order in enumerate(orders):
-            queries, start = np.flatnonzero(choices == bound), 0
-            while (left := reach(bound, queries) - start).max(initial=0) > 0:
-                queries = queries[left > 0]
-                step = int(min(max(2 * left[left > 0].mean(), _MIN_STEP), _MAX_STEP, left.max()))
-                self._score(block, order[start : start + step], queries, holds[queries], margin)
-                start += step
-
-    def _score(
-        self, block: Block, rows: np.ndarray, queries: np.ndarray, holds: np.ndarray, margin: float
-    ) -> None:
-        """Score common terms, then rare ones, then both exactly, while a pair may still lead."""
-        scores, floors = block.rough_scores(holds, rows), self.floors[queries, None] / margin
-        within_reach = floors - scores <= block.rare_totals[rows].astype(np.float32)
-        near, asking = within_reach.any(axis=0), np.flatnonzero(within_reach.any(axis=1))
-        if not len(asking):
-            return
-        rows, scores = rows[near], scores[asking].compress(near, axis=1)
-        queries, holds, floors = queries[asking], holds[asking], floors[asking]
-        rare_scores = self._rare_scores(block, rows, queries)
-        scores += rare_scores
-        scores[_barred_cells(self._request.barred, queries, block.numbers[rows])] = -1
-        hopeful = _hopeful(scores, floors, self._request.depth, margin)
-        if not len(found := np.flatnonzero(hopeful)):
-            return
-        askers, documents = np.divmod(found, len(rows))
-        needed = np.bincount(documents, minlength=len(rows)) > 0
-        counts, dampings = block.counts_of(rows[needed]), block.dampings[rows[needed], None]
-        weights = weights_of(counts, block.rarities, dampings)
-        exact = _products(holds, askers, weights, (np.cumsum(needed) - 1)[documents])
-        exact += rare_scores[askers, documents]
-        self._admit(runs(queries[askers]), _keys(exact, block.numbers[rows][documents]))
-
-    def _holding(self, terms: np.ndarray) -> np.ndarray:
-        """For each of these terms, a mark on the queries that hold it."""
-        return np.unpackbits(self._holders[terms], axis=1, count=len(self.keys)).view(bool)
-
-    def _held(self, terms: np.ndarray) -> np.ndarray:
-        """The transpose of ``_holding``, turned while the marks are still packed."""
-        packed, bits = self._holders[terms].T.copy(), np.uint8(128) >> np.arange(8, dtype=np.uint8)
-        marks = packed[:, None] & bits[:, None] != 0
-        return marks.reshape(8 * len(packed), len(terms))[: len(self.keys)]
-
-    def _rare_scores(self, block: Block, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """What the rare terms of these documents add for each query, in double precision.
-
-        Terms that many of these pairs share are scored by a matrix product, the rest one by one.
+            chosen = np.flatnonzero((choices == bound) & (reaches[bound] > 0))
+            if len(chosen):
+                chosen = chosen[np.argsort(-reaches[bound, chosen])]
+                rows = order[: reaches[bound, chosen[0]]]
+                scorer = Scorer(block, rows, self._terms, queries[chosen], holds[chosen])
+                self._sweep(scorer, partial(reach, bound, chosen), margin)
+
+    def _sweep(self, scorer: Scorer, reach: Callable[[], np.ndarray], margin: float) -> None:
+        """Score roughly as far as each query's ``reach``, and note the pairs that may lead.
+
+        The queries that reach furthest come first, so those still going are always a slice.
         """
-        terms, weights = block.rare_of(rows)
-        distinct, which = np.unique(terms.values, return_inverse=True)
-        holding, owners = self._holding(distinct).take(queries, axis=1), terms.owners()
-        scores = np.zeros((len(queries), len(rows)))
-        n_matches = holding.sum(axis=1, dtype=np.uint32) * np.bincount(which)
-        busy = commonest(n_matches, len(queries) * (len(rows) + _MIN_STEP) / _MATCH_COST)
-        matrix = np.zeros((len(busy) + 1, len(rows)))
-        matrix[positions_among(busy, len(distinct))[which], owners] = weights
-        np.matmul(holding[busy].astype(np.float64).T, matrix[:-1], out=scores)
-        holding[busy] = False
-        marks = np.flatnonzero(holding)
-        borders = np.searchsorted(marks, np.arange(len(distinct) + 1) * len(queries))
-        askers = Ragged(marks % len(queries) * len(rows), borders)
-        ends = np.flatnonzero(np.diff(np.cumsum(askers.lengths[which]) // _MATCHES_AT_ONCE)) + 1
-        for some in np.split(np.arange(len(which)), ends):
-            cells = askers.take(which[some])
-            added = np.repeat(weights[some].astype(np.float64), cells.lengths)
-            np.add.at(scores.ravel(), cells.values + np.repeat(owners[some], cells.lengths), added)
-        return scores
+        start, waiting, request = 0, [], self._request
+        while len(going := np.flatnonzero((left := reach() - start) > 0)):
+            queries = scorer.queries[: going[-1] + 1]
+            step = max(left[going].mean(), _MIN_STEP, _MIN_SCORES / len(queries))
+            step = int(min(step, _MAX_STEP, left.max()))
+            documents = np.arange(start, start + step)
+            scores = scorer.rough(len(queries), documents)
+            scores[_barred_cells(request.barred, queries, scorer.numbers[documents])] = -1
+            found = self._hopeful(scores, queries, margin)
+            askers = found // step
+            waiting.append((askers, found - askers * step + start, scores.take(found)))
+            if sum(len(pairs[0]) for pairs in waiting) > _WAITING_PAIRS:
+                self._settle(scorer, margin, *map(np.concatenate, zip(*waiting)))
+                waiting = []
+            start += step
+        if waiting:
+            self._settle(scorer, margin, *map(np.concatenate, zip(*waiting)))
+
+    def _hopeful(self, scores: np.ndarray, queries: np.ndarray, margin: float) -> np.ndarray:
+        """The cells that reach their query's floor, which rises where more than ``depth`` do."""
+        hopeful, depth = scores >= self.floors[queries, None] / margin, self._request.depth
+        counts = np.bitwise_count(np.packbits(hopeful, axis=1)).sum(axis=1, dtype=np.uint16)
+        if len(crowded := np.flatnonzero(counts > depth)):
+            self._raise(queries[crowded], _best(scores[crowded], depth)[:, 0] / margin)
+            hopeful[crowded] = scores[crowded] >= self.floors[queries[crowded], None] / margin
+        return np.flatnonzero(hopeful)
+
+    def _settle(
+        self,
+        scorer: Scorer,
+        margin: float,
+        askers: np.ndarray,
+        documents: np.ndarray,
+        scores: np.ndarray,
+    ) -> None:
+        """Score exactly, and admit, the pairs that are among their query's best by rough scores."""
+        depth, counts = self._request.depth, np.bincount(askers)
+        ranked = np.sort(askers << 32 | scores.view(np.uint32))
+        full = np.flatnonzero(counts >= depth)
+        cuts = ranked[np.cumsum(counts)[full] - depth].astype(np.uint32).view(np.float32)
+        self._raise(scorer.queries[full], cuts / margin)
+        kept = np.flatnonzero(scores >= (self.floors[scorer.queries] / margin)[askers])
+        kept = kept[np.argsort(askers[kept].astype(np.min_scalar_type(len(counts))), kind="stable")]
+        askers, (needed, columns) = askers[kept], renumbered(documents[kept], len(scorer.numbers))
+        for start in range(0, len(needed), _MAX_STEP):
+            some, pairs = needed[start:][:_MAX_STEP], columns // _MAX_STEP == start // _MAX_STEP
+            asking, which = askers[pairs], columns[pairs] - start
+            keys = _keys(scorer.exact(asking, some, which), scorer.numbers[some][which])
+            self._admit(runs(scorer.queries[asking]), keys)
 
     def _admit(self, askers: Ragged, keys: np.ndarray) -> None:
         queries, lengths = askers.values[askers.offsets[:-1]], askers.lengths
         offered = np.zeros((len(queries), lengths.max()), np.uint64)
         offered[np.arange(lengths.max()) < lengths[:, None]] = keys
-        self.keys[queries] = _best(np.hstack([self.keys[queries], offered]), self._request.depth)
-        lowest = (self.keys[queries].min(axis=1) >> np.uint64(32)).astype(np.uint32)
-        self.floors[queries] = np.maximum(self.floors[queries], lowest.view(np.float32))
-
-
-def _hopeful(scores: np.ndarray, floors: np.ndarray, depth: int, margin: float) -> np.ndarray:
-    """Mark the scores that reach their row's floor and, but for rounding, its ``depth`` best."""
-    hopeful = scores >= floors
-    crowded = np.flatnonzero(hopeful.sum(axis=1, dtype=np.uint16) > depth)
-    if len(crowded):
-        cuts = np.partition(scores[crowded], -depth, axis=1)[:, -depth, None]
-        hopeful[crowded] &= scores[crowded] >= cuts / margin
-    return hopeful
-
-
-def _products(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """``(left @ right.T)[rows, columns]``, summed in double precision."""
-    if len(rows) * _PAIR_COST > len(left) * len(right):
-        return (left.astype(np.float64) @ right.astype(np.float64).T)[rows, columns]
-    sums = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_AT_ONCE):
-        some = slice(start, start + _PAIRS_AT_ONCE)
-        sums[some] = (left[rows[some]] * right[columns[some]]).sum(axis=1, dtype=np.float64)
-    return sums
+        best = _best(np.hstack([self.keys[queries], offered]), self._request.depth)
+        self.keys[queries] = best
+        self._raise(queries, (best[:, 0] >> np.uint64(32)).astype(np.uint32).view(np.float32))
+
+    def _raise(self, queries: np.ndarray, floors: np.ndarray) -> None:
+        self.floors[queries] = np.maximum(self.floors[queries], floors)
 
 
 def _barred_cells(
     barred: np.ndarray, queries: np.ndarray, numbers: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cells to leave out of a matrix of these (ascending) queries by these documents."""
-    rows, order = np.searchsorted(queries[:-1], barred[:, 0]), np.argsort(numbers)
+    """The cells to leave out of a matrix of these queries by these documents."""
+    by_query, order = np.argsort(queries), np.argsort(numbers)
+    rows = by_query[np.searchsorted(queries[by_query[:-1]], barred[:, 0])]
     own = queries[rows] == barred[:, 0]
     starts, ends = np.searchsorted(numbers[order], barred[own, 1:]).T
     return np.repeat(rows[own], ends - starts), order[ranges(starts, ends - starts)]
@@ -266,6 +266,7 @@ def _keys(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 def _best(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The ``depth`` greatest of each row, the least of them first. Reorders ``keys``."""
     surplus = max(keys.shape[1] - depth, 0)
     keys.partition(surplus, axis=1)
     return keys[:, surplus:]

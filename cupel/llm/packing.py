@@ -32,6 +32,8 @@ MIN_LOAD = 128
 # Longer strands need less padding, but more passes over a corpus of several shards.
 STRAND_WINDOWS = 64
 MAX_STRANDS = 2048
+# A hash table with the numbers of this many rows takes about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 PIECES = (
     "doc_id long, row_id long, start long, length long, doc_tokens long, "
@@ -152,12 +154,19 @@ def _places(
         n_seeds = min(len(rows), lengths.sum() / window)
         n_strands = min(MAX_STRANDS, math.ceil(n_seeds / STRAND_WINDOWS))
         with scratch(spark, "bm25") as store:
-            numbered = tokens.join(store(_frame(spark, numbers)), "row_id").select("number", "ids")
+            numbered = _numbered(tokens, store(_frame(spark, numbers)), len(rows))
             layout.grow(n_strands, search_on_cluster(numbered, id_type, statistics, n_tasks, store))
     places = {"row_id": rows["row_id"], "strand": layout.strands, "position": layout.positions}
     return stored(_frame(spark, pa.table(places)), "places")
 
 
+def _numbered(tokens: DataFrame, numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Up to ``MAX_BROADCAST_ROWS`` numbers travel to the tokens; for more, those are shuffled."""
+    if n_rows <= MAX_BROADCAST_ROWS:
+        numbers = F.broadcast(numbers)
+    return tokens.join(numbers, "row_id").select("number", "ids")
+
+
 def _frame(spark: SparkSession, table: pa.Table) -> DataFrame:
     """Leave the rows in Arrow batches; a plan that holds them itself needs objects for each."""
     with configured(spark, {"spark.sql.execution.arrow.localRelationThreshold": 0}):

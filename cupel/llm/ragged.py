@@ -106,6 +106,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def renumbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of these numbers below ``bound``, and each value's position among them."""
+    present = np.zeros(bound, bool)
+    present[values] = True
+    distinct, positions = np.flatnonzero(present), np.empty(bound, np.int64)
+    positions[distinct] = np.arange(len(distinct))
+    return distinct, positions.take(values)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Mark each value that differs from the one before it, and the first."""
     starts = np.ones(len(values), bool)

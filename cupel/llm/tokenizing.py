@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from cupel.llm.ragged import Ragged
+from cupel.llm.ragged import Ragged, renumbered
 from cupel.llm.word_cache import WordCache
 
 # The words that have been tokenized are forgotten once there are this many.
@@ -134,8 +134,13 @@ class _BareModel:
 
     def spell(self, words: pa.Array) -> pa.Array:
         """The words as the model takes them, with a blank for all but plain letters."""
-        lines = "\n".join(words.to_numpy(zero_copy_only=False)).translate(self._spellings)
-        return pc.split_pattern(pa.scalar(lines, pa.string()), "\n").values[: len(words)]
+        text = Ragged.of_binary(words).values.tobytes().decode()
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        distinct, which = renumbered(codes, codes.max(initial=0) + 1)
+        alphabet = pa.array([self._spellings[code] for code in distinct.tolist()], pa.string())
+        letters = Ragged.of_binary(alphabet.take(which))
+        borders = Ragged.of_lengths(codes, pc.utf8_length(words).to_numpy()).offsets
+        return Ragged(letters.values, letters.offsets[borders]).to_binary().view(pa.string())
 
     def encode(self, spelled: pa.Array) -> Ragged:
         """The ids of each spelled word of plain letters."""
@@ -150,11 +155,10 @@ class _Spellings(dict):
     """By code point, how a plain letter reaches the model; a blank for any other character.
 
     A plain letter is left as it is and stays in its word, whatever letters stand beside it.
-    Line breaks, which stand between words, are kept.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__({ord("\n"): "\n"})
+        super().__init__()
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
     def __missing__(self, code: int) -> str:

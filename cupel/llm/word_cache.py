@@ -14,6 +14,8 @@ from cupel.llm.words import MULTIPLIER
 
 # The arrays made from this many words fit the processor's cache.
 _WORDS_AT_ONCE = 1 << 16
+# Words up to this length are equal if their ``_ends`` are.
+_BYTES_IN_ENDS = 15
 
 
 class WordCache:
@@ -22,6 +24,7 @@ class WordCache:
     def __init__(self, dtype: DTypeLike, slot_bits: int = 21) -> None:
         self._slots, self._shift = np.zeros(1 << slot_bits, np.int32), np.uint64(64 - slot_bits)
         self._words, self._rows = _GrowingRows(np.uint8), _GrowingRows(dtype)
+        self._ends, self._dtype = bytearray(16), dtype
 
     def __len__(self) -> int:
         return len(self._words.view())
@@ -33,24 +36,33 @@ class WordCache:
 
         Words are UTF-8 and never empty. ``compute`` gives the rows of those that are not known.
         """
-        parts = []
+        parts, offsets, n_values = [], np.empty(len(borders), np.int64), 0
         for start in range(0, len(words) + 1, _WORDS_AT_ONCE):
-            offsets = words.offsets[start : start + _WORDS_AT_ONCE + 1]
-            some = Ragged(words.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+            cuts = words.offsets[start : start + _WORDS_AT_ONCE + 1]
+            some = Ragged(words.values[cuts[0] : cuts[-1]], cuts - cuts[0])
             numbers = self._numbers(some, compute)
-            parts.append(self._rows.view().take(numbers))
-        rows = Ragged.stacked(parts)
-        return Ragged(rows.values, rows.offsets[borders])
+            rows = Ragged.of_binary(self._rows.view().take(numbers), self._dtype)
+            inside = slice(*np.searchsorted(borders, [start, start + _WORDS_AT_ONCE]))
+            offsets[inside] = n_values + rows.offsets[borders[inside] - start]
+            parts.append(rows.values)
+            n_values += len(rows.values)
+        return Ragged(np.concatenate(parts), offsets)
 
     def _numbers(self, words: Ragged, compute: Callable[[pa.Array], Ragged]) -> np.ndarray:
-        slots, spellings = (_hashes(words) >> self._shift).view(np.int64), _strings(words)
+        (heads, tails), spellings = _ends(words), _binaries(words)
+        slots = (_mixed(_mixed(heads) ^ tails) >> self._shift).view(np.int64)
         numbers = self._slots.take(slots).astype(np.int64)
-        occupants = _strings(self._words.view()).take(numbers)
-        unknown = np.flatnonzero(pc.not_equal(occupants, spellings))
+        ends = np.frombuffer(self._ends, np.uint64).reshape(-1, 2).take(numbers, axis=0)
+        differs = (ends[:, 0] != heads) | (ends[:, 1] != tails)
+        doubtful = np.flatnonzero(~differs & (words.lengths > _BYTES_IN_ENDS))
+        occupants = self._words.view().take(numbers[doubtful])
+        differs[doubtful] = pc.not_equal(occupants, spellings.take(doubtful))
+        unknown = np.flatnonzero(differs)
         new = spellings.take(unknown).cast(pa.string()).dictionary_encode()
         numbers[unknown] = len(self) + new.indices.to_numpy()
         self._rows.extend(compute(new.dictionary))
-        self._words.extend(Ragged.of_binary(new.dictionary))
+        self._words.extend(added := Ragged.of_binary(new.dictionary))
+        self._ends += np.column_stack(_ends(added)).tobytes()
         self._slots[slots[unknown]] = numbers[unknown]
         return numbers
 
@@ -61,30 +73,31 @@ class _GrowingRows:
     def __init__(self, dtype: DTypeLike) -> None:
         self._values, self._offsets, self._dtype = bytearray(), bytearray(16), np.dtype(dtype)
 
-    def view(self) -> Ragged:
-        """The rows, uncopied. None can be appended while a view exists."""
-        return Ragged(np.frombuffer(self._values, self._dtype), np.frombuffer(self._offsets, "i8"))
+    def view(self) -> pa.Array:
+        """The bytes of each row, uncopied. None can be appended while a view exists."""
+        values, offsets = np.frombuffer(self._values, np.uint8), np.frombuffer(self._offsets, "i8")
+        return _binaries(Ragged(values, offsets))
 
     def extend(self, rows: Ragged) -> None:
         """Append ``rows``."""
-        self._offsets += (rows.offsets[1:] + len(self._values) // self._dtype.itemsize).tobytes()
+        self._offsets += (rows.offsets[1:] * self._dtype.itemsize + len(self._values)).tobytes()
         self._values += rows.values.astype(self._dtype).tobytes()
 
 
-def _hashes(words: Ragged) -> np.ndarray:
-    """Mix each word's length with its first and its last eight bytes."""
+def _ends(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first eight bytes; and its last seven, if it has more, with its length."""
     padded = np.append(words.values, np.zeros(8, np.uint8))
-    eights = np.ndarray(len(words.values), "<u8", padded, strides=1)
-    starts, lengths = words.offsets[:-1], words.lengths
-    surplus = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
-    hashes = lengths.astype(np.uint64)
-    for at in (starts, starts + np.maximum(lengths - 8, 0)):
-        hashes ^= eights[at] << surplus
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= MULTIPLIER
-    return hashes
-
-
-def _strings(words: Ragged) -> pa.Array:
-    buffers = [None, pa.py_buffer(words.offsets), pa.py_buffer(words.values)]
-    return pa.Array.from_buffers(pa.large_string(), len(words), buffers)
+    eights, lengths = np.ndarray(len(words.values), "<u8", padded, strides=1), words.lengths
+    heads = eights[words.offsets[:-1]] << (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    tails, longer = np.minimum(lengths, 255).view(np.uint64), np.flatnonzero(lengths > 8)
+    tails[longer] |= eights[words.offsets[1:][longer] - 8] & ~np.uint64(255)
+    return heads, tails
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(32)) * MULTIPLIER
+
+
+def _binaries(rows: Ragged) -> pa.Array:
+    buffers = [None, pa.py_buffer(rows.offsets), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)

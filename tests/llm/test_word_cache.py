@@ -32,6 +32,16 @@ def test_words_that_share_a_slot_keep_their_own_rows(slot_bits):
         assert np.array_equal(rows.offsets, words.offsets)
 
 
+@pytest.mark.parametrize("length", [1, 7, 8, 9, 15, 16, 17, 255, 256])
+def test_words_that_differ_in_any_one_byte_are_told_apart(length):
+    cache, word = WordCache(np.uint8, 1), "a" * length
+    others = [word[:at] + byte + word[at + 1 :] for at in range(length + 1) for byte in "abcd\0"]
+    for other in others:
+        for text in (word, other):
+            rows = cache.expand(Ragged.of_binary(pa.array([text])), np.arange(2), Ragged.of_binary)
+            assert rows[0].tobytes() == text.encode()
+
+
 def test_a_short_text_copies_none_of_the_many_words_known():
     tokenizer, short = CachingTokenizer(DEFINITION), pa.array(["red cat"])
     tokenizer.encode(pa.array([prose(0, 100_000)]))
